@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from chaintally.functions.keccak import keccak256
 from chaintally.functions.names import snake_case
-from chaintally.functions.packing import DYNAMIC_TYPES, SUPPORTED_TYPES, UINT_BITS
+from chaintally.functions.packing import DYNAMIC_TYPES, SUPPORTED_TYPES
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
 
 SELECTOR_LENGTH = len("0x") + 8
@@ -27,11 +27,13 @@ class Param:
 
     @property
     def sql_type(self) -> str:
-        """The type of its table column. Integers that overflow a bigint stay decimal text."""
+        """The type of its table column.
+
+        Integers of every width stay decimal text, because a log can fill the whole word whatever
+        its event declares.
+        """
         if self.indexed and self.type in DYNAMIC_TYPES:
             return "string"
-        if UINT_BITS.get(self.type, 256) < 64:
-            return "int" if UINT_BITS[self.type] < 32 else "bigint"
         return {"bool": "boolean", "bytes32[]": "array<string>"}.get(self.type, "string")
 
 

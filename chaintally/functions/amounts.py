@@ -4,65 +4,70 @@ Tables hold amounts as decimal text. In a computation an amount is a struct of t
 `high * BASE**2 + mid * BASE + low`. Each limb starts with 26 digits and has room for 38, so limbs
 are summed independently by Spark's own `sum`, with map-side aggregation, over at least 10**12 rows
 per group. Carries are only resolved to compare or print a result.
+
+Most amounts fit `low`. Their other limbs are null, which counts as 0 and costs no decimal arithmetic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from chaintally.functions.sqltext import ascii_slice, let
+from chaintally.functions.words import without_leading_zeros
+
 LIMBS = ("high", "mid", "low")
 LIMB_DIGITS = 26
 LIMB_TYPE = "decimal(38,0)"
 BASE = 10**LIMB_DIGITS
 TYPE = f"struct<high:{LIMB_TYPE},mid:{LIMB_TYPE},low:{LIMB_TYPE}>"
-MAX_UINT256 = str(2**256 - 1)
 
 
-def struct_sql(high: str, mid: str, low: str) -> str:
-    """SQL for the amount with the given limbs."""
-    limbs = (f"'{name}', CAST({sql} AS {LIMB_TYPE})" for name, sql in zip(LIMBS, (high, mid, low)))
-    return f"named_struct({', '.join(limbs)})"
+def _struct_sql(limbs: Iterable[str | int]) -> str:
+    fields = (f"'{name}', CAST({sql} AS {LIMB_TYPE})" for name, sql in zip(LIMBS, limbs, strict=True))
+    return f"named_struct({', '.join(fields)})"
 
 
-def _limbs_sql(digits: str) -> tuple[str, str, str]:
+def _limbs_sql(digits: str) -> list[str]:
     one, two = LIMB_DIGITS, 2 * LIMB_DIGITS
     size = f"octet_length({digits})"
-    return (
-        f"IF({size} > {two}, CAST(substring({digits}, 1, {size} - {two}) AS {LIMB_TYPE}), 0)",
-        f"IF({size} > {one}, CAST(substring({digits}, -{two}, {one}) AS {LIMB_TYPE}), 0)",
-        f"CAST(substring({digits}, -{one}) AS {LIMB_TYPE})",
-    )
+    return [
+        f"IF({size} > {two}, {ascii_slice(digits, 1, f'{size} - {two}')}, NULL)",
+        f"IF({size} > {one}, {ascii_slice(digits, -two, one)}, NULL)",
+        f"IF({size} > {one}, {ascii_slice(digits, -one)}, {digits})",
+    ]
 
 
-def parse_sql(digits: str) -> str:
-    """SQL for the amount that unsigned decimal text stands for."""
-    return struct_sql(*_limbs_sql(digits))
+def _carried_sql(amount: str) -> str:
+    """The same number with `mid` and `low` in [0, BASE), so that `high` holds the sign."""
 
+    def carry_of(limb: str) -> str:
+        return f"IF({limb} < 0, ({limb} + 1) DIV {BASE} - 1, {limb} DIV {BASE})"
 
-def _carry_sql(high: str, mid: str, low: str) -> tuple[str, str, str]:
-    """Equivalent limbs with `mid` and `low` in [0, BASE), so that `high` holds the sign."""
-    low_rest = f"pmod({low}, {BASE})"
-    mid_sum = f"({mid} + ({low} - {low_rest}) DIV {BASE})"
-    mid_rest = f"pmod({mid_sum}, {BASE})"
-    return f"({high} + ({mid_sum} - {mid_rest}) DIV {BASE})", mid_rest, low_rest
+    def rest_of(limb: str, carry: str) -> str:
+        return f"IF({carry} = 0, {limb}, pmod({limb}, {BASE}))"
 
+    low, mid, high = f"{amount}.low", f"(coalesce({amount}.mid, 0) + low_carry)", f"coalesce({amount}.high, 0)"
+    limbs = _struct_sql([f"{high} + mid_carry", rest_of(mid, "mid_carry"), rest_of(low, "low_carry")])
+    return let("low_carry", carry_of(low), let("mid_carry", carry_of(mid), limbs))
 
-def digits_sql(high: str, mid: str, low: str) -> str:
-    """SQL for the decimal text of an amount that is not negative."""
-    top, *lower = (f"CAST({limb} AS string)" for limb in _carry_sql(high, mid, low))
-    padded = ", ".join(f"lpad({limb}, {LIMB_DIGITS}, '0')" for limb in lower)
-    return f"regexp_replace(concat({top}, {padded}), '^0+(?=.)', '')"
 
+def _text_sql(amount: str) -> str:
+    def digits(high: str, mid: str, low: str) -> str:
+        padded = ", ".join(f"lpad(CAST({limb} AS string), {LIMB_DIGITS}, '0')" for limb in (mid, low))
+        return without_leading_zeros(f"concat(CAST({high} AS string), {padded})")
 
-# Negation is written as subtraction throughout: Spark's unary minus keeps only 34 digits.
-_OWN = tuple(f"wide.{limb}" for limb in LIMBS)
-_NEGATED = tuple(f"(0 - {limb})" for limb in _OWN)
-_CARRIED = struct_sql(*_carry_sql(*_OWN))
-_TEXT = f"IF({_carry_sql(*_OWN)[0]} < 0, concat('-', {digits_sql(*_NEGATED)}), {digits_sql(*_OWN)})"
+    # A negative number is subtracted from 0 limb by limb, borrowing from the first limb that is not 0.
+    magnitude = digits(
+        "IF(n.mid = 0 AND n.low = 0, 0, -1) - n.high",
+        f"IF(n.low = 0, IF(n.mid = 0, 0, {BASE}), {BASE - 1}) - n.mid",
+        f"IF(n.low = 0, 0, {BASE}) - n.low",
+    )
+    signed = f"IF(n.high < 0, concat('-', {magnitude}), {digits('n.high', 'n.mid', 'n.low')})"
+    return let("n", _carried_sql(amount), signed)
 
 
 def _column(amount: Column | str) -> Column:
@@ -74,35 +79,33 @@ def _by_limb(limb_value: Callable[[str], Column]) -> Column:
 
 
 def _is_wide(amount: Column) -> Column:
-    """False for the usual amount, which fits its low limb and needs no carrying."""
     return (amount["high"] != 0) | (amount["mid"] != 0)
 
 
-def _evaluate(sql: str, wide: Column) -> Column:
-    """`sql` with the name `wide` bound to an amount, which is computed once however often it is read."""
-    return F.call_function("transform", F.array(wide), F.expr(f"wide -> {sql}"))[0]
+def _evaluate(sql_of: Callable[[str], str], amount: Column) -> Column:
+    return F.call_function("transform", F.array(amount), F.expr(f"wide -> {sql_of('wide')}"))[0]
 
 
 def constant(value: int) -> Column:
     """A fixed amount, in comparable form."""
-    return F.expr(struct_sql(str(value // BASE**2), str(value // BASE % BASE), str(value % BASE)))
+    return F.expr(_struct_sql([value // BASE**2, value // BASE % BASE, value % BASE]))
 
 
 def zero() -> Column:
-    """The amount 0."""
+    """The amount 0, in comparable form."""
     return constant(0)
 
 
 def parse(column: str) -> Column:
     """The amount in a column of unsigned decimal text."""
-    return F.expr(parse_sql(f"`{column}`"))
+    return F.expr(_struct_sql(_limbs_sql(f"`{column}`")))
 
 
 def parse_signed(column: str) -> Column:
     """The amount in a column of integers, or of decimal text that may start with a minus sign."""
     written = f"CAST(`{column}` AS string)"
-    sign = f"IF(startswith({written}, '-'), -1, 1)"
-    return F.expr(struct_sql(*(f"{sign} * {limb}" for limb in _limbs_sql(f"TRIM(LEADING '-' FROM {written})"))))
+    sign = f"IF(startswith({written}, '-'), '-', '')"
+    return F.expr(_struct_sql(f"concat({sign}, {limb})" for limb in _limbs_sql(f"replace({written}, '-')")))
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -111,55 +114,58 @@ def or_zero(amount: Column | str) -> Column:
 
 
 def times(amount: Column | str, factor: Column | int) -> Column:
-    """`amount` multiplied by a sign or a row count."""
+    """`amount` times a small integer. This is also how to negate: Spark's unary minus keeps only 34 digits."""
     amount = _column(amount)
     return _by_limb(lambda limb: amount[limb] * factor)
 
 
 def add(left: Column | str, right: Column | str) -> Column:
-    """`left + right`."""
-    left, right = _column(left), _column(right)
-    return _by_limb(lambda limb: left[limb] + right[limb])
+    """`left + right`, where null counts as 0."""
+    left, right, nothing = _column(left), _column(right), F.lit(0)
+    return _by_limb(lambda limb: F.coalesce(left[limb], nothing) + F.coalesce(right[limb], nothing))
 
 
 def subtract(left: Column | str, right: Column | str) -> Column:
-    """`left - right`."""
-    left, right = _column(left), _column(right)
-    return _by_limb(lambda limb: left[limb] - right[limb])
+    """`left - right`, where null counts as 0."""
+    left, right, nothing = _column(left), _column(right), F.lit(0)
+    return _by_limb(lambda limb: F.coalesce(left[limb], nothing) - F.coalesce(right[limb], nothing))
 
 
 def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """The sum of a group or of the window `over`. Nulls are skipped and an empty sum is 0."""
-    amount, nothing = _column(amount), F.lit(0)
+    amount = _column(amount)
 
     def limb_total(limb: str) -> Column:
-        summed = F.sum(amount[limb])
-        return F.coalesce(summed if over is None else summed.over(over), nothing)
+        summed = F.sum(amount[limb]) if over is None else F.sum(amount[limb]).over(over)
+        return F.coalesce(summed, F.lit(0)) if limb == "low" else summed
 
     return _by_limb(limb_total)
 
 
 def comparable(amount: Column | str) -> Column:
-    """The one form of `amount` whose struct order and equality are those of the number."""
-    amount = _column(amount)
+    """The one form of `amount` whose struct order and equality are those of the number. Null gives 0."""
+    amount, nothing = _column(amount), F.lit(0).cast(LIMB_TYPE)
     needs_carry = _is_wide(amount) | ~amount["low"].between(0, Decimal(BASE - 1))
-    return F.when(needs_carry, _evaluate(_CARRIED, amount)).otherwise(amount)
+    narrow = _by_limb(lambda limb: F.coalesce(amount[limb], nothing) if limb == "low" else nothing)
+    return F.when(needs_carry, _evaluate(_carried_sql, amount)).otherwise(narrow)
 
 
 def is_zero(amount: Column | str) -> Column:
     """Whether `amount` is 0."""
-    return comparable(amount) == zero()
+    amount = _column(amount)
+    return F.when(_is_wide(amount), _evaluate(_carried_sql, amount) == zero()).otherwise(amount["low"] == 0)
 
 
 def is_positive(amount: Column | str) -> Column:
     """Whether `amount` is above 0."""
-    return comparable(amount) > zero()
+    amount = _column(amount)
+    return F.when(_is_wide(amount), _evaluate(_carried_sql, amount) > zero()).otherwise(amount["low"] > 0)
 
 
 def text(amount: Column | str) -> Column:
     """Decimal text with every digit and no leading zeros."""
     amount = _column(amount)
-    return F.when(_is_wide(amount), _evaluate(_TEXT, amount)).otherwise(amount["low"].cast("string"))
+    return F.when(_is_wide(amount), _evaluate(_text_sql, amount)).otherwise(amount["low"].cast("string"))
 
 
 def to_double(amount: Column | str) -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from chaintally.functions import words
+from chaintally.functions.sqltext import ascii_slice, let
 from chaintally.functions.words import ADDRESS_DIGITS, WORD_BYTES, WORD_DIGITS
 
 # The types whose word is an offset to a length and content, with the bytes per unit of length.
@@ -21,7 +22,7 @@ SUPPORTED_TYPES = frozenset({"address", "bool", "bytes32", *DYNAMIC_TYPES, *UINT
 def read_word(abi_type: str, word: str) -> str:
     """The text form of a one-word value. A dynamic type in one word is only its hash."""
     if abi_type == "address":
-        return f"concat('0x', lower(substring({word}, {WORD_DIGITS - ADDRESS_DIGITS + 1})))"
+        return f"concat('0x', lower({ascii_slice(word, -ADDRESS_DIGITS)}))"
     if abi_type == "bool":
         return f"IF({words.has_at_most(word, 0)}, 'false', 'true')"
     if abi_type in UINT_BITS:
@@ -38,12 +39,12 @@ class Packed:
 
     def holds(self, types: Sequence[str]) -> str:
         """Whether no value, offset or length of these types reaches past the end."""
-        ends = [str(WORD_BYTES * len(types))] + [
-            f"{self._offset(slot)} + {WORD_BYTES} + {self._content_bytes(abi_type, slot)}"
+        checks = [f"{WORD_BYTES * len(types)} <= {self._size}"] + [
+            self._at_offset(slot, f"_start + {WORD_BYTES} + {self._content_bytes(abi_type)} <= {self._size}")
             for slot, abi_type in enumerate(types)
             if abi_type in DYNAMIC_TYPES
         ]
-        return f"({' AND '.join(f'{end} <= {self._size}' for end in ends)})"
+        return f"({' AND '.join(checks)})"
 
     def read(self, types: Sequence[str]) -> list[str]:
         """The text form of each value, valid where `holds` is true."""
@@ -54,27 +55,28 @@ class Packed:
         return f"((octet_length({self.source}) - {self.prefix}) DIV 2)"
 
     def _digits(self, offset: int | str, size: int | str = WORD_BYTES) -> str:
-        return f"substring({self.source}, {self.prefix + 1} + 2 * ({offset}), 2 * ({size}))"
+        return ascii_slice(self.source, f"{self.prefix + 1} + 2 * ({offset})", f"2 * ({size})")
 
     def _count_at(self, offset: int | str) -> str:
         """An offset or length. One beyond the payload becomes its size: still too far, but safe to add."""
         word = self._digits(offset)
-        number = f"TRY_CAST(conv(substring({word}, -8), 16, 10) AS bigint)"
+        number = f"TRY_CAST(conv({ascii_slice(word, -8)}, 16, 10) AS bigint)"
         return f"least(IF({words.has_at_most(word, 8)}, {number}, NULL), {self._size})"
 
-    def _offset(self, slot: int) -> str:
-        return self._count_at(slot * WORD_BYTES)
+    def _at_offset(self, slot: int, body: str) -> str:
+        """`body` with `_start` bound to the offset in a slot."""
+        return let("_start", self._count_at(slot * WORD_BYTES), body)
 
-    def _content_bytes(self, abi_type: str, slot: int) -> str:
-        return f"{self._count_at(self._offset(slot))} * {DYNAMIC_TYPES[abi_type]}"
+    def _content_bytes(self, abi_type: str) -> str:
+        return f"{self._count_at('_start')} * {DYNAMIC_TYPES[abi_type]}"
 
     def _value(self, abi_type: str, slot: int) -> str:
         if abi_type not in DYNAMIC_TYPES:
             return read_word(abi_type, self._digits(slot * WORD_BYTES))
-        content = self._digits(f"{self._offset(slot)} + {WORD_BYTES}", self._content_bytes(abi_type, slot))
+        content = self._at_offset(slot, self._digits(f"_start + {WORD_BYTES}", self._content_bytes(abi_type)))
         if abi_type == "string":
             return f"make_valid_utf8(CAST(unhex({content}) AS string))"
-        return f"substring(regexp_replace(lower({content}), '(.{{{WORD_DIGITS}}})', ',0x$1'), 2)"
+        return ascii_slice(f"regexp_replace(lower({content}), '(.{{{WORD_DIGITS}}})', ',0x$1')", 2)
 
 
 def is_valid(abi_type: str, value: str) -> str:
@@ -114,7 +116,7 @@ def _static_word(abi_type: str, value: str) -> str:
         return words.decimal_to_word(value)
     if abi_type == "bool":
         return _count_word(f"IF({value} = 'true', 1, 0)")
-    return f"lpad(lower(substring({value}, 3)), {WORD_DIGITS}, '0')"
+    return f"lpad(lower({ascii_slice(value, 3)}), {WORD_DIGITS}, '0')"
 
 
 def _dynamic_content(abi_type: str, value: str) -> str:
@@ -122,6 +124,6 @@ def _dynamic_content(abi_type: str, value: str) -> str:
         length = f"octet_length({value})"
         digits = f"concat(hex({value}), repeat('00', pmod(-{length}, {WORD_BYTES})))"
     else:
-        digits = f"replace(substring({value}, 3), ',0x', '')"
+        digits = f"replace({ascii_slice(value, 3)}, ',0x', '')"
         length = f"octet_length({digits}) DIV {WORD_DIGITS}"
     return f"concat({_count_word(length)}, lower({digits}))"

@@ -16,6 +16,17 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body` with `name` bound to `value`, which is computed once however often it is read."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def ascii_slice(text: str, start: int | str, length: int | str | None = None) -> str:
+    """`substring` for ASCII text. Counting bytes spares Spark a walk over every character."""
+    bounds = f"{start}" if length is None else f"{start}, {length}"
+    return f"CAST(substring(CAST({text} AS binary), {bounds}) AS string)"
+
+
 def case_by(key: str, branches: Mapping[str, str]) -> str:
     """The branch listed for the value of `key`; what other keys give is unspecified.
 
@@ -36,7 +47,7 @@ def string_array_by(key: str, elements: Mapping[str, Sequence[str]]) -> str:
     """The array listed for the value of `key`, built by position so that equal elements are shared."""
     lengths = {value: len(items) for value, items in elements.items()}
     positions = [
-        case_by(key, {value: items[index] for value, items in elements.items() if index < len(items)})
+        case_by(key, {value: items[index] if index < len(items) else "NULL" for value, items in elements.items()})
         for index in range(max(lengths.values(), default=0))
     ]
     if not positions:

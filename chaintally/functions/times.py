@@ -1,4 +1,7 @@
-"""UTC calendar keys and lenient time parsing. Nothing here depends on the session's time zone."""
+"""UTC calendar keys and lenient time parsing. Nothing here depends on the session's time zone.
+
+The calendar functions take a column name or any other SQL expression.
+"""
 
 from __future__ import annotations
 
@@ -24,29 +27,33 @@ def unix_time(moment: datetime) -> int:
     return int(moment.replace(microsecond=0, tzinfo=moment.tzinfo or timezone.utc).timestamp())
 
 
-def utc_hour(time: Column | str) -> Column:
+def _day_sql(time: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_seconds({time}) / {DAY})))"
+
+
+def utc_hour(time: str) -> Column:
     """The start of the hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(time) / HOUR) * HOUR)
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({time}) / {HOUR}) * {HOUR})")
 
 
-def utc_day(time: Column | str) -> Column:
+def utc_day(time: str) -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
+    return F.expr(_day_sql(time))
 
 
-def utc_week(time: Column | str) -> Column:
+def utc_week(time: str) -> Column:
     """The Monday on or before the UTC date."""
-    return F.trunc(utc_day(time), "week")
+    return F.expr(f"trunc({_day_sql(time)}, 'week')")
 
 
-def month_of_day(day: Column | str) -> Column:
+def month_of_day(day: str) -> Column:
     """The month of a date as `year * 100 + month`, the key that tables are partitioned by."""
-    return F.year(day) * 100 + F.month(day)
+    return F.expr(f"year({day}) * 100 + month({day})")
 
 
-def utc_month(time: Column | str) -> Column:
+def utc_month(time: str) -> Column:
     """The UTC month as `year * 100 + month`."""
-    return month_of_day(utc_day(time))
+    return month_of_day(_day_sql(time))
 
 
 def parse_unix_time(text: Column) -> Column:

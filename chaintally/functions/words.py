@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from chaintally.functions import amounts
-from chaintally.functions.amounts import BASE, MAX_UINT256
+from chaintally.functions.sqltext import ascii_slice, let
 
 WORD_BYTES = 32
 WORD_DIGITS = 2 * WORD_BYTES
 ADDRESS_DIGITS = 40
+MAX_UINT256 = str(2**256 - 1)
 
-# Wide words are converted 32 bits at a time, which keeps every product within 38 digits.
+# Wide numbers change radix in chunks of eight digits, whose sums of products still fit a bigint.
 _CHUNK_DIGITS = 8
-_CHUNK = 16**_CHUNK_DIGITS
+_CHUNKS_PER_WORD = {16: 8, 10: 10}
 
 
 def is_hex(value: str, digits: int | None = None) -> str:
     """Whether `value` is `0x` and that many hex digits, or any number of whole bytes. Never null."""
     size = f"octet_length({value})"
     right_size = f"{size} % 2 = 0" if digits is None else f"{size} = {digits + 2}"
-    return f"(startswith({value}, '0x') AND {right_size} AND unhex(substring({value}, 3)) IS NOT NULL)"
+    return f"(startswith({value}, '0x') AND {right_size} AND unhex({ascii_slice(value, 3)}) IS NOT NULL)"
 
 
 def without_leading_zeros(digits: str) -> str:
@@ -29,8 +29,9 @@ def without_leading_zeros(digits: str) -> str:
 def is_uint(value: str, bits: int) -> str:
     """Whether `value` is ASCII digits for a number below 2**bits. Never null."""
     limit, digits = str(2**bits), f"TRIM(LEADING '0' FROM {value})"
-    below = f"length({digits}) <= {len(limit)} AND lpad({digits}, {len(limit)}, '0') < '{limit}'"
-    return f"coalesce({value} != '' AND NOT {value} RLIKE '[^0-9]' AND {below}, false)"
+    size = f"octet_length({digits})"
+    below = f"{size} < {len(limit)} OR {size} = {len(limit)} AND {digits} < '{limit}'"
+    return f"coalesce({value} != '' AND NOT {value} RLIKE '[^0-9]' AND ({below}), false)"
 
 
 def has_at_most(word: str, digits: int) -> str:
@@ -38,40 +39,46 @@ def has_at_most(word: str, digits: int) -> str:
     return f"startswith({word}, '{'0' * (WORD_DIGITS - digits)}')"
 
 
-def split_words(digits: str) -> str:
-    """The complete words in unprefixed hex, as an array."""
-    return f"regexp_extract_all({digits}, '.{{{WORD_DIGITS}}}', 0)"
+def _change_radix(digits: str, source: int, target: int) -> str:
+    """The zero-padded digits in radix `target` of a number below 2**256 written in radix `source`.
+
+    Long multiplication: each source chunk is multiplied by its place value, whose target chunks are
+    constants, and the columns are then added up with carries from the lowest on.
+    """
+    chunks, unit = _CHUNKS_PER_WORD[source], target**_CHUNK_DIGITS
+    place_values = [source ** (_CHUNK_DIGITS * place) for place in range(chunks)]
+
+    def column(index: int) -> str:
+        factors = enumerate(value // unit**index % unit for value in place_values)
+        return " + ".join(f"chunk[{place}] * {factor}L" for place, factor in factors if factor) or "0L"
+
+    chunk = ascii_slice("padded", f"place * -{_CHUNK_DIGITS}", _CHUNK_DIGITS)
+    number = f"TRY_CAST({f'conv({chunk}, 16, 10)' if source == 16 else chunk} AS bigint)"
+    padded = f"concat('{'0' * _CHUNK_DIGITS * chunks}', {digits})"
+    lowest_first = let("padded", padded, f"transform(sequence(1, {chunks}), place -> {number})")
+    written = f"{'hex' if target == 16 else 'string'}((sum + done.carry) % {unit}L)"
+    added_up = f"""aggregate(
+        array({", ".join(map(column, range(_CHUNKS_PER_WORD[target])))}),
+        named_struct('carry', 0L, 'digits', ''),
+        (done, sum) -> named_struct(
+            'carry', (sum + done.carry) DIV {unit}L,
+            'digits', concat(lpad({written}, {_CHUNK_DIGITS}, '0'), done.digits)),
+        done -> done.digits)"""
+    return let("chunk", lowest_first, added_up)
 
 
 def word_to_decimal(word: str) -> str:
     """The decimal text of an unsigned big-endian word of 64 hex digits."""
-    upper, lower = (f"conv(substring({word}, {start}, 16), 16, 10)" for start in (33, 49))
-    two_longs = f"CAST({upper} AS decimal(19,0)) * {2**64} + CAST({lower} AS decimal(20,0))"
-    shifted = amounts.struct_sql(
-        f"(n.high + n.mid DIV {BASE}) * {_CHUNK}",
-        f"(n.mid % {BASE} + n.low DIV {BASE}) * {_CHUNK}",
-        f"n.low % {BASE} * {_CHUNK} + CAST(conv(chunk, 16, 10) AS bigint)",
-    )
-    by_chunks = f"""aggregate(
-        regexp_extract_all({word}, '.{{{_CHUNK_DIGITS}}}', 0), {amounts.struct_sql("0", "0", "0")},
-        (n, chunk) -> {shifted}, n -> {amounts.digits_sql("n.high", "n.mid", "n.low")})"""
+    upper, lower = (f"conv({ascii_slice(word, start, 16)}, 16, 10)" for start in (33, 49))
+    two_longs = f"CAST({upper} AS bigint) * {2**64} + CAST({lower} AS decimal(20,0))"
     return f"""CASE
         WHEN {has_at_most(word, 16)} THEN {lower}
         WHEN {has_at_most(word, 31)} THEN CAST({two_longs} AS string)
         WHEN {word} = '{"f" * WORD_DIGITS}' THEN '{MAX_UINT256}'
-        ELSE {by_chunks} END"""
+        ELSE TRIM(LEADING '0' FROM {_change_radix(word, 16, 10)}) END"""
 
 
 def decimal_to_word(digits: str) -> str:
     """The 64 lower-case hex digits of decimal text for a number below 2**256."""
-    mid = f"(n.rest.high % {_CHUNK} * {BASE} + n.rest.mid)"
-    low = f"({mid} % {_CHUNK} * {BASE} + n.rest.low)"
-    quotient = amounts.struct_sql(*(f"({limb} - {limb} % {_CHUNK}) / {_CHUNK}" for limb in ("n.rest.high", mid, low)))
-    remainder = f"lpad(hex(CAST({low} % {_CHUNK} AS bigint)), {_CHUNK_DIGITS}, '0')"
-    by_long_division = f"""aggregate(
-        sequence(1, {WORD_DIGITS // _CHUNK_DIGITS}),
-        named_struct('rest', {amounts.parse_sql(digits)}, 'done', ''),
-        (n, step) -> named_struct('rest', {quotient}, 'done', concat({remainder}, n.done)),
-        n -> n.done)"""
     one_long = f"lpad(conv({digits}, 10, 16), {WORD_DIGITS}, '0')"
-    return f"lower(IF(octet_length({digits}) < 20, {one_long}, {by_long_division}))"
+    return f"lower(IF(octet_length({digits}) < 20, {one_long}, {_change_radix(digits, 10, 16)}))"

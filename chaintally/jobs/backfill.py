@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM
 from chaintally.operators import changelog, logs
-from chaintally.sources.warehouse import Cursor
+from chaintally.sources.warehouse import BlockRange, Cursor
 
 
 def backfill(
@@ -25,15 +25,17 @@ def backfill(
     lowest, highest, newest = raw_logs.agg(F.min("block_number"), top, F.max("block_timestamp")).first()
     if highest is None:
         return
-    blocks = [(lowest, highest.block_number)]
-    set_aside = store.warehouse.stored(QUARANTINE, blocks).withColumn("sign", F.lit(1))
-    stored = store.signed_stack(blocks).unionByName(set_aside, allowMissingColumns=True)
-
     attempts = logs.try_decode(logs.only_contracts(logs.with_envelope(raw_logs), contracts), store.events)
-    # The quarantine does not store `entry_id`, so a reject has to match its stored copy without it.
-    attempts = attempts.withColumn("entry_id", F.when(F.col("reason").isNull(), F.col("entry_id")))
-
     saved = store.warehouse.cursor(stream_id)
     advances = saved is None or saved.block_number < highest.block_number
     cursor = Cursor(stream_id, *highest, newest, saved and saved.position) if advances else None
-    store.append(changelog.insertions(stored, attempts), cursor)
+    store.append(_not_yet_stored(store, attempts, [(lowest, highest.block_number)]), cursor)
+
+
+def _not_yet_stored(store: EventStore, attempts: DataFrame, blocks: Sequence[BlockRange]) -> DataFrame:
+    if not store.may_hold(blocks):
+        return attempts.distinct().withColumn("sign", F.lit(1))
+    set_aside = store.warehouse.stored(QUARANTINE, blocks).withColumn("sign", F.lit(1))
+    stored = store.signed_stack(blocks).unionByName(set_aside, allowMissingColumns=True)
+    # The quarantine does not store `entry_id`, so a reject has to match its stored copy without it.
+    return changelog.insertions(stored, attempts.withColumn("entry_id", F.expr("IF(reason IS NULL, entry_id, NULL)")))

@@ -26,20 +26,16 @@ class BalanceTable:
         """The balances as of now. Later merges do not change the returned frame."""
         return self.warehouse.current(self.table)
 
-    def upserts(self, signed_transfers: DataFrame) -> Write:
-        """New rows for the accounts that the transfers change; an emptied account's row deletes it."""
-        legs = ledger.account_legs(ledger.moves(signed_transfers))
-        changes = legs.select(*HOLDING, amounts.times("change", F.col("sign")).alias("change"))
-        stored = self.warehouse.stored_for(self.table, legs.select(*HOLDING).distinct())
-        rows = (
-            changes.unionByName(stored, allowMissingColumns=True)
-            .groupBy(*HOLDING)
-            .agg(amounts.total("change").alias("change"), F.expr("coalesce(max_by(balance, version), '0') AS before"))
-            .where(~amounts.is_zero("change"))
-            .withColumn("balance", amounts.add(amounts.parse_signed("before"), "change"))
+    def upserts(self, legs: DataFrame) -> Write:
+        """New rows for the accounts whose `change`s do not cancel out; an emptied account's row deletes it."""
+        changes = legs.groupBy(*HOLDING).agg(amounts.total("change").alias("change")).where(~amounts.is_zero("change"))
+        before = self.table.current(self.warehouse.stored_for(self.table, changes.select(*HOLDING)))
+        after = (
+            changes.join(before, list(HOLDING), "left")
+            .withColumn("balance", amounts.add(amounts.parse_signed("balance"), "change"))
             .select(*HOLDING, amounts.text("balance").alias("balance"))
         )
-        return Write(self.table, rows.withColumn("deleted", F.col("balance") == "0"))
+        return Write(self.table, after.withColumn("deleted", F.col("balance") == "0"))
 
     def merge(self, transfers: DataFrame, through_block: int) -> None:
         """Merge the distinct transfers above the last merged block, up to and including `through_block`."""
@@ -49,7 +45,7 @@ class BalanceTable:
         new = transfers.where(F.col("block_number") <= through_block)
         if saved:
             new = new.where(F.col("block_number") > saved.block_number)
-        self.warehouse.commit([self.upserts(new.withColumn("sign", F.lit(1)))], Cursor(self.table.name, through_block))
+        self.warehouse.commit([self.upserts(ledger.account_legs(new))], Cursor(self.table.name, through_block))
 
     def merge_logs(self, logs: DataFrame, transfer_event: Entry) -> None:
         """Decode the transfers in `logs` and merge them, through the highest block that the logs have."""

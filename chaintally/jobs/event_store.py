@@ -10,13 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
-from chaintally.functions.names import snake_case
 from chaintally.functions.sqltext import literal
 from chaintally.operators import logs
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
 from chaintally.session import cached
-from chaintally.sources.tables import SignedTable, Table
-from chaintally.sources.warehouse import BlockRange, Cursor, Warehouse, Write, enclosing
+from chaintally.sources.tables import SignedTable, Table, event_table
+from chaintally.sources.warehouse import BlockRange, Cursor, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
@@ -29,7 +28,8 @@ QUARANTINE = Table(
 class EventStore:
     """The tables `<prefix>_<event>` of a warehouse and its quarantine, created if absent.
 
-    Without a prefix, each table takes the name of its event's ABI.
+    Without a prefix, each table takes the name of its event's ABI. An overloaded event's later
+    definitions get their `entry_id` as a suffix.
     """
 
     def __init__(self, warehouse: Warehouse, events: Sequence[Entry], prefix: str | None = None):
@@ -39,32 +39,30 @@ class EventStore:
         self.events = list(events)
         self.tables: dict[Entry, SignedTable] = {}
         for event in events:
-            name = f"{prefix or event.abi_name}_{snake_case(event.name)}"
-            if any(table.name == name for table in self.tables.values()):
-                name = f"{name}_{event.entry_id}"
-            self.tables[event] = SignedTable(name, event.column_types | {"sign": "tinyint"})
+            table = event_table(event, prefix or event.abi_name)
+            if any(other.name == table.name for other in self.tables.values()):
+                table = event_table(event, prefix or event.abi_name, f"_{event.entry_id}")
+            self.tables[event] = table
         warehouse.create(*self.tables.values(), QUARANTINE)
 
-    def table(self, event_name: str) -> SignedTable:
-        """The table of the first event with that name."""
-        for event, table in self.tables.items():
-            if event.name == event_name:
-                return table
-        raise KeyError(f"the event {event_name} is not indexed")
+    def event(self, name: str) -> Entry:
+        """The first event with that name."""
+        for event in self.events:
+            if event.name == name:
+                return event
+        raise KeyError(f"the event {name} is not indexed")
+
+    def may_hold(self, blocks: Sequence[BlockRange]) -> bool:
+        """Whether anything has been written in these block ranges. Reads no data."""
+        tables = [*self.tables.values(), QUARANTINE]
+        return any(segment.overlaps(blocks) for table in tables for segment in self.warehouse.segments(table))
 
     def signed_stack(self, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
         """The signed rows of all event tables, stacked, with their `entry_id`, `table_name` and `month`."""
 
         def stacked(event: Entry, table: Table) -> DataFrame:
-            return self.warehouse.stored(table, blocks).selectExpr(
-                f"{event.entry_id}L AS entry_id",
-                f"{literal(table.name)} AS table_name",
-                f"{literal(event.name)} AS event_name",
-                *ENVELOPE,
-                "month",
-                logs.stacked_params([event]),
-                "sign",
-            )
+            origin = [f"{event.entry_id}L AS entry_id", f"{literal(table.name)} AS table_name"]
+            return logs.stack(self.warehouse.stored(table, blocks), event, *origin)
 
         return reduce(DataFrame.union, (stacked(event, table) for event, table in self.tables.items()))
 
@@ -72,23 +70,17 @@ class EventStore:
         """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine."""
         with cached(rows):
             # At most four groups per event: the decoded logs and one for each reason.
-            groups = (
-                rows.groupBy("entry_id", "event_name", "reason")
-                .agg(F.count("*").alias("size"), F.min("block_number").alias("low"), F.max("block_number").alias("high"))
-                .collect()
-            )
-            filled = {group.entry_id: (group.low, group.high) for group in groups if not group.reason}
+            groups = rows.groupBy("entry_id", "event_name", "reason").agg(F.count("*").alias("size")).collect()
+            sizes = {group.entry_id: group.size for group in groups if not group.reason}
             writes = [
-                Write(table, self._typed(rows, event), filled[event.entry_id])
+                Write(table, self._typed(rows, event), sizes[event.entry_id])
                 for event, table in self.tables.items()
-                if event.entry_id in filled
+                if event.entry_id in sizes
             ]
-            faults = [group for group in groups if group.reason]
-            if faults:
+            if faults := [group for group in groups if group.reason]:
                 counts = ", ".join(sorted(f"{group.event_name} {group.reason}: {group.size}" for group in faults))
                 log.warning("setting aside logs that cannot be decoded (%s)", counts)
-                blocks = enclosing([(group.low, group.high) for group in faults])
-                writes.append(Write(QUARANTINE, rows.where("reason IS NOT NULL"), blocks))
+                writes.append(Write(QUARANTINE, rows.where("reason IS NOT NULL"), sum(group.size for group in faults)))
             self.warehouse.commit(writes, cursor)
 
     @staticmethod

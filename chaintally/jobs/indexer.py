@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
@@ -15,12 +16,12 @@ from chaintally.jobs.event_store import EventStore
 from chaintally.operators import changelog, deliveries, logs
 from chaintally.schemas import ENVELOPE
 from chaintally.session import cached, collect_settings, concurrently
+from chaintally.sources.tables import DEFAULT_PREFIX
 from chaintally.sources.warehouse import Cursor, Warehouse
 
 log = logging.getLogger(__name__)
 
 DEFAULT_STREAM = "token_events"
-DEFAULT_PREFIX = "evt"
 MAX_NETWORKS = 1000
 
 
@@ -54,22 +55,24 @@ class Indexer:
         if saved and saved.position is not None:
             fresh = fresh.where(F.col("delivery_id") > saved.position)
         fresh = logs.prune_nested(deliveries.with_header(fresh), self.store.events, self.contracts)
+        batch = fresh.select("network", "delivery_id", "block_number", "block_hash", "block_time", "logs")
 
-        with cached(fresh.select("network", "delivery_id", "block_number", "block_hash", "block_time", "logs")) as batch:
+        with cached(batch):
             header = F.struct("delivery_id", "block_number", "block_hash", F.unix_seconds("block_time").alias("time"))
-            lowest, last = batch.agg(F.min("block_number"), F.max(header)).first()
-            if last is None:
+            size, lowest, last = batch.agg(F.count("*"), F.min("block_number"), F.max(header)).first()
+            if not size:
                 return
-            rows = self._standing_events(batch)
-            if saved and lowest <= saved.block_number:
-                replaced = self.store.signed_stack([(lowest, saved.block_number)]).drop("table_name", "month")
+            rows = self._standing_events(batch, size)
+            replaced_blocks = [(lowest, sys.maxsize)]
+            if self.store.may_hold(replaced_blocks):
+                replaced = self.store.signed_stack(replaced_blocks).drop("table_name", "month")
                 rows = rows.unionByName(changelog.cancellations(replaced), allowMissingColumns=True)
             reached = Cursor(self.stream_id, last.block_number, last.block_hash, last.time, last.delivery_id)
             self.store.append(rows, reached)
         log.info("%s on %s reached block %d", self.stream_id, self.network, last.block_number)
 
-    def _standing_events(self, batch: DataFrame) -> DataFrame:
-        standing = batch.join(deliveries.standing(batch).select("delivery_id"), "delivery_id", "left_semi")
+    def _standing_events(self, batch: DataFrame, size: int) -> DataFrame:
+        standing = batch.join(deliveries.standing(batch, size).select("delivery_id"), "delivery_id", "left_semi")
         wanted = deliveries.block_logs(standing.where(F.col("block_number") >= self.from_block))
         return logs.try_decode(wanted.selectExpr(*ENVELOPE, "topics", "data", "1Y AS sign"), self.store.events)
 

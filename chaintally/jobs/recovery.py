@@ -16,20 +16,30 @@ from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM
 from chaintally.operators import changelog
+from chaintally.sources.dataset import Dataset
 from chaintally.sources.tables import SignedTable
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 
+def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) -> None:
+    """Copy a dataset's signed token events and the stream's cursor into an empty store."""
+    if any(store.warehouse.segments(table) for table in store.tables.values()):
+        raise ValueError("tables can only be adopted into a store that has no events yet")
+    copies = [Write(table, data.signed(event.name)) for event, table in store.tables.items()]
+    store.warehouse.commit(copies, data.cursor(stream_id))
+
+
 def retract(warehouse: Warehouse, tables: Sequence[SignedTable], condition: Column) -> None:
     """Append cancel rows for all events that meet `condition`, in every table or, on failure, in none."""
-    warehouse.commit([Write(table, changelog.cancellations(warehouse.stored(table).where(condition))) for table in tables])
+    cancels = [Write(table, changelog.cancellations(warehouse.stored(table).where(condition))) for table in tables]
+    warehouse.commit(cancels)
 
 
 def rollback(warehouse: Warehouse, tables: Sequence[SignedTable], cursor: Cursor | None) -> None:
     """Retract the events whose time is strictly after the cursor's. A cursor without a time retracts nothing."""
     if cursor and cursor.block_timestamp:
-        limit = F.timestamp_seconds(F.lit(cursor.block_timestamp))
-        retract(warehouse, tables, (F.col("month") >= utc_month(limit)) & (F.col("block_time") > limit))
+        limit = f"timestamp_seconds({cursor.block_timestamp})"
+        retract(warehouse, tables, (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit)))
 
 
 def restart(

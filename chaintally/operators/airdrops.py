@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.abi import Entry
-from chaintally.functions import amounts, times, words
+from chaintally.abi import SELECTOR_LENGTH, Entry
+from chaintally.functions import amounts, times
 from chaintally.functions.merkle import leaf_position
+from chaintally.functions.words import WORD_DIGITS
 from chaintally.operators import calls, changelog, ledger
 from chaintally.operators.labels import is_service
 from chaintally.operators.ledger import HOLDING
@@ -42,12 +43,12 @@ def _claims_by_position(claims: DataFrame, transactions: DataFrame, claim_functi
             "to_address AS contract",
             "from_address AS claimant",
             "args[0] AS amount",
+            f"concat(from_address, substring(input, {SELECTOR_LENGTH + 1}, {WORD_DIGITS})) AS leaf",
             "array_remove(split(args[2], ','), '') AS proof",
         )
         .distinct()
     )
-    leaf = F.expr(f"concat(claimant, {words.decimal_to_word('amount')})")
-    placed = proofs.withColumn("position", leaf_position(leaf, F.col("proof"))).drop("proof")
+    placed = proofs.withColumn("position", leaf_position(F.col("leaf"), F.col("proof")))
     return (
         claims.join(placed, ["block_number", "transaction_hash", *CLAIMANT, "amount"], "left")
         .groupBy("contract", "position")
@@ -70,7 +71,7 @@ def claimed_positions(claims: DataFrame, transactions: DataFrame, claim_function
     )
     past_the_end = grouped.select("contract").distinct().withColumn("position", F.lit(str(2**256)))
     fences = past_the_end.union(grouped.select("contract", "position").dropna())
-    fences = fences.withColumn("position", amounts.parse("position"))
+    fences = fences.withColumn("position", amounts.comparable(amounts.parse("position")))
     one = amounts.constant(1)
     after_previous = greatest(amounts.comparable(amounts.add("position", one)), Reach.BEFORE_ROW)
     unclaimed = (
@@ -84,8 +85,8 @@ def claimed_positions(claims: DataFrame, transactions: DataFrame, claim_function
 
 
 def _first_claims(claims: DataFrame) -> DataFrame:
-    first = changelog.earliest(claims, CLAIMANT)
-    return first.select(*CLAIMANT, changelog.position().alias("claim"), F.col("block_time").alias("claimed_at"), "amount")
+    first = changelog.earliest(claims, CLAIMANT).withColumn("claim", changelog.position())
+    return first.selectExpr(*CLAIMANT, "claim", "block_time AS claimed_at", "amount")
 
 
 def _later_sends(first_claims: DataFrame, transfers: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
+from chaintally.functions.words import MAX_UINT256
 from chaintally.operators import changelog, ledger
 from chaintally.operators.lookup import lookup
 
@@ -14,7 +15,7 @@ ALLOWANCE = ("contract", "owner", "spender")
 
 def is_unlimited() -> Column:
     """Whether `value` is the largest integer, which by convention means no limit."""
-    return F.col("value") == amounts.MAX_UINT256
+    return F.col("value") == MAX_UINT256
 
 
 def allowances(approvals: DataFrame) -> DataFrame:
@@ -26,12 +27,12 @@ def allowances(approvals: DataFrame) -> DataFrame:
 def exposure(approvals: DataFrame, transfers: DataFrame) -> DataFrame:
     """What each spender could take now: over its owners, the lesser of allowance and balance."""
     open_allowances = allowances(approvals).where("value != '0'").drop("block_number")
-    funds = ledger.balances(transfers).select(
-        "contract", F.col("account").alias("owner"), amounts.comparable("balance").alias("balance")
-    )
+    funds = ledger.balances(ledger.moves(transfers)).withColumnRenamed("account", "owner")
+    available = F.greatest(amounts.comparable("balance"), amounts.zero())
     return amounts.as_text(
         lookup(open_allowances, funds, ["contract", "owner"])
-        .withColumn("at_risk", F.least(amounts.parse("value"), F.greatest("balance", amounts.zero())))
+        .withColumn("allowed", amounts.parse("value"))
+        .withColumn("at_risk", F.least(amounts.comparable("allowed"), available))
         .groupBy("contract", "spender")
         .agg(
             F.count("*").alias("owners"),

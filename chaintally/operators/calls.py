@@ -15,9 +15,8 @@ from chaintally.functions.sqltext import case_by, literal, string_array_by
 
 def _read_status(packed: Packed, key: str, layouts: Mapping[str, Sequence[str]]) -> Column:
     long_enough = case_by(key, {value: packed.holds(types) for value, types in layouts.items()})
-    return F.expr(
-        f"CASE WHEN NOT {words.is_hex(packed.source)} THEN 'bad_hex' WHEN {long_enough} THEN 'ok' ELSE 'short_data' END"
-    )
+    faults = f"WHEN NOT {words.is_hex(packed.source)} THEN 'bad_hex' WHEN NOT {long_enough} THEN 'short_data'"
+    return F.expr(f"CASE {faults} ELSE 'ok' END")
 
 
 def _read_values(packed: Packed, key: str, layouts: Mapping[str, Sequence[str]]) -> Column:

@@ -20,7 +20,11 @@ def event_columns(signed: DataFrame) -> list[str]:
 
 
 def complete(rows: DataFrame) -> DataFrame:
-    """The rows without a null value, also inside `params` where events of several kinds are stacked."""
+    """The rows without a null value, also inside `params` where events of several kinds are stacked.
+
+    This is also worth applying to a frame that is joined with itself. Spark otherwise adds null
+    checks to one side only, and can then no longer compute both sides from one shuffle.
+    """
     filled = [f"`{name}` IS NOT NULL" for name in rows.columns]
     if ("params", "array<string>") in rows.dtypes:
         filled.append("array_size(array_compact(params)) = array_size(params)")

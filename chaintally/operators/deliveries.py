@@ -2,7 +2,7 @@
 
 `delivery_id` rises with arrival. A delivery *supersedes* every earlier one of its network at the
 same or a greater height, and one that nothing supersedes is *standing*. No fork depth is assumed,
-and no step sorts a whole network in one task.
+and no step sorts a large network in one task. `row_count` is the number of headers, where known.
 """
 
 from __future__ import annotations
@@ -58,7 +58,7 @@ def flatten_logs(blocks: DataFrame) -> DataFrame:
     )
 
 
-def standing(headers: DataFrame) -> DataFrame:
+def standing(headers: DataFrame, row_count: int | None = None) -> DataFrame:
     """The standing deliveries: the newest at their height, and newer than all at lower heights."""
     newest = (
         headers.groupBy("network", "block_number")
@@ -66,23 +66,25 @@ def standing(headers: DataFrame) -> DataFrame:
         .select("network", "block_number", "newest.*")
     )
     newest_below = greatest(F.col("delivery_id"), Reach.BEFORE_ROW)
-    compared = running(newest, ["network"], ["block_number"], span(), newest_below=newest_below)
+    compared = running(newest, ["network"], ["block_number"], span(), row_count, newest_below=newest_below)
     return compared.where("newest_below IS NULL OR newest_below < delivery_id").drop("newest_below")
 
 
-def _steps(headers: DataFrame) -> DataFrame:
+def _steps(headers: DataFrame, row_count: int | None = None) -> DataFrame:
     """Every delivery but a network's first, with the height `came_from` of the one before it."""
     previous = greatest(F.struct("delivery_id", "block_number"), Reach.BEFORE_ROW)
-    ordered = running(headers.select(*_IDENTITY), ["network"], ["delivery_id"], span("delivery_id"), previous=previous)
+    ordered = running(headers, ["network"], ["delivery_id"], span("delivery_id"), row_count, previous=previous)
     return ordered.where("previous IS NOT NULL").select(*_IDENTITY, F.col("previous.block_number").alias("came_from"))
 
 
-def _with_follower(headers: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_follower(
+    headers: DataFrame, steps: DataFrame, keys: Sequence[str], row_count: int | None = None
+) -> DataFrame:
     """Add `follower`: the id and height of the first later step with the same keys, if there is one."""
     offers = steps.select(*keys, "delivery_id", F.struct("delivery_id", "block_number").alias("_offer"))
     both = headers.unionByName(offers, allowMissingColumns=True)
     latest_first = [F.desc("delivery_id"), F.asc_nulls_first("_offer")]
-    followed = running(both, keys, latest_first, -span("delivery_id"), follower=least(F.col("_offer")))
+    followed = running(both, keys, latest_first, -span("delivery_id"), row_count, follower=least(F.col("_offer")))
     return followed.where("_offer IS NULL").drop("_offer")
 
 
@@ -102,7 +104,7 @@ def superseded(headers: DataFrame) -> DataFrame:
     """
     depth_bits = F.length(F.bin(F.col("came_from") - F.col("block_number")))
     steps_back = _steps(headers).where("block_number <= came_from").withColumn("top_level", depth_bits)
-    steps_back, widest = measured(checkpoint, steps_back, level=F.max("top_level"))
+    steps_back, widest = measured(checkpoint, steps_back, level="max(top_level)")
     first_cell_from_height = F.expr("-shiftright(-block_number, level)")
     covers = steps_back.withColumn("level", _each_level(F.col("top_level"))).withColumn("cell", first_cell_from_height)
 
@@ -128,7 +130,7 @@ def superseded(headers: DataFrame) -> DataFrame:
     )
 
 
-def confirmations(headers: DataFrame, depth: int) -> DataFrame:
+def confirmations(headers: DataFrame, depth: int, row_count: int) -> DataFrame:
     """Whether each delivery is `released`, `dropped` or still `waiting`, and the delivery that decided.
 
     The first later delivery that is at least `depth` blocks higher releases it, unless one that is
@@ -136,12 +138,12 @@ def confirmations(headers: DataFrame, depth: int) -> DataFrame:
     a step only has to decide on the `depth` heights up to the one it came from.
     """
     verdicts = (
-        _steps(headers)
+        _steps(headers, row_count)
         .withColumn("height", F.explode(F.sequence(F.col("came_from") - (depth - 1), "came_from")))
         .where(~(F.col("block_number") - F.col("height")).between(1, depth - 1))
     )
     pending = headers.selectExpr("network", "delivery_id", "block_number AS height")
-    return _with_follower(pending, verdicts, ["network", "height"]).selectExpr(
+    return _with_follower(pending, verdicts, ["network", "height"], row_count * (depth + 1)).selectExpr(
         "network",
         "delivery_id",
         """CASE WHEN follower IS NULL THEN 'waiting'

@@ -25,9 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
 
     def lowest_neighbours(links: DataFrame, end: str) -> DataFrame:
-        return links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest")).withColumnRenamed("node", end)
+        return links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
 
-    edges, state = measured(scratch_table, edges, edges=F.count("*"), moved=F.count("*"))
+    edges, state = measured(scratch_table, edges, edges="count(*)", moved="count(*)")
     while state["moved"]:
         shortened = (
             lookup(edges, lowest_neighbours(edges, "low"), ["low"], fact_count=state["edges"])
@@ -40,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .groupBy("high", "low")
             .agg(F.bool_or("moved").alias("moved"))
         )
-        edges, state = measured(scratch_table, rewired, edges=F.count("*"), moved=F.count_if("moved"))
+        edges, state = measured(scratch_table, rewired, edges="count(*)", moved="count_if(moved)")
     return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -49,10 +49,10 @@ def account_clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
 
     Token contracts, services and the zero address would link everyone and are left out.
     """
-    parties = [F.greatest("from_address", "to_address").alias("high"), F.least("from_address", "to_address").alias("low")]
-    pairs = transfers.groupBy(*parties).agg(F.bool_or(F.col("value") != "0").alias("linked"))
-    pairs, size = measured(scratch_table, pairs, pairs=F.count("*"))
-    hubs = transfers.select("contract").union(labels.where(is_service()).select("account")).distinct()
+    ends = ["greatest(from_address, to_address) AS high", "least(from_address, to_address) AS low"]
+    pairs = transfers.selectExpr(*ends, "contract", "value != '0' AS linked").distinct()
+    pairs, size = measured(scratch_table, pairs, pairs="count(*)")
+    hubs = pairs.select("contract").union(labels.where(is_service()).select("account")).distinct()
     for end in ("high", "low"):
         marked = lookup(pairs, hubs.toDF(end).withColumn("hub", F.lit(True)), [end], fact_count=size["pairs"])
         pairs = marked.withColumn(f"{end}_counts", F.col("hub").isNull() & ledger.is_account(end)).drop("hub")
@@ -86,22 +86,20 @@ def page_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85)
         .groupBy("account")
         .agg(F.sum("paid").alias("paid"), F.lit(0.0).alias("passed"))
     )
-    dead_end = F.col("paid") == 0
-    accounts, counts = measured(checkpoint, accounts, accounts=F.count("*"), dead_ends=F.count_if(dead_end))
+    accounts, counts = measured(checkpoint, accounts, accounts="count(*)", dead_ends="count_if(paid = 0)")
     if not counts["accounts"]:
         return accounts.selectExpr("account", "passed AS score")
 
-    scores, base, passed_to_dead_ends = accounts, 1 / counts["accounts"], 0.0
+    totals = [F.sum("paid").alias("paid"), F.sum("passed").alias("passed")]
+    scores, base, passed_on = accounts, 1 / counts["accounts"], {"to_dead_ends": 0.0}
     with repeated_lookups(edges, ["account"]) as outgoing:
         for _ in range(iterations):
-            per_payment = F.try_divide(base + damping * F.col("passed"), F.col("paid"))
-            shares = scores.where(~dead_end).select("account", per_payment.alias("share"))
+            shares = scores.where("paid > 0").selectExpr("account", f"({base}D + {damping}D * passed) / paid AS share")
             passed = outgoing.join(shares, "inner").selectExpr("target", "0L", "weight * share")
-            summed = accounts.union(passed).groupBy("account").agg(*(F.sum(c).alias(c) for c in ("paid", "passed")))
-            dead_end_score = counts["dead_ends"] * base + damping * passed_to_dead_ends
-            base = (1 - damping + damping * dead_end_score) / counts["accounts"]
-            scores, sums = measured(checkpoint, summed, dead_ends=F.sum(F.when(dead_end, F.col("passed")).otherwise(0)))
-            passed_to_dead_ends = sums["dead_ends"]
+            held_by_dead_ends = counts["dead_ends"] * base + damping * passed_on["to_dead_ends"]
+            base = (1 - damping + damping * held_by_dead_ends) / counts["accounts"]
+            summed = accounts.union(passed).groupBy("account").agg(*totals)
+            scores, passed_on = measured(checkpoint, summed, to_dead_ends="sum(IF(paid = 0, passed, 0))")
     return scores.select("account", (base + damping * F.col("passed")).alias("score"))
 
 
@@ -130,7 +128,7 @@ def trace_thefts(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     reached = stolen.groupBy(*HOLDING).agg(F.min("position").alias("since"), F.lit(True).alias("moved"))
     with repeated_lookups(sends.where(~from_thief).drop("label"), HOLDING) as onward:
         while True:
-            reached, state = measured(checkpoint, reached, moved=F.count_if("moved"))
+            reached, state = measured(checkpoint, reached, moved="count_if(moved)")
             if not state["moved"]:
                 break
             reached = (
@@ -160,7 +158,7 @@ def delegation_chains(delegations: DataFrame) -> DataFrame:
     )
     previously_open = None
     while True:
-        walks, state = measured(scratch_table, walks, open=F.count_if("open"))
+        walks, state = measured(scratch_table, walks, open="count_if(open)")
         if state["open"] in (0, previously_open):
             break
         previously_open = state["open"]

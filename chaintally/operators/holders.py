@@ -31,8 +31,8 @@ def top_holders(transfers: DataFrame, labels: DataFrame, top: int) -> DataFrame:
     largest = everyone.withColumn("holder_rank", rank).where(F.col("holder_rank") <= top)
     held = everyone.groupBy("contract").agg(amounts.total("balance").alias("held"))
     share = amounts.to_double("balance") / amounts.to_double("held")
-    ranked = largest.join(held, "contract").join(labels, "account", "left")
-    return amounts.as_text(ranked.select("contract", "holder_rank", "account", "balance", share.alias("share"), "label"))
+    ranked = largest.join(held, "contract").join(labels, "account", "left").withColumn("share", share)
+    return amounts.as_text(ranked.select("contract", "holder_rank", "account", "balance", "share", "label"))
 
 
 def concentration(transfers: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def month_end_snapshots(transfers: DataFrame) -> DataFrame:
         .where(amounts.is_positive("balance"))
         .withColumn("quiet_months", F.months_between(unchanged_until, "first_day").cast("int"))
         .withColumn("months_later", F.explode(F.sequence(F.lit(0), "quiet_months")))
-        .select(times.month_of_day(F.add_months("first_day", "months_later")).alias("month"), *HOLDING, "balance")
+        .select(times.month_of_day("add_months(first_day, months_later)").alias("month"), *HOLDING, "balance")
     )
 
 
@@ -155,7 +155,7 @@ def supply_by_age(transfers: DataFrame) -> DataFrame:
         lots.where(incoming)
         .withColumn("unspent", amounts.comparable(amounts.subtract("received_so_far", "ever_sent")))
         .where(F.col("unspent") > amounts.zero())
-        .withColumn("left", F.least(amount, "unspent"))
+        .withColumn("left", F.least(amounts.comparable(amount), "unspent"))
         .groupBy("contract", times.utc_week("block_time").alias("week"))
         .agg(amounts.total("left").alias("amount"), F.count_distinct("account").alias("holders"))
     )

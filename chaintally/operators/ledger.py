@@ -37,6 +37,12 @@ def account_legs(transfers: DataFrame) -> DataFrame:
     return legs(transfers).where(is_account())
 
 
+def signed_legs(signed_transfers: DataFrame) -> DataFrame:
+    """`account_legs` whose `change` is reversed where the transfer's `sign` takes it back."""
+    direction = F.expr("IF(incoming, sign, -sign)")
+    return account_legs(signed_transfers).withColumn("change", amounts.times("amount", direction))
+
+
 def moves(transfers: DataFrame) -> DataFrame:
     """The transfers that change a balance: more than 0, to another address."""
     return transfers.where("value != '0' AND from_address != to_address")

@@ -16,7 +16,7 @@ from chaintally.abi import Entry, Param, by_hash
 from chaintally.functions import words
 from chaintally.functions.names import snake_case
 from chaintally.functions.packing import Packed, read_word
-from chaintally.functions.sqltext import case_by, literal, string_array_by
+from chaintally.functions.sqltext import ascii_slice, case_by, let, literal, string_array_by
 from chaintally.schemas import ENVELOPE
 
 
@@ -55,7 +55,7 @@ class _LogExpressions:
 
     def _values(self, event: Entry) -> list[str]:
         packed = iter(Packed(self._data).read(_packed_types(event)))
-        topics = (f"substring({self._topic(index)}, 3)" for index in range(1, _topic_count(event)))
+        topics = (ascii_slice(self._topic(index), 3) for index in range(1, _topic_count(event)))
         return [read_word(param.type, next(topics)) if param.indexed else next(packed) for param in event.params]
 
 
@@ -157,6 +157,12 @@ def stacked_params(events: Sequence[Entry]) -> str:
     return f"{string_array_by('event_name', values)} AS params"
 
 
+def stack(typed: DataFrame, event: Entry, *extra: str) -> DataFrame:
+    """Typed rows of `event` in the stacked shape, with any `extra` SQL columns."""
+    kept = [name for name in typed.columns if name not in event.columns]
+    return typed.selectExpr(f"{literal(event.name)} AS event_name", *kept, stacked_params([event]), *extra)
+
+
 def prune_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collection[str] | None) -> DataFrame:
     """Keep every block, but in its `logs` only the known logs of the listed contracts."""
     watched = "true" if contracts is None else _listed("lower(log.address)", contracts)
@@ -179,17 +185,19 @@ def decode_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collect
 
 def data_words(logs: DataFrame) -> DataFrame:
     """Every complete word of well-formed `data` as decimal text, once per distinct log."""
+    last_word = f"int((octet_length(data) - 2) DIV {words.WORD_DIGITS}) - 1"
+    word = ascii_slice("data", f"3 + position * {words.WORD_DIGITS}", words.WORD_DIGITS)
+    values = f"transform(sequence(0, {last_word}), position -> {let('word', word, words.word_to_decimal('word'))})"
     return (
-        logs.where(f"octet_length(data) > {words.WORD_DIGITS} AND {words.is_hex('data')}")
-        .select("block_number", "log_index", "data")
+        logs.where(f"{last_word} >= 0 AND {words.is_hex('data')}")
+        .select("block_number", "log_index", F.col("data").cast("binary"))
         .distinct()
-        .selectExpr("*", f"posexplode({words.split_words('substring(data, 3)')}) AS (position, word)")
-        .selectExpr("block_number", "log_index", "position", f"{words.word_to_decimal('word')} AS value")
+        .selectExpr("block_number", "log_index", f"posexplode({values}) AS (position, value)")
     )
 
 
 def attach_transactions(logs: DataFrame, transactions: DataFrame, how: str = "left") -> DataFrame:
     """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` from each log's parent transaction."""
     key = ["block_number", "transaction_hash"]
-    parents = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash").distinct()
-    return logs.join(parents, key, how).withColumn("has_transaction", F.col("tx_from").isNotNull())
+    parents = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
+    return logs.join(parents.dropDuplicates(key), key, how).withColumn("has_transaction", F.col("tx_from").isNotNull())

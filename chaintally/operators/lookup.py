@@ -13,27 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.operators.hot_keys import find_hot_keys
 from chaintally.session import cached, checkpoint, measured
 
-ROWS_PER_SHARD = 50_000
-MAX_SHARDS = 4096
-# Bounds the broadcast list. A key that misses it holds under 0.1% of the rows and joins unsplit.
-MAX_HOT_KEYS = 1024
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return (
-        facts.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"), *keys)
-        .limit(MAX_HOT_KEYS)
-    )
-
 
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    shards = F.least(F.coalesce("_shards", F.lit(1)), F.lit(MAX_SHARDS))
-    return rows.join(F.broadcast(hot), list(keys), "left").withColumn("_shards", shards)
+    return rows.join(F.broadcast(hot), list(keys), "left").fillna({"_shards": 1})
 
 
 @dataclass(frozen=True)
@@ -70,17 +55,16 @@ def lookup(
 ) -> DataFrame:
     """Join each fact to the one row of `dimension` with its keys.
 
-    Identical facts share a shard, so aggregate them first. A caller that has counted the facts can
-    pass `fact_count`, which saves looking for hot keys when all the facts fit one shard.
+    Identical facts share a shard, so aggregate them first. `fact_count` is an upper bound on their
+    number, if the caller knows one.
     """
-    fits_one_shard = fact_count is not None and fact_count <= ROWS_PER_SHARD
-    return ShardedFacts.split(facts, keys, None if fits_one_shard else _hot_keys(facts, keys)).join(dimension, how)
+    return ShardedFacts.split(facts, keys, find_hot_keys(facts, keys, fact_count)).join(dimension, how)
 
 
 @contextmanager
 def repeated_lookups(facts: DataFrame, keys: Sequence[str]) -> Iterator[ShardedFacts]:
     """Shard, partition, sort and cache `facts` once, for a loop that joins them in every iteration."""
-    hot, found = measured(checkpoint, _hot_keys(facts, keys), keys=F.count("*"))
+    hot, found = measured(checkpoint, find_hot_keys(facts, keys), keys="count(*)")
     sharded = ShardedFacts.split(facts, keys, hot if found["keys"] else None)
     with cached(sharded.rows.repartition(*sharded.join_keys).sortWithinPartitions(*sharded.join_keys)) as rows:
         yield ShardedFacts(rows, keys, sharded.hot)

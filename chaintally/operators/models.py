@@ -7,13 +7,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import IndexToString, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions import times
-from chaintally.operators import ledger
+from chaintally.operators import changelog, ledger
 from chaintally.operators.lookup import lookup
 from chaintally.session import checkpoint, measured
 
@@ -71,34 +71,36 @@ def classify_accounts(transfers: DataFrame, labels: DataFrame, held_out: Column)
         F.when(~held_out, F.col("label")).alias("known"),
         _log_features(measures.columns[1:]).alias("features"),
     )
-    accounts, counts = measured(checkpoint, accounts, known=F.count("known"))
-    if not counts["known"]:
-        return accounts.selectExpr("account", "split", "known AS predicted_label")
+    accounts, known = measured(checkpoint, accounts, least="min(known)", greatest="max(known)")
+    if known["least"] == known["greatest"]:
+        return accounts.select("account", "split", F.lit(known["least"]).cast("string").alias("predicted_label"))
 
     # The forest draws its samples by partition and row order, so both are made to depend on the training rows alone.
     partitions = accounts.sparkSession.sparkContext.defaultParallelism
     training = accounts.where("split = 'train'").repartition(partitions, "account").sortWithinPartitions("account")
-    classes = StringIndexer(inputCol="known", outputCol="label", stringOrderType="alphabetAsc").fit(accounts)
+    # "keep" adds a class that is never predicted. A model of exactly two classes holds on to the session,
+    # which Spark 4.1 cannot send to executors once it has observed metrics.
+    classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(accounts)
     forest = RandomForestClassifier(numTrees=30, maxDepth=7, minInstancesPerNode=2, seed=SEED)
     predicted = forest.fit(classes.transform(training)).transform(accounts)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=classes.labels).transform(predicted)
-    return named.select("account", "split", "predicted_label")
+    names = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=classes.labels)
+    return names.transform(predicted).select("account", "split", "predicted_label")
 
 
 def segment_accounts(transfers: DataFrame, segments: int) -> DataFrame:
     """Cluster accounts with k-means on their standardised usage."""
-    usage = ledger.account_legs(transfers).groupBy("account").agg(*_usage())
-    usage, counts = measured(checkpoint, usage, accounts=F.count("*"))
-    if not counts["accounts"]:
+    usage = checkpoint(ledger.account_legs(transfers).groupBy("account").agg(*_usage()))
+    logged = {name: F.log1p(name) for name in USAGE}
+    moments = usage.agg(*(F.struct(F.avg(x), F.stddev_pop(x)).alias(name) for name, x in logged.items())).first()
+    varying = [(logged[name] - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread]
+    if not varying:
         return usage.withColumn("segment", F.lit(0))
 
-    vectors = usage.withColumn("unscaled", _log_features(USAGE))
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(vectors)
+    features = array_to_vector(F.array(*varying))
     # Most accounts share their counts with many others, so training sees each profile once, weighted.
-    profiles = usage.groupBy(*USAGE).agg(F.count("*").alias("accounts")).withColumn("unscaled", _log_features(USAGE))
+    profiles = usage.groupBy(*USAGE).agg(F.count("*").alias("accounts")).withColumn("features", features)
     k_means = KMeans(k=segments, weightCol="accounts", predictionCol="segment", tol=0.01, seed=SEED)
-    model = k_means.fit(checkpoint(scaler.transform(profiles)))
-    return model.transform(scaler.transform(vectors)).select("account", *USAGE, "segment")
+    return k_means.fit(profiles).transform(usage.withColumn("features", features)).drop("features")
 
 
 def predict_return(transfers: DataFrame, cutoff: datetime, horizon_days: int) -> DataFrame:
@@ -131,17 +133,17 @@ def predict_return(transfers: DataFrame, cutoff: datetime, horizon_days: int) ->
             *(value.alias(name) for name, value in history.items()),
         )
         .where(F.col("last_seen").isNotNull())
-        .select("account", "asked_at", "last_seen", "label", _log_features(list(history)).alias("features"))
     )
-    answered = F.col("asked_at") < now
-    snapshots, counts = measured(checkpoint, snapshots, asked=F.count_if(answered), returned=F.expr("count_if(label = 1)"))
-    current = snapshots.where(~answered)
+    answered = f"asked_at < {now}"
+    snapshots, counts = measured(checkpoint, snapshots, asked=f"count_if({answered})", returned="count_if(label = 1)")
     if 0 < counts["returned"] < counts["asked"]:
-        model = LogisticRegression(regParam=0.01, maxIter=15).fit(snapshots.where(answered))
-        scored = model.transform(current).withColumn("probability", vector_to_array(F.col("probability"))[1])
+        training = snapshots.where(answered).withColumn("features", _log_features(list(history)))
+        model = LogisticRegression(regParam=0.01, maxIter=15).fit(training)
+        terms = (weight * F.log1p(name) for name, weight in zip(history, model.coefficients.toArray().tolist()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
-        scored = current.withColumn("probability", F.lit((counts["returned"] + 1) / (counts["asked"] + 2)))
-    return scored.select("account", "last_seen", "probability")
+        probability = F.lit((counts["returned"] + 1) / (counts["asked"] + 2))
+    return snapshots.where(f"NOT {answered}").select("account", "last_seen", probability.alias("probability"))
 
 
 def score_transfers(transfers: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
     a wholly typical transfer scores 0 (Goldstein and Dengel, "Histogram-based Outlier Score", 2012).
     """
     sender_hour = ["contract", "from_address", "hour_start"]
-    timed = transfers.withColumn("hour_start", times.utc_hour("block_time"))
+    timed = changelog.complete(transfers.withColumn("hour_start", times.utc_hour("block_time")))
     bins = {
         "size": F.when(F.col("value") == "0", 0).otherwise(F.length("value")),
         "hour": F.pmod(F.unix_seconds("block_time"), F.lit(times.DAY)) / (4 * times.HOUR),
@@ -177,7 +179,7 @@ def score_transfers(transfers: DataFrame) -> DataFrame:
         .agg(F.expr("map_from_entries(collect_list(struct(concat(trait, bin), bits)))").alias("profile"))
     )
     bits = {f"{trait}_bits": F.expr(f"profile[concat('{trait}', `{trait}`)]") for trait in bins}
-    rarest = F.greatest(*(F.struct(F.col(f"{trait}_bits").alias("bits"), F.lit(trait).alias("trait")) for trait in bins))
+    rarest = F.greatest(*(F.expr(f"struct({trait}_bits AS bits, '{trait}' AS trait)") for trait in bins))
     return (
         lookup(binned, profiles, ["contract"])
         .withColumns(bits)

@@ -1,22 +1,23 @@
 """Running aggregates over groups of any size.
 
 A plain window sorts a whole group in one task, and one token or exchange can own a third of all
-rows. `running` cuts every group into consecutive *pieces* and works in two levels: a window over
-one summary row per piece finds what each piece inherits, and that opening row then leads a window
-over the piece alone.
+rows. `running` cuts such hot groups into consecutive *pieces* and works in two levels: a window
+over one summary row per piece finds what each piece inherits, and that opening row then leads a
+window over the piece alone. Every other group is a single piece with nothing to inherit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
-from chaintally.session import checkpoint
+from chaintally.operators.hot_keys import find_hot_keys
+from chaintally.session import checkpoint, measured
 
 # 4,096 blocks per piece give a chain of 20 million blocks about 5,000 pieces per group.
 SPAN_BITS = 12
@@ -25,11 +26,11 @@ Fold = Callable[[str, WindowSpec | None], Column]
 
 
 class Reach(Enum):
-    """Which rows of its group a row's aggregate covers."""
+    """How far into its group a row's aggregate reaches, as the end of a window frame."""
 
-    THROUGH_ROW = auto()
-    BEFORE_ROW = auto()
-    WHOLE_GROUP = auto()
+    BEFORE_ROW = -1
+    THROUGH_ROW = Window.currentRow
+    WHOLE_GROUP = Window.unboundedFollowing
 
 
 @dataclass(frozen=True)
@@ -75,42 +76,55 @@ def span(position: Column | str = "block_number") -> Column:
     return F.shiftright(position, SPAN_BITS)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], piece: Column, **measures: Measure
-) -> DataFrame:
-    """Add one column per measure, taken over the rows with equal `keys` in `order`.
-
-    `piece` must never fall along `order`. A task holds either one piece or one row per piece.
-    """
-    rows = rows.withColumns({"_piece": piece, **{name: measure.value for name, measure in measures.items()}})
-    whole = [name for name, measure in measures.items() if measure.reach is Reach.WHOLE_GROUP]
-
+def _openings(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """One row per piece, with each measure over the earlier pieces, or for a whole group over all of them."""
     pieces = Window.partitionBy(*keys).orderBy("_piece")
-    earlier_pieces = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    all_pieces = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
+    every = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     inherited = {
-        name: measure.fold(name, all_pieces if name in whole else earlier_pieces) for name, measure in measures.items()
+        name: measure.fold(name, every if measure.reach is Reach.WHOLE_GROUP else earlier)
+        for name, measure in measures.items()
     }
-    openings = (
+    return (
         rows.groupBy(*keys, "_piece")
         .agg(*(measure.fold(name, None).alias(name) for name, measure in measures.items()))
         .withColumns({"_opening": F.lit(True), **inherited})
     )
 
-    within_piece = Window.partitionBy(*keys, "_piece").orderBy(F.asc_nulls_last("_opening"), *order)
-    before_row = within_piece.rowsBetween(Window.unboundedPreceding, -1)
-    through_row = within_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    piece: Column,
+    row_count: int | None = None,
+    **measures: Measure,
+) -> DataFrame:
+    """Add one column per measure, taken over the rows with equal `keys` in `order`.
+
+    `piece` says where a hot group may be cut, and must never fall along `order`. `row_count` is an
+    upper bound on the number of rows, if the caller knows one.
+    """
+    hot = find_hot_keys(rows, keys, row_count)
+    values = {name: measure.value for name, measure in measures.items()}
+    rows = rows.withColumns({"_opening": F.lit(False), "_piece": F.lit(0), **values})
+    if hot is not None:
+        openings = _openings(rows.join(F.broadcast(hot), list(keys)).withColumn("_piece", piece), keys, measures)
+        is_hot = F.col("_shards").isNotNull()
+        # The opening of a piece already covers the whole group, so the piece's own rows must not count again.
+        covered = [name for name, measure in measures.items() if measure.reach is Reach.WHOLE_GROUP]
+        rows = (
+            rows.join(F.broadcast(hot), list(keys), "left")
+            .withColumns({"_piece": F.when(is_hot, piece), **{name: F.when(~is_hot, F.col(name)) for name in covered}})
+            .unionByName(openings, allowMissingColumns=True)
+        )
+
+    within_piece = Window.partitionBy(*keys, "_piece").orderBy(F.desc("_opening"), *order)
     results = {
-        name: measure.fold(name, before_row if measure.reach is Reach.BEFORE_ROW else through_row)
+        name: measure.fold(name, within_piece.rowsBetween(Window.unboundedPreceding, measure.reach.value))
         for name, measure in measures.items()
     }
-    return (
-        rows.drop(*whole)
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns(results)
-        .where(F.col("_opening").isNull())
-        .drop("_piece", "_opening")
-    )
+    return rows.withColumns(results).where("NOT _opening").drop("_opening", "_piece", "_shards")
 
 
 def running_by_value(
@@ -121,5 +135,6 @@ def running_by_value(
     Spark samples the rows to cut them into even ranges. The checkpoint makes both levels see the
     same cuts.
     """
-    ranged = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return running(ranged, keys, order, F.col("_range"), **measures).drop("_range")
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    ranged, size = measured(checkpoint, ranged, total="count(*)")
+    return running(ranged, keys, order, F.col("_range"), size["total"], **measures).drop("_range")

@@ -65,6 +65,8 @@ def busiest_accounts(transfers: DataFrame, share: float, tolerance: float) -> Da
         .select("account", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(account, {tracked})").alias("summary"), F.count("*").alias("seen"))
+        # Spark fails to combine zero summaries, and an aggregate with a key is not evaluated on no rows.
+        .groupBy(F.lit("all").alias("scope"))
         .agg(F.expr(frequent).alias("frequent"), F.sum("seen").alias("seen"))
         .select("seen", F.inline("frequent").alias("account", "appearances"))
         .where(F.col("appearances") >= F.col("seen") * (share - tolerance / 2))

@@ -22,7 +22,7 @@ def by_entry_point(transfers: DataFrame, transactions: DataFrame, functions: Seq
     known = by_hash(functions)
     names = F.map_from_arrays(F.lit(list(known)), F.lit([function.name for function in known.values()]))
     entry_point = F.coalesce(F.try_element_at(names.cast("map<string,string>"), "sighash"), "sighash", F.lit("none"))
-    route = F.expr("CASE WHEN NOT has_transaction THEN 'unknown' WHEN tx_to = contract THEN 'direct' ELSE 'indirect' END")
+    route = F.expr("IF(has_transaction, IF(tx_to = contract, 'direct', 'indirect'), 'unknown')")
     return amounts.as_text(
         attach_transactions(transfers, transactions)
         .groupBy("contract", route.alias("route"), entry_point.alias("entry_point"))
@@ -71,15 +71,13 @@ def round_trips(transfers: DataFrame, within_seconds: int = times.DAY) -> DataFr
     are never paired, however often two accounts trade.
     """
     channel = ["contract", "party_a", "party_b", "value"]
-    payments = ledger.payments(transfers).withColumns(
-        {
-            "party_a": F.least("from_address", "to_address"),
-            "party_b": F.greatest("from_address", "to_address"),
-            "from_a": F.col("from_address") < F.col("to_address"),
-            "second": F.unix_seconds("block_time"),
-        }
-    )
-    from_a, position = F.col("from_a"), changelog.position()
+    keys = {
+        "party_a": F.least("from_address", "to_address"),
+        "party_b": F.greatest("from_address", "to_address"),
+        "second": F.unix_seconds("block_time"),
+    }
+    payments = changelog.complete(ledger.payments(transfers).withColumns(keys))
+    from_a, position = F.col("from_address") == F.col("party_a"), changelog.position()
     period = Window.partitionBy(*channel, "period")
 
     def furthest(column: str) -> Column:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.jobs.event_store import EventStore
-from chaintally.jobs.indexer import DEFAULT_PREFIX, Indexer
+from chaintally.jobs.indexer import Indexer
 from chaintally.session import scratch_folder
 from chaintally.sources.dataset import Dataset
-from chaintally.sources.tables import Table
+from chaintally.sources.tables import DEFAULT_PREFIX, Table
 from chaintally.sources.warehouse import Warehouse, Write
 
 NETWORK = "mainnet"

@@ -13,14 +13,14 @@ from chaintally.functions.sqltext import case_by, literal
 from chaintally.jobs import recovery
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
-from chaintally.jobs.indexer import DEFAULT_STREAM, Indexer, index_networks
+from chaintally.jobs.indexer import Indexer, index_networks
 from chaintally.operators import changelog
 from chaintally.plans.defaults import NETWORK, REPLAY_BATCHES, new_warehouse, token_store, watched_indexer
 from chaintally.schemas import ENVELOPE
 from chaintally.session import scratch_folder
 from chaintally.sources.blocks import read_blocks
 from chaintally.sources.dataset import Dataset
-from chaintally.sources.warehouse import Cursor, Warehouse, Write
+from chaintally.sources.warehouse import Cursor, Warehouse
 from chaintally.streaming.indexer import follow_blocks
 from chaintally.streaming.live_views import BalancesView
 from chaintally.streaming.replay import CrashingWarehouse, replay_blocks
@@ -44,7 +44,7 @@ def index_token_events(spark: SparkSession, data_dir: str) -> DataFrame:
     _main_feed(data).write.json(block_files)
     indexer = watched_indexer(data, new_warehouse(spark))
     indexer.apply(read_blocks(spark, block_files))
-    return indexer.store.signed_stack().drop("entry_id", "event_name")
+    return indexer.store.signed_stack().select("table_name", *ENVELOPE, "month", "params", "sign")
 
 
 def stream_index_token_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,10 @@ def backfill_event_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = token_store(data, new_warehouse(spark))
     backfill(store, data.table("raw_logs"))
-    tables = [store.warehouse.stored(t).withColumn("event_name", F.lit(event.name)) for event, t in store.tables.items()]
+    tables = [
+        store.warehouse.stored(table).withColumn("event_name", F.lit(event.name))
+        for event, table in store.tables.items()
+    ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
     transfer_first = [data.token_entry("Transfer"), *store.events]
     params = dict.fromkeys(column for event in transfer_first for column in event.columns)
@@ -146,7 +149,6 @@ def restart_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over a crashed writer's tables: roll back to its cursor, catch up from the logs, list the live events."""
     data = Dataset(spark, data_dir)
     store = token_store(data, new_warehouse(spark))
-    copies = [Write(table, data.signed(event.name)) for event, table in store.tables.items()]
-    store.warehouse.commit(copies, data.cursor(DEFAULT_STREAM))
+    recovery.adopt(store, data)
     recovery.restart(store, data.table("raw_logs"))
     return changelog.live(store.signed_stack().select("event_name", *ENVELOPE, "params", "sign"))

@@ -6,6 +6,7 @@ walks AS (
     SELECT w.contract, w.account, p.delegate, list_append(passed, reached)
     FROM walks w JOIN pointers p ON p.contract = w.contract AND p.account = w.reached
     WHERE NOT list_contains(passed, reached))
-SELECT contract, account, IF(circular, NULL, reached) AS final_delegate, IF(circular, NULL, len(passed)) AS hops, circular
+SELECT contract, account, IF(circular, NULL, reached) AS final_delegate,
+       IF(circular, NULL, len(passed)) AS hops, circular
 FROM (SELECT *, list_contains(passed, reached) AS circular FROM walks)
 QUALIFY len(passed) = max(len(passed)) OVER (PARTITION BY contract, account)

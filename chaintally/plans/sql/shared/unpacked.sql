@@ -27,8 +27,9 @@ texts AS (
            list(CASE
                WHEN dynamic AND type = 'string' THEN coalesce(array_to_string(list_transform(
                    -- One match per UTF-8 character, cut-off character or stray byte.
-                   regexp_extract_all(content, '(?:c[2-9a-f]|d.)[89ab].|(?:e0[ab].|ed[89].|e[1-9abcef][89ab].)(?:[89ab].)?'
-                                            || '|(?:f0[9ab].|f48.|f[123][89ab].)(?:[89ab].){0,2}|..'),
+                   regexp_extract_all(content,
+                       '(?:c[2-9a-f]|d.)[89ab].|(?:e0[ab].|ed[89].|e[1-9abcef][89ab].)(?:[89ab].)?'
+                       || '|(?:f0[9ab].|f48.|f[123][89ab].)(?:[89ab].){0,2}|..'),
                    lambda bytes: coalesce(try(decode(unhex(bytes))), chr(65533))), ''), '')
                WHEN dynamic THEN regexp_replace(content, '(.{64})', ',0x\1', 'g')[2:]
                WHEN type = 'address' THEN '0x' || word[25:]

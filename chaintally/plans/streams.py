@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import utc_day
 from chaintally.operators.changelog import POSITION
-from chaintally.operators.logs import with_envelope
 from chaintally.plans.defaults import REPLAY_BATCHES, new_warehouse
 from chaintally.sources.dataset import Dataset
 from chaintally.streaming.aggregates import HourlyEventCounts, MaterializedView
@@ -18,8 +17,8 @@ from chaintally.streaming.live_views import ActiveBalanceView, BalancesView, Vot
 from chaintally.streaming.replay import replay_blocks, replay_rows
 
 
-def _replay(data: Dataset, table: str) -> DataFrame:
-    return replay_rows(data.table(table), REPLAY_BATCHES)
+def _replay(rows: DataFrame) -> DataFrame:
+    return replay_rows(rows, REPLAY_BATCHES)
 
 
 def _run(job: StreamJob, stream: DataFrame) -> DataFrame:
@@ -29,23 +28,22 @@ def _run(job: StreamJob, stream: DataFrame) -> DataFrame:
 
 def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current balances up to date from signed transfer rows."""
-    return _run(BalancesView(new_warehouse(spark)), _replay(Dataset(spark, data_dir), "evt_transfer"))
+    return _run(BalancesView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer")))
 
 
 def stream_active_balance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily average balance of active wallets up to date from signed transfer rows."""
-    return _run(ActiveBalanceView(new_warehouse(spark)), _replay(Dataset(spark, data_dir), "evt_transfer"))
+    return _run(ActiveBalanceView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer")))
 
 
 def stream_current_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each delegate's voting power up to date, going back to the earlier value on a retraction."""
-    events = _replay(Dataset(spark, data_dir), "evt_other")
-    return _run(VotesView(new_warehouse(spark)), events.where(F.col("event_name") == VotesView.event_name))
+    return _run(VotesView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("DelegateVotesChanged")))
 
 
 def stream_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the signed count, sum and average of transfer values per token and day."""
-    transfers = _replay(Dataset(spark, data_dir), "evt_transfer")
+    transfers = _replay(Dataset(spark, data_dir).signed("Transfer"))
     keys = {"contract": F.col("contract"), "day": utc_day("block_time")}
     view = MaterializedView(new_warehouse(spark), "daily_value", transfers.schema, keys, measures=["value"])
     return _run(view, transfers).withColumnRenamed("value_sum", "signed_sum")
@@ -54,7 +52,7 @@ def stream_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each contract's token events per hour from logs that come late and more than once."""
     data = Dataset(spark, data_dir)
-    return _run(HourlyEventCounts(new_warehouse(spark), data.token_events), with_envelope(_replay(data, "raw_logs")))
+    return _run(HourlyEventCounts(new_warehouse(spark), data.token_events), _replay(data.logs()))
 
 
 def stream_confirmed_transfers(spark: SparkSession, data_dir: str, depth: int = 3) -> DataFrame:
@@ -71,7 +69,7 @@ def stream_confirmed_transfers(spark: SparkSession, data_dir: str, depth: int =
 def stream_approval_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on unlimited approvals to unknown spenders, by joining the log and transaction streams."""
     data = Dataset(spark, data_dir)
-    logs, transactions = with_envelope(_replay(data, "raw_logs")), _replay(data, "raw_transactions")
-    both = approvals_and_senders(logs, transactions, data.token_entry("Approval"))
+    transactions = data.table("raw_transactions").select("block_number", "transaction_hash", "from_address")
+    both = approvals_and_senders(_replay(data.logs()), _replay(transactions), data.token_entry("Approval"))
     alerts = _run(ApprovalAlerts(new_warehouse(spark), data.labels()), both)
     return alerts.select(*POSITION, "contract", "owner", "spender", "spender_label", "tx_from", "relayed")

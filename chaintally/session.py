@@ -10,7 +10,8 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -74,11 +75,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def measured(
-    store: Callable[[DataFrame], DataFrame], rows: DataFrame, **metrics: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Store `rows` by `checkpoint` or `scratch_table`, and evaluate aggregates in the same pass."""
+    store: Callable[[DataFrame], Result], rows: DataFrame, **aggregates: str
+) -> tuple[Result, dict[str, Any]]:
+    """Pass `rows` to `store`, such as `checkpoint`, and evaluate SQL aggregates over them in the same pass."""
     observation = Observation()
-    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    observed = rows.observe(observation, *(F.expr(f"{sql} AS `{name}`") for name, sql in aggregates.items()))
     return store(observed), observation.get
 
 

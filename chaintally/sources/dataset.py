@@ -1,8 +1,12 @@
-"""A folder of input tables, each a Parquet file or folder called `<name>.parquet`."""
+"""A folder of input tables, each a Parquet file or folder called `<name>.parquet`.
+
+The folder may also be a warehouse that the indexer writes to. Stored events and cursors then come
+from the warehouse, so reports run directly on the indexer's output.
+"""
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +15,8 @@ from chaintally.abi import TOKEN_ABI, TOKEN_EVENTS, Catalog, Entry
 from chaintally.operators import changelog, labels, logs
 from chaintally.schemas import ENVELOPE, INPUT_SCHEMAS
 from chaintally.sources import settings
-from chaintally.sources.warehouse import Cursor
+from chaintally.sources.tables import DEFAULT_PREFIX, event_table
+from chaintally.sources.warehouse import Cursor, Warehouse
 
 # Transfers have a table of their own. The six other token events share one, in which `event_name`
 # tells which parameter columns a row uses.
@@ -59,9 +64,20 @@ class Dataset:
         """One event or function of the token ABI."""
         return self.catalog.entry(TOKEN_ABI, name)
 
+    @cached_property
+    def _warehouse(self) -> Warehouse | None:
+        warehouse = Warehouse(self.spark, self.folder)
+        return warehouse if warehouse.commit_seq else None
+
+    def cursor_history(self) -> DataFrame:
+        """Every cursor that a stream of blocks or logs has saved."""
+        if self._warehouse:
+            return self._warehouse.cursor_history().where(F.col("block_number").isNotNull())
+        return self.table("sync_status")
+
     def cursor(self, stream_id: str) -> Cursor | None:
         """The last cursor that a stream saved."""
-        return settings.cursor_from_table(self.table("sync_status"), stream_id)
+        return settings.cursor_from_table(self.cursor_history(), stream_id)
 
     def logs(self) -> DataFrame:
         """The exported logs, repeats included."""
@@ -77,6 +93,8 @@ class Dataset:
 
     def signed(self, event_name: str) -> DataFrame:
         """The stored rows of one token event, typed."""
+        if self._warehouse:
+            return self._warehouse.stored(event_table(TOKEN_EVENTS[event_name], DEFAULT_PREFIX)).drop("month")
         if event_name == "Transfer":
             return self.table("evt_transfer")
         rows = self.table("evt_other").where(F.col("event_name") == event_name)
@@ -84,6 +102,9 @@ class Dataset:
 
     def signed_stack(self) -> DataFrame:
         """The stored rows of all token events, stacked."""
+        if self._warehouse:
+            stacks = (logs.stack(self.signed(name), event) for name, event in TOKEN_EVENTS.items())
+            return reduce(DataFrame.union, stacks)
         return stack_stored(*map(self.table, STORED_TABLES))
 
     def live(self, event_name: str) -> DataFrame:

@@ -32,10 +32,6 @@ class Folder:
         names = (status.getPath().getName() for status in listed)
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
-    def size(self, name: str) -> int:
-        """The bytes of all files below an entry."""
-        return self._files.getContentSummary(self._locate(name)).getLength()
-
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         if self.exists(new_name):

@@ -10,11 +10,17 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.abi import Entry
 from chaintally.functions import amounts
+from chaintally.functions.names import snake_case
 from chaintally.functions.times import utc_month
 from chaintally.operators import changelog
 from chaintally.operators.running import span
 
+DEFAULT_PREFIX = "evt"
+# A write known to be this small goes to one file per month without a shuffle.
+SMALL_WRITE_ROWS = 50_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,17 +59,21 @@ class Table:
         """The columns that become folders."""
         return ["month"] if "month" in self.stored_columns else []
 
-    def arrange(self, rows: DataFrame, commit_seq: int) -> DataFrame:
-        """Give `rows` the stored columns and the order of the files."""
-        if "block_time" in self.columns:
-            rows = rows.withColumn("month", utc_month("block_time"))
+    def fill_in(self, rows: DataFrame, commit_seq: int) -> DataFrame:
+        """Add the columns that the table provides itself."""
+        return rows.withColumn("month", utc_month("block_time")) if "block_time" in self.columns else rows
+
+    def arrange(self, rows: DataFrame, row_count: int | None) -> DataFrame:
+        """Reduce `rows` to the stored columns, and cluster and sort them into files."""
         order = self.keys or [name for name in changelog.POSITION if name in self.columns]
-        if "block_number" in order:
+        if row_count is not None and row_count <= SMALL_WRITE_ROWS:
+            rows = rows.coalesce(1)
+        elif "block_number" in order:
             # Adaptive execution splits a crowded span and merges sparse ones into files of even size.
             rows = rows.withColumn("_span", span()).hint("rebalance", "_span")
-        typed = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.stored_columns.items()]
-        sort_columns = [*self.partition_columns, *order]
-        return rows.selectExpr(*typed).sortWithinPartitions(*sort_columns) if sort_columns else rows.selectExpr(*typed)
+        casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.stored_columns.items()]
+        typed, sort_columns = rows.selectExpr(*casts), [*self.partition_columns, *order]
+        return typed.sortWithinPartitions(*sort_columns) if sort_columns else typed
 
     def condense(self, stored: DataFrame) -> DataFrame:
         """Fewer rows that can take the place of any part of the stored ones."""
@@ -91,10 +101,10 @@ class KeyedTable(Table):
     def stored_columns(self) -> dict[str, str]:
         return {**super().stored_columns, "deleted": "boolean", "version": "bigint"}
 
-    def arrange(self, rows: DataFrame, commit_seq: int) -> DataFrame:
+    def fill_in(self, rows: DataFrame, commit_seq: int) -> DataFrame:
         defaults = {"deleted": False, "version": commit_seq}
         missing = {name: F.lit(value) for name, value in defaults.items() if name not in rows.columns}
-        return super().arrange(rows.withColumns(missing), commit_seq)
+        return super().fill_in(rows.withColumns(missing), commit_seq)
 
     def condense(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]
@@ -124,3 +134,8 @@ class TotalsTable(Table):
                 merged.append((amounts.total(name) if wide else F.sum(name)).alias(name))
                 any_left |= ~amounts.is_zero(name) if wide else F.col(name) != 0
         return stored.groupBy(*self.keys).agg(*merged).where(any_left)
+
+
+def event_table(event: Entry, prefix: str, suffix: str = "") -> SignedTable:
+    """The table of one event: the envelope, a column per parameter and the sign."""
+    return SignedTable(f"{prefix}_{snake_case(event.name)}{suffix}", event.column_types | {"sign": "tinyint"})

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.schemas import INPUT_SCHEMAS
-from chaintally.session import concurrently
+from chaintally.session import concurrently, measured
 from chaintally.sources.files import Folder
 from chaintally.sources.tables import Table
 
 STATUS_TABLE = "sync_status"
-SMALL_SEGMENT_BYTES = 2**30
+SMALL_SEGMENT_ROWS = 5_000_000
 MAX_SMALL_SEGMENTS = 24
+MAX_BLOCK_RANGES = 64
 
 BlockRange = tuple[int, int]
 
@@ -45,42 +46,41 @@ class Cursor:
 
 @dataclass(frozen=True)
 class Segment:
-    """The files of one write. `blocks` encloses their block numbers, if the writer knew them."""
+    """The files of one write, with their row count and, in a table of blocks, their range of blocks."""
 
     table: str
     folder: str
     commit_seq: int
-    size: int
-    blocks: BlockRange | None
     is_rewrite: bool
+    row_count: int
+    first_block: int | None = None
+    last_block: int | None = None
 
-    def may_hold(self, ranges: Iterable[BlockRange]) -> bool:
+    def overlaps(self, ranges: Iterable[BlockRange]) -> bool:
         """Whether any of its rows can lie in one of the ranges."""
-        return any(self.blocks is None or (low <= self.blocks[1] and self.blocks[0] <= high) for low, high in ranges)
+        return any(low <= self.last_block and self.first_block <= high for low, high in ranges)
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to append to a table, possibly in place of some of its segments."""
+    """Rows to append to a table, possibly in place of some of its segments.
+
+    For cached rows, `row_count` may give their number, which spares a small write its shuffle.
+    """
 
     table: Table
     rows: DataFrame
-    blocks: BlockRange | None = None
+    row_count: int | None = None
     replaces: Sequence[Segment] = ()
 
 
-def enclosing(ranges: Sequence[BlockRange | None]) -> BlockRange | None:
-    """The range around all of `ranges`, or None if there are none or one is unknown."""
-    if not ranges or None in ranges:
-        return None
-    return min(low for low, _ in ranges), max(high for _, high in ranges)
-
-
-def block_ranges(rows: DataFrame, most: int = 64) -> list[BlockRange]:
-    """At most `most` ranges that cover the blocks of `rows`. A late row adds a range and widens none."""
-    group = F.pmod(F.shiftright("block_number", 20), F.lit(most))
-    ranges = rows.groupBy(group).agg(F.min("block_number").alias("low"), F.max("block_number").alias("high"))
-    return sorted((row.low, row.high) for row in ranges.collect())
+def extent(rows: DataFrame) -> tuple[int, list[BlockRange]]:
+    """The number of `rows`, and a few ranges that cover their blocks. One very late row gets a range of its own."""
+    summary = [F.expr(sql) for sql in ("count(*) AS size", "min(block_number) AS low", "max(block_number) AS high")]
+    parts = rows.groupBy(F.shiftright("block_number", 20)).agg(*summary).orderBy("low").take(MAX_BLOCK_RANGES + 1)
+    if len(parts) > MAX_BLOCK_RANGES:
+        parts = rows.agg(*summary).take(1)
+    return sum(part.size for part in parts), [(part.low, part.high) for part in parts]
 
 
 class Warehouse:
@@ -131,7 +131,7 @@ class Warehouse:
         """The rows as they were written, or only those in some block ranges, which skips other files."""
         if blocks is None:
             return self._scan(table, self.segments(table))
-        rows = self._scan(table, [segment for segment in self.segments(table) if segment.may_hold(blocks)])
+        rows = self._scan(table, [segment for segment in self.segments(table) if segment.overlaps(blocks)])
         return rows.where(" OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in blocks) or "false")
 
     def current(self, table: Table) -> DataFrame:
@@ -149,7 +149,7 @@ class Warehouse:
 
     def commit(self, writes: Sequence[Write], cursor: Cursor | None = None) -> None:
         """Run the writes side by side, then publish them and the cursor at once. On failure publish nothing."""
-        written = [segment for segment in concurrently(self.spark, self.write_segment, writes) if segment.size]
+        written = [segment for segment in concurrently(self.spark, self.write_segment, writes) if segment.row_count]
         replaced = {segment.folder for write in writes for segment in write.replaces}
         segments = [segment for segment in self._segments if segment.folder not in replaced] + written
         commit_seq, cursors = self.commit_seq + 1, dict(self._cursors)
@@ -165,9 +165,14 @@ class Warehouse:
         """Write rows to a new folder, which readers ignore until a commit lists it."""
         table, commit_seq = write.table, self.commit_seq + 1
         folder = f"{table.name}/segment={commit_seq:010d}-{uuid.uuid4().hex[:12]}"
-        writer = table.arrange(write.rows, commit_seq).write.partitionBy(*table.partition_columns)
-        writer.parquet(self.folder.path(folder), compression="zstd")
-        return Segment(table.name, folder, commit_seq, self.folder.size(folder), write.blocks, bool(write.replaces))
+        rows = table.arrange(table.fill_in(write.rows, commit_seq), write.row_count)
+        ends = {"first_block": "min(block_number)", "last_block": "max(block_number)"}
+
+        def save(observed: DataFrame) -> None:
+            observed.write.parquet(self.folder.path(folder), partitionBy=table.partition_columns, compression="zstd")
+
+        _, content = measured(save, rows, row_count="count(*)", **(ends if "block_number" in table.columns else {}))
+        return Segment(table.name, folder, commit_seq, bool(write.replaces), **content)
 
     def compact(self, tables: Sequence[Table]) -> None:
         """Rewrite whole tables in condensed form."""
@@ -175,12 +180,20 @@ class Warehouse:
 
     def merge_small_segments(self, tables: Sequence[Table]) -> None:
         """Condense the small segments that a stream leaves behind, once a table has many of them."""
-        small = [[segment for segment in self.segments(table) if segment.size < SMALL_SEGMENT_BYTES] for table in tables]
-        self.commit([self._rewrite(table, few) for table, few in zip(tables, small) if len(few) > MAX_SMALL_SEGMENTS])
+        rewrites = []
+        for table in tables:
+            small = [segment for segment in self.segments(table) if segment.row_count < SMALL_SEGMENT_ROWS]
+            if len(small) > MAX_SMALL_SEGMENTS:
+                rewrites.append(self._rewrite(table, small))
+        self.commit(rewrites)
+
+    def unused_folders(self) -> list[str]:
+        """The segments that failed or were compacted away. Only readers of an older commit still need them."""
+        written = {f"{table.name}/{child}" for table in self.tables() for child in self.folder.children(table.name)}
+        return [self.folder.path(name) for name in sorted(written - {segment.folder for segment in self._segments})]
 
     def _rewrite(self, table: Table, segments: Sequence[Segment]) -> Write:
-        blocks = enclosing([segment.blocks for segment in segments])
-        return Write(table, table.condense(self._scan(table, segments)), blocks, replaces=segments)
+        return Write(table, table.condense(self._scan(table, segments)), replaces=segments)
 
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         columns = table.stored_columns

@@ -13,7 +13,7 @@ from chaintally.functions import amounts, times
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.logs import decode
 from chaintally.sources.tables import Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges, enclosing
+from chaintally.sources.warehouse import Warehouse, Write, extent
 from chaintally.streaming.job import Hold, StreamJob
 
 
@@ -64,10 +64,10 @@ class HourlyEventCounts(StreamJob):
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         decoded = decode(batch, self.events).withColumn("hour_start", times.utc_hour("block_time"))
         arriving = hold(decoded.select(*POSITION, *self.counts.keys).distinct())
-        blocks = block_ranges(arriving)
+        size, blocks = extent(arriving)
         new = hold(arriving.join(self.warehouse.stored(self.seen, blocks), list(POSITION), "left_anti"))
-        counts = new.groupBy(*self.counts.keys).agg(F.expr("count(*) AS events"), F.expr("max(block_number) AS last_block"))
-        return [Write(self.seen, new, enclosing(blocks)), Write(self.counts, counts)] if blocks else []
+        measures = [F.count("*").alias("events"), F.max("block_number").alias("last_block")]
+        return [Write(self.seen, new, size), Write(self.counts, new.groupBy(*self.counts.keys).agg(*measures))]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.counts)

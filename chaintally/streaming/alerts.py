@@ -12,7 +12,7 @@ from chaintally.operators.labels import is_service
 from chaintally.operators.logs import decode_event
 from chaintally.operators.lookup import lookup
 from chaintally.sources.tables import Table
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges, enclosing
+from chaintally.sources.warehouse import Warehouse, Write, extent
 from chaintally.streaming.job import Hold, StreamJob
 
 _TRANSACTION = {"block_number": "bigint", "transaction_hash": "string"}
@@ -42,9 +42,10 @@ class ApprovalAlerts(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = hold(batch.distinct())
-        blocks = block_ranges(arriving)
+        size, blocks = extent(arriving)
         senders = arriving.where("tx_from IS NOT NULL").select(*self.senders.columns)
-        labelled = lookup(arriving.where("tx_from IS NULL").select(*_APPROVAL), self.spender_labels, ["spender"])
+        unlimited = arriving.where("tx_from IS NULL").select(*_APPROVAL)
+        labelled = lookup(unlimited, self.spender_labels, ["spender"], fact_count=size)
         suspects = hold(labelled.where(~is_service("spender_label")))
         alerts = (
             suspects.unionByName(self.warehouse.stored(self.suspects, blocks))
@@ -53,8 +54,7 @@ class ApprovalAlerts(StreamJob):
             .dropDuplicates([*_TRANSACTION, "log_index"])
             .withColumn("relayed", F.col("tx_from") != F.col("owner"))
         )
-        new_rows = zip(self.tables, (suspects, senders, alerts), strict=True)
-        return [Write(table, rows, enclosing(blocks)) for table, rows in new_rows] if blocks else []
+        return [Write(self.suspects, suspects, size), Write(self.senders, senders, size), Write(self.alerts, alerts)]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.alerts)

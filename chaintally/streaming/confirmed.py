@@ -37,8 +37,10 @@ class ConfirmedEvents(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = logs.prune_nested(deliveries.with_header(batch), [self.event], self.contracts)
-        pending = hold(self.warehouse.stored(self.waiting).union(arriving.select(*_DELIVERY, "header.timestamp", "logs")))
-        decided = hold(pending.join(deliveries.confirmations(pending, self.depth), ["network", "delivery_id"]))
+        arriving = arriving.select(*_DELIVERY, "header.timestamp", "logs")
+        pending = hold(self.warehouse.stored(self.waiting).union(arriving))
+        verdicts = deliveries.confirmations(pending, self.depth, pending.count())
+        decided = hold(pending.join(verdicts, ["network", "delivery_id"]))
         released = decided.where("state = 'released'").selectExpr(
             *_DELIVERY, "timestamp_seconds(timestamp) AS block_time", "decided_by AS released_by", "logs"
         )

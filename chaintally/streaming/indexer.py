@@ -18,7 +18,7 @@ def index_batch(indexer: Indexer, blocks: DataFrame, views: Sequence[LiveEventVi
     store = indexer.store
     indexer.apply(blocks)
     for view in views:
-        view.catch_up(store.table(view.event_name))
+        view.catch_up(store.tables[store.event(view.event_name)])
     store.warehouse.merge_small_segments([*store.tables.values(), QUARANTINE])
 
 

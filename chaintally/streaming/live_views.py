@@ -15,7 +15,7 @@ from chaintally.operators.governance import DELEGATE
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.lookup import lookup
 from chaintally.sources.tables import KeyedTable, Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges, enclosing
+from chaintally.sources.warehouse import Warehouse, Write, extent
 from chaintally.streaming.job import Hold, StreamJob
 
 
@@ -38,13 +38,13 @@ class LiveEventView(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = hold(changelog.nets(changelog.complete(batch.select(*self.nets.keys, "sign"))))
-        blocks = block_ranges(arriving)
-        if not blocks:
+        size, blocks = extent(arriving)
+        if not size:
             return []
         changes = hold(changelog.liveness_changes(self.warehouse.stored(self.nets, blocks).drop("month"), arriving))
         # Counting also gives Spark the size of the changes, so it broadcasts a small batch's keys to the stored side.
         updates = self.updates(changes, hold) if changes.count() else []
-        return [Write(self.nets, arriving, enclosing(blocks)), *updates]
+        return [Write(self.nets, arriving, size), *updates]
 
 
 class BalancesView(LiveEventView):
@@ -57,7 +57,7 @@ class BalancesView(LiveEventView):
         super().__init__(warehouse, name, self.balances.table)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
-        return [self.balances.upserts(changes)]
+        return [self.balances.upserts(ledger.signed_legs(changes))]
 
     def read(self) -> DataFrame:
         return self.balances.read()
@@ -85,9 +85,9 @@ class ActiveBalanceView(LiveEventView):
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
         new_days = hold(
-            ledger.account_legs(changes)
+            ledger.signed_legs(changes)
             .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
-            .agg(F.sum("sign").alias("legs"), amounts.total(amounts.times("change", F.col("sign"))).alias("change"))
+            .agg(F.sum("sign").alias("legs"), amounts.total("change").alias("change"))
         )
         old_days = self.warehouse.stored_for(self.account_days, ledger.legs(changes).select(*HOLDING).distinct())
         # Each touched account's days are evaluated twice: as they were, to take out, and as they are, to put in.

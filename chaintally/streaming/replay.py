@@ -14,22 +14,18 @@ from chaintally.sources.files import Folder
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 
-def _files_per_batch(rows: DataFrame, batches: int) -> int:
-    """Enough files for the batches together to be read by as many tasks as the table is."""
-    return max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
-
-
 def replay_rows(rows: DataFrame, batches: int) -> DataFrame:
-    """A stream that deals out `rows` over that many batches, so copies and cancels arrive apart and out of order."""
-    spark, files = rows.sparkSession, _files_per_batch(rows, batches)
-    folder = scratch_folder(spark, "replay")
-    rows.repartition(files * batches).write.parquet(folder)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files).parquet(folder)
+    """A stream that deals out a table's rows over that many batches, so copies and cancels arrive apart."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
+    rows.withColumn("_pile", F.monotonically_increasing_id() % batches).write.partitionBy("_pile").parquet(folder)
+    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    options = {"maxFilesPerTrigger": max(1, math.ceil(files / batches)), "recursiveFileLookup": True}
+    return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
 
 
 def replay_blocks(blocks: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Let deliveries arrive in order as JSON files, and yield their stream each time another batch is there."""
-    spark, files = blocks.sparkSession, _files_per_batch(blocks, batches)
+    spark, files = blocks.sparkSession, max(1, math.ceil(blocks.rdd.getNumPartitions() / batches))
     folder = Folder(spark, scratch_folder(spark, "replay"))
     ordered = blocks.repartitionByRange(files * batches, "delivery_id")
     numbered = ordered.withColumn("batch", F.format_string("%06d", F.floor(F.spark_partition_id() / files)))
