@@ -1,7 +1,7 @@
 """Compare Spark results with each other and with DuckDB, ignoring row order."""
 
 import math
-from datetime import datetime
+from datetime import UTC, datetime
 
 import duckdb
 
@@ -19,7 +19,8 @@ def duck(folder) -> duckdb.DuckDBPyConnection:
 
 def _rows(table) -> list[tuple]:
     def plain(value):
-        return value.replace(tzinfo=None) - (value.utcoffset() or value - value) if isinstance(value, datetime) else value
+        zoned = isinstance(value, datetime) and value.tzinfo
+        return value.astimezone(UTC).replace(tzinfo=None) if zoned else value
 
     rows = [tuple(map(plain, row.values())) for row in table.to_pylist()]
     return sorted(rows, key=lambda row: repr([value for value in row if not isinstance(value, float)]))
@@ -35,14 +36,14 @@ def _close(left, right) -> bool:
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_floats else left == right
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], where: str = "") -> None:
     for got, wanted in zip(actual, expected):
-        assert all(map(_close, got, wanted)), f"{got} != {wanted} (of {len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected)
+        assert all(map(_close, got, wanted)), f"{where}: {got} != {wanted} ({len(actual)} and {len(expected)} rows)"
+    assert len(actual) == len(expected), where
 
 
 def assert_matches_sql(frame, name: str, folder) -> None:
     """The frame has the columns and rows of the named SQL statement over the dataset."""
     expected = duck(folder).sql(sql.statement(name)).to_arrow_table()
     assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), _rows(expected))
+    assert_same_rows(rows_of(frame), _rows(expected), folder)

@@ -3,14 +3,17 @@ from pathlib import Path
 
 import pytest
 
+from chaintally.operators.hot_keys import HOT_KEY_SETTING
 from chaintally.session import build_session
 from chaintally.sources.warehouse import Warehouse
+from tests.awkward import write_awkward_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC on purpose: no result may depend on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -21,6 +24,19 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def splitting(spark):
+    """A session in which the busier keys of a small table already count as hot."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, 6)
+    return session
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""

@@ -1,0 +1,50 @@
+"""Claimed list positions against a Merkle tree built in Python."""
+
+from chaintally.abi import TOKEN_EVENTS
+from chaintally.functions.keccak import keccak256
+from chaintally.plans.state import claim_status_by_index
+from tests.chain import CATALOG, MAX, TOKEN, A, B, address, digest, log, pack, raw_log, word, write_dataset
+
+CLAIM_TOKENS = CATALOG.entry("token", "claimTokens")
+AIRDROP = [(address(number), MAX >> (20 * number)) for number in range(1, 12)]
+
+
+def tree(entries):
+    """The root, and for each entry its proof and its position."""
+    if len(entries) == 1:
+        account, amount = entries[0]
+        return keccak256(bytes.fromhex(account[2:] + word(amount))), {entries[0]: ([], 0)}
+    halves = sorted([tree(entries[::2]), tree(entries[1::2])])
+    paths = {
+        entry: ([*proof, "0x" + halves[1 - side][0].hex()], position * 2 + side)
+        for side, (_, below) in enumerate(halves)
+        for entry, (proof, position) in below.items()
+    }
+    return keccak256(halves[0][0] + halves[1][0]), paths
+
+
+def claim_call(block, account, amount, proof, to=TOKEN):
+    call_data = CLAIM_TOKENS.sig_hash + pack(CLAIM_TOKENS.param_types, [amount, A, proof])
+    return digest(0), block, 0, account, to, CLAIM_TOKENS.sig_hash, call_data
+
+
+def test_runs_cover_every_index_and_mark_exactly_the_claimed_ones(splitting, tmp_path):
+    _, paths = tree(AIRDROP)
+    calls = [claim_call(block, *entry, paths[entry][0]) for block, entry in enumerate(AIRDROP)]
+    # Entries 0 to 6 claim directly. 7 has unreadable call data, 8 goes through another contract, 9 and 10 fail.
+    calls[7] = (*calls[7][:-1], calls[7][-1][:-2])
+    calls[8] = claim_call(8, *AIRDROP[8], paths[AIRDROP[8]][0], to=B)
+    logs = [raw_log(log(TOKEN_EVENTS["Claim"], *entry), block) for block, entry in enumerate(AIRDROP[:9])]
+    # In a list of one entry the proof is empty and the position is 0.
+    calls.append(claim_call(20, A, 1, [], to=B))
+    logs.append(raw_log(log(TOKEN_EVENTS["Claim"], A, 1, contract=B), 20))
+    folder = write_dataset(tmp_path, raw_logs=logs * 2, raw_transactions=calls * 2)
+    rows = claim_status_by_index(splitting, folder).collect()
+
+    placed = [row for row in rows if row.contract == TOKEN and row.first_index is not None]
+    claimed = {int(row.first_index): int(row.amount) for row in placed if row.is_claimed}
+    assert claimed == {paths[entry][1]: entry[1] for entry in AIRDROP[:7]}
+    runs = sorted((int(row.first_index), int(row.last_index)) for row in placed)
+    assert [first for first, _ in runs] + [MAX + 1] == [0] + [last + 1 for _, last in runs]
+    assert [(row.contract, row.claims) for row in rows if row.first_index is None] == [(TOKEN, 2)]
+    assert sorted(row[1:4] for row in rows if row.contract == B) == [("0", "0", True), ("1", str(MAX), False)]
