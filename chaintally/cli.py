@@ -102,7 +102,7 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     tables = [warehouse.table(name) for name in args.table] or warehouse.tables()
     signed = [table for table in tables if isinstance(table, SignedTable)]
-    recovery.rollback(warehouse, signed, warehouse.cursor(args.stream))
+    recovery.rollback(warehouse, signed, warehouse.cursor(args.stream, args.to_commit))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -178,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_backfill, _restart):
         command(run, warehouse, stream, abi, contracts).add_argument("--logs", required=True, help="Parquet logs")
     command(_adopt, warehouse, stream).add_argument("--data", required=True, help="the dataset folder")
-    command(_rollback, warehouse, stream, tables)
+    rollback = command(_rollback, warehouse, stream, tables)
+    rollback.add_argument("--to-commit", type=int, help="go back to the cursor of this commit_seq in sync_status")
     command(_compact, warehouse, tables)
     command(_unused, warehouse)
     command(_load_json, warehouse).add_argument("--lines", required=True, help="a file or folder of JSON lines")

@@ -10,6 +10,7 @@ Most amounts fit `low`. Their other limbs are null, which counts as 0 and costs
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Iterable
 from decimal import Decimal
 
@@ -150,16 +151,25 @@ def comparable(amount: Column | str) -> Column:
     return F.when(needs_carry, _evaluate(_carried_sql, amount)).otherwise(narrow)
 
 
+def _compare_with_zero(amount: Column | str, compare: Callable[[Column, Column], Column]) -> Column:
+    amount = _column(amount)
+    wide = compare(_evaluate(_carried_sql, amount), zero())
+    return F.when(_is_wide(amount), wide).otherwise(compare(amount["low"], F.lit(0)))
+
+
 def is_zero(amount: Column | str) -> Column:
     """Whether `amount` is 0."""
-    amount = _column(amount)
-    return F.when(_is_wide(amount), _evaluate(_carried_sql, amount) == zero()).otherwise(amount["low"] == 0)
+    return _compare_with_zero(amount, operator.eq)
 
 
 def is_positive(amount: Column | str) -> Column:
     """Whether `amount` is above 0."""
-    amount = _column(amount)
-    return F.when(_is_wide(amount), _evaluate(_carried_sql, amount) > zero()).otherwise(amount["low"] > 0)
+    return _compare_with_zero(amount, operator.gt)
+
+
+def is_negative(amount: Column | str) -> Column:
+    """Whether `amount` is below 0."""
+    return _compare_with_zero(amount, operator.lt)
 
 
 def text(amount: Column | str) -> Column:

@@ -29,17 +29,21 @@ def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) ->
     store.warehouse.commit(copies, data.cursor(stream_id))
 
 
-def retract(warehouse: Warehouse, tables: Sequence[SignedTable], condition: Column) -> None:
-    """Append cancel rows for all events that meet `condition`, in every table or, on failure, in none."""
+def retract(warehouse: Warehouse, tables: Sequence[SignedTable], condition: Column, cursor: Cursor | None) -> None:
+    """Cancel all events that meet `condition` and save `cursor`, in every table or, on failure, in none."""
     cancels = [Write(table, changelog.cancellations(warehouse.stored(table).where(condition))) for table in tables]
-    warehouse.commit(cancels)
+    warehouse.commit(cancels, cursor)
 
 
 def rollback(warehouse: Warehouse, tables: Sequence[SignedTable], cursor: Cursor | None) -> None:
-    """Retract the events whose time is strictly after the cursor's. A cursor without a time retracts nothing."""
+    """Go back to a stream's current or earlier cursor, by retracting the events strictly after its time.
+
+    A cursor without a time belongs to a fresh stream and retracts nothing.
+    """
     if cursor and cursor.block_timestamp:
         limit = f"timestamp_seconds({cursor.block_timestamp})"
-        retract(warehouse, tables, (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit)))
+        later = (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit))
+        retract(warehouse, tables, later, cursor)
 
 
 def restart(

@@ -14,10 +14,7 @@ from chaintally.operators.lookup import lookup
 def average_active_balance(transfers: DataFrame) -> DataFrame:
     """Per token and day, the mean end-of-day balance of the accounts that sent or received that day."""
     states = (
-        ledger.account_legs(transfers)
-        .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
-        .agg(amounts.total("change").alias("change"))
-        .withColumn("balance", amounts.total("change", Window.partitionBy(*HOLDING).orderBy("day")))
+        ledger.closing_balances(ledger.account_legs(transfers), "day", times.utc_day("block_time"))
         .groupBy("contract", "day")
         .agg(F.count("*").alias("active_accounts"), amounts.total("balance").alias("balance_sum"))
     )

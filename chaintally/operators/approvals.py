@@ -1,13 +1,19 @@
-"""Allowances from live Approval events. Spending is not subtracted unless the token logs it as an approval."""
+"""Allowances and signed permissions. Spending is not subtracted unless the token logs it as an approval."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.abi import Entry
 from chaintally.functions import amounts
 from chaintally.functions.words import MAX_UINT256
 from chaintally.operators import changelog, ledger
+from chaintally.operators.ledger import HOLDING
+from chaintally.operators.logs import attach_transactions
 from chaintally.operators.lookup import lookup
 
 ALLOWANCE = ("contract", "owner", "spender")
@@ -40,3 +46,20 @@ def exposure(approvals: DataFrame, transfers: DataFrame) -> DataFrame:
             amounts.total("at_risk").alias("exposure"),
         )
     )
+
+
+def used_nonces(signed_events: Mapping[Entry, DataFrame], transactions: DataFrame) -> DataFrame:
+    """How many signed messages each account has had executed, which is the `nonce` its next one must carry.
+
+    `signed_events` maps each function that takes a signature to the events that show its success,
+    with the signer as `account`. Only calls sent straight to the token can be seen.
+    """
+    columns = ["block_number", "transaction_hash", *HOLDING]
+    effects = (rows.select(*columns, F.lit(call.sig_hash).alias("proves")) for call, rows in signed_events.items())
+    signed_calls = transactions.where(F.col("sighash").isin(*(call.sig_hash for call in signed_events)))
+    return (
+        attach_transactions(reduce(DataFrame.union, effects).distinct(), signed_calls, "inner")
+        .where("sighash = proves AND tx_to = contract")
+        .groupBy(*HOLDING)
+        .agg(F.count("*").alias("nonce"), F.max("block_number").alias("last_block"))
+    )

@@ -88,3 +88,22 @@ def decode_results(replies: DataFrame, functions: Sequence[Entry]) -> DataFrame:
         .otherwise(_read_status(packed, "function_name", layouts))
     )
     return replies.withColumn("status", status).withColumn("results", _read_values(packed, "function_name", layouts))
+
+
+def latest_constants(replies: DataFrame, functions: Sequence[Entry]) -> DataFrame:
+    """For each contract and view without arguments, the `results` of the latest readable reply.
+
+    This is the only source of what no event carries, such as a token's name, symbol and decimals.
+    `has_changed` tells whether any earlier reply differed.
+    """
+    getters = [function for function in by_name(functions).values() if function.kind == "view" and not function.params]
+    return (
+        decode_results(replies, getters)
+        .where("status = 'ok'")
+        .groupBy(F.lower("contract").alias("contract"), "function_name")
+        .agg(
+            F.max(F.struct("block_number", "call_id", "results")).alias("latest"),
+            (F.min("results") != F.max("results")).alias("has_changed"),
+        )
+        .select("contract", "function_name", "latest.results", "latest.block_number", "has_changed")
+    )

@@ -12,6 +12,7 @@ from chaintally.functions.packing import Packed
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.running import Measure, amount_total, greatest, running, span
+from chaintally.schemas import ZERO_ADDRESS
 
 # A question that is asked very often is answered this many times, so its askers spread over as many tasks.
 _ANSWER_COPIES = 1024
@@ -44,9 +45,17 @@ def _supply_changes(transfers: DataFrame) -> DataFrame:
     return zero_legs.select("contract", "block_number", amounts.times("change", -1).alias("change"))
 
 
-def _vote_settings(vote_changes: DataFrame) -> DataFrame:
-    event = F.struct(*changelog.chain_order(vote_changes, ["contract", "delegate"]))
-    return vote_changes.select("contract", F.col("delegate").alias("account"), "block_number", event.alias("event"))
+def _settings(events: DataFrame, account: str) -> DataFrame:
+    """Events that each replace a value of one account, as an `event` struct that sorts in chain order."""
+    event = F.struct(*changelog.chain_order(events, ["contract", account]))
+    return events.select("contract", F.col(account).alias("account"), "block_number", event.alias("event"))
+
+
+def _past_setting(settings: DataFrame, questions: DataFrame, name: str, field: str, initial: str) -> DataFrame:
+    answers = as_of(questions, settings, HOLDING, event=greatest(F.col("event")))
+    answerable = F.col("account").isNotNull() & F.col("block_number").isNotNull()
+    value = F.when(answerable, F.coalesce(F.col("event")[field], F.lit(initial)))
+    return answers.withColumns({name: value, "from_block": F.col("event.block_number")}).drop("event")
 
 
 def past_supply(transfers: DataFrame, questions: DataFrame) -> DataFrame:
@@ -63,10 +72,12 @@ def past_balances(transfers: DataFrame, questions: DataFrame) -> DataFrame:
 
 def past_votes(vote_changes: DataFrame, questions: DataFrame) -> DataFrame:
     """Add the `votes` of each question's `contract` and `account`, and the `from_block` that set them."""
-    answers = as_of(questions, _vote_settings(vote_changes), HOLDING, event=greatest(F.col("event")))
-    answerable = F.col("account").isNotNull() & F.col("block_number").isNotNull()
-    votes = F.when(answerable, F.coalesce("event.new_balance", F.lit("0")))
-    return answers.withColumns({"votes": votes, "from_block": F.col("event.block_number")}).drop("event")
+    return _past_setting(_settings(vote_changes, "delegate"), questions, "votes", "new_balance", initial="0")
+
+
+def past_delegates(delegations: DataFrame, questions: DataFrame) -> DataFrame:
+    """Add the `delegate` of each question's `contract` and `account`, and the `from_block` that set it."""
+    return _past_setting(_settings(delegations, "delegator"), questions, "delegate", "to_delegate", ZERO_ADDRESS)
 
 
 def compare_with_node(calls: DataFrame, transfers: DataFrame, vote_changes: DataFrame) -> DataFrame:
@@ -89,7 +100,7 @@ def compare_with_node(calls: DataFrame, transfers: DataFrame, vote_changes: Data
         "block_number",
         amounts.times("change", F.when(ledger.is_account(), 1).otherwise(-1)).alias("change"),
     )
-    changes = ledger_changes.unionByName(_vote_settings(vote_changes), allowMissingColumns=True)
+    changes = ledger_changes.unionByName(_settings(vote_changes, "delegate"), allowMissingColumns=True)
     answers = as_of(questions, changes, HOLDING, held=amount_total(F.col("change")), event=greatest(F.col("event")))
     votes = F.coalesce("event.new_balance", F.lit("0"))
     indexed = F.when(F.col("function_name") == "getVotes", votes).otherwise(amounts.text("held"))

@@ -19,8 +19,8 @@ from chaintally.operators.running import Reach, amount_total, count, least, runn
 
 def holders(transfers: DataFrame) -> DataFrame:
     """The current holders with their `balance` as a comparable amount."""
-    balances = ledger.balances(transfers).where(ledger.is_account())
-    return balances.withColumn("balance", amounts.comparable("balance")).where(F.col("balance") > amounts.zero())
+    positive = ledger.balances(transfers).where(ledger.is_account() & amounts.is_positive("balance"))
+    return positive.withColumn("balance", amounts.comparable("balance"))
 
 
 def top_holders(transfers: DataFrame, labels: DataFrame, top: int) -> DataFrame:
@@ -73,10 +73,8 @@ def month_end_snapshots(transfers: DataFrame) -> DataFrame:
     by_month = Window.partitionBy(*HOLDING).orderBy("first_day")
     unchanged_until = F.coalesce(F.add_months("next_change", -1), final_month)
     return amounts.as_text(
-        ledger.account_legs(transfers)
-        .groupBy(*HOLDING, "first_day")
-        .agg(amounts.total("change").alias("change"))
-        .withColumns({"balance": amounts.total("change", by_month), "next_change": F.lead("first_day").over(by_month)})
+        ledger.closing_balances(ledger.account_legs(transfers), "first_day", F.col("first_day"))
+        .withColumn("next_change", F.lead("first_day").over(by_month))
         .where(amounts.is_positive("balance"))
         .withColumn("quiet_months", F.months_between(unchanged_until, "first_day").cast("int"))
         .withColumn("months_later", F.explode(F.sequence(F.lit(0), "quiet_months")))
@@ -90,10 +88,7 @@ def daily_counts(transfers: DataFrame) -> DataFrame:
     # The zero address stays in as a non-holder, because its transfers extend the token's calendar too.
     holds = ledger.is_account() & amounts.is_positive("balance")
     busy_days = (
-        ledger.legs(transfers)
-        .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
-        .agg(amounts.total("change").alias("change"))
-        .withColumn("balance", amounts.total("change", account_days))
+        ledger.closing_balances(ledger.legs(transfers), "day", times.utc_day("block_time"))
         .withColumn("holds", holds.cast("int"))
         .withColumn("step", F.col("holds") - F.lag("holds", default=0).over(account_days))
         .groupBy("contract", "day")
@@ -120,17 +115,11 @@ def daily_counts(transfers: DataFrame) -> DataFrame:
 def time_weighted(transfers: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """For how many seconds of [start, end) each account was a holder, and its mean balance over all of them."""
     first, stop = times.unix_time(start), times.unix_time(end)
-    second = F.unix_seconds("block_time")
-    by_second = Window.partitionBy(*HOLDING).orderBy("since")
-    until_next_change = {
-        "balance": amounts.total("change", by_second),
-        "seconds": F.lead("since", default=stop).over(by_second) - F.col("since"),
-    }
+    until_end = ledger.account_legs(transfers.where(F.col("block_time") < F.timestamp_seconds(F.lit(stop))))
+    next_change = F.lead("since", default=stop).over(Window.partitionBy(*HOLDING).orderBy("since"))
     return (
-        ledger.account_legs(transfers.where(F.col("block_time") < F.timestamp_seconds(F.lit(stop))))
-        .groupBy(*HOLDING, F.greatest(second, F.lit(first)).alias("since"))
-        .agg(amounts.total("change").alias("change"))
-        .withColumns(until_next_change)
+        ledger.closing_balances(until_end, "since", F.greatest(F.unix_seconds("block_time"), F.lit(first)))
+        .withColumn("seconds", next_change - F.col("since"))
         .where(amounts.is_positive("balance"))
         .groupBy(*HOLDING)
         .agg(
@@ -153,9 +142,9 @@ def supply_by_age(transfers: DataFrame) -> DataFrame:
     )
     return amounts.as_text(
         lots.where(incoming)
-        .withColumn("unspent", amounts.comparable(amounts.subtract("received_so_far", "ever_sent")))
-        .where(F.col("unspent") > amounts.zero())
-        .withColumn("left", F.least(amounts.comparable(amount), "unspent"))
+        .withColumn("unspent", amounts.subtract("received_so_far", "ever_sent"))
+        .where(amounts.is_positive("unspent"))
+        .withColumn("left", F.least(amounts.comparable(amount), amounts.comparable("unspent")))
         .groupBy("contract", times.utc_week("block_time").alias("week"))
         .agg(amounts.total("left").alias("amount"), F.count_distinct("account").alias("holders"))
     )

@@ -6,7 +6,7 @@ negative one shows that history is missing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
@@ -58,6 +58,16 @@ def balances(transfers: DataFrame) -> DataFrame:
     return legs(transfers).groupBy(*HOLDING).agg(amounts.total("change").alias("balance"))
 
 
+def closing_balances(sides: DataFrame, name: str, period: Column) -> DataFrame:
+    """From `legs`, each account's `balance` amount at the end of every `period` in which it is active.
+
+    The window sees one row per period, so the calendar bounds its size and not the traffic.
+    """
+    changes = sides.groupBy(*HOLDING, period.alias(name)).agg(amounts.total("change").alias("change"))
+    balance = amounts.total("change", Window.partitionBy(*HOLDING).orderBy(name))
+    return changes.select(*HOLDING, name, balance.alias("balance"))
+
+
 def account_totals(transfers: DataFrame) -> DataFrame:
     """What each account has `received` and `sent` of each token, and its `balance`."""
     incoming, amount = F.col("incoming"), F.col("amount")
@@ -77,35 +87,31 @@ def supply(transfers: DataFrame) -> DataFrame:
 
 def _entries(transfers: DataFrame) -> DataFrame:
     """One numbered row per transfer and distinct party, with the `balance` amount after it."""
-    to_self = F.col("account") == F.col("counterparty")
-    entries = (
-        account_legs(transfers)
-        .where(F.col("incoming") | ~to_self)
-        .withColumn("change", F.when(to_self, amounts.zero()).otherwise(F.col("change")))
-    )
+    to_another = F.col("from_address") != F.col("to_address")
+    entries = account_legs(transfers).where(F.col("incoming") | to_another)
     order = changelog.chain_order(transfers, HOLDING)
-    return running(entries, HOLDING, order, span(), entry_no=count(), balance=amount_total(F.col("change")))
+    balance = amount_total(F.when(to_another, F.col("change")))
+    return running(entries, HOLDING, order, span(), entry_no=count(), balance=balance)
 
 
 def statements(transfers: DataFrame) -> DataFrame:
     """Every account's transfers in chain order with the running balance. A self-transfer changes 0."""
-    columns = [*HOLDING, "entry_no", *changelog.POSITION, "counterparty", "change", "balance"]
-    return amounts.as_text(_entries(transfers).select(*columns))
+    # Both are derived again from the sort columns, which keeps them out of the shuffle.
+    counterparty = "IF(incoming, from_address, to_address) AS counterparty"
+    change = "IF(value = '0' OR from_address = to_address, '0', IF(incoming, value, concat('-', value))) AS change"
+    entries = _entries(transfers).selectExpr(*HOLDING, "entry_no", *changelog.POSITION, counterparty, change, "balance")
+    return amounts.as_text(entries)
 
 
 def overdrawn(transfers: DataFrame) -> DataFrame:
     """The accounts whose balance is ever negative, with the transfer that first made it so."""
-    negative = F.col("balance") < amounts.zero()
-    summary = (
+    lows = (
         _entries(moves(transfers))
+        .where(amounts.is_negative("balance"))
         .withColumn("balance", amounts.comparable("balance"))
         .groupBy(*HOLDING)
-        .agg(
-            F.min(F.when(negative, changelog.position())).alias("first"),
-            F.min("balance").alias("lowest_balance"),
-            amounts.total("change").alias("final_balance"),
-        )
-        .where(F.col("first").isNotNull())
+        .agg(F.min(changelog.position()).alias("first"), F.min("balance").alias("lowest_balance"))
+        .join(balances(moves(transfers)), list(HOLDING))
     )
     first = ["first.block_number AS first_block", "first.log_index AS first_log_index"]
-    return amounts.as_text(summary.selectExpr(*HOLDING, *first, "lowest_balance", "final_balance"))
+    return amounts.as_text(lows.selectExpr(*HOLDING, *first, "lowest_balance", "balance AS final_balance"))

@@ -90,9 +90,9 @@ def classify_accounts(transfers: DataFrame, labels: DataFrame, held_out: Column)
 def segment_accounts(transfers: DataFrame, segments: int) -> DataFrame:
     """Cluster accounts with k-means on their standardised usage."""
     usage = checkpoint(ledger.account_legs(transfers).groupBy("account").agg(*_usage()))
-    logged = {name: F.log1p(name) for name in USAGE}
-    moments = usage.agg(*(F.struct(F.avg(x), F.stddev_pop(x)).alias(name) for name, x in logged.items())).first()
-    varying = [(logged[name] - mean) / spread for name, (mean, spread) in moments.asDict().items() if spread]
+    logged = [F.log1p(name) for name in USAGE]
+    moments = usage.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logged)).first()
+    varying = [(x - mean) / spread for x, (mean, spread, varies) in zip(logged, moments) if varies]
     if not varying:
         return usage.withColumn("segment", F.lit(0))
 

@@ -37,14 +37,14 @@ def by_entry_point(transfers: DataFrame, transactions: DataFrame, functions: Seq
 def swaps(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
     """The transactions whose sender ends up with less of exactly one token and more of exactly one other."""
     trade = ["block_number", "transaction_hash", "trader"]
-    sold, bought = F.col("net") < amounts.zero(), F.col("net") > amounts.zero()
+    sold, bought = F.col("is_sold"), F.col("is_bought")
     side = F.struct("contract", "net")
     return amounts.as_text(
         ledger.legs(attach_transactions(transfers, transactions, "inner").withColumnRenamed("tx_from", "trader"))
         .where("account = trader")
         .groupBy(*trade, "contract")
         .agg(amounts.total("change").alias("net"))
-        .withColumn("net", amounts.comparable("net"))
+        .withColumns({"is_sold": amounts.is_negative("net"), "is_bought": amounts.is_positive("net")})
         .groupBy(*trade)
         .agg(
             F.max(F.when(sold, side)).alias("sold"),

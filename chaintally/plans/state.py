@@ -1,10 +1,10 @@
-"""What a token contract's view functions would answer, for all accounts at once and without a node."""
+"""What a token contract's view functions would answer, for all contracts and accounts at once."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators import airdrops, approvals, governance, history, ledger
+from chaintally.operators import airdrops, approvals, calls, governance, history, ledger, logs
 from chaintally.sources.dataset import Dataset
 
 
@@ -41,6 +41,13 @@ def current_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
     return governance.current_delegates(Dataset(spark, data_dir).live("DelegateChanged"))
 
 
+def past_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The account's delegate at the end of each probe's block, or the zero address if it had none."""
+    data = Dataset(spark, data_dir)
+    answers = history.past_delegates(data.live("DelegateChanged"), data.probes())
+    return answers.select("probe_id", "delegate", "from_block")
+
+
 def delegation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of blocks for which each account had each of its delegates."""
     return governance.delegation_periods(Dataset(spark, data_dir).live("DelegateChanged"))
@@ -81,3 +88,20 @@ def current_owner_and_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's current owner and airdrop root."""
     data = Dataset(spark, data_dir)
     return governance.owner_and_root(data.live("OwnershipTransferred"), data.live("MerkleRootChanged"))
+
+
+def signature_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many signed approvals and delegations each account has used, from the calls and the logs they caused."""
+    data = Dataset(spark, data_dir)
+    signers = {"permit": ("Approval", "owner"), "delegateBySig": ("DelegateChanged", "delegator")}
+    effects = {}
+    for function, (event, signer) in signers.items():
+        decoded = logs.decode_event(data.logs(), data.token_entry(event))
+        effects[data.token_entry(function)] = decoded.withColumnRenamed(signer, "account")
+    return approvals.used_nonces(effects, data.table("raw_transactions"))
+
+
+def contract_constants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each contract's name, symbol, decimals and other argument-free views, from a node's latest replies."""
+    data = Dataset(spark, data_dir)
+    return calls.latest_constants(data.table("contract_calls"), data.catalog.functions())

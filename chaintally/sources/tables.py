@@ -79,6 +79,10 @@ class Table:
         """Fewer rows that can take the place of any part of the stored ones."""
         return stored
 
+    def condense_all(self, stored: DataFrame) -> DataFrame:
+        """Possibly still fewer rows, that can take the place of all the stored ones."""
+        return self.condense(stored)
+
     def current(self, stored: DataFrame) -> DataFrame:
         """What all the stored rows together mean to a reader."""
         return self.condense(stored)
@@ -111,8 +115,11 @@ class KeyedTable(Table):
         newest = F.max(F.struct("version", "deleted", *values)).alias("newest")
         return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
 
+    def condense_all(self, stored: DataFrame) -> DataFrame:
+        return self.condense(stored).where(~F.col("deleted"))
+
     def current(self, stored: DataFrame) -> DataFrame:
-        return self.condense(stored).where(~F.col("deleted")).select(*self.columns)
+        return self.condense_all(stored).select(*self.columns)
 
 
 @dataclass(frozen=True)

@@ -117,9 +117,9 @@ class Warehouse:
         """The committed segments of a table."""
         return [segment for segment in self._segments if segment.table == table.name]
 
-    def cursor(self, stream_id: str) -> Cursor | None:
-        """The cursor that a stream saved last."""
-        return self._cursors.get(stream_id)
+    def cursor(self, stream_id: str, commit_seq: int | None = None) -> Cursor | None:
+        """A stream's cursor, now or as of an earlier commit."""
+        return (self._cursors if commit_seq is None else self._load_status(commit_seq)[1]).get(stream_id)
 
     def cursor_history(self) -> DataFrame:
         """Every cursor that was ever saved."""
@@ -176,7 +176,8 @@ class Warehouse:
 
     def compact(self, tables: Sequence[Table]) -> None:
         """Rewrite whole tables in condensed form."""
-        self.commit([self._rewrite(table, self.segments(table)) for table in tables if self.segments(table)])
+        filled = [(table, segments) for table in tables if (segments := self.segments(table))]
+        self.commit([Write(table, table.condense_all(self.stored(table)), replaces=old) for table, old in filled])
 
     def merge_small_segments(self, tables: Sequence[Table]) -> None:
         """Condense the small segments that a stream leaves behind, once a table has many of them."""
@@ -184,7 +185,7 @@ class Warehouse:
         for table in tables:
             small = [segment for segment in self.segments(table) if segment.row_count < SMALL_SEGMENT_ROWS]
             if len(small) > MAX_SMALL_SEGMENTS:
-                rewrites.append(self._rewrite(table, small))
+                rewrites.append(Write(table, table.condense(self._scan(table, small)), replaces=small))
         self.commit(rewrites)
 
     def unused_folders(self) -> list[str]:
@@ -192,9 +193,6 @@ class Warehouse:
         written = {f"{table.name}/{child}" for table in self.tables() for child in self.folder.children(table.name)}
         return [self.folder.path(name) for name in sorted(written - {segment.folder for segment in self._segments})]
 
-    def _rewrite(self, table: Table, segments: Sequence[Segment]) -> Write:
-        return Write(table, table.condense(self._scan(table, segments)), replaces=segments)
-
     def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
         columns = table.stored_columns
         if not segments:

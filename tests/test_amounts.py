@@ -25,9 +25,10 @@ def test_sums_differences_and_comparisons_are_exact(spark, pairs):
         amounts.text("d"),
         amounts.is_positive("d"),
         amounts.is_zero("d"),
+        amounts.is_negative("d"),
         amounts.to_double("d"),
     )
-    assert results.collect() == [(str(a + b), str(a - b), a > b, a == b, float(a - b)) for a, b in pairs]
+    assert results.collect() == [(str(a + b), str(a - b), a > b, a == b, a < b, float(a - b)) for a, b in pairs]
 
 
 def test_signed_text_of_any_width_parses_and_sorts_as_a_number(spark):

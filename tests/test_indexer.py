@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from chaintally.abi import TOKEN_EVENTS
 from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import Indexer
+from chaintally.jobs.recovery import rollback
 from chaintally.operators import changelog
 from chaintally.sources.blocks import read_blocks, stream_blocks
 from chaintally.sources.dataset import Dataset
@@ -55,6 +56,16 @@ def test_a_delivery_without_logs_retracts_and_moves_the_cursor(spark, warehouse)
     assert (live_values(indexer), indexer.cursor.block_number) == ([1], 12)
 
 
+def test_going_back_to_an_earlier_cursor_lets_the_same_deliveries_be_indexed_again(spark, warehouse):
+    indexer, feed = indexer_of(warehouse), [paying(1, 10, 1), paying(2, 11, 2)]
+    indexer.apply(frame(spark, "block_feed", feed[:1]))
+    indexer.apply(frame(spark, "block_feed", feed))
+    rollback(warehouse, list(indexer.store.tables.values()), warehouse.cursor(indexer.stream_id, commit_seq=1))
+    assert (live_values(indexer), indexer.cursor.position) == ([1], 1)
+    indexer.apply(frame(spark, "block_feed", feed))
+    assert live_values(indexer) == [1, 2]
+
+
 def test_deliveries_below_the_start_height_add_nothing_but_still_supersede(spark, warehouse):
     indexer = indexer_of(warehouse, from_block=11)
     indexer.apply(frame(spark, "block_feed", [paying(1, 11, 1), paying(2, 10, 2), paying(3, 12, 3)]))

@@ -124,6 +124,8 @@ def test_upserts_and_totals_survive_the_merging_of_small_segments(spark, warehou
     assert len(warehouse.segments(keyed)) == len(warehouse.segments(totals)) == 1
     assert rows_of(warehouse.current(keyed)) == [("a", 1), ("c", 9)]
     assert rows_of(warehouse.current(totals)) == [("a", 6, 5), ("c", 6, 9)]
+    warehouse.compact([keyed])
+    assert rows_of(warehouse.stored(keyed).select("key")) == [("a",), ("c",)]
 
 
 def test_sql_sees_live_rows_and_on_request_signed_ones(spark, warehouse):
