@@ -37,6 +37,13 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(path)
 
 
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.warehouse)
+    if not warehouse.tables():
+        raise FileNotFoundError(f"there is no warehouse at {args.warehouse}")
+    return warehouse
+
+
 def _events(spark: SparkSession, args: argparse.Namespace) -> list[Entry]:
     if args.abi:
         return settings.catalog_from_json(args.abi.stem, json.loads(args.abi.read_text())).events()
@@ -99,7 +106,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cancel the events that are later than a stream's cursor."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     tables = [warehouse.table(name) for name in args.table] or warehouse.tables()
     signed = [table for table in tables if isinstance(table, SignedTable)]
     recovery.rollback(warehouse, signed, warehouse.cursor(args.stream, args.to_commit))
@@ -107,13 +114,13 @@ def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite tables without the rows that cancel or replace each other."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     warehouse.compact([warehouse.table(name) for name in args.table] or warehouse.tables())
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders that failed writes and compactions have left behind. Deletes nothing."""
-    for path in Warehouse(spark, args.warehouse).unused_folders():
+    for path in _existing(spark, args).unused_folders():
         print(path)
 
 
@@ -125,14 +132,14 @@ def _load_json(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _export_json(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the live rows of one event as JSON lines."""
-    store = _store(spark, args)
+    store = EventStore(_existing(spark, args), _events(spark, args), args.prefix)
     event = store.event(args.event)
     write_json_lines(store.warehouse.current(store.tables[event]), event, args.to)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the tables with Spark SQL. `<table>_signed` shows an event table's cancelled rows too."""
-    register_warehouse(Warehouse(spark, args.warehouse))
+    register_warehouse(_existing(spark, args))
     _deliver(spark.sql(args.query), args)
 
 
@@ -200,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(args.log_level)
     try:
         args.run(SparkSession.getActiveSession() or build_session(args.master), args)
-    except Exception:
-        log.exception("%s failed", args.command)
+    except Exception as error:
+        log.error("%s failed: %s", args.command, error, exc_info=log.isEnabledFor(logging.DEBUG))
         return 1
     return 0

@@ -15,7 +15,7 @@ from chaintally.abi import Entry
 from chaintally.jobs.event_store import EventStore
 from chaintally.operators import changelog, deliveries, logs
 from chaintally.schemas import ENVELOPE
-from chaintally.session import cached, collect_settings, concurrently
+from chaintally.session import cached, collect_settings, concurrently, scratch_table
 from chaintally.sources.tables import DEFAULT_PREFIX
 from chaintally.sources.warehouse import Cursor, Warehouse
 
@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_STREAM = "token_events"
 MAX_NETWORKS = 1000
+LARGE_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,11 @@ class Indexer:
         log.info("%s on %s reached block %d", self.stream_id, self.network, last.block_number)
 
     def _standing_events(self, batch: DataFrame, size: int) -> DataFrame:
-        standing = batch.join(deliveries.standing(batch, size).select("delivery_id"), "delivery_id", "left_semi")
+        standing_ids = deliveries.standing(batch, size).select("delivery_id")
+        if size > LARGE_BATCH:
+            # Knowing the true size of the ids, Spark can broadcast them if they fit and need not shuffle the logs.
+            standing_ids = scratch_table(standing_ids)
+        standing = batch.join(standing_ids, "delivery_id", "left_semi")
         wanted = deliveries.block_logs(standing.where(F.col("block_number") >= self.from_block))
         return logs.try_decode(wanted.selectExpr(*ENVELOPE, "topics", "data", "1Y AS sign"), self.store.events)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.operators import changelog
-from chaintally.operators.logs import decode, fault, is_known
+from chaintally.operators.logs import decode, fault, is_known, is_listed
 from chaintally.operators.running import running, span, total
 from chaintally.schemas import ENVELOPE
 
@@ -27,7 +27,7 @@ def decode_coverage(logs: DataFrame, events: Sequence[Entry], watched: Collectio
             *(F.count_if(F.col("outcome") == name).alias(name) for name in ("ignored", "decoded", "rejected")),
         )
     )
-    return counts.select("contract", F.col("contract").isin(*watched).alias("watched"), *counts.columns[1:])
+    return counts.select("contract", is_listed(watched).alias("watched"), *counts.columns[1:])
 
 
 def unknown_topics(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:

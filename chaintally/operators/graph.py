@@ -80,7 +80,8 @@ def page_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85)
     everyone is the same for all, so it goes into the scalar `base` and needs no join.
     """
     ends = [F.col("from_address").alias("account"), F.col("to_address").alias("target")]
-    edges = checkpoint(ledger.payments(transfers).groupBy(*ends).agg(F.count("*").alias("weight")))
+    edges = ledger.payments(transfers).groupBy(*ends).agg(F.count("*").alias("weight"))
+    edges, size = measured(checkpoint, edges, edges="count(*)")
     accounts = (
         edges.selectExpr("stack(2, account, weight, target, 0L) AS (account, paid)")
         .groupBy("account")
@@ -92,7 +93,7 @@ def page_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85)
 
     totals = [F.sum("paid").alias("paid"), F.sum("passed").alias("passed")]
     scores, base, passed_on = accounts, 1 / counts["accounts"], {"to_dead_ends": 0.0}
-    with repeated_lookups(edges, ["account"]) as outgoing:
+    with repeated_lookups(edges, ["account"], size["edges"]) as outgoing:
         for _ in range(iterations):
             shares = scores.where("paid > 0").selectExpr("account", f"({base}D + {damping}D * passed) / paid AS share")
             passed = outgoing.join(shares, "inner").selectExpr("target", "0L", "weight * share")
@@ -122,11 +123,12 @@ def trace_thefts(transfers: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("to_address").alias("receiver"),
         changelog.position().alias("position"),
     )
-    sends = checkpoint(lookup(sends, labels.where(from_thief | is_service()), ["account"]).where(~is_service()))
+    sends = lookup(sends, labels.where(from_thief | is_service()), ["account"]).where(~is_service())
+    sends, size = measured(scratch_table, sends, sends="count(*)")
     stolen = sends.where(from_thief).selectExpr("contract", "receiver AS account", "position")
 
     reached = stolen.groupBy(*HOLDING).agg(F.min("position").alias("since"), F.lit(True).alias("moved"))
-    with repeated_lookups(sends.where(~from_thief).drop("label"), HOLDING) as onward:
+    with repeated_lookups(sends.where(~from_thief).drop("label"), HOLDING, size["sends"]) as onward:
         while True:
             reached, state = measured(checkpoint, reached, moved="count_if(moved)")
             if not state["moved"]:

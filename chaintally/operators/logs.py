@@ -75,7 +75,12 @@ def with_envelope(raw_logs: DataFrame) -> DataFrame:
 
 def only_contracts(rows: DataFrame, contracts: Collection[str] | None) -> DataFrame:
     """The rows of the listed lower-case addresses. No list means all contracts."""
-    return rows if contracts is None else rows.where(_listed("contract", contracts))
+    return rows if contracts is None else rows.where(is_listed(contracts))
+
+
+def is_listed(contracts: Collection[str]) -> Column:
+    """Whether a row's contract is one of the lower-case addresses."""
+    return F.expr(_listed("contract", contracts))
 
 
 def _listed(address: str, contracts: Collection[str]) -> str:

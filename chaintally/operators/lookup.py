@@ -62,9 +62,14 @@ def lookup(
 
 
 @contextmanager
-def repeated_lookups(facts: DataFrame, keys: Sequence[str]) -> Iterator[ShardedFacts]:
+def repeated_lookups(facts: DataFrame, keys: Sequence[str], fact_count: int | None = None) -> Iterator[ShardedFacts]:
     """Shard, partition, sort and cache `facts` once, for a loop that joins them in every iteration."""
-    hot, found = measured(checkpoint, find_hot_keys(facts, keys), keys="count(*)")
+    hot = find_hot_keys(facts, keys, fact_count)
+    if hot is None:
+        yield ShardedFacts(facts, keys, None)
+        return
+    hot, found = measured(checkpoint, hot, keys="count(*)")
     sharded = ShardedFacts.split(facts, keys, hot if found["keys"] else None)
-    with cached(sharded.rows.repartition(*sharded.join_keys).sortWithinPartitions(*sharded.join_keys)) as rows:
-        yield ShardedFacts(rows, keys, sharded.hot)
+    arranged = sharded.rows.repartition(*sharded.join_keys).sortWithinPartitions(*sharded.join_keys)
+    with cached(arranged, keep_partitioning=True):
+        yield ShardedFacts(arranged, keys, sharded.hot)

@@ -61,16 +61,17 @@ def stream_resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop the streaming indexer between two table writes, restart it and count its events."""
     data = Dataset(spark, data_dir)
     root = scratch_folder(spark, "warehouse")
-    doomed = CrashingWarehouse(spark, root, good_commits=1)
-    indexer = watched_indexer(data, doomed)
+    warehouse = CrashingWarehouse(spark, root, good_commits=1)
     for stream in replay_blocks(_main_feed(data), REPLAY_BATCHES):
         try:
-            follow_blocks(indexer, stream).awaitTermination()
-        except StreamingQueryException:
-            if indexer.store.warehouse is not doomed or not doomed.crashed:
+            follow_blocks(watched_indexer(data, warehouse), stream).awaitTermination()
+        except StreamingQueryException as failure:
+            if CrashingWarehouse.MESSAGE not in str(failure):
                 raise
-            indexer = watched_indexer(data, Warehouse(spark, root))
-            follow_blocks(indexer, stream).awaitTermination()
+            # As in a new process, the restart knows only what was saved.
+            warehouse = Warehouse(spark, root)
+            follow_blocks(watched_indexer(data, warehouse), stream).awaitTermination()
+    indexer = watched_indexer(data, warehouse)
     return (
         changelog.nets(indexer.store.signed_stack())
         .groupBy("event_name", "month")

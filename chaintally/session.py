@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +19,8 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+_CACHE_MAY_REPARTITION = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHE_SETTING_LOCK = threading.Lock()
 
 # No result depends on these, so the library also runs on a session built elsewhere.
 SETTINGS = {
@@ -26,6 +29,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch of the indexer generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -84,10 +89,22 @@ def measured(
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` persisted for the length of a `with` block."""
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Keep `rows` persisted for the length of a `with` block.
+
+    Unless their partitioning is to be reused, adaptive execution may merge small partitions first.
+    By default Spark forbids that for a cache, which spreads a micro-batch over thousands of tasks.
+    """
+    conf = rows.sparkSession.conf
+    with _CACHE_SETTING_LOCK:
+        before = conf.get(_CACHE_MAY_REPARTITION)
+        conf.set(_CACHE_MAY_REPARTITION, not keep_partitioning)
+        try:
+            rows.persist()
+        finally:
+            conf.set(_CACHE_MAY_REPARTITION, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

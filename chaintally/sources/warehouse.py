@@ -117,6 +117,10 @@ class Warehouse:
         """The committed segments of a table."""
         return [segment for segment in self._segments if segment.table == table.name]
 
+    def row_count(self, table: Table) -> int:
+        """The number of stored rows. Reads no data."""
+        return sum(segment.row_count for segment in self.segments(table))
+
     def cursor(self, stream_id: str, commit_seq: int | None = None) -> Cursor | None:
         """A stream's cursor, now or as of an earlier commit."""
         return (self._cursors if commit_seq is None else self._load_status(commit_seq)[1]).get(stream_id)

@@ -122,18 +122,18 @@ class VotesView(LiveEventView):
         super().__init__(warehouse, name, self.latest)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
-        event = list(self.latest.columns)
-        touched = changes.select(*DELEGATE).distinct()
-        current = self.latest.current(self.warehouse.stored_for(self.latest, touched))
-        contenders = current.union(changes.where("sign > 0").select(*event))
-        ended = changes.where("sign < 0").select(*event)
+        current = self.latest.current(self.warehouse.stored_for(self.latest, changes.select(*DELEGATE).distinct()))
+        contenders = changes.unionByName(current.withColumn("sign", F.lit(1))).withColumn("net", F.lit(0))
+        ended = changes.where("sign < 0").select(*DELEGATE)
         if not ended.isEmpty():
             # Only a retraction can bring an older event back, so only then is the history read.
-            history = lookup(self.warehouse.stored(self.nets), ended.select(*DELEGATE).distinct(), DELEGATE, "inner")
-            were_live = self.nets.condense(history).where("net > 0").select(*event)
-            contenders = contenders.union(were_live).join(ended, event, "left_anti")
-        upserts = touched.join(changelog.latest(contenders, DELEGATE), list(DELEGATE), "left")
-        return [Write(self.latest, upserts.withColumn("deleted", F.col("block_number").isNull()))]
+            history, size = self.warehouse.stored(self.nets), self.warehouse.row_count(self.nets)
+            older = lookup(history, ended.distinct(), DELEGATE, "inner", size)
+            contenders = contenders.unionByName(older, allowMissingColumns=True)
+        events = contenders.groupBy(*self.nets.keys).agg(F.expr("coalesce(min(sign), sum(net)) AS sign"))
+        last_live = F.max(F.when(F.col("sign") > 0, F.struct(*changelog.chain_order(events, DELEGATE))))
+        upserts = events.groupBy(*DELEGATE).agg(last_live.alias("event"))
+        return [Write(self.latest, upserts.selectExpr(*DELEGATE, "event.*", "event IS NULL AS deleted"))]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.latest).selectExpr(*DELEGATE, "new_balance AS votes", "block_number")

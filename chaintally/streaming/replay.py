@@ -38,10 +38,11 @@ def replay_blocks(blocks: DataFrame, batches: int) -> Iterator[DataFrame]:
 class CrashingWarehouse(Warehouse):
     """For recovery drills: after `good_commits` commits, writes half of a batch's tables and fails."""
 
+    MESSAGE = "recovery drill: stopping between two table writes"
+
     def __init__(self, spark: SparkSession, root: str, good_commits: int):
         super().__init__(spark, root)
         self.good_commits = good_commits
-        self.crashed = False
 
     def commit(self, writes: Sequence[Write], cursor: Cursor | None = None) -> None:
         if cursor is None or self.commit_seq < self.good_commits:
@@ -49,5 +50,4 @@ class CrashingWarehouse(Warehouse):
             return
         for write in writes[: math.ceil(len(writes) / 2)]:
             self.write_segment(write)
-        self.crashed = True
-        raise InterruptedError("recovery drill: stopping between two table writes")
+        raise InterruptedError(self.MESSAGE)

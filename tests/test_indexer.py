@@ -1,5 +1,6 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -46,6 +47,18 @@ def test_a_second_run_changes_nothing(spark, warehouse):
         assert (live_values(indexer), warehouse.commit_seq, indexer.cursor.position) == ([1, 3], 1, 3)
 
 
+def test_a_large_batch_gives_the_same_events_in_sorted_files(splitting, tmp_path, monkeypatch):
+    monkeypatch.setattr("chaintally.jobs.indexer.LARGE_BATCH", 0)
+    monkeypatch.setattr("chaintally.sources.tables.SMALL_WRITE_ROWS", 0)
+    indexer = indexer_of(Warehouse(splitting, str(tmp_path)))
+    heights = [*range(0, 40_000, 1000), 20_000]
+    indexer.apply(frame(splitting, "block_feed", [paying(n, height, n) for n, height in enumerate(heights)]))
+    assert live_values(indexer) == [*range(20), 40]
+    for path in tmp_path.rglob("*.parquet"):
+        blocks = pq.ParquetFile(path).read()["block_number"].to_pylist()
+        assert blocks == sorted(blocks)
+
+
 def test_a_delivery_without_logs_retracts_and_moves_the_cursor(spark, warehouse):
     indexer = indexer_of(warehouse)
     indexer.apply(frame(spark, "block_feed", [paying(1, 10, 1), paying(2, 11, 2), paying(3, 15, 3)]))
