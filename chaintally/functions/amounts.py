@@ -42,18 +42,23 @@ def _limbs_sql(digits: str) -> list[str]:
     ]
 
 
-def _carried_sql(amount: str) -> str:
-    """The same number with `mid` and `low` in [0, BASE), so that `high` holds the sign."""
+def _divmod_sql(limb: str) -> str:
+    """A struct of the floored `carry` and the `rest` of a limb divided by BASE.
 
-    def carry_of(limb: str) -> str:
-        return f"IF({limb} < 0, ({limb} + 1) DIV {BASE} - 1, {limb} DIV {BASE})"
+    `floor` does this ten times as fast as decimal division. A negative limb borrows one BASE first,
+    so that flooring cannot push it past 38 digits.
+    """
+    carry = f"CAST(whole * 1E-{LIMB_DIGITS}BD AS bigint) - IF(limb < 0, 1, 0)"
+    raised = f"IF(limb < 0, limb + {BASE}, limb)"
+    parts = f"named_struct('carry', {carry}, 'rest', {raised} - whole)"
+    return let("limb", limb, let("whole", f"floor({raised}, -{LIMB_DIGITS})", parts))
 
-    def rest_of(limb: str, carry: str) -> str:
-        return f"IF({carry} = 0, {limb}, pmod({limb}, {BASE}))"
 
-    low, mid, high = f"{amount}.low", f"(coalesce({amount}.mid, 0) + low_carry)", f"coalesce({amount}.high, 0)"
-    limbs = _struct_sql([f"{high} + mid_carry", rest_of(mid, "mid_carry"), rest_of(low, "low_carry")])
-    return let("low_carry", carry_of(low), let("mid_carry", carry_of(mid), limbs))
+def _carried_sql(amount: str) -> str:
+    """The same number with `mid` and `low` in [0, BASE), so that `high` holds the sign."""
+    limbs = _struct_sql([f"coalesce({amount}.high, 0) + middle.carry", "middle.rest", "lowest.rest"])
+    middle = _divmod_sql(f"coalesce({amount}.mid, 0) + lowest.carry")
+    return let("lowest", _divmod_sql(f"{amount}.low"), let("middle", middle, limbs))
 
 
 def _text_sql(amount: str) -> str:

@@ -33,9 +33,11 @@ def backfill(
 
 
 def _not_yet_stored(store: EventStore, attempts: DataFrame, blocks: Sequence[BlockRange]) -> DataFrame:
-    if not store.may_hold(blocks):
+    stored_rows = store.rows_at_most(blocks)
+    if not stored_rows:
         return attempts.distinct().withColumn("sign", F.lit(1))
     set_aside = store.warehouse.stored(QUARANTINE, blocks).withColumn("sign", F.lit(1))
     stored = store.signed_stack(blocks).unionByName(set_aside, allowMissingColumns=True)
     # The quarantine does not store `entry_id`, so a reject has to match its stored copy without it.
-    return changelog.insertions(stored, attempts.withColumn("entry_id", F.expr("IF(reason IS NULL, entry_id, NULL)")))
+    attempts = attempts.withColumn("entry_id", F.expr("IF(reason IS NULL, entry_id, NULL)"))
+    return changelog.insertions(stored, attempts, stored_rows)

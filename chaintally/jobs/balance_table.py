@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.functions import amounts
-from chaintally.operators import ledger
+from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.logs import decode_event
 from chaintally.sources.tables import KeyedTable
@@ -28,7 +28,8 @@ class BalanceTable:
 
     def upserts(self, legs: DataFrame) -> Write:
         """New rows for the accounts whose `change`s do not cancel out; an emptied account's row deletes it."""
-        changes = legs.groupBy(*HOLDING).agg(amounts.total("change").alias("change")).where(~amounts.is_zero("change"))
+        totals = legs.groupBy(*HOLDING).agg(amounts.total("change").alias("change"))
+        changes = changelog.complete(totals).where(~amounts.is_zero("change"))
         before = self.table.current(self.warehouse.stored_for(self.table, changes.select(*HOLDING)))
         after = (
             changes.join(before, list(HOLDING), "left")

@@ -52,10 +52,9 @@ class EventStore:
                 return event
         raise KeyError(f"the event {name} is not indexed")
 
-    def may_hold(self, blocks: Sequence[BlockRange]) -> bool:
-        """Whether anything has been written in these block ranges. Reads no data."""
-        tables = [*self.tables.values(), QUARANTINE]
-        return any(segment.overlaps(blocks) for table in tables for segment in self.warehouse.segments(table))
+    def rows_at_most(self, blocks: Sequence[BlockRange]) -> int:
+        """An upper bound on the rows that all tables hold in these block ranges. Reads no data."""
+        return sum(self.warehouse.row_count(table, blocks) for table in [*self.tables.values(), QUARANTINE])
 
     def signed_stack(self, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
         """The signed rows of all event tables, stacked, with their `entry_id`, `table_name` and `month`."""

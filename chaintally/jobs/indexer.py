@@ -65,9 +65,9 @@ class Indexer:
                 return
             rows = self._standing_events(batch, size)
             replaced_blocks = [(lowest, sys.maxsize)]
-            if self.store.may_hold(replaced_blocks):
+            if stored_rows := self.store.rows_at_most(replaced_blocks):
                 replaced = self.store.signed_stack(replaced_blocks).drop("table_name", "month")
-                rows = rows.unionByName(changelog.cancellations(replaced), allowMissingColumns=True)
+                rows = rows.unionByName(changelog.cancellations(replaced, stored_rows), allowMissingColumns=True)
             reached = Cursor(self.stream_id, last.block_number, last.block_hash, last.time, last.delivery_id)
             self.store.append(rows, reached)
         log.info("%s on %s reached block %d", self.stream_id, self.network, last.block_number)

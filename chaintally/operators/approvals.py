@@ -54,12 +54,15 @@ def used_nonces(signed_events: Mapping[Entry, DataFrame], transactions: DataFram
     `signed_events` maps each function that takes a signature to the events that show its success,
     with the signer as `account`. Only calls sent straight to the token can be seen.
     """
-    columns = ["block_number", "transaction_hash", *HOLDING]
+    columns = [*changelog.POSITION, "transaction_hash", *HOLDING]
     effects = (rows.select(*columns, F.lit(call.sig_hash).alias("proves")) for call, rows in signed_events.items())
     signed_calls = transactions.where(F.col("sighash").isin(*(call.sig_hash for call in signed_events)))
     return (
         attach_transactions(reduce(DataFrame.union, effects).distinct(), signed_calls, "inner")
         .where("sighash = proves AND tx_to = contract")
         .groupBy(*HOLDING)
-        .agg(F.count("*").alias("nonce"), F.max("block_number").alias("last_block"))
+        .agg(
+            F.count_distinct("block_number", "transaction_hash").alias("nonce"),
+            F.max("block_number").alias("last_block"),
+        )
     )

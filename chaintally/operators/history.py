@@ -42,7 +42,7 @@ def _balance_changes(transfers: DataFrame) -> DataFrame:
 def _supply_changes(transfers: DataFrame) -> DataFrame:
     mints_and_burns = transfers.where(~ledger.is_account("from_address") | ~ledger.is_account("to_address"))
     zero_legs = ledger.legs(mints_and_burns).where(~ledger.is_account())
-    return zero_legs.select("contract", "block_number", amounts.times("change", -1).alias("change"))
+    return zero_legs.groupBy("contract", "block_number").agg(amounts.total(amounts.times("change", -1)).alias("change"))
 
 
 def _settings(events: DataFrame, account: str) -> DataFrame:

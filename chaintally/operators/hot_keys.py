@@ -15,7 +15,8 @@ MAX_SHARDS = 4096
 MAX_HOT_KEYS = 50_000
 
 
-def _row_limit(rows: DataFrame) -> int:
+def hot_key_rows(rows: DataFrame) -> int:
+    """The number of rows above which a key counts as hot, in the session of `rows`."""
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
@@ -25,7 +26,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     A caller that has counted the rows can pass `row_count`. If all of them together are within the
     limit, nothing needs looking for and the result is None.
     """
-    limit = _row_limit(rows)
+    limit = hot_key_rows(rows)
     if row_count is not None and row_count <= limit:
         return None
     return (

@@ -17,6 +17,8 @@ from chaintally.functions import words
 from chaintally.functions.names import snake_case
 from chaintally.functions.packing import Packed, read_word
 from chaintally.functions.sqltext import ascii_slice, case_by, let, literal, string_array_by
+from chaintally.operators.hot_keys import hot_key_rows
+from chaintally.operators.lookup import lookup
 from chaintally.schemas import ENVELOPE
 
 
@@ -202,7 +204,13 @@ def data_words(logs: DataFrame) -> DataFrame:
 
 
 def attach_transactions(logs: DataFrame, transactions: DataFrame, how: str = "left") -> DataFrame:
-    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` from each log's parent transaction."""
+    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions.
+
+    A transaction can only be hot through logs that lie that far into their block. So just those are
+    searched for hot keys, and Parquet statistics usually show at once that there are none.
+    """
     key = ["block_number", "transaction_hash"]
-    parents = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
-    return logs.join(parents.dropDuplicates(key), key, how).withColumn("has_transaction", F.col("tx_from").isNotNull())
+    described = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
+    parents, deep = described.dropDuplicates(key), F.col("log_index") >= hot_key_rows(logs)
+    joined = logs.where(~deep).join(parents, key, how).unionByName(lookup(logs.where(deep), parents, key, how))
+    return joined.withColumn("has_transaction", F.col("tx_from").isNotNull())

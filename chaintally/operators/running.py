@@ -19,8 +19,8 @@ from chaintally.functions import amounts
 from chaintally.operators.hot_keys import find_hot_keys
 from chaintally.session import checkpoint, measured
 
-# 4,096 blocks per piece give a chain of 20 million blocks about 5,000 pieces per group.
-SPAN_BITS = 12
+# 256 blocks per piece split even a burst of a few hours, and give 20 million blocks under 80,000 pieces.
+SPAN_BITS = 8
 
 Fold = Callable[[str, WindowSpec | None], Column]
 

@@ -15,11 +15,12 @@ from chaintally.functions import amounts
 from chaintally.functions.names import snake_case
 from chaintally.functions.times import utc_month
 from chaintally.operators import changelog
-from chaintally.operators.running import span
 
 DEFAULT_PREFIX = "evt"
 # A write known to be this small goes to one file per month without a shuffle.
 SMALL_WRITE_ROWS = 50_000
+# A larger write keeps spans of this many consecutive blocks together.
+BLOCKS_PER_SPAN = 4096
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ class Table:
             rows = rows.coalesce(1)
         elif "block_number" in order:
             # Adaptive execution splits a crowded span and merges sparse ones into files of even size.
-            rows = rows.withColumn("_span", span()).hint("rebalance", "_span")
+            rows = rows.withColumn("_span", F.floor(F.col("block_number") / BLOCKS_PER_SPAN)).hint("rebalance", "_span")
         casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.stored_columns.items()]
         typed, sort_columns = rows.selectExpr(*casts), [*self.partition_columns, *order]
         return typed.sortWithinPartitions(*sort_columns) if sort_columns else typed

@@ -113,13 +113,14 @@ class Warehouse:
         """The definitions of all tables."""
         return [self.table(name) for name in self.folder.children() if self.folder.exists(_definition_file(name))]
 
-    def segments(self, table: Table) -> list[Segment]:
-        """The committed segments of a table."""
-        return [segment for segment in self._segments if segment.table == table.name]
+    def segments(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> list[Segment]:
+        """The committed segments of a table, or only those that overlap some block ranges."""
+        own = (segment for segment in self._segments if segment.table == table.name)
+        return [segment for segment in own if blocks is None or segment.overlaps(blocks)]
 
-    def row_count(self, table: Table) -> int:
-        """The number of stored rows. Reads no data."""
-        return sum(segment.row_count for segment in self.segments(table))
+    def row_count(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> int:
+        """The number of rows in those segments. Reads no data."""
+        return sum(segment.row_count for segment in self.segments(table, blocks))
 
     def cursor(self, stream_id: str, commit_seq: int | None = None) -> Cursor | None:
         """A stream's cursor, now or as of an earlier commit."""
@@ -133,9 +134,9 @@ class Warehouse:
 
     def stored(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
         """The rows as they were written, or only those in some block ranges, which skips other files."""
+        rows = self._scan(table, self.segments(table, blocks))
         if blocks is None:
-            return self._scan(table, self.segments(table))
-        rows = self._scan(table, [segment for segment in self.segments(table) if segment.overlaps(blocks)])
+            return rows
         return rows.where(" OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in blocks) or "false")
 
     def current(self, table: Table) -> DataFrame:

@@ -51,7 +51,7 @@ class ApprovalAlerts(StreamJob):
             suspects.unionByName(self.warehouse.stored(self.suspects, blocks))
             .join(self.warehouse.stored(self.alerts, blocks), list(POSITION), "left_anti")
             .join(senders.unionByName(self.warehouse.stored(self.senders, blocks)), list(_TRANSACTION))
-            .dropDuplicates([*_TRANSACTION, "log_index"])
+            .dropDuplicates(list(POSITION))
             .withColumn("relayed", F.col("tx_from") != F.col("owner"))
         )
         return [Write(self.suspects, suspects, size), Write(self.senders, senders, size), Write(self.alerts, alerts)]

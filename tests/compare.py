@@ -36,14 +36,14 @@ def _close(left, right) -> bool:
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_floats else left == right
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple], where: str = "") -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     for got, wanted in zip(actual, expected):
-        assert all(map(_close, got, wanted)), f"{where}: {got} != {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), where
+        assert all(map(_close, got, wanted)), f"{got} != {wanted} ({len(actual)} and {len(expected)} rows)"
+    assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame, name: str, folder) -> None:
-    """The frame has the columns and rows of the named SQL statement over the dataset."""
+def assert_matches_sql(table, name: str, folder) -> None:
+    """The Arrow table has the columns and rows of the named SQL statement over the dataset."""
     expected = duck(folder).sql(sql.statement(name)).to_arrow_table()
-    assert frame.columns == expected.column_names
-    assert_same_rows(rows_of(frame), _rows(expected), folder)
+    assert table.column_names == expected.column_names
+    assert_same_rows(_rows(table), _rows(expected))

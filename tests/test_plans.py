@@ -1,33 +1,45 @@
 """Every plan against its SQL statement: on the sample data, on awkward data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from chaintally.plans import all_plans, sql
-from chaintally.session import concurrently
 from tests.chain import write_dataset
 from tests.compare import assert_matches_sql
 
 PLANS = all_plans()
+DATASETS = ("sample", "awkward", "empty")
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def folders(spark, data_root, awkward, tmp_path_factory):
+    return dict(zip(DATASETS, [str(data_root / "sf0.01"), awkward, write_dataset(tmp_path_factory.mktemp("empty"))]))
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_plan_matches_its_sql(spark, splitting, data_root, awkward, empty, name):
-    def check(folder):
-        session = splitting if folder == awkward else spark.newSession()
-        assert_matches_sql(PLANS[name](session, folder), name, folder)
+@pytest.fixture(scope="module")
+def result(request, spark, splitting, folders):
+    """Look up a plan's result. All selected plans run ahead, side by side, since one small job leaves cores idle."""
+
+    def run(name, dataset):
+        session = splitting if dataset == "awkward" else spark.newSession()
+        return PLANS[name](session, folders[dataset]).toArrow()
 
-    concurrently(spark, check, [str(data_root / "sf0.01"), awkward, empty])
+    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.path == request.path)
+    pool = ThreadPoolExecutor(6)
+    runs = {(name, dataset): pool.submit(run, name, dataset) for name in names for dataset in DATASETS}
+    yield lambda name, dataset: runs[name, dataset].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("dataset", DATASETS)
+@pytest.mark.parametrize("name", sql.names())
+def test_plan_matches_its_sql(result, folders, name, dataset):
+    assert_matches_sql(result(name, dataset), name, folders[dataset])
 
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - set(sql.names())))
-def test_plan_without_sql_copes_with_awkward_and_empty_tables(spark, awkward, empty, name):
-    filled, blank = concurrently(spark, lambda folder: PLANS[name](spark, folder).toArrow(), [awkward, empty])
-    assert len(filled) > 0
-    assert len(blank) == 0
-    assert blank.column_names == filled.column_names
-    assert blank.schema.types == filled.schema.types
+def test_plan_without_sql_has_one_schema_on_any_data(result, name):
+    tables = [result(name, dataset) for dataset in DATASETS]
+    assert [len(table) > 0 for table in tables] == [True, True, False]
+    assert len({(*table.column_names, *table.schema.types) for table in tables}) == 1
