@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +27,9 @@ def backfill(
     if highest is None:
         return
     attempts = logs.try_decode(logs.only_contracts(logs.with_envelope(raw_logs), contracts), store.events)
-    saved = store.warehouse.cursor(stream_id)
-    advances = saved is None or saved.block_number < highest.block_number
-    cursor = Cursor(stream_id, *highest, newest, saved and saved.position) if advances else None
+    cursor = store.warehouse.cursor(stream_id) or Cursor(stream_id)
+    if cursor.block_number is None or cursor.block_number < highest.block_number:
+        cursor = replace(cursor, **highest.asDict(), block_timestamp=newest)
     store.append(_not_yet_stored(store, attempts, [(lowest, highest.block_number)]), cursor)
 
 

@@ -23,6 +23,7 @@ log = logging.getLogger(__name__)
 
 DEFAULT_STREAM = "token_events"
 MAX_NETWORKS = 1000
+# From this many deliveries on, an extra job is cheaper than a needless shuffle of their logs.
 LARGE_BATCH = 10_000
 
 
@@ -51,15 +52,13 @@ class Indexer:
         of those among them that stand. This serves a whole archive as well as one micro-batch, and
         applying the same deliveries again does nothing.
         """
-        saved = self.cursor
-        fresh = blocks.where(F.col("network") == self.network)
-        if saved and saved.position is not None:
-            fresh = fresh.where(F.col("delivery_id") > saved.position)
-        fresh = logs.prune_nested(deliveries.with_header(fresh), self.store.events, self.contracts)
-        batch = fresh.select("network", "delivery_id", "block_number", "block_hash", "block_time", "logs")
-
-        with cached(batch):
-            header = F.struct("delivery_id", "block_number", "block_hash", F.unix_seconds("block_time").alias("time"))
+        with cached(self._new_deliveries(blocks)) as batch:
+            header = F.struct(
+                F.col("delivery_id").alias("position"),
+                "block_number",
+                "block_hash",
+                F.unix_seconds("block_time").alias("block_timestamp"),
+            )
             size, lowest, last = batch.agg(F.count("*"), F.min("block_number"), F.max(header)).first()
             if not size:
                 return
@@ -68,10 +67,19 @@ class Indexer:
             if stored_rows := self.store.rows_at_most(replaced_blocks):
                 replaced = self.store.signed_stack(replaced_blocks).drop("table_name", "month")
                 rows = rows.unionByName(changelog.cancellations(replaced, stored_rows), allowMissingColumns=True)
-            reached = Cursor(self.stream_id, last.block_number, last.block_hash, last.time, last.delivery_id)
-            self.store.append(rows, reached)
+            self.store.append(rows, Cursor(self.stream_id, network=self.network, **last.asDict()))
         log.info("%s on %s reached block %d", self.stream_id, self.network, last.block_number)
 
+    def _new_deliveries(self, blocks: DataFrame) -> DataFrame:
+        saved = self.cursor or Cursor(self.stream_id)
+        if saved.network not in (None, self.network):
+            raise ValueError(f"this warehouse indexes {saved.network}; give {self.network} one of its own")
+        fresh = blocks.where(F.col("network") == self.network)
+        if saved.position is not None:
+            fresh = fresh.where(F.col("delivery_id") > saved.position)
+        fresh = logs.prune_nested(deliveries.with_header(fresh), self.store.events, self.contracts)
+        return fresh.select("network", "delivery_id", "block_number", "block_hash", "block_time", "logs")
+
     def _standing_events(self, batch: DataFrame, size: int) -> DataFrame:
         standing_ids = deliveries.standing(batch, size).select("delivery_id")
         if size > LARGE_BATCH:

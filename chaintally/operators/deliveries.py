@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.lookup import lookup
@@ -88,29 +88,29 @@ def _with_follower(
     return followed.where("_offer IS NULL").drop("_offer")
 
 
-def _each_level(top_level: Column) -> Column:
-    return F.explode(F.sequence(F.lit(0), top_level))
-
-
 def superseded(headers: DataFrame) -> DataFrame:
     """The superseded deliveries, each with the first delivery that replaced it.
 
     That one is always a step back over the delivery's height. The heights a step goes back over are
-    covered with one aligned cell per power of two, so matching is an equi-lookup, and a rewind over
-    a million blocks costs twenty rows.
+    covered with aligned cells of 1, 16, 256, ... heights, at most 16 of each size. Matching is then
+    a lookup by cell, and a rewind over a million blocks costs under a hundred rows.
 
     `depth` is how many heights the stream went back. `fate` is `replayed` if the same block stands
     in the end and `orphaned` if not.
     """
-    depth_bits = F.length(F.bin(F.col("came_from") - F.col("block_number")))
-    steps_back = _steps(headers).where("block_number <= came_from").withColumn("top_level", depth_bits)
-    steps_back, widest = measured(checkpoint, steps_back, level="max(top_level)")
-    first_cell_from_height = F.expr("-shiftright(-block_number, level)")
-    covers = steps_back.withColumn("level", _each_level(F.col("top_level"))).withColumn("cell", first_cell_from_height)
+    covers = (
+        _steps(headers)
+        .where("block_number <= came_from")
+        .selectExpr("*", "explode(sequence(0, length(hex(came_from - block_number)) - 1)) AS level")
+        .selectExpr("*", "-shiftright(-block_number, 4 * level) AS first_whole_cell")
+        .selectExpr("*", "explode(sequence(first_whole_cell, first_whole_cell + 15)) AS cell")
+        .where("cell <= shiftright(came_from, 4 * level)")
+    )
+    covers, widest = measured(checkpoint, covers, level="coalesce(max(level), 0)")
 
     described = [*_IDENTITY, "block_hash", "log_count"]
-    cells = headers.select(*described, _each_level(F.lit(widest["level"] or 0)).alias("level"))
-    cells = cells.withColumn("cell", F.expr("shiftright(block_number, level)"))
+    cells = headers.selectExpr(*described, f"explode(sequence(0, {widest['level']})) AS level")
+    cells = cells.withColumn("cell", F.expr("shiftright(block_number, 4 * level)"))
     replaced = (
         _with_follower(cells, covers, ["network", "level", "cell"])
         .where("follower IS NOT NULL")

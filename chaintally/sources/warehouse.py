@@ -41,6 +41,7 @@ class Cursor:
     block_hash: str | None = None
     block_timestamp: int | None = None
     position: int | None = None
+    network: str | None = None
     commit_seq: int = field(default=0, compare=False)
 
 
@@ -128,7 +129,7 @@ class Warehouse:
 
     def cursor_history(self) -> DataFrame:
         """Every cursor that was ever saved."""
-        schema = f"cursors array<struct<{INPUT_SCHEMAS['sync_status']}, position bigint>>"
+        schema = f"cursors array<struct<{INPUT_SCHEMAS['sync_status']}, position bigint, network string>>"
         paths = [self.folder.path(STATUS_TABLE)] if self.commit_seq else []
         return self.spark.read.schema(schema).json(paths).select(F.inline("cursors")).distinct()
 

@@ -25,7 +25,10 @@ Hold = Callable[[DataFrame], DataFrame]
 def start_query(
     stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None], poll: str | None
 ) -> StreamingQuery:
-    """Resume the query `name`. It polls at an interval such as "10 seconds", or else stops when caught up."""
+    """Resume the query `name`. It polls at an interval such as "10 seconds", or else stops when caught up.
+
+    Spark warns that it turns adaptive execution off, but leaves it on in the batches of these stateless queries.
+    """
     writer = stream.writeStream.foreachBatch(apply)
     writer = writer.trigger(processingTime=poll) if poll else writer.trigger(availableNow=True)
     return writer.start(checkpointLocation=warehouse.folder.path(f"_checkpoints/{name}"))
@@ -63,7 +66,10 @@ class StreamJob(ABC):
         return start_query(stream, self.warehouse, self.name, self.apply, poll)
 
     def catch_up(self, source: Table) -> None:
-        """Feed the job from a table of its warehouse instead: apply what was appended since the last call."""
+        """Apply what was appended to a table of the same warehouse since the last call.
+
+        A job is fed either this way or by `start`, never both.
+        """
         saved = self.warehouse.cursor(self.name)
         commits = range(saved.commit_seq + 1 if saved else 1, self.warehouse.commit_seq + 1)
         if commits:

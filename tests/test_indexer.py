@@ -47,6 +47,14 @@ def test_a_second_run_changes_nothing(spark, warehouse):
         assert (live_values(indexer), warehouse.commit_seq, indexer.cursor.position) == ([1, 3], 1, 3)
 
 
+def test_another_network_cannot_retract_a_warehouses_events(spark, warehouse):
+    blocks = frame(spark, "block_feed", [paying(1, 10, 1), paying(2, 5, 2, network="sidenet")])
+    indexer = indexer_of(warehouse)
+    indexer.apply(blocks)
+    with pytest.raises(ValueError, match="indexes mainnet"):
+        Indexer(indexer.store, "sidenet").apply(blocks)
+
+
 def test_a_large_batch_gives_the_same_events_in_sorted_files(splitting, tmp_path, monkeypatch):
     monkeypatch.setattr("chaintally.jobs.indexer.LARGE_BATCH", 0)
     monkeypatch.setattr("chaintally.sources.tables.SMALL_WRITE_ROWS", 0)
