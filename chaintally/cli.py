@@ -46,7 +46,8 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> list[Entry]:
     if args.abi:
-        return settings.catalog_from_json(args.abi.stem, json.loads(args.abi.read_text())).events()
+        events = [item for item in json.loads(args.abi.read_text()) if item.get("type") == "event"]
+        return settings.catalog_from_json(args.abi.stem, events).events()
     if args.catalog:
         return settings.catalog_from_table(_read(spark, args.catalog, "abi_entries")).events(args.abi_name)
     return list(TOKEN_EVENTS.values())

@@ -7,7 +7,7 @@ one call, where the Column API would make several calls per node.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 
 def literal(text: str) -> str:
@@ -16,6 +16,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def is_one_of(value: str, texts: Collection[str]) -> str:
+    """Whether `value` is among `texts`, of which there may be none."""
+    return f"{value} IN ({', '.join(map(literal, sorted(texts)))})" if texts else "false"
+
+
 def let(name: str, value: str, body: str) -> str:
     """`body` with `name` bound to `value`, which is computed once however often it is read."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -35,11 +40,11 @@ def case_by(key: str, branches: Mapping[str, str]) -> str:
     """
     keys_of = defaultdict(list)
     for value, branch in branches.items():
-        keys_of[branch].append(literal(value))
+        keys_of[branch].append(value)
     *tested, commonest = sorted(keys_of, key=lambda branch: len(keys_of[branch])) or ["NULL"]
     if not tested:
         return commonest
-    tests = " ".join(f"WHEN {key} IN ({', '.join(keys_of[branch])}) THEN {branch}" for branch in tested)
+    tests = " ".join(f"WHEN {is_one_of(key, keys_of[branch])} THEN {branch}" for branch in tested)
     return f"CASE {tests} ELSE {commonest} END"
 
 

@@ -13,8 +13,8 @@ from chaintally.functions import amounts
 from chaintally.functions.words import MAX_UINT256
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
-from chaintally.operators.logs import attach_transactions
 from chaintally.operators.lookup import lookup
+from chaintally.operators.transactions import attach_transactions
 
 ALLOWANCE = ("contract", "owner", "spender")
 

@@ -7,68 +7,19 @@ one kind of event and a column per parameter. Decoding never shuffles and also w
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry, Param, by_hash
 from chaintally.functions import words
+from chaintally.functions.log_sql import LogSql
 from chaintally.functions.names import snake_case
-from chaintally.functions.packing import Packed, read_word
-from chaintally.functions.sqltext import ascii_slice, case_by, let, literal, string_array_by
-from chaintally.operators.hot_keys import hot_key_rows
-from chaintally.operators.lookup import lookup
+from chaintally.functions.sqltext import ascii_slice, is_one_of, let, literal, string_array_by
 from chaintally.schemas import ENVELOPE
 
 
-class _LogExpressions:
-    """SQL that reads the log whose `topics` and `data` are columns, or fields of the struct `log`."""
-
-    def __init__(self, events: Sequence[Entry], log: str | None = None):
-        self._events = by_hash(events)
-        self._topics, self._data = (f"{log}.{field}" if log else field for field in ("topics", "data"))
-        self._topic0 = self._topic(0)
-
-    def _topic(self, index: int) -> str:
-        return f"get({self._topics}, {index})"
-
-    def matches(self) -> str:
-        return f"{self._topic0} IN ({', '.join(map(literal, self._events))})" if self._events else "false"
-
-    def per_event(self, branch: Callable[[Entry], str]) -> str:
-        return case_by(self._topic0, {topic: branch(event) for topic, event in self._events.items()})
-
-    def fault(self) -> str:
-        topic_count = f"size({self._topics})"
-        most_topics = max(map(_topic_count, self._events.values()), default=1)
-        well_formed = [words.is_hex(self._data)] + [
-            f"({topic_count} <= {index} OR {words.is_hex(self._topic(index), words.WORD_DIGITS)})"
-            for index in range(1, most_topics)
-        ]
-        long_enough = self.per_event(lambda event: Packed(self._data).holds(_packed_types(event)))
-        return f"""CASE
-            WHEN {topic_count} != {self.per_event(lambda event: str(_topic_count(event)))} THEN 'topic_count'
-            WHEN NOT ({" AND ".join(well_formed)}) THEN 'bad_hex'
-            WHEN NOT {long_enough} THEN 'short_data' END"""
-
-    def params(self) -> str:
-        return string_array_by(self._topic0, {topic: self._values(event) for topic, event in self._events.items()})
-
-    def _values(self, event: Entry) -> list[str]:
-        packed = iter(Packed(self._data).read(_packed_types(event)))
-        topics = (ascii_slice(self._topic(index), 3) for index in range(1, _topic_count(event)))
-        return [read_word(param.type, next(topics)) if param.indexed else next(packed) for param in event.params]
-
-
-def _topic_count(event: Entry) -> int:
-    return 1 + sum(param.indexed for param in event.params)
-
-
-def _packed_types(event: Entry) -> list[str]:
-    return [param.type for param in event.params if not param.indexed]
-
-
 def with_envelope(raw_logs: DataFrame) -> DataFrame:
     """The logs of a flat export, with the contract in lower case and the block's time as a timestamp."""
     derived = {"contract": F.lower("address"), "block_time": F.timestamp_seconds("block_timestamp")}
@@ -82,16 +33,12 @@ def only_contracts(rows: DataFrame, contracts: Collection[str] | None) -> DataFr
 
 def is_listed(contracts: Collection[str]) -> Column:
     """Whether a row's contract is one of the lower-case addresses."""
-    return F.expr(_listed("contract", contracts))
-
-
-def _listed(address: str, contracts: Collection[str]) -> str:
-    return f"{address} IN ({', '.join(map(literal, sorted(contracts)))})" if contracts else "false"
+    return F.expr(is_one_of("contract", contracts))
 
 
 def is_known(events: Sequence[Entry]) -> Column:
     """Whether a log's first topic is that of one of `events`. Never null."""
-    return F.expr(f"coalesce({_LogExpressions(events).matches()}, false)")
+    return F.expr(f"coalesce({LogSql(events).matches()}, false)")
 
 
 def fault(events: Sequence[Entry]) -> Column:
@@ -100,12 +47,12 @@ def fault(events: Sequence[Entry]) -> Column:
     The first that applies of `topic_count` (not one topic more than indexed parameters), `bad_hex`
     (a topic is not one word, or the data not whole bytes) and `short_data` (a value lies past the end).
     """
-    return F.expr(_LogExpressions(events).fault())
+    return F.expr(LogSql(events).fault())
 
 
 def route(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:
     """The known logs, with the `entry_id` and `event_name` of the first event that has their topic."""
-    sql = _LogExpressions(events)
+    sql = LogSql(events)
     return logs.where(sql.matches()).withColumns(
         {
             "entry_id": F.expr(sql.per_event(lambda event: str(event.entry_id))).cast("long"),
@@ -118,7 +65,7 @@ def try_decode(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:
     """Every known log, stacked: with `params` if it decodes, else with a `reason`, `topics` and `data`."""
     rejected = F.col("reason").isNotNull()
     outcome = {
-        "params": F.when(~rejected, F.expr(_LogExpressions(events).params())),
+        "params": F.when(~rejected, F.expr(LogSql(events).params())),
         "topics": F.when(rejected, F.col("topics")),
         "data": F.when(rejected, F.col("data")),
     }
@@ -128,7 +75,7 @@ def try_decode(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:
 def decode(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:
     """The logs that decode as one of `events`, stacked."""
     decodable = route(logs, events).where(fault(events).isNull())
-    return decodable.withColumn("params", F.expr(_LogExpressions(events).params())).drop("topics", "data")
+    return decodable.withColumn("params", F.expr(LogSql(events).params())).drop("topics", "data")
 
 
 def decode_event(logs: DataFrame, event: Entry) -> DataFrame:
@@ -172,8 +119,8 @@ def stack(typed: DataFrame, event: Entry, *extra: str) -> DataFrame:
 
 def prune_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collection[str] | None) -> DataFrame:
     """Keep every block, but in its `logs` only the known logs of the listed contracts."""
-    watched = "true" if contracts is None else _listed("lower(log.address)", contracts)
-    wanted = f"{_LogExpressions(events, 'log').matches()} AND {watched}"
+    watched = "true" if contracts is None else is_one_of("lower(log.address)", contracts)
+    wanted = f"{LogSql(events, 'log').matches()} AND {watched}"
     return blocks.withColumn("logs", F.expr(f"filter(coalesce(logs, array()), log -> {wanted})"))
 
 
@@ -181,7 +128,7 @@ def decode_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collect
     """Replace each block's `logs` by one array per event, holding its decoded logs in their order."""
     arrays = {}
     for event in sorted(by_hash(events).values(), key=events.index):
-        sql = _LogExpressions([event], "log")
+        sql = LogSql([event], "log")
         decodable = f"filter(logs, log -> {sql.matches()} AND {sql.fault()} IS NULL)"
         decoded = f"""named_struct(
             'log_index', log.logIndex, 'contract', lower(log.address),
@@ -201,16 +148,3 @@ def data_words(logs: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("block_number", "log_index", f"posexplode({values}) AS (position, value)")
     )
-
-
-def attach_transactions(logs: DataFrame, transactions: DataFrame, how: str = "left") -> DataFrame:
-    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions.
-
-    A transaction can only be hot through logs that lie that far into their block. So just those are
-    searched for hot keys, and Parquet statistics usually show at once that there are none.
-    """
-    key = ["block_number", "transaction_hash"]
-    described = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
-    parents, deep = described.dropDuplicates(key), F.col("log_index") >= hot_key_rows(logs)
-    joined = logs.where(~deep).join(parents, key, how).unionByName(lookup(logs.where(deep), parents, key, how))
-    return joined.withColumn("has_transaction", F.col("tx_from").isNotNull())

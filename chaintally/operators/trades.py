@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.abi import Entry, by_hash
 from chaintally.functions import amounts, times
 from chaintally.operators import changelog, ledger
-from chaintally.operators.logs import attach_transactions
+from chaintally.operators.transactions import attach_transactions
 
 
 def by_entry_point(transfers: DataFrame, transactions: DataFrame, functions: Sequence[Entry]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chaintally.jobs.event_store import QUARANTINE
 from chaintally.operators import calls, deliveries, json_rows, logs
 from chaintally.operators.changelog import POSITION
+from chaintally.operators.transactions import attach_transactions
 from chaintally.plans.defaults import NETWORK, saved_as
 from chaintally.schemas import ENVELOPE
 from chaintally.sources import blocks
@@ -90,7 +91,7 @@ def join_log_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     columns = [*POSITION, "transaction_hash", "contract", "event_name"]
     routed = logs.route(data.logs(), data.token_events).select(*columns).distinct()
-    joined = logs.attach_transactions(routed, data.table("raw_transactions"))
+    joined = attach_transactions(routed, data.table("raw_transactions"))
     return joined.select(*columns, "has_transaction", "tx_from", "tx_to", "sighash")
 
 
