@@ -31,7 +31,10 @@ def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) ->
 
 def retract(warehouse: Warehouse, tables: Sequence[SignedTable], condition: Column, cursor: Cursor | None) -> None:
     """Cancel all events that meet `condition` and save `cursor`, in every table or, on failure, in none."""
-    cancels = [Write(table, changelog.cancellations(warehouse.stored(table).where(condition))) for table in tables]
+    cancels = [
+        Write(table, changelog.cancellations(warehouse.stored(table).where(condition), warehouse.row_count(table)))
+        for table in tables
+    ]
     warehouse.commit(cancels, cursor)
 
 

@@ -74,7 +74,7 @@ def cancellations(signed: DataFrame, row_count: int | None = None) -> DataFrame:
 
 
 def insertions(signed: DataFrame, events: DataFrame, row_count: int | None = None) -> DataFrame:
-    """The rows to append to `signed` so that each of `events` has a net of at least 1."""
+    """The rows to append so that each of `events` has a positive net. `row_count` may bound the size of `signed`."""
     wanted = events.withColumns({"sign": F.lit(0), "_wanted": F.lit(True)})
     lacking = (
         wanted.unionByName(signed, allowMissingColumns=True)
