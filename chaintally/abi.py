@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from chaintally.functions.abi_types import AbiType
 from chaintally.functions.keccak import keccak256
 from chaintally.functions.names import snake_case
-from chaintally.functions.packing import DYNAMIC_TYPES, SUPPORTED_TYPES
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
 
 SELECTOR_LENGTH = len("0x") + 8
@@ -19,22 +19,45 @@ KEYWORD_COLUMNS = {"from": "from_address", "to": "to_address"}
 
 @dataclass(frozen=True)
 class Param:
-    """A parameter of an event or function, or a result of a function."""
+    """A parameter of an event or function, a result of a function, or one of a tuple's `components`."""
 
     name: str
     type: str
     indexed: bool = False
+    components: tuple[Param, ...] = ()
 
     @property
-    def sql_type(self) -> str:
-        """The type of its table column.
+    def abi_type(self) -> AbiType:
+        """Its declared type."""
+        fields = _by_column_name(self.components, reserved=(), renamed={})
+        return AbiType.named(self.type, [(name, field.abi_type) for name, field in fields.items()])
 
-        Integers of every width stay decimal text, because a log can fill the whole word whatever
-        its event declares.
-        """
-        if self.indexed and self.type in DYNAMIC_TYPES:
-            return "string"
-        return {"bool": "boolean", "bytes32[]": "array<string>"}.get(self.type, "string")
+    @property
+    def stored_type(self) -> AbiType:
+        """The type of what a log shows of it. A topic holds only the hash of anything but one word."""
+        return AbiType("bytes32") if self.indexed and not self.abi_type.is_word else self.abi_type
+
+    @property
+    def signature_type(self) -> str:
+        """Its type as a signature spells it."""
+        return self.type.replace("tuple", f"({','.join(field.signature_type for field in self.components)})")
+
+
+def _by_column_name(params: Sequence[Param], reserved: Collection[str], renamed: Mapping[str, str]) -> dict[str, Param]:
+    """Parameters by their snake_case names. `arg_` is put before a name that is taken or missing."""
+    columns = {}
+    for position, param in enumerate(params):
+        name = snake_case(param.name) or f"arg_{position}"
+        name = renamed.get(name, name)
+        while name in reserved or name in columns:
+            name = f"arg_{name}"
+        columns[name] = param
+    return columns
+
+
+def types_of(params: Iterable[Param]) -> list[AbiType]:
+    """The declared type of each parameter."""
+    return [param.abi_type for param in params]
 
 
 @dataclass(frozen=True)
@@ -50,45 +73,39 @@ class Entry:
     results: tuple[Param, ...] = ()
 
     def __post_init__(self) -> None:
-        for param in (*self.params, *self.results):
-            if param.type not in SUPPORTED_TYPES:
-                raise ValueError(f"{self.abi_name}.{self.name} uses the unsupported type {param.type!r}")
+        try:
+            types_of((*self.params, *self.results))
+        except ValueError as problem:
+            raise ValueError(f"{self.abi_name}.{self.name} uses {problem}") from None
 
     @classmethod
     def declare(
         cls, entry_id: int, abi_name: str, kind: str, name: str, params: Sequence[Param], results: Sequence[Param] = ()
     ) -> Entry:
         """An entry whose topic or selector is computed from its signature."""
-        digest = "0x" + keccak256(f"{name}({','.join(param.type for param in params)})".encode()).hex()
+        digest = "0x" + keccak256(f"{name}({','.join(param.signature_type for param in params)})".encode()).hex()
         sig_hash = digest if kind == "event" else digest[:SELECTOR_LENGTH]
         return cls(entry_id, abi_name, kind, name, sig_hash, tuple(params), tuple(results))
 
     @property
     def param_types(self) -> list[str]:
-        """The ABI types of the parameters."""
-        return [param.type for param in self.params]
+        """The names of the parameters' types."""
+        return [param.signature_type for param in self.params]
 
     @property
     def result_types(self) -> list[str]:
-        """The ABI types of the results."""
-        return [result.type for result in self.results]
+        """The names of the results' types."""
+        return [result.signature_type for result in self.results]
 
     @property
     def columns(self) -> dict[str, Param]:
-        """The parameters by column name. `arg_` is put before a name that is taken or missing."""
-        columns = {}
-        for position, param in enumerate(self.params):
-            name = snake_case(param.name) or f"arg_{position}"
-            name = KEYWORD_COLUMNS.get(name, name)
-            while name in _RESERVED_COLUMNS or name in columns:
-                name = f"arg_{name}"
-            columns[name] = param
-        return columns
+        """The parameters by column name."""
+        return _by_column_name(self.params, _RESERVED_COLUMNS, KEYWORD_COLUMNS)
 
     @property
     def column_types(self) -> dict[str, str]:
         """The SQL type of each column of a typed event: the envelope, then the parameters."""
-        return ENVELOPE_TYPES | {name: param.sql_type for name, param in self.columns.items()}
+        return ENVELOPE_TYPES | {name: param.stored_type.sql_type() for name, param in self.columns.items()}
 
 
 class Catalog:

@@ -16,6 +16,7 @@ from chaintally.jobs import json_load, recovery
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM, Indexer
+from chaintally.operators.contracts import ContractSet, address_table
 from chaintally.plans import all_plans
 from chaintally.schemas import INPUT_SCHEMAS
 from chaintally.session import build_session
@@ -25,6 +26,7 @@ from chaintally.sources.json_lines import write_json_lines
 from chaintally.sources.tables import DEFAULT_PREFIX, SignedTable
 from chaintally.sources.views import register_warehouse
 from chaintally.sources.warehouse import Warehouse
+from chaintally.streaming.aggregates import EventView
 from chaintally.streaming.indexer import follow_blocks, index_batch
 from chaintally.streaming.live_views import ActiveBalanceView, BalancesView, VotesView
 
@@ -46,10 +48,10 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 def _events(spark: SparkSession, args: argparse.Namespace) -> list[Entry]:
     if args.abi:
-        events = [item for item in json.loads(args.abi.read_text()) if item.get("type") == "event"]
-        return settings.catalog_from_json(args.abi.stem, events).events()
+        return settings.events_from_file(args.abi)
     if args.catalog:
-        return settings.catalog_from_table(_read(spark, args.catalog, "abi_entries")).events(args.abi_name)
+        wanted = (F.col("kind") == "event") & (F.col("abi_name") == args.abi_name if args.abi_name else True)
+        return settings.catalog_from_table(_read(spark, args.catalog, "abi_entries").where(wanted)).events()
     return list(TOKEN_EVENTS.values())
 
 
@@ -57,15 +59,22 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> EventStore:
     return EventStore(Warehouse(spark, args.warehouse), _events(spark, args), args.prefix)
 
 
-def _contracts(spark: SparkSession, args: argparse.Namespace) -> frozenset[str] | None:
-    if not args.contract and not args.watch_list:
+def _contracts(spark: SparkSession, args: argparse.Namespace) -> ContractSet | None:
+    if not (args.contract or args.watch_list or args.all_others):
         return None
-    contracts = settings.watch_list(args.contract)
+    entries = address_table(spark, args.contract)
     if args.watch_list:
-        contracts |= settings.watch_list_from_table(_read(spark, args.watch_list, "watched_contracts"))
-    if not contracts:
+        entries = entries.union(_read(spark, args.watch_list, "watched_contracts").select("address"))
+    contracts = ContractSet.from_table(entries)
+    if contracts.listed.isEmpty():
         raise ValueError("none of the listed contracts is an address")
-    return contracts
+    return contracts.others() if args.all_others else contracts
+
+
+def _own_view(store: EventStore, path: Path) -> EventView:
+    described = json.loads(path.read_text())
+    keys = {name: F.expr(sql) for name, sql in described["keys"].items()}
+    return EventView(store, path.stem, described["event"], keys, described["measures"])
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -80,6 +89,7 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     contracts = _contracts(spark, args)
     indexer = Indexer(_store(spark, args), args.network, contracts, args.from_block, args.stream)
     views = [VIEWS[name](indexer.store.warehouse) for name in args.view]
+    views += [_own_view(indexer.store, path) for path in args.view_file]
     if args.poll or args.files_per_batch:
         stream = blocks.stream_blocks(spark, args.blocks, args.format, args.files_per_batch)
         follow_blocks(indexer, stream, views, args.poll).awaitTermination()
@@ -106,11 +116,11 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cancel the events that are later than a stream's cursor."""
+    """Cancel the events that are later than a stream's cursor. If streams share tables, name this one's contracts."""
     warehouse = _existing(spark, args)
     tables = [warehouse.table(name) for name in args.table] or warehouse.tables()
-    signed = [table for table in tables if isinstance(table, SignedTable)]
-    recovery.rollback(warehouse, signed, warehouse.cursor(args.stream, args.to_commit))
+    signed = [table for table in tables if isinstance(table, SignedTable) and "contract" in table.columns]
+    recovery.rollback(warehouse, signed, warehouse.cursor(args.stream, args.to_commit), _contracts(spark, args))
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -160,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     abi.add_argument("--prefix", default=DEFAULT_PREFIX, help="of the table names; if empty, each ABI's name")
     contracts.add_argument("--contract", action="append", default=[], help="an address to index (default: all)")
     contracts.add_argument("--watch-list", help="a Parquet table of addresses to index")
+    contracts.add_argument("--all-others", action="store_true", help="take every contract but the listed ones")
     tables.add_argument("--table", action="append", default=[], help="a table to work on (default: all)")
     output.add_argument("--save", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=20, help="how many rows to print otherwise")
@@ -183,10 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--poll", help="keep running and look for new files at this interval, such as '10 seconds'")
     index.add_argument("--files-per-batch", type=int, help="commit after this many files instead of all at once")
     index.add_argument("--view", action="append", default=[], choices=VIEWS, help="also keep this view current")
+    index.add_argument("--view-file", action="append", default=[], type=Path, help="the same for a view in JSON")
     for run in (_backfill, _restart):
         command(run, warehouse, stream, abi, contracts).add_argument("--logs", required=True, help="Parquet logs")
     command(_adopt, warehouse, stream).add_argument("--data", required=True, help="the dataset folder")
-    rollback = command(_rollback, warehouse, stream, tables)
+    rollback = command(_rollback, warehouse, stream, tables, contracts)
     rollback.add_argument("--to-commit", type=int, help="go back to the cursor of this commit_seq in sync_status")
     command(_compact, warehouse, tables)
     command(_unused, warehouse)

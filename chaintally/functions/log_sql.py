@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 
 from chaintally.abi import Entry, by_hash
 from chaintally.functions import words
+from chaintally.functions.abi_types import AbiType
 from chaintally.functions.packing import Packed, read_word
 from chaintally.functions.sqltext import ascii_slice, case_by, is_one_of, string_array_by
 
@@ -54,12 +55,12 @@ class LogSql:
     def _values(self, event: Entry) -> list[str]:
         packed = iter(Packed(self._data).read(_packed_types(event)))
         topics = (ascii_slice(self._topic(index), 3) for index in range(1, _topic_count(event)))
-        return [read_word(param.type, next(topics)) if param.indexed else next(packed) for param in event.params]
+        return [read_word(param.abi_type, next(topics)) if param.indexed else next(packed) for param in event.params]
 
 
 def _topic_count(event: Entry) -> int:
     return 1 + sum(param.indexed for param in event.params)
 
 
-def _packed_types(event: Entry) -> list[str]:
-    return [param.type for param in event.params if not param.indexed]
+def _packed_types(event: Entry) -> list[AbiType]:
+    return [param.abi_type for param in event.params if not param.indexed]

@@ -1,4 +1,4 @@
-"""The position of a leaf in a Merkle tree whose sibling hashes are sorted before they are hashed."""
+"""Merkle trees whose sibling hashes are sorted before they are hashed."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,12 +19,27 @@ from chaintally.functions.keccak import DIGEST_BYTES, keccak256_rows
 cloudpickle.register_pickle_by_value(keccak)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+PATH_SCHEMA = "proof array<binary>, turns long, root binary"
+
 
 def _byte_rows(hex_values: Sequence[str]) -> np.ndarray:
     joined = bytes.fromhex("".join(value.removeprefix("0x") for value in hex_values))
     return np.frombuffer(joined, np.uint8).reshape(len(hex_values), -1)
 
 
+def _is_greater(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (own.view(f"S{DIGEST_BYTES}") > other.view(f"S{DIGEST_BYTES}")).ravel()
+
+
+def _parents(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    swapped = _is_greater(own, other)[:, None]
+    return keccak256_rows(np.where(swapped, np.hstack([other, own]), np.hstack([own, other])))
+
+
+def _binary(nodes: np.ndarray) -> pa.Array:
+    return pa.array(nodes.view(f"V{DIGEST_BYTES}").ravel().tolist(), pa.binary())
+
+
 def _positions(leaves: pd.Series, proofs: pd.Series) -> pd.Series:
     """Climb all proofs of a batch together, one tree level at a time."""
     nodes = keccak256_rows(_byte_rows(leaves))
@@ -32,9 +48,8 @@ def _positions(leaves: pd.Series, proofs: pd.Series) -> pd.Series:
     for level in range(depths.max()):
         climbing = depths > level
         own, sibling = nodes[climbing], _byte_rows([proof[level] for proof in proofs[climbing]])
-        on_right = own.view(f"S{DIGEST_BYTES}") > sibling.view(f"S{DIGEST_BYTES}")
-        nodes[climbing] = keccak256_rows(np.where(on_right, np.hstack([sibling, own]), np.hstack([own, sibling])))
-        positions[climbing] = (positions[climbing] * 2 + on_right[:, 0]) % 2**256
+        nodes[climbing] = _parents(own, sibling)
+        positions[climbing] = (positions[climbing] * 2 + _is_greater(own, sibling)) % 2**256
     return pd.Series(positions).astype(str)
 
 
@@ -44,3 +59,32 @@ def leaf_position(leaf: Column, proof: Column) -> Column:
     `leaf` is the unhashed content in hex, equally long in all rows, and `proof` an array of hashes.
     """
     return F.pandas_udf(_positions, "string")(leaf, proof)
+
+
+def _leaf_hashes(leaves: pa.Array) -> pa.Array:
+    return _binary(keccak256_rows(_byte_rows(leaves.to_pylist())))
+
+
+def leaf_hash(leaf: Column) -> Column:
+    """The binary hash of a leaf's content, which is hex and equally long in all rows."""
+    return F.arrow_udf(_leaf_hashes, "binary")(leaf)
+
+
+def paths_to_root(level: pa.Table) -> pa.Table:
+    """Pair up the `node`s in order of their `place` until one is left, and replace each by `PATH_SCHEMA`.
+
+    The bits of `turns` say, from the node upwards, where the path holds the greater of two siblings.
+    """
+    level = level.sort_by("place")
+    nodes = np.frombuffer(b"".join(level["node"].to_pylist()), np.uint8).reshape(-1, DIGEST_BYTES)
+    ancestors, turns, height = np.arange(len(nodes)), np.zeros(len(nodes), np.int64), (len(nodes) - 1).bit_length()
+    siblings, paired = np.zeros((len(nodes), height, DIGEST_BYTES), np.uint8), np.zeros((len(nodes), height), bool)
+    for step in range(height):
+        climbing = paired[:, step] = (ancestors ^ 1) < len(nodes)
+        sibling = siblings[climbing, step] = nodes[ancestors[climbing] ^ 1]
+        turns[climbing] = 2 * turns[climbing] + _is_greater(nodes[ancestors[climbing]], sibling)
+        even = len(nodes) // 2 * 2
+        nodes, ancestors = np.vstack([_parents(nodes[:even:2], nodes[1::2]), nodes[even:]]), ancestors // 2
+    proofs = pa.ListArray.from_arrays(np.append(0, paired.sum(axis=1).cumsum()), _binary(siblings[paired]))
+    added = {"proof": proofs, "turns": turns, "root": _binary(nodes[ancestors])}
+    return pa.table({name: level[name] for name in level.column_names if name != "node"} | added)

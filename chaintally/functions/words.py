@@ -8,6 +8,7 @@ WORD_BYTES = 32
 WORD_DIGITS = 2 * WORD_BYTES
 ADDRESS_DIGITS = 40
 MAX_UINT256 = str(2**256 - 1)
+_HEX = "0123456789abcdef"
 
 # Wide numbers change radix in chunks of eight digits, whose sums of products still fit a bigint.
 _CHUNK_DIGITS = 8
@@ -34,6 +35,12 @@ def is_uint(value: str, bits: int) -> str:
     return f"coalesce({value} != '' AND NOT {value} RLIKE '[^0-9]' AND ({below}), false)"
 
 
+def is_int(value: str, bits: int) -> str:
+    """Whether `value` is decimal text for a two's complement number of that many bits. Never null."""
+    magnitude = f"regexp_replace({value}, '^-', '')"
+    return f"coalesce({is_uint(magnitude, bits - 1)} OR {value} RLIKE r'^-0*{2 ** (bits - 1)}\\z', false)"
+
+
 def has_at_most(word: str, digits: int) -> str:
     """Whether all but the last `digits` hex digits of a word are zero."""
     return f"startswith({word}, '{'0' * (WORD_DIGITS - digits)}')"
@@ -82,3 +89,22 @@ def decimal_to_word(digits: str) -> str:
     """The 64 lower-case hex digits of decimal text for a number below 2**256."""
     one_long = f"lpad(conv({digits}, 10, 16), {WORD_DIGITS}, '0')"
     return f"lower(IF(octet_length({digits}) < 20, {one_long}, {_change_radix(digits, 10, 16)}))"
+
+
+def _negated(word: str) -> str:
+    """The two's complement of a lower-case word: its digits are flipped above the lowest one that is not 0."""
+    flipped = f"translate({ascii_slice('top', 1, 'octet_length(top) - 1')}, '{_HEX}', '{_HEX[::-1]}')"
+    lowest = f"translate({ascii_slice('top', -1)}, '{_HEX[1:]}', '{_HEX[:0:-1]}')"
+    return let("top", f"TRIM(TRAILING '0' FROM {word})", f"rpad(concat({flipped}, {lowest}), {WORD_DIGITS}, '0')")
+
+
+def signed_word_to_decimal(word: str) -> str:
+    """The decimal text of a word in two's complement."""
+    magnitude = let("magnitude", f"IF(signed < '8', signed, {_negated('signed')})", word_to_decimal("magnitude"))
+    return let("signed", f"lower({word})", f"concat(IF(signed < '8', '', '-'), {magnitude})")
+
+
+def signed_decimal_to_word(text: str) -> str:
+    """The inverse of `signed_word_to_decimal`."""
+    magnitude = decimal_to_word(f"TRIM(LEADING '-' FROM {text})")
+    return let("magnitude", magnitude, f"IF(startswith({text}, '-'), {_negated('magnitude')}, magnitude)")

@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.jobs.event_store import QUARANTINE, EventStore
+from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM
 from chaintally.operators import changelog, logs
-from chaintally.sources.warehouse import BlockRange, Cursor
+from chaintally.operators.contracts import ContractSet, only_contracts
+from chaintally.sources.warehouse import Cursor
 
 
 def backfill(
-    store: EventStore, raw_logs: DataFrame, contracts: Collection[str] | None = None, stream_id: str = DEFAULT_STREAM
+    store: EventStore, raw_logs: DataFrame, contracts: ContractSet | None = None, stream_id: str = DEFAULT_STREAM
 ) -> None:
     """Make every decodable log a live event, quarantine the other known ones, and move the cursor up.
 
@@ -26,19 +26,9 @@ def backfill(
     lowest, highest, newest = raw_logs.agg(F.min("block_number"), top, F.max("block_timestamp")).first()
     if highest is None:
         return
-    attempts = logs.try_decode(logs.only_contracts(logs.with_envelope(raw_logs), contracts), store.events)
+    attempts = logs.try_decode(only_contracts(logs.with_envelope(raw_logs), contracts), store.events)
     cursor = store.warehouse.cursor(stream_id) or Cursor(stream_id)
     if cursor.block_number is None or cursor.block_number < highest.block_number:
-        cursor = replace(cursor, **highest.asDict(), block_timestamp=newest)
-    store.append(_not_yet_stored(store, attempts, [(lowest, highest.block_number)]), cursor)
-
-
-def _not_yet_stored(store: EventStore, attempts: DataFrame, blocks: Sequence[BlockRange]) -> DataFrame:
-    stored_rows = store.rows_at_most(blocks)
-    if not stored_rows:
-        return attempts.distinct().withColumn("sign", F.lit(1))
-    set_aside = store.warehouse.stored(QUARANTINE, blocks).withColumn("sign", F.lit(1))
-    stored = store.signed_stack(blocks).unionByName(set_aside, allowMissingColumns=True)
-    # The quarantine does not store `entry_id`, so a reject has to match its stored copy without it.
-    attempts = attempts.withColumn("entry_id", F.expr("IF(reason IS NULL, entry_id, NULL)"))
-    return changelog.insertions(stored, attempts, stored_rows)
+        cursor = replace(cursor, **highest.asDict(), block_timestamp=newest, adopted=False)
+    stored = store.signed_stack([(lowest, highest.block_number)])
+    store.append(changelog.insertions(stored, attempts), cursor)

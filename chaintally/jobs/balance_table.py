@@ -10,16 +10,17 @@ from chaintally.functions import amounts
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.logs import decode_event
-from chaintally.sources.tables import KeyedTable
+from chaintally.sources.tables import DEFAULT_BUCKETS, KeyedTable
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 
 class BalanceTable:
     """The balances that are not 0, as decimal text. The cursor of the same name is the last merged block."""
 
-    def __init__(self, warehouse: Warehouse, name: str = "balances"):
+    def __init__(self, warehouse: Warehouse, name: str = "balances", buckets: int = DEFAULT_BUCKETS):
         self.warehouse = warehouse
-        self.table = KeyedTable(name, {"contract": "string", "account": "string", "balance": "string"}, HOLDING)
+        columns = {"contract": "string", "account": "string", "balance": "string"}
+        self.table = KeyedTable(name, columns, HOLDING, bucket_keys=HOLDING, buckets=buckets)
         warehouse.create(self.table)
 
     def read(self) -> DataFrame:

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +12,16 @@ from chaintally.abi import Entry
 from chaintally.functions.sqltext import literal
 from chaintally.operators import logs
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
-from chaintally.session import cached
-from chaintally.sources.tables import SignedTable, Table, event_table
+from chaintally.scratch import Scratch
+from chaintally.session import measured
+from chaintally.sources.tables import SignedTable, Table, by_block_span, event_table
 from chaintally.sources.warehouse import BlockRange, Cursor, Warehouse, Write
 
-log = logging.getLogger(__name__)
-
 QUARANTINE = Table(
     "quarantine",
     ENVELOPE_TYPES | {"event_name": "string", "reason": "string", "topics": "array<string>", "data": "string"},
 )
+_REJECTED_BLOCKS = "struct(min(nvl2(reason, block_number, NULL)), max(nvl2(reason, block_number, NULL)))"
 
 
 class EventStore:
@@ -52,10 +51,6 @@ class EventStore:
                 return event
         raise KeyError(f"the event {name} is not indexed")
 
-    def rows_at_most(self, blocks: Sequence[BlockRange]) -> int:
-        """An upper bound on the rows that all tables hold in these block ranges. Reads no data."""
-        return sum(self.warehouse.row_count(table, blocks) for table in [*self.tables.values(), QUARANTINE])
-
     def signed_stack(self, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
         """The signed rows of all event tables, stacked, with their `entry_id`, `table_name` and `month`."""
 
@@ -65,24 +60,29 @@ class EventStore:
 
         return reduce(DataFrame.union, (stacked(event, table) for event, table in self.tables.items()))
 
-    def append(self, rows: DataFrame, cursor: Cursor | None = None) -> None:
-        """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine."""
-        with cached(rows):
-            # At most four groups per event: the decoded logs and one for each reason.
-            groups = rows.groupBy("entry_id", "event_name", "reason").agg(F.count("*").alias("size")).collect()
-            sizes = {group.entry_id: group.size for group in groups if not group.reason}
+    def append(self, rows: DataFrame, cursor: Cursor | None = None, *also: Write) -> None:
+        """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine.
+
+        One pass and one shuffle cluster the rows by event and block, into a folder for each table.
+        Every table then reads only its own rows, in parallel however rare its event is.
+        """
+        destination = F.when(F.col("reason").isNull(), F.col("entry_id").cast("string")).otherwise(QUARANTINE.name)
+        clustered = by_block_span(rows.withColumn("destination", destination), "destination").drop("_span")
+        with Scratch(rows.sparkSession) as scratch:
+            store = partial(scratch.store, partition_by="destination")
+            staged, found = measured(store, clustered, destinations="collect_set(destination)", blocks=_REJECTED_BLOCKS)
+            parts = {name: staged.where(F.col("destination") == name) for name in found["destinations"]}
             writes = [
-                Write(table, self._typed(rows, event), sizes[event.entry_id])
+                Write(table, part.selectExpr(*ENVELOPE, *logs.typed_params(event), "sign"), clustered=True)
                 for event, table in self.tables.items()
-                if event.entry_id in sizes
+                if (part := parts.get(str(event.entry_id))) is not None
             ]
-            if faults := [group for group in groups if group.reason]:
-                counts = ", ".join(sorted(f"{group.event_name} {group.reason}: {group.size}" for group in faults))
-                log.warning("setting aside logs that cannot be decoded (%s)", counts)
-                writes.append(Write(QUARANTINE, rows.where("reason IS NOT NULL"), sum(group.size for group in faults)))
-            self.warehouse.commit(writes, cursor)
-
-    @staticmethod
-    def _typed(rows: DataFrame, event: Entry) -> DataFrame:
-        decoded = rows.where(f"entry_id = {event.entry_id} AND reason IS NULL")
-        return decoded.selectExpr(*ENVELOPE, *logs.typed_params(event), "sign")
+            if (rejected := parts.get(QUARANTINE.name)) is not None:
+                logs.report_rejects(rejected)
+                writes.append(Write(QUARANTINE, self._not_yet_set_aside(rejected, tuple(found["blocks"]))))
+            self.warehouse.commit([*writes, *also], cursor)
+
+    def _not_yet_set_aside(self, rejected: DataFrame, blocks: BlockRange) -> DataFrame:
+        """The rejects that the quarantine lacks. A replayed block brings the same ones again."""
+        set_aside = self.warehouse.stored(QUARANTINE, [blocks])
+        return rejected.select(*QUARANTINE.columns).subtract(set_aside.select(*QUARANTINE.columns))

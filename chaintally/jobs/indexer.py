@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -14,93 +14,124 @@ from pyspark.sql import functions as F
 from chaintally.abi import Entry
 from chaintally.jobs.event_store import EventStore
 from chaintally.operators import changelog, deliveries, logs
+from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.schemas import ENVELOPE
-from chaintally.session import cached, collect_settings, concurrently, scratch_table
-from chaintally.sources.tables import DEFAULT_PREFIX
-from chaintally.sources.warehouse import Cursor, Warehouse
+from chaintally.scratch import Scratch
+from chaintally.session import concurrently, measured
+from chaintally.sources.blocks import from_height
+from chaintally.sources.tables import DEFAULT_PREFIX, SignedTable
+from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 log = logging.getLogger(__name__)
 
 DEFAULT_STREAM = "token_events"
-MAX_NETWORKS = 1000
-# From this many deliveries on, an extra job is cheaper than a needless shuffle of their logs.
-LARGE_BATCH = 10_000
+_HEADER = {"delivery_id": "bigint", "block_number": "bigint", "block_hash": "string", "block_time": "timestamp"}
+
+
+def delivery_log(stream_id: str) -> SignedTable:
+    """The table of the deliveries that a stream has applied."""
+    return SignedTable(f"{stream_id}_deliveries", _HEADER | {"sign": "tinyint"})
 
 
 @dataclass(frozen=True)
 class Indexer:
-    """Keeps a store's live events equal to those of one network's standing deliveries.
+    """Keeps the live events of some contracts, from a height on, equal to those of the standing deliveries.
 
-    `contracts` lists the lower-case addresses to index, or is None for all of them.
+    `contracts` may be None for all. Events of other contracts and below `from_block` are never
+    touched, so a backfill and several streams with separate contracts can share one store.
     """
 
     store: EventStore
     network: str
-    contracts: Collection[str] | None = None
+    contracts: ContractSet | None = None
     from_block: int = 0
     stream_id: str = DEFAULT_STREAM
 
+    def __post_init__(self) -> None:
+        self.store.warehouse.create(delivery_log(self.stream_id))
+
     @property
     def cursor(self) -> Cursor | None:
-        """The last delivery that was applied."""
+        """The latest delivery that was applied."""
         return self.store.warehouse.cursor(self.stream_id)
 
     def apply(self, blocks: DataFrame) -> None:
-        """Apply the deliveries in `blocks` that are newer than the cursor, in one commit.
+        """Apply the deliveries in `blocks` that this stream has not seen, in one commit.
 
-        Together they retract whatever is stored at their lowest height or above, and add the events
-        of those among them that stand. This serves a whole archive as well as one micro-batch, and
-        applying the same deliveries again does nothing.
+        Together they retract what is stored at their lowest height or above, unless a later delivery
+        put it there, and add the events of those among them that stand. The result is the same in
+        whatever order and batches deliveries come, and applying one again does nothing. Headers alone
+        decide all this, so logs are read and decoded once and nothing is cached.
         """
-        with cached(self._new_deliveries(blocks)) as batch:
-            header = F.struct(
-                F.col("delivery_id").alias("position"),
-                "block_number",
-                "block_hash",
-                F.unix_seconds("block_time").alias("block_timestamp"),
+        self._refuse_second_network()
+        feed = deliveries.with_header(from_height(blocks, self.network, self.from_block))
+        with Scratch(blocks.sparkSession) as scratch:
+            headers, unseen = measured(
+                scratch.store,
+                deliveries.with_standing(self._headers(feed, scratch)),
+                first="min(IF(seen, NULL, delivery_id))",
+                lowest="min(IF(seen, NULL, block_number))",
+                last=deliveries.LATEST,
             )
-            size, lowest, last = batch.agg(F.count("*"), F.min("block_number"), F.max(header)).first()
-            if not size:
+            if unseen["first"] is None:
                 return
-            rows = self._standing_events(batch, size)
-            replaced_blocks = [(lowest, sys.maxsize)]
-            if stored_rows := self.store.rows_at_most(replaced_blocks):
-                replaced = self.store.signed_stack(replaced_blocks).drop("table_name", "month")
-                rows = rows.unionByName(changelog.cancellations(replaced, stored_rows), allowMissingColumns=True)
-            self.store.append(rows, Cursor(self.stream_id, network=self.network, **last.asDict()))
-        log.info("%s on %s reached block %d", self.stream_id, self.network, last.block_number)
-
-    def _new_deliveries(self, blocks: DataFrame) -> DataFrame:
-        saved = self.cursor or Cursor(self.stream_id)
-        if saved.network not in (None, self.network):
-            raise ValueError(f"this warehouse indexes {saved.network}; give {self.network} one of its own")
-        fresh = blocks.where(F.col("network") == self.network)
-        if saved.position is not None:
-            fresh = fresh.where(F.col("delivery_id") > saved.position)
-        fresh = logs.prune_nested(deliveries.with_header(fresh), self.store.events, self.contracts)
-        return fresh.select("network", "delivery_id", "block_number", "block_hash", "block_time", "logs")
-
-    def _standing_events(self, batch: DataFrame, size: int) -> DataFrame:
-        standing_ids = deliveries.standing(batch, size).select("delivery_id")
-        if size > LARGE_BATCH:
-            # Knowing the true size of the ids, Spark can broadcast them if they fit and need not shuffle the logs.
-            standing_ids = scratch_table(standing_ids)
-        standing = batch.join(standing_ids, "delivery_id", "left_semi")
-        wanted = deliveries.block_logs(standing.where(F.col("block_number") >= self.from_block))
-        return logs.try_decode(wanted.selectExpr(*ENVELOPE, "topics", "data", "1Y AS sign"), self.store.events)
+            self.store.append(
+                self._changes(feed, headers, unseen["first"], unseen["lowest"]),
+                Cursor(self.stream_id, network=self.network, **unseen["last"].asDict()),
+                Write(delivery_log(self.stream_id), headers.where("NOT seen").withColumn("sign", F.lit(1))),
+            )
+        log.info("%s on %s reached block %d", self.stream_id, self.network, unseen["last"].block_number)
+
+    def _refuse_second_network(self) -> None:
+        for cursor in self.store.warehouse.cursors():
+            if cursor.network not in (None, self.network):
+                raise ValueError(f"this warehouse indexes {cursor.network}; give {self.network} one of its own")
+
+    def _headers(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
+        """The headers of a batch and of all applied deliveries since its first one, marked if `seen` before."""
+        arriving, batch = measured(scratch.store, feed.select(*_HEADER), first="min(delivery_id)")
+        table, position = delivery_log(self.stream_id), self.cursor and self.cursor.position
+        # In order, a batch begins after the cursor, and none of the log needs reading.
+        goes_back = None not in (batch["first"], position) and batch["first"] <= position
+        applied = table.current(self.store.warehouse.stored(table, None if goes_back else []))
+        return (
+            arriving.selectExpr("*", "false AS seen")
+            .union(applied.where(F.col("delivery_id") >= batch["first"]).selectExpr(*_HEADER, "true"))
+            .groupBy(F.lit(self.network).alias("network"), *_HEADER)
+            .agg(F.bool_or("seen").alias("seen"))
+        )
+
+    def _changes(self, feed: DataFrame, headers: DataFrame, first: int, lowest: int) -> DataFrame:
+        """The signed rows and rejects that follow from the unseen deliveries, given their least id and height."""
+        since_first, heights = F.col("delivery_id") >= first, [(lowest, sys.maxsize)]
+        arrived = deliveries.block_logs(feed.where(since_first).select(*_HEADER, "logs"))
+        attempts = (
+            logs.try_decode(only_contracts(arrived, self.contracts), self.store.events)
+            .join(headers.where(since_first).where("seen OR NOT stands"), "delivery_id", "anti")
+            .selectExpr(*ENVELOPE, "entry_id", "event_name", "params", "reason", "topics", "data", "1Y AS sign")
+        )
+        stored = only_contracts(self.store.signed_stack(heights).drop("table_name", "month"), self.contracts)
+        replaced = stored.join(headers.where("seen AND stands"), "block_number", "anti")
+        return attempts.unionByName(changelog.cancellations(replaced), allowMissingColumns=True)
 
 
 def index_networks(
-    blocks: DataFrame, root: str, events: Sequence[Entry], contracts: Collection[str] | None = None
+    blocks: DataFrame, root: str, events: Sequence[Entry], contracts: ContractSet | None = None
 ) -> list[Indexer]:
-    """Index every network in `blocks` into a warehouse of its own, at `<root>/network-<name>`."""
-    spark = blocks.sparkSession
-
-    def index(network: str) -> Indexer:
-        warehouse = Warehouse(spark, f"{root}/network-{quote(network, safe='')}")
-        indexer = Indexer(EventStore(warehouse, events, DEFAULT_PREFIX), network, contracts)
-        indexer.apply(blocks)
-        return indexer
+    """Index every network in `blocks` into a warehouse of its own, at `<root>/network-<name>`.
 
-    networks = collect_settings(blocks.select("network").distinct(), MAX_NETWORKS, "the list of networks")
-    return concurrently(spark, index, sorted(row.network for row in networks))
+    One pass splits the blocks by network and drops their unknown logs, so each indexer reads only its own.
+    """
+    spark = blocks.sparkSession
+    with Scratch(spark) as scratch:
+        known = logs.prune_nested(blocks, events).withColumn("transactions", F.slice("transactions", 1, 0))
+        split = scratch.store(known.withColumn("folder", F.xxhash64("network")), partition_by="folder")
+
+        def index(found: tuple[str, int]) -> Indexer:
+            network, folder = found
+            warehouse = Warehouse(spark, f"{root}/network-{quote(network, safe='')}")
+            indexer = Indexer(EventStore(warehouse, events, DEFAULT_PREFIX), network, contracts)
+            indexer.apply(split.where(F.col("folder") == folder))
+            return indexer
+
+        return concurrently(spark, index, sorted(split.select("network", "folder").distinct().collect()))

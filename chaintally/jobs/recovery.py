@@ -6,7 +6,8 @@ writer that crashed between its inserts and its cursor, and for going back on pu
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from chaintally.functions.times import utc_month
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
-from chaintally.jobs.indexer import DEFAULT_STREAM
+from chaintally.jobs.indexer import DEFAULT_STREAM, delivery_log
 from chaintally.operators import changelog
+from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.sources.dataset import Dataset
 from chaintally.sources.tables import SignedTable
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
@@ -26,34 +28,51 @@ def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) ->
     if any(store.warehouse.segments(table) for table in store.tables.values()):
         raise ValueError("tables can only be adopted into a store that has no events yet")
     copies = [Write(table, data.signed(event.name)) for event, table in store.tables.items()]
-    store.warehouse.commit(copies, data.cursor(stream_id))
+    cursor = data.cursor(stream_id)
+    store.warehouse.commit(copies, cursor and replace(cursor, adopted=True))
 
 
-def retract(warehouse: Warehouse, tables: Sequence[SignedTable], condition: Column, cursor: Cursor | None) -> None:
-    """Cancel all events that meet `condition` and save `cursor`, in every table or, on failure, in none."""
-    cancels = [
-        Write(table, changelog.cancellations(warehouse.stored(table).where(condition), warehouse.row_count(table)))
-        for table in tables
-    ]
-    warehouse.commit(cancels, cursor)
+def retract(
+    warehouse: Warehouse,
+    tables: Sequence[SignedTable],
+    condition: Column,
+    cursor: Cursor | None,
+    contracts: ContractSet | None = None,
+) -> None:
+    """Cancel the contracts' events that meet `condition` and save `cursor`, in every table or in none.
+
+    A stream of blocks also forgets the deliveries after that cursor, so it can apply them again.
+    """
+    doomed = [(table, only_contracts(warehouse.stored(table).where(condition), contracts)) for table in tables]
+    if cursor and warehouse.segments(applied := delivery_log(cursor.stream_id)):
+        since = F.coalesce(F.col("delivery_id") > cursor.position, F.lit(True))
+        doomed.append((applied, warehouse.stored(applied).where(since)))
+    warehouse.commit([Write(table, changelog.cancellations(rows)) for table, rows in doomed], cursor)
 
 
-def rollback(warehouse: Warehouse, tables: Sequence[SignedTable], cursor: Cursor | None) -> None:
-    """Go back to a stream's current or earlier cursor, by retracting the events strictly after its time.
+def rollback(
+    warehouse: Warehouse, tables: Sequence[SignedTable], cursor: Cursor | None, contracts: ContractSet | None = None
+) -> None:
+    """Go back to a stream's current or earlier cursor, by retracting its contracts' events strictly after its time.
 
     A cursor without a time belongs to a fresh stream and retracts nothing.
     """
     if cursor and cursor.block_timestamp:
         limit = f"timestamp_seconds({cursor.block_timestamp})"
         later = (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit))
-        retract(warehouse, tables, later, cursor)
+        retract(warehouse, tables, later, cursor, contracts)
 
 
 def restart(
-    store: EventStore, raw_logs: DataFrame, contracts: Collection[str] | None = None, stream_id: str = DEFAULT_STREAM
+    store: EventStore, raw_logs: DataFrame, contracts: ContractSet | None = None, stream_id: str = DEFAULT_STREAM
 ) -> None:
-    """Roll the tables back to the stream's cursor, then index the logs above it and save the new cursor."""
+    """Roll back to an adopted cursor, then index the logs above the cursor and save the new one.
+
+    A cursor that this warehouse committed itself has no half-written rows beyond it, so a second
+    restart retracts nothing.
+    """
     cursor = store.warehouse.cursor(stream_id)
-    rollback(store.warehouse, list(store.tables.values()), cursor)
+    if cursor and cursor.adopted:
+        rollback(store.warehouse, list(store.tables.values()), cursor, contracts)
     missed = raw_logs.where(F.col("block_number") > cursor.block_number) if cursor else raw_logs
     backfill(store, missed, contracts, stream_id)

@@ -50,7 +50,7 @@ def _claims_by_position(claims: DataFrame, transactions: DataFrame, claim_functi
     )
     placed = proofs.withColumn("position", leaf_position(F.col("leaf"), F.col("proof")))
     return (
-        claims.join(placed, ["block_number", "transaction_hash", *CLAIMANT, "amount"], "left")
+        lookup(claims, placed, ["block_number", "transaction_hash", *CLAIMANT, "amount"])
         .groupBy("contract", "position")
         .agg(F.count("*").alias("claims"), amounts.total(amounts.parse("amount")).alias("amount"))
     )
@@ -63,23 +63,28 @@ def claimed_positions(claims: DataFrame, transactions: DataFrame, claim_function
     `claim_function(amount, delegate, proof)`, whose leaf is the claimant followed by the amount, and
     so does this job. A claimed index is a run of its own, and unclaimed runs fill the rest of 0 to
     2**256 - 1. Claims whose proof is not visible, such as those made through another contract, are
-    counted in one row per contract that has no indexes.
+    counted in one row per contract that has no indexes. Any open run of such a contract may hold
+    them, so its `is_claimed` is null.
     """
     grouped = checkpoint(_claims_by_position(claims, transactions, claim_function))
     claimed = grouped.selectExpr(
         "contract", "position AS first_index", "position AS last_index", "true AS is_claimed", "claims", "amount"
     )
-    past_the_end = grouped.select("contract").distinct().withColumn("position", F.lit(str(2**256)))
-    fences = past_the_end.union(grouped.select("contract", "position").dropna())
+    past_the_end = grouped.groupBy("contract", F.lit(str(2**256)).alias("position")).agg(
+        F.bool_or(F.isnull("position")).alias("unplaced")
+    )
+    fences = past_the_end.union(grouped.selectExpr("contract", "position", "false").dropna())
     fences = fences.withColumn("position", amounts.comparable(amounts.parse("position")))
     one = amounts.constant(1)
     after_previous = greatest(amounts.comparable(amounts.add("position", one)), Reach.BEFORE_ROW)
+    any_unplaced = greatest(F.col("unplaced"), Reach.WHOLE_GROUP)
     unclaimed = (
-        running_by_value(fences, ["contract"], ["position"], first_index=after_previous)
+        running_by_value(fences, ["contract"], ["position"], first_index=after_previous, unsure=any_unplaced)
         .withColumn("first_index", amounts.or_zero("first_index"))
         .where("first_index < position")
-        .select("contract", "first_index", amounts.subtract("position", one).alias("last_index"))
-        .selectExpr("*", "false AS is_claimed", "0L AS claims", "'0' AS amount")
+        .withColumn("last_index", amounts.subtract("position", one))
+        .selectExpr("contract", "first_index", "last_index", "IF(unsure, NULL, false) AS is_claimed")
+        .selectExpr("*", "0L AS claims", "'0' AS amount")
     )
     return amounts.as_text(claimed).unionByName(amounts.as_text(unclaimed))
 

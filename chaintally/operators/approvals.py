@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.functions import amounts
-from chaintally.functions.words import MAX_UINT256
+from chaintally.functions.words import ADDRESS_DIGITS, MAX_UINT256, is_hex
 from chaintally.operators import changelog, ledger
+from chaintally.operators.calls import decode_calls, decode_results
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.lookup import lookup
-from chaintally.operators.transactions import attach_transactions
+from chaintally.session import checkpoint
 
 ALLOWANCE = ("contract", "owner", "spender")
 
@@ -48,21 +49,57 @@ def exposure(approvals: DataFrame, transfers: DataFrame) -> DataFrame:
     )
 
 
-def used_nonces(signed_events: Mapping[Entry, DataFrame], transactions: DataFrame) -> DataFrame:
-    """How many signed messages each account has had executed, which is the `nonce` its next one must carry.
+def _executed_signatures(signed_events: Mapping[Entry, DataFrame], transactions: DataFrame) -> DataFrame:
+    """One row per signed call sent straight to a token, at its `position`, with the `nonce` it names, if any."""
+    columns = [*changelog.POSITION, "transaction_hash", *HOLDING]
+    effects = (rows.select(*columns, F.lit(call.name).alias("function_name")) for call, rows in signed_events.items())
+    nonce_places = {call.name: list(call.columns).index("nonce") for call in signed_events if "nonce" in call.columns}
+    named = (F.when(F.col("function_name") == name, F.get("args", place)) for name, place in nonce_places.items())
+    call = ["block_number", "transaction_hash", "contract", "function_name"]
+    sent = (
+        decode_calls(transactions.withColumnRenamed("to_address", "contract"), list(signed_events))
+        .select(*call, F.coalesce(*named, F.lit(None).cast("string")).alias("nonce"))
+        .distinct()
+    )
+    executed = lookup(reduce(DataFrame.union, effects).distinct(), sent, call, "inner")
+    return executed.groupBy(*call, "account", "nonce").agg(F.min(changelog.position()).alias("position"))
+
+
+def next_nonces(signed_events: Mapping[Entry, DataFrame], transactions: DataFrame, replies: DataFrame) -> DataFrame:
+    """A lower bound, `min_nonce`, on the nonce that each account's next signed message must carry.
 
     `signed_events` maps each function that takes a signature to the events that show its success,
-    with the signer as `account`. Only calls sent straight to the token can be seen.
+    with the signer as `account`. `replies` holds what a node gave as an account's `nonce` at the end of a
+    block. Such a reply, or an executed call that names its nonce, fixes the exact value at `anchor_block`.
+    The `later_uses` after the latest anchor are added, or without one all uses. Signatures that went
+    through another contract, or lie outside the given blocks, cannot be seen and may add more.
     """
-    columns = [*changelog.POSITION, "transaction_hash", *HOLDING]
-    effects = (rows.select(*columns, F.lit(call.sig_hash).alias("proves")) for call, rows in signed_events.items())
-    signed_calls = transactions.where(F.col("sighash").isin(*(call.sig_hash for call in signed_events)))
-    return (
-        attach_transactions(reduce(DataFrame.union, effects).distinct(), signed_calls, "inner")
-        .where("sighash = proves AND tx_to = contract")
+    uses = checkpoint(_executed_signatures(signed_events, transactions))
+    after_use = amounts.text(amounts.add(amounts.parse("nonce"), amounts.constant(1)))
+    end_of_block = F.struct("block_number", F.lit(2**31 - 1).alias("log_index"))
+    anchors = (
+        uses.where("nonce IS NOT NULL")
+        .select(*HOLDING, "position", after_use.alias("nonce"))
+        .union(replies.select(*HOLDING, end_of_block, "nonce"))
         .groupBy(*HOLDING)
-        .agg(
-            F.count_distinct("block_number", "transaction_hash").alias("nonce"),
-            F.max("block_number").alias("last_block"),
-        )
+        .agg(F.max(F.struct("position", F.length("nonce").alias("digits"), "nonce")).alias("anchor"))
+    )
+    later = lookup(uses, anchors, HOLDING).where("anchor IS NULL OR position > anchor.position")
+    return (
+        later.groupBy(*HOLDING)
+        .agg(F.count("*").alias("later_uses"))
+        .join(anchors, list(HOLDING), "full")
+        .selectExpr(*HOLDING, "anchor.nonce", "anchor.position.block_number", "coalesce(later_uses, 0) AS later_uses")
+        .withColumn("min_nonce", amounts.text(amounts.add(amounts.parse("nonce"), amounts.parse_signed("later_uses"))))
+        .selectExpr(*HOLDING, "min_nonce", "block_number AS anchor_block", "later_uses")
+    )
+
+
+def nonce_replies(calls: DataFrame, nonces_function: Entry) -> DataFrame:
+    """The readable replies to `nonces(account)` among calls put to a node."""
+    about_one_account = f"array_size(args) = 1 AND {is_hex('get(args, 0)', ADDRESS_DIGITS)}"
+    return (
+        decode_results(calls, [nonces_function])
+        .where(f"status = 'ok' AND {about_one_account}")
+        .selectExpr("lower(contract) AS contract", "lower(args[0]) AS account", "block_number", "results[0] AS nonce")
     )

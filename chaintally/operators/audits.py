@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.operators import changelog
-from chaintally.operators.logs import decode, fault, is_known, is_listed
+from chaintally.operators.contracts import ContractSet
+from chaintally.operators.logs import decode, fault, is_known
 from chaintally.operators.running import running, span, total
 from chaintally.schemas import ENVELOPE
 
 
-def decode_coverage(logs: DataFrame, events: Sequence[Entry], watched: Collection[str]) -> DataFrame:
+def decode_coverage(logs: DataFrame, events: Sequence[Entry], watched: ContractSet) -> DataFrame:
     """Account for each contract's log rows as repeats, ignored (unknown), decoded or rejected."""
     outcome = F.when(~is_known(events), "ignored").when(fault(events).isNull(), "decoded").otherwise("rejected")
     counts = (
@@ -27,7 +28,7 @@ def decode_coverage(logs: DataFrame, events: Sequence[Entry], watched: Collectio
             *(F.count_if(F.col("outcome") == name).alias(name) for name in ("ignored", "decoded", "rejected")),
         )
     )
-    return counts.select("contract", is_listed(watched).alias("watched"), *counts.columns[1:])
+    return counts.select("contract", watched.contains(F.col("contract")).alias("watched"), *counts.columns[1:])
 
 
 def unknown_topics(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.abi import SELECTOR_LENGTH, Entry, by_hash, by_name
+from chaintally.abi import SELECTOR_LENGTH, Entry, by_hash, by_name, types_of
 from chaintally.functions import packing, words
+from chaintally.functions.abi_types import AbiType
 from chaintally.functions.packing import Packed
 from chaintally.functions.sqltext import case_by, literal, string_array_by
 
 
-def _read_status(packed: Packed, key: str, layouts: Mapping[str, Sequence[str]]) -> Column:
+def _read_status(packed: Packed, key: str, layouts: Mapping[str, Sequence[AbiType]]) -> Column:
     long_enough = case_by(key, {value: packed.holds(types) for value, types in layouts.items()})
     faults = f"WHEN NOT {words.is_hex(packed.source)} THEN 'bad_hex' WHEN NOT {long_enough} THEN 'short_data'"
     return F.expr(f"CASE {faults} ELSE 'ok' END")
 
 
-def _read_values(packed: Packed, key: str, layouts: Mapping[str, Sequence[str]]) -> Column:
+def _read_values(packed: Packed, key: str, layouts: Mapping[str, Sequence[AbiType]]) -> Column:
     return _when_ok(string_array_by(key, {value: packed.read(types) for value, types in layouts.items()}))
 
 
@@ -27,7 +28,7 @@ def _when_ok(sql: str) -> Column:
     return F.when(F.col("status") == "ok", F.expr(sql))
 
 
-def _when_unknown(names: Mapping[str, Sequence[str]]) -> Column:
+def _when_unknown(names: Iterable[str]) -> Column:
     return F.when(~F.col("function_name").isin(*names), "unknown_function")
 
 
@@ -37,7 +38,7 @@ def decode_calls(transactions: DataFrame, functions: Sequence[Entry]) -> DataFra
     `status` is `bad_hex`, `short_data` or `ok`. Only `ok` calls have `args`, in text form.
     """
     known = by_hash(functions)
-    layouts = {selector: function.param_types for selector, function in known.items()}
+    layouts = {selector: types_of(function.params) for selector, function in known.items()}
     names = case_by("_selector", {selector: literal(function.name) for selector, function in known.items()})
     packed = Packed("input", SELECTOR_LENGTH)
     return (
@@ -58,7 +59,7 @@ def encode_calls(calls: DataFrame, functions: Sequence[Entry]) -> DataFrame:
     known = by_name(functions)
     args = {name: [f"get(args, {index})" for index in range(len(function.params))] for name, function in known.items()}
     arg_count = case_by("function_name", {name: str(len(values)) for name, values in args.items()})
-    checks = {name: map(packing.is_valid, function.param_types, args[name]) for name, function in known.items()}
+    checks = {name: map(packing.is_valid, types_of(function.params), args[name]) for name, function in known.items()}
     valid = case_by("function_name", {name: " AND ".join(tests) or "true" for name, tests in checks.items()})
     status = (
         _when_unknown(args)
@@ -67,7 +68,7 @@ def encode_calls(calls: DataFrame, functions: Sequence[Entry]) -> DataFrame:
         .otherwise("bad_value")
     )
     pieces = {
-        name: [literal(function.sig_hash), *packing.pack(function.param_types, args[name])]
+        name: [literal(function.sig_hash), *packing.pack(types_of(function.params), args[name])]
         for name, function in known.items()
     }
     call_data = f"array_join({string_array_by('function_name', pieces)}, '')"
@@ -80,7 +81,7 @@ def decode_results(replies: DataFrame, functions: Sequence[Entry]) -> DataFrame:
     `status` is `unknown_function`, `failed` (no output), `bad_hex`, `short_data` or `ok`. Only `ok`
     replies have `results`.
     """
-    layouts = {name: function.result_types for name, function in by_name(functions).items()}
+    layouts = {name: types_of(function.results) for name, function in by_name(functions).items()}
     packed = Packed("output")
     status = (
         _when_unknown(layouts)

@@ -43,22 +43,21 @@ def live(signed: DataFrame) -> DataFrame:
     return nets(complete(signed)).where("net > 0").drop("net")
 
 
-def _signed_rows(events: DataFrame, net: Column, row_count: int | None = None) -> DataFrame:
+def _signed_rows(events: DataFrame, net: Column) -> DataFrame:
     """For each event, the fewest signed rows that sum to `net`.
 
     An event that was inserted millions of times needs as many rows, so it is cut into parts that
-    different tasks expand. With a small `row_count` of underlying rows there can be no such event.
+    different tasks expand.
     """
     limit = hot_key_rows(events)
     parts = events.withColumn("net", net)
-    if row_count is None or row_count > limit:
-        floods = (
-            parts.where(f"abs(net) > {limit}")
-            .withColumn("_done", F.expr(f"explode(sequence(0L, abs(net) - 1, {limit}L))"))
-            .repartition(events.sparkSession.sparkContext.defaultParallelism, "_done")
-            .withColumn("net", F.expr(f"IF(net > 0, 1, -1) * least(abs(net) - _done, {limit})"))
-        )
-        parts = parts.where(f"abs(net) <= {limit}").unionByName(floods.drop("_done"))
+    floods = (
+        parts.where(f"abs(net) > {limit}")
+        .withColumn("_done", F.expr(f"explode(sequence(0L, abs(net) - 1, {limit}L))"))
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "_done")
+        .withColumn("net", F.expr(f"IF(net > 0, 1, -1) * least(abs(net) - _done, {limit})"))
+    )
+    parts = parts.where(f"abs(net) <= {limit}").unionByName(floods.drop("_done"))
     sign = F.expr("explode(array_repeat(IF(net > 0, 1Y, -1Y), int(abs(net)))) AS sign")
     return parts.select(*event_columns(events), sign)
 
@@ -68,13 +67,13 @@ def compacted(signed: DataFrame) -> DataFrame:
     return _signed_rows(nets(signed), F.col("net"))
 
 
-def cancellations(signed: DataFrame, row_count: int | None = None) -> DataFrame:
-    """The rows to append so that every positive net becomes 0. `row_count` may bound the size of `signed`."""
-    return _signed_rows(nets(signed).where("net > 0"), -F.col("net"), row_count)
+def cancellations(signed: DataFrame) -> DataFrame:
+    """The rows to append so that every positive net becomes 0."""
+    return _signed_rows(nets(signed).where("net > 0"), -F.col("net"))
 
 
-def insertions(signed: DataFrame, events: DataFrame, row_count: int | None = None) -> DataFrame:
-    """The rows to append so that each of `events` has a positive net. `row_count` may bound the size of `signed`."""
+def insertions(signed: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows to append so that each of `events` has a positive net."""
     wanted = events.withColumns({"sign": F.lit(0), "_wanted": F.lit(True)})
     lacking = (
         wanted.unionByName(signed, allowMissingColumns=True)
@@ -83,7 +82,7 @@ def insertions(signed: DataFrame, events: DataFrame, row_count: int | None = Non
         .where("_wanted AND net < 1")
         .drop("_wanted")
     )
-    return _signed_rows(lacking, 1 - F.col("net"), row_count)
+    return _signed_rows(lacking, 1 - F.col("net"))
 
 
 def liveness_changes(stored: DataFrame, arriving: DataFrame) -> DataFrame:

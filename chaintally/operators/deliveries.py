@@ -2,7 +2,7 @@
 
 `delivery_id` rises with arrival. A delivery *supersedes* every earlier one of its network at the
 same or a greater height, and one that nothing supersedes is *standing*. No fork depth is assumed,
-and no step sorts a large network in one task. `row_count` is the number of headers, where known.
+and no step sorts a large network in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from chaintally.operators.lookup import lookup
 from chaintally.operators.running import Reach, greatest, least, running, span
 from chaintally.session import checkpoint, measured
 
+# SQL for the cursor fields of the latest delivery among some headers.
+LATEST = "max(struct(delivery_id AS position, block_number, block_hash, unix_seconds(block_time) AS block_timestamp))"
 _IDENTITY = ("network", "delivery_id", "block_number")
 
 
@@ -58,33 +60,32 @@ def flatten_logs(blocks: DataFrame) -> DataFrame:
     )
 
 
-def standing(headers: DataFrame, row_count: int | None = None) -> DataFrame:
-    """The standing deliveries: the newest at their height, and newer than all at lower heights."""
-    newest = (
-        headers.groupBy("network", "block_number")
-        .agg(F.max(F.struct("delivery_id", "block_hash")).alias("newest"))
-        .select("network", "block_number", "newest.*")
-    )
-    newest_below = greatest(F.col("delivery_id"), Reach.BEFORE_ROW)
-    compared = running(newest, ["network"], ["block_number"], span(), row_count, newest_below=newest_below)
-    return compared.where("newest_below IS NULL OR newest_below < delivery_id").drop("newest_below")
+def with_standing(headers: DataFrame) -> DataFrame:
+    """Add whether each delivery `stands`, which it does if all later ones are higher."""
+    lowest_later = least(F.col("block_number"), Reach.BEFORE_ROW)
+    latest_first = [F.desc("delivery_id")]
+    compared = running(headers, ["network"], latest_first, -span("delivery_id"), all_hot=True, lowest_later=lowest_later)
+    return compared.withColumn("stands", F.expr("coalesce(block_number < lowest_later, true)")).drop("lowest_later")
+
 
+def standing(headers: DataFrame) -> DataFrame:
+    """The standing deliveries."""
+    return with_standing(headers.select(*_IDENTITY, "block_hash")).where("stands").drop("stands")
 
-def _steps(headers: DataFrame, row_count: int | None = None) -> DataFrame:
+
+def _steps(headers: DataFrame) -> DataFrame:
     """Every delivery but a network's first, with the height `came_from` of the one before it."""
     previous = greatest(F.struct("delivery_id", "block_number"), Reach.BEFORE_ROW)
-    ordered = running(headers, ["network"], ["delivery_id"], span("delivery_id"), row_count, previous=previous)
+    ordered = running(headers, ["network"], ["delivery_id"], span("delivery_id"), all_hot=True, previous=previous)
     return ordered.where("previous IS NOT NULL").select(*_IDENTITY, F.col("previous.block_number").alias("came_from"))
 
 
-def _with_follower(
-    headers: DataFrame, steps: DataFrame, keys: Sequence[str], row_count: int | None = None
-) -> DataFrame:
+def _with_follower(headers: DataFrame, steps: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `follower`: the id and height of the first later step with the same keys, if there is one."""
     offers = steps.select(*keys, "delivery_id", F.struct("delivery_id", "block_number").alias("_offer"))
     both = headers.unionByName(offers, allowMissingColumns=True)
     latest_first = [F.desc("delivery_id"), F.asc_nulls_first("_offer")]
-    followed = running(both, keys, latest_first, -span("delivery_id"), row_count, follower=least(F.col("_offer")))
+    followed = running(both, keys, latest_first, -span("delivery_id"), follower=least(F.col("_offer")))
     return followed.where("_offer IS NULL").drop("_offer")
 
 
@@ -130,7 +131,7 @@ def superseded(headers: DataFrame) -> DataFrame:
     )
 
 
-def confirmations(headers: DataFrame, depth: int, row_count: int) -> DataFrame:
+def confirmations(headers: DataFrame, depth: int) -> DataFrame:
     """Whether each delivery is `released`, `dropped` or still `waiting`, and the delivery that decided.
 
     The first later delivery that is at least `depth` blocks higher releases it, unless one that is
@@ -138,12 +139,12 @@ def confirmations(headers: DataFrame, depth: int, row_count: int) -> DataFrame:
     a step only has to decide on the `depth` heights up to the one it came from.
     """
     verdicts = (
-        _steps(headers, row_count)
+        _steps(headers)
         .withColumn("height", F.explode(F.sequence(F.col("came_from") - (depth - 1), "came_from")))
         .where(~(F.col("block_number") - F.col("height")).between(1, depth - 1))
     )
     pending = headers.selectExpr("network", "delivery_id", "block_number AS height")
-    return _with_follower(pending, verdicts, ["network", "height"], row_count * (depth + 1)).selectExpr(
+    return _with_follower(pending, verdicts, ["network", "height"]).selectExpr(
         "network",
         "delivery_id",
         """CASE WHEN follower IS NULL THEN 'waiting'

@@ -2,10 +2,13 @@
 
 Each runs until it is done, with no cap on path length. Every iteration is stored in the shared
 folder, so a lost executor repeats part of one iteration, and the same pass measures whether to go on.
+A stored iteration is removed once the next one has replaced it.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +17,11 @@ from chaintally.operators.governance import current_delegates
 from chaintally.operators.labels import THIEF_LABEL, is_service
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.lookup import ShardedFacts, lookup, repeated_lookups
+from chaintally.scratch import Scratch
 from chaintally.session import checkpoint, measured, scratch_table
 
+_HOPS_PER_MERGE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges with `high` > `low`, the least node (`root`) of every other `node`'s component.
@@ -27,21 +33,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def lowest_neighbours(links: DataFrame, end: str) -> DataFrame:
         return links.groupBy("high").agg(F.min("low")).toDF(end, "lowest")
 
-    edges, state = measured(scratch_table, edges, edges="count(*)", moved="count(*)")
-    while state["moved"]:
-        shortened = (
-            lookup(edges, lowest_neighbours(edges, "low"), ["low"], fact_count=state["edges"])
-            .groupBy("high", F.coalesce("lowest", "low").alias("low"))
-            .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
-        )
-        rewired = (
-            lookup(shortened, lowest_neighbours(shortened, "high"), ["high"], fact_count=state["edges"])
-            .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved")
-            .groupBy("high", "low")
-            .agg(F.bool_or("moved").alias("moved"))
-        )
-        edges, state = measured(scratch_table, rewired, edges="count(*)", moved="count_if(moved)")
-    return edges.selectExpr("high AS node", "low AS root")
+    with Scratch(edges.sparkSession) as scratch:
+        edges, state = measured(scratch.store, edges, moved="count(*)")
+        while state["moved"]:
+            shortened = scratch.store(
+                lookup(edges, lowest_neighbours(edges, "low"), ["low"])
+                .groupBy("high", F.coalesce("lowest", "low").alias("low"))
+                .agg(F.bool_or(F.col("lowest").isNotNull()).alias("moved"))
+            )
+            rewired = (
+                lookup(shortened, lowest_neighbours(shortened, "high"), ["high"])
+                .selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved")
+                .groupBy("high", "low")
+                .agg(F.bool_or("moved").alias("moved"))
+            )
+            scratch.release(edges)
+            edges, state = measured(scratch.store, rewired, moved="count_if(moved)")
+            scratch.release(shortened)
+        return scratch.keep(edges).selectExpr("high AS node", "low AS root")
 
 
 def account_clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
@@ -50,11 +59,10 @@ def account_clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     Token contracts, services and the zero address would link everyone and are left out.
     """
     ends = ["greatest(from_address, to_address) AS high", "least(from_address, to_address) AS low"]
-    pairs = transfers.selectExpr(*ends, "contract", "value != '0' AS linked").distinct()
-    pairs, size = measured(scratch_table, pairs, pairs="count(*)")
+    pairs = scratch_table(transfers.selectExpr(*ends, "contract", "value != '0' AS linked").distinct())
     hubs = pairs.select("contract").union(labels.where(is_service()).select("account")).distinct()
     for end in ("high", "low"):
-        marked = lookup(pairs, hubs.toDF(end).withColumn("hub", F.lit(True)), [end], fact_count=size["pairs"])
+        marked = lookup(pairs, hubs.toDF(end).withColumn("hub", F.lit(True)), [end])
         pairs = marked.withColumn(f"{end}_counts", F.col("hub").isNull() & ledger.is_account(end)).drop("hub")
     pairs = checkpoint(pairs)
 
@@ -69,7 +77,7 @@ def account_clusters(transfers: DataFrame, labels: DataFrame) -> DataFrame:
         .groupBy("account")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    sized = lookup(clustered, sizes, ["cluster_id"], fact_count=2 * size["pairs"])
+    sized = lookup(clustered, sizes, ["cluster_id"])
     return sized.selectExpr("account", "cluster_id", "coalesce(cluster_size, 1) AS cluster_size")
 
 
@@ -81,35 +89,62 @@ def page_rank(transfers: DataFrame, iterations: int = 20, damping: float = 0.85)
     """
     ends = [F.col("from_address").alias("account"), F.col("to_address").alias("target")]
     edges = ledger.payments(transfers).groupBy(*ends).agg(F.count("*").alias("weight"))
-    edges, size = measured(checkpoint, edges, edges="count(*)")
-    accounts = (
-        edges.selectExpr("stack(2, account, weight, target, 0L) AS (account, paid)")
-        .groupBy("account")
-        .agg(F.sum("paid").alias("paid"), F.lit(0.0).alias("passed"))
-    )
-    accounts, counts = measured(checkpoint, accounts, accounts="count(*)", dead_ends="count_if(paid = 0)")
-    if not counts["accounts"]:
-        return accounts.selectExpr("account", "passed AS score")
-
-    totals = [F.sum("paid").alias("paid"), F.sum("passed").alias("passed")]
-    scores, base, passed_on = accounts, 1 / counts["accounts"], {"to_dead_ends": 0.0}
-    with repeated_lookups(edges, ["account"], size["edges"]) as outgoing:
-        for _ in range(iterations):
-            shares = scores.where("paid > 0").selectExpr("account", f"({base}D + {damping}D * passed) / paid AS share")
-            passed = outgoing.join(shares, "inner").selectExpr("target", "0L", "weight * share")
-            held_by_dead_ends = counts["dead_ends"] * base + damping * passed_on["to_dead_ends"]
-            base = (1 - damping + damping * held_by_dead_ends) / counts["accounts"]
-            summed = accounts.union(passed).groupBy("account").agg(*totals)
-            scores, passed_on = measured(checkpoint, summed, to_dead_ends="sum(IF(paid = 0, passed, 0))")
-    return scores.select("account", (base + damping * F.col("passed")).alias("score"))
+    with Scratch(transfers.sparkSession) as scratch:
+        edges = scratch.store(edges)
+        accounts = (
+            edges.selectExpr("stack(2, account, weight, target, 0L) AS (account, paid)")
+            .groupBy("account")
+            .agg(F.sum("paid").alias("paid"), F.lit(0.0).alias("passed"))
+        )
+        scores, counts = measured(scratch.store, accounts, accounts="count(*)", dead_ends="count_if(paid = 0)")
+        if not counts["accounts"]:
+            return scratch.keep(scores).selectExpr("account", "passed AS score")
+
+        totals = [F.sum("paid").alias("paid"), F.sum("passed").alias("passed")]
+        base, passed_on = 1 / counts["accounts"], {"to_dead_ends": 0.0}
+        with repeated_lookups(edges, ["account"]) as outgoing:
+            for _ in range(iterations):
+                shares = scores.where("paid > 0").selectExpr("account", f"({base}D + {damping}D * passed) / paid share")
+                passed = outgoing.join(shares, "inner").selectExpr("target", "0L", "weight * share")
+                held_by_dead_ends = counts["dead_ends"] * base + damping * passed_on["to_dead_ends"]
+                base = (1 - damping + damping * held_by_dead_ends) / counts["accounts"]
+                summed = scores.withColumn("passed", F.lit(0.0)).union(passed).groupBy("account").agg(*totals)
+                outdated = scores
+                scores, passed_on = measured(scratch.store, summed, to_dead_ends="sum(IF(paid = 0, passed, 0))")
+                scratch.release(outdated)
+        return scratch.keep(scores).select("account", (base + damping * F.col("passed")).alias("score"))
 
 
 def _sent_after(sends: ShardedFacts, reached: DataFrame) -> DataFrame:
     """The receipts of whatever the `reached` accounts sent after they were reached."""
-    later = sends.join(reached.select(*HOLDING, "since"), "inner").where("position > since")
+    later = sends.join(reached.withColumnRenamed("position", "since"), "inner").where("position > since")
     return later.selectExpr("contract", "receiver AS account", "position")
 
 
+def _earliest(*receipts: DataFrame) -> DataFrame:
+    return reduce(DataFrame.union, receipts).groupBy(*HOLDING).agg(F.min("position").alias("position"))
+
+
+def _reach(stolen: DataFrame, sends: ShardedFacts, scratch: Scratch) -> DataFrame:
+    """The `position` of each account's earliest tainted receipt.
+
+    A hop stores only the receipts that its frontier caused. Those that come before all earlier hops'
+    receipts of their account are the next frontier. The hops' tables are merged now and then.
+    """
+    hops, receipts = [], stolen
+    while True:
+        arrivals, found = measured(scratch.store, _earliest(receipts), accounts="count(*)")
+        if not found["accounts"]:
+            return _earliest(arrivals, *hops)
+        if len(hops) == _HOPS_PER_MERGE:
+            outdated, hops = hops, [scratch.store(_earliest(*hops))]
+            scratch.release(*outdated)
+        known = reduce(DataFrame.union, hops, arrivals.limit(0)).withColumnRenamed("position", "known")
+        no_news = known.join(arrivals, list(HOLDING)).where("known <= position")
+        receipts = _sent_after(sends, arrivals.join(no_news, list(HOLDING), "anti"))
+        hops.append(arrivals)
+
+
 def trace_thefts(transfers: DataFrame, labels: DataFrame) -> DataFrame:
     """Every account that a token can have reached from a thief, by transfers that follow each other in time.
 
@@ -124,23 +159,13 @@ def trace_thefts(transfers: DataFrame, labels: DataFrame) -> DataFrame:
         changelog.position().alias("position"),
     )
     sends = lookup(sends, labels.where(from_thief | is_service()), ["account"]).where(~is_service())
-    sends, size = measured(scratch_table, sends, sends="count(*)")
-    stolen = sends.where(from_thief).selectExpr("contract", "receiver AS account", "position")
-
-    reached = stolen.groupBy(*HOLDING).agg(F.min("position").alias("since"), F.lit(True).alias("moved"))
-    with repeated_lookups(sends.where(~from_thief).drop("label"), HOLDING, size["sends"]) as onward:
-        while True:
-            reached, state = measured(checkpoint, reached, moved="count_if(moved)")
-            if not state["moved"]:
-                break
-            reached = (
-                reached.unionByName(_sent_after(onward, reached.where("moved")), allowMissingColumns=True)
-                .groupBy(*HOLDING)
-                .agg(F.min("since").alias("known"), F.min(F.least("since", "position")).alias("since"))
-                .selectExpr(*HOLDING, "since", "since IS DISTINCT FROM known AS moved")
-            )
-        receipts = stolen.union(_sent_after(onward, reached)).groupBy(*HOLDING)
-        tainted = checkpoint(receipts.agg(F.min("position").alias("first"), F.count("*").alias("tainted_transfers")))
+    with Scratch(transfers.sparkSession) as scratch:
+        sends = scratch.store(sends)
+        stolen = sends.where(from_thief).selectExpr("contract", "receiver AS account", "position")
+        with repeated_lookups(sends.where(~from_thief).drop("label"), HOLDING) as onward:
+            receipts = stolen.union(_sent_after(onward, _reach(stolen, onward, scratch))).groupBy(*HOLDING)
+            totals = F.min("position").alias("first"), F.count("*").alias("tainted_transfers")
+            tainted = scratch.result(receipts.agg(*totals))
     first = ["first.block_number AS first_block", "first.log_index AS first_log_index"]
     return tainted.selectExpr(*HOLDING, *first, "tainted_transfers")
 
@@ -158,16 +183,19 @@ def delegation_chains(delegations: DataFrame) -> DataFrame:
         points_on.cast("long").alias("hops"),
         points_on.alias("open"),
     )
-    previously_open = None
-    while True:
-        walks, state = measured(scratch_table, walks, open="count_if(open)")
-        if state["open"] in (0, previously_open):
-            break
-        previously_open = state["open"]
-        onward = walks.selectExpr("contract", "account AS at", "struct(at, hops, open) AS onward")
-        extended = lookup(walks.where("open"), onward, ["contract", "at"], fact_count=state["open"]).selectExpr(
-            *HOLDING, "coalesce(onward.at, at)", "hops + coalesce(onward.hops, 0)", "coalesce(onward.open, false)"
-        )
-        walks = walks.where("NOT open").union(extended)
+    with Scratch(delegations.sparkSession) as scratch:
+        previously_open, outdated = None, []
+        while True:
+            walks, state = measured(scratch.store, walks, open="count_if(open)")
+            scratch.release(*outdated)
+            if state["open"] in (0, previously_open):
+                break
+            previously_open, outdated = state["open"], [walks]
+            onward = walks.selectExpr("contract", "account AS at", "struct(at, hops, open) AS onward")
+            extended = lookup(walks.where("open"), onward, ["contract", "at"]).selectExpr(
+                *HOLDING, "coalesce(onward.at, at)", "hops + coalesce(onward.hops, 0)", "coalesce(onward.open, false)"
+            )
+            walks = walks.where("NOT open").union(extended)
+        scratch.keep(walks)
     ends = ["IF(open, NULL, at) AS final_delegate", "IF(open, NULL, hops) AS hops", "open AS circular"]
     return walks.selectExpr(*HOLDING, *ends)

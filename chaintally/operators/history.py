@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts, words
+from chaintally.functions.abi_types import AbiType
 from chaintally.functions.packing import Packed
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
@@ -18,6 +19,7 @@ from chaintally.schemas import ZERO_ADDRESS
 _ANSWER_COPIES = 1024
 # Stands in for the account in questions about a token's whole supply.
 _SUPPLY = "supply"
+_ONE_NUMBER = [AbiType("uint256")]
 
 
 def as_of(questions: DataFrame, changes: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
@@ -88,10 +90,10 @@ def compare_with_node(calls: DataFrame, transfers: DataFrame, vote_changes: Data
         WHEN function_name IN ('balanceOf', 'getVotes') AND {one_address} THEN lower(args[0])
         WHEN function_name = 'totalSupply' AND coalesce(array_size(args), 0) = 0 THEN '{_SUPPLY}' END"""
     questions = (
-        calls.where(f"{words.is_hex('output')} AND {reply.holds(['uint256'])}")
+        calls.where(f"{words.is_hex('output')} AND {reply.holds(_ONE_NUMBER)}")
         .withColumns({"contract": F.lower("contract"), "account": F.expr(subject)})
         .where(F.col("account").isNotNull())
-        .selectExpr("call_id", "function_name", *HOLDING, "block_number", f"{reply.read(['uint256'])[0]} AS node_value")
+        .selectExpr("call_id", "function_name", *HOLDING, "block_number", f"{reply.read(_ONE_NUMBER)[0]} AS node_value")
     )
     # The zero address's balance is the negated supply, so one pass over the transfers serves both.
     ledger_changes = ledger.legs(transfers).select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from chaintally.functions import amounts, times
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
-from chaintally.operators.running import Reach, amount_total, count, least, running, running_by_value, span
+from chaintally.operators.running import Reach, amount_total, count, greatest, least, running, running_by_value, span
 
 
 def holders(transfers: DataFrame) -> DataFrame:
@@ -116,10 +116,24 @@ def time_weighted(transfers: DataFrame, start: datetime, end: datetime) -> DataF
     """For how many seconds of [start, end) each account was a holder, and its mean balance over all of them."""
     first, stop = times.unix_time(start), times.unix_time(end)
     until_end = ledger.account_legs(transfers.where(F.col("block_time") < F.timestamp_seconds(F.lit(stop))))
-    next_change = F.lead("since", default=stop).over(Window.partitionBy(*HOLDING).orderBy("since"))
+    since, change = F.col("since"), F.col("change")
+    changes = until_end.groupBy(*HOLDING, F.greatest(F.unix_seconds("block_time"), F.lit(first)).alias("since"))
+    steps = running(
+        changes.agg(amounts.total("change").alias("change")),
+        HOLDING,
+        ["since"],
+        span("since"),
+        before=amount_total(change, Reach.BEFORE_ROW),
+        previous=greatest(since, Reach.BEFORE_ROW),
+        final=greatest(since, Reach.WHOLE_GROUP),
+    )
+    # Each change ends a stretch of constant balance, and an account's last one also starts the final stretch.
+    ended = "struct(before AS balance, since - previous AS seconds)"
+    final = f"struct(after AS balance, IF(since = final, {stop} - since, 0) AS seconds)"
     return (
-        ledger.closing_balances(until_end, "since", F.greatest(F.unix_seconds("block_time"), F.lit(first)))
-        .withColumn("seconds", next_change - F.col("since"))
+        steps.withColumn("after", amounts.add("before", "change"))
+        .selectExpr(*HOLDING, f"inline(array({ended}, {final}))")
+        .where("seconds > 0")
         .where(amounts.is_positive("balance"))
         .groupBy(*HOLDING)
         .agg(

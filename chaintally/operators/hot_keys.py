@@ -2,38 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.session import cached
+
 # The session setting for the number of rows above which a key is split.
 HOT_KEY_SETTING = "spark.chaintally.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 20_000
-MAX_SHARDS = 4096
-# Bounds the broadcast list to a few megabytes. A key that misses it has under 0.002% of all rows.
-MAX_HOT_KEYS = 50_000
+# Nothing is gained by cutting the rows into more parts than a stage has tasks on any cluster.
+FINEST_SPLIT = 500_000
 
 
 def hot_key_rows(rows: DataFrame) -> int:
-    """The number of rows above which a key counts as hot, in the session of `rows`."""
+    """The number of rows above which a key can count as hot, in the session of `rows`."""
     return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> DataFrame | None:
-    """The largest keys above the limit, each with the number of `_shards` that brings it under it.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more rows than one shard should hold, each with the `_shards` that it needs.
 
-    A caller that has counted the rows can pass `row_count`. If all of them together are within the
-    limit, nothing needs looking for and the result is None.
+    A shard holds the configured number of rows, or one `FINEST_SPLIT`th of the large keys' rows if
+    that is more. Fewer than `FINEST_SPLIT` keys can exceed that, so the list is computed once, here,
+    and is safe to broadcast.
     """
-    limit = hot_key_rows(rows)
-    if row_count is not None and row_count <= limit:
-        return None
-    return (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(f"_rows > {limit}")
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(*keys, F.expr(f"least(ceil(_rows / {limit}), {MAX_SHARDS}) AS _shards"))
-    )
+    large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > hot_key_rows(rows))
+    with cached(large):
+        (total,) = large.agg(F.sum("_rows")).first()
+        shard_rows = max(hot_key_rows(rows), math.ceil((total or 0) / FINEST_SPLIT))
+        hot = large.where(f"_rows > {shard_rows}").select(*keys, F.expr(f"ceil(_rows / {shard_rows}) AS _shards"))
+        return rows.sparkSession.createDataFrame(hot.toArrow())

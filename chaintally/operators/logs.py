@@ -7,18 +7,23 @@ one kind of event and a column per parameter. Decoding never shuffles and also w
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.abi import Entry, Param, by_hash
+from chaintally.abi import Entry, by_hash
 from chaintally.functions import words
+from chaintally.functions.abi_types import AbiType
 from chaintally.functions.log_sql import LogSql
 from chaintally.functions.names import snake_case
-from chaintally.functions.sqltext import ascii_slice, is_one_of, let, literal, string_array_by
+from chaintally.functions.sqltext import ascii_slice, let, literal, string_array_by
+from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.schemas import ENVELOPE
 
+log = logging.getLogger(__name__)
+
 
 def with_envelope(raw_logs: DataFrame) -> DataFrame:
     """The logs of a flat export, with the contract in lower case and the block's time as a timestamp."""
@@ -26,16 +31,6 @@ def with_envelope(raw_logs: DataFrame) -> DataFrame:
     return raw_logs.withColumns(derived).select(*ENVELOPE, "topics", "data")
 
 
-def only_contracts(rows: DataFrame, contracts: Collection[str] | None) -> DataFrame:
-    """The rows of the listed lower-case addresses. No list means all contracts."""
-    return rows if contracts is None else rows.where(is_listed(contracts))
-
-
-def is_listed(contracts: Collection[str]) -> Column:
-    """Whether a row's contract is one of the lower-case addresses."""
-    return F.expr(is_one_of("contract", contracts))
-
-
 def is_known(events: Sequence[Entry]) -> Column:
     """Whether a log's first topic is that of one of `events`. Never null."""
     return F.expr(f"coalesce({LogSql(events).matches()}, false)")
@@ -89,26 +84,56 @@ def rejects(logs: DataFrame, events: Sequence[Entry]) -> DataFrame:
     return route(logs, events).withColumn("reason", fault(events)).where("reason IS NOT NULL")
 
 
-def typed_params(event: Entry) -> list[str]:
-    """SQL for the typed columns of `event`, from a stacked frame."""
+def report_rejects(rejected: DataFrame) -> None:
+    """Log how many logs of each event cannot be decoded, and why."""
+    if groups := rejected.groupBy("event_name", "reason").count().collect():
+        counts = ", ".join(f"{event_name} {reason}: {size}" for event_name, reason, size in sorted(groups))
+        log.warning("setting aside logs that cannot be decoded (%s)", counts)
 
-    def typed(value: str, param: Param) -> str:
-        if param.sql_type == "array<string>":
-            return f"array_remove(split({value}, ','), '')"
-        return f"CAST({value} AS {param.sql_type})"
 
+def typed_params(event: Entry) -> list[str]:
+    """SQL for the typed columns of `event`, from a stacked frame."""
     columns = enumerate(event.columns.items())
-    return [f"{typed(f'params[{index}]', param)} AS `{name}`" for index, (name, param) in columns]
+    return [f"{param.stored_type.from_text(f'params[{index}]')} AS `{name}`" for index, (name, param) in columns]
 
 
 def stacked_params(events: Sequence[Entry]) -> str:
     """SQL for `params`, from the typed columns of one event, or of several that `event_name` tells apart."""
+    values = {
+        event.name: [param.stored_type.to_text(f"`{name}`") for name, param in event.columns.items()]
+        for event in events
+    }
+    return f"{string_array_by('event_name', values)} AS params"
 
-    def text(name: str, param: Param) -> str:
-        return f"array_join(`{name}`, ',')" if param.sql_type == "array<string>" else f"CAST(`{name}` AS string)"
 
-    values = {event.name: [text(name, param) for name, param in event.columns.items()] for event in events}
-    return f"{string_array_by('event_name', values)} AS params"
+def _paths(abi_type: AbiType, value: str, path: str, depth: int) -> str:
+    """SQL for an array of the `path` and `value` of everything within a typed value."""
+    if abi_type.fields:
+        parts = (
+            _paths(field, f"{value}.`{name}`", f"concat({path}, {literal(f'.{name}')})", depth)
+            for name, field in abi_type.fields
+        )
+        return f"concat({', '.join(parts)})"
+    shown = f"array_size({value})" if abi_type.element else value
+    own = f"array(named_struct('path', {path}, 'value', string({shown})))"
+    if not abi_type.element:
+        return own
+    item, index = f"_item{depth}", f"_index{depth}"
+    inner = _paths(abi_type.element, item, f"concat({path}, '.', {index})", depth + 1)
+    return f"concat({own}, flatten(transform({value}, ({item}, {index}) -> {inner})))"
+
+
+def long_form(typed: DataFrame, event: Entry) -> DataFrame:
+    """One row per single value or array, at any depth, of typed rows: a `path` like `actions.0.target` and a `value`.
+
+    An array's own row holds its length, and a tuple has none.
+    """
+    parts = [
+        _paths(param.stored_type, f"`{name}`", literal(snake_case(param.name) or name), 0)
+        for name, param in event.columns.items()
+    ]
+    values = f"concat({', '.join(parts)})" if parts else "CAST(NULL AS array<struct<path: string, value: string>>)"
+    return typed.selectExpr(*ENVELOPE, f"{literal(event.name)} AS event_name", f"inline({values})")
 
 
 def stack(typed: DataFrame, event: Entry, *extra: str) -> DataFrame:
@@ -117,14 +142,27 @@ def stack(typed: DataFrame, event: Entry, *extra: str) -> DataFrame:
     return typed.selectExpr(f"{literal(event.name)} AS event_name", *kept, stacked_params([event]), *extra)
 
 
-def prune_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collection[str] | None) -> DataFrame:
-    """Keep every block, but in its `logs` only the known logs of the listed contracts."""
-    watched = "true" if contracts is None else is_one_of("lower(log.address)", contracts)
-    wanted = f"{LogSql(events, 'log').matches()} AND {watched}"
-    return blocks.withColumn("logs", F.expr(f"filter(coalesce(logs, array()), log -> {wanted})"))
+def prune_nested(blocks: DataFrame, events: Sequence[Entry], contracts: ContractSet | None = None) -> DataFrame:
+    """Keep every block, but in its `logs` only the known logs of the contracts, in their order.
+
+    A set of contracts is a table, so the logs are joined to it and those that remain are regrouped.
+    """
+    matches = LogSql(events, "log").matches()
+    known = blocks.withColumn("logs", F.expr(f"filter(coalesce(logs, array()), log -> {matches})"))
+    if contracts is None:
+        return known
+    headers = blocks.drop("logs")
+    single = known.select(*headers.columns, F.posexplode("logs").alias("place", "log"))
+    wanted = only_contracts(single.withColumn("contract", F.lower("log.address")), contracts)
+    return (
+        wanted.select(*headers.columns, F.struct("place", "log").alias("placed"))
+        .unionByName(headers, allowMissingColumns=True)
+        .groupBy(*headers.columns)
+        .agg(F.sort_array(F.collect_list("placed"))["log"].alias("logs"))
+    )
 
 
-def decode_nested(blocks: DataFrame, events: Sequence[Entry], contracts: Collection[str] | None = None) -> DataFrame:
+def decode_nested(blocks: DataFrame, events: Sequence[Entry], contracts: ContractSet | None = None) -> DataFrame:
     """Replace each block's `logs` by one array per event, holding its decoded logs in their order."""
     arrays = {}
     for event in sorted(by_hash(events).values(), key=events.index):

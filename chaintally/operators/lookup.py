@@ -14,62 +14,49 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.hot_keys import find_hot_keys
-from chaintally.session import cached, checkpoint, measured
+from chaintally.session import cached
 
 
 def _with_shard_count(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.join(F.broadcast(hot), list(keys), "left").fillna({"_shards": 1})
+    return rows.join(F.broadcast(hot), list(keys), "left")
 
 
 @dataclass(frozen=True)
 class ShardedFacts:
-    """The many side of a join. `hot` lists the keys that are split, and is None if none is."""
+    """The many side of a join, with each row's `_shard`. `hot` lists the keys that have more than one."""
 
     rows: DataFrame
     keys: Sequence[str]
-    hot: DataFrame | None
+    hot: DataFrame
 
     @classmethod
-    def split(cls, facts: DataFrame, keys: Sequence[str], hot: DataFrame | None) -> ShardedFacts:
+    def split(cls, facts: DataFrame, keys: Sequence[str]) -> ShardedFacts:
         """Deal rows to shards by their content, so that a retried task deals them the same way."""
-        if hot is not None:
-            shard = F.pmod(F.xxhash64(*facts.columns), F.col("_shards"))
-            facts = _with_shard_count(facts, hot, keys).withColumn("_shard", shard).drop("_shards")
-        return cls(facts, keys, hot)
+        hot = find_hot_keys(facts, keys)
+        shard = F.coalesce(F.pmod(F.xxhash64(*facts.columns), F.col("_shards")), F.lit(0))
+        return cls(_with_shard_count(facts, hot, keys).withColumn("_shard", shard).drop("_shards"), keys, hot)
 
     @property
     def join_keys(self) -> list[str]:
         """The columns that the join shuffles by."""
-        return list(self.keys) if self.hot is None else [*self.keys, "_shard"]
+        return [*self.keys, "_shard"]
 
     def join(self, dimension: DataFrame, how: str) -> DataFrame:
         """An inner or left join to `dimension`, which has one row per key."""
-        if self.hot is not None:
-            every_shard = F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-            dimension = _with_shard_count(dimension, self.hot, self.keys).withColumn("_shard", every_shard)
+        every_shard = F.expr("explode(sequence(0, coalesce(_shards, 1) - 1))")
+        dimension = _with_shard_count(dimension, self.hot, self.keys).withColumn("_shard", every_shard)
         return self.rows.join(dimension, self.join_keys, how).drop("_shard", "_shards")
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", fact_count: int | None = None
-) -> DataFrame:
-    """Join each fact to the one row of `dimension` with its keys.
-
-    Identical facts share a shard, so aggregate them first. `fact_count` is an upper bound on their
-    number, if the caller knows one.
-    """
-    return ShardedFacts.split(facts, keys, find_hot_keys(facts, keys, fact_count)).join(dimension, how)
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join each fact to the one row of `dimension` with its keys. Identical facts share a shard."""
+    return ShardedFacts.split(facts, keys).join(dimension, how)
 
 
 @contextmanager
-def repeated_lookups(facts: DataFrame, keys: Sequence[str], fact_count: int | None = None) -> Iterator[ShardedFacts]:
+def repeated_lookups(facts: DataFrame, keys: Sequence[str]) -> Iterator[ShardedFacts]:
     """Shard, partition, sort and cache `facts` once, for a loop that joins them in every iteration."""
-    hot = find_hot_keys(facts, keys, fact_count)
-    if hot is None:
-        yield ShardedFacts(facts, keys, None)
-        return
-    hot, found = measured(checkpoint, hot, keys="count(*)")
-    sharded = ShardedFacts.split(facts, keys, hot if found["keys"] else None)
+    sharded = ShardedFacts.split(facts, keys)
     arranged = sharded.rows.repartition(*sharded.join_keys).sortWithinPartitions(*sharded.join_keys)
     with cached(arranged, keep_partitioning=True):
         yield ShardedFacts(arranged, keys, sharded.hot)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import amounts
 from chaintally.operators.hot_keys import find_hot_keys
-from chaintally.session import checkpoint, measured
+from chaintally.session import checkpoint
 
 # 256 blocks per piece split even a burst of a few hours, and give 20 million blocks under 80,000 pieces.
 SPAN_BITS = 8
@@ -97,34 +97,33 @@ def running(
     keys: Sequence[str],
     order: Sequence[Column | str],
     piece: Column,
-    row_count: int | None = None,
+    all_hot: bool = False,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, taken over the rows with equal `keys` in `order`.
 
-    `piece` says where a hot group may be cut, and must never fall along `order`. `row_count` is an
-    upper bound on the number of rows, if the caller knows one.
+    `piece` says where a hot group may be cut, and must never fall along `order`. Where every group
+    is large by nature, as networks are, `all_hot` cuts them all and spares the search.
     """
-    hot = find_hot_keys(rows, keys, row_count)
-    values = {name: measure.value for name, measure in measures.items()}
-    rows = rows.withColumns({"_opening": F.lit(False), "_piece": F.lit(0), **values})
-    if hot is not None:
-        openings = _openings(rows.join(F.broadcast(hot), list(keys)).withColumn("_piece", piece), keys, measures)
-        is_hot = F.col("_shards").isNotNull()
-        # The opening of a piece already covers the whole group, so the piece's own rows must not count again.
-        covered = [name for name, measure in measures.items() if measure.reach is Reach.WHOLE_GROUP]
-        rows = (
-            rows.join(F.broadcast(hot), list(keys), "left")
-            .withColumns({"_piece": F.when(is_hot, piece), **{name: F.when(~is_hot, F.col(name)) for name in covered}})
-            .unionByName(openings, allowMissingColumns=True)
-        )
-
+    rows = rows.withColumns({"_opening": F.lit(False), **{name: measure.value for name, measure in measures.items()}})
+    is_hot = F.lit(True)
+    if not all_hot:
+        rows, is_hot = rows.join(F.broadcast(find_hot_keys(rows, keys)), list(keys), "left"), F.isnotnull("_shards")
+    rows = rows.withColumn("_piece", F.when(is_hot, piece))
+    # The opening of a piece already covers the whole group, so the piece's own rows must not count again.
+    covered = [name for name, measure in measures.items() if measure.reach is Reach.WHOLE_GROUP]
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(F.desc("_opening"), *order)
     results = {
         name: measure.fold(name, within_piece.rowsBetween(Window.unboundedPreceding, measure.reach.value))
         for name, measure in measures.items()
     }
-    return rows.withColumns(results).where("NOT _opening").drop("_opening", "_piece", "_shards")
+    return (
+        rows.withColumns({name: F.when(~is_hot, F.col(name)) for name in covered})
+        .unionByName(_openings(rows.where(is_hot), keys, measures), allowMissingColumns=True)
+        .withColumns(results)
+        .where("NOT _opening")
+        .drop("_opening", "_piece", "_shards")
+    )
 
 
 def running_by_value(
@@ -136,5 +135,4 @@ def running_by_value(
     same cuts.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged, size = measured(checkpoint, ranged, total="count(*)")
-    return running(ranged, keys, order, F.col("_range"), size["total"], **measures).drop("_range")
+    return running(checkpoint(ranged), keys, order, F.col("_range"), **measures).drop("_range")

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions import times
 from chaintally.operators import ledger
-from chaintally.operators.logs import only_contracts
+from chaintally.operators.contracts import ContractSet, only_contracts
+from chaintally.operators.running import count, running_by_value
 
 # 2**14 buckets estimate a distinct count with a standard error of 0.8%.
 HLL_BITS = 14
@@ -74,24 +75,23 @@ def busiest_accounts(transfers: DataFrame, share: float, tolerance: float) -> Da
     )
 
 
-def audience_overlap(transfers: DataFrame, contracts: Collection[str]) -> DataFrame:
+def audience_overlap(transfers: DataFrame, contracts: ContractSet) -> DataFrame:
     """The Jaccard index of the receivers of every two listed tokens.
 
     Each token is reduced to one theta sketch first, so only the list, not the data, sets the number of pairs.
     """
-    listed = sorted(contracts)
     audiences = (
-        only_contracts(transfers, listed)
+        only_contracts(transfers, contracts)
         .where((F.col("value") != "0") & ledger.is_account("to_address"))
         .groupBy("contract")
         .agg(F.theta_sketch_agg("to_address", THETA_BITS).alias("sketch"))
     )
-    later_in_list = F.filter(F.lit(listed).cast("array<string>"), lambda other: other > F.col("contract_a"))
+    numbered = running_by_value(audiences.withColumn("all", F.lit(0)), ["all"], ["contract"], place=count())
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS + 2))
     return (
-        audiences.toDF("contract_a", "a")
-        .withColumn("contract_b", F.explode(later_in_list))
-        .join(audiences.toDF("contract_b", "b"), "contract_b")
+        numbered.where("place > 1")
+        .selectExpr("contract AS contract_b", "sketch AS b", "explode(sequence(1, place - 1)) AS place")
+        .join(numbered.selectExpr("contract AS contract_a", "sketch AS a", "place"), "place")
         .select("contract_a", "contract_b", F.least(both / either, F.lit(1.0)).alias("jaccard"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chaintally.abi import Entry, by_hash
 from chaintally.functions import amounts, times
 from chaintally.operators import changelog, ledger
+from chaintally.operators.lookup import lookup
 from chaintally.operators.transactions import attach_transactions
 
 
@@ -62,6 +63,42 @@ def swaps(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
+def price_candles(transfers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per token pair and UTC day, the open, high, low, close and mean price of its `swaps`, and their volume.
+
+    The lesser contract is the base and the greater the quote, whichever was sold. A price is the quote
+    amount over the base amount in raw units. Trades are ordered by block, index and hash of their
+    transaction, whose earliest transfer gives the day.
+    """
+    key = ["block_number", "transaction_hash"]
+    days = transfers.groupBy(*key).agg(F.min("block_time").alias("block_time"))
+    sides = [F.expr(f"struct({side}_contract AS contract, {side}_amount AS amount)") for side in ("sold", "bought")]
+    base, quote = F.least(*sides), F.greatest(*sides)
+    in_order = F.struct("block_number", "transaction_index", "transaction_hash", "price")
+    candles = (
+        swaps(transfers, transactions)
+        .join(days, key)
+        .join(transactions.select(*key, "transaction_index").distinct(), key)
+        .withColumns({"base_amount": base["amount"], "quote_amount": quote["amount"]})
+        .withColumn("price", F.expr("double(quote_amount) / double(base_amount)"))
+        .groupBy(
+            base["contract"].alias("base_contract"),
+            quote["contract"].alias("quote_contract"),
+            times.utc_day("block_time").alias("day"),
+        )
+        .agg(
+            F.count("*").alias("trades"),
+            F.min(in_order)["price"].alias("open_price"),
+            F.max("price").alias("high_price"),
+            F.min("price").alias("low_price"),
+            F.max(in_order)["price"].alias("close_price"),
+            amounts.total(amounts.parse("base_amount")).alias("base_volume"),
+            amounts.total(amounts.parse("quote_amount")).alias("quote_volume"),
+        )
+    )
+    return amounts.as_text(candles).withColumn("avg_price", F.expr("double(quote_volume) / double(base_volume)"))
+
+
 def round_trips(transfers: DataFrame, within_seconds: int = times.DAY) -> DataFrame:
     """Per sender and receiver, the payments that a later payment of equal value returned in time.
 
@@ -94,7 +131,7 @@ def round_trips(transfers: DataFrame, within_seconds: int = times.DAY) -> DataFr
         .where("ahead = 0 AND by_a IS NOT NULL AND by_b IS NOT NULL")
     )
     return amounts.as_text(
-        payments.join(two_way, [*channel, "second"])
+        lookup(payments, two_way, [*channel, "second"], "inner")
         .where(F.when(from_a, F.col("by_b")).otherwise(F.col("by_a")) > position)
         .groupBy("contract", F.col("from_address").alias("sender"), F.col("to_address").alias("receiver"))
         .agg(F.count("*").alias("returned"), amounts.total(amounts.parse("value")).alias("volume"))

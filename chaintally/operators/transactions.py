@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.hot_keys import hot_key_rows
 from chaintally.operators.lookup import lookup
 
 
 def attach_transactions(logs: DataFrame, transactions: DataFrame, how: str = "left") -> DataFrame:
-    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions.
-
-    A transaction can only be hot through logs that lie that far into their block. So just those are
-    searched for hot keys, and Parquet statistics usually show at once that there are none.
-    """
+    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions."""
     key = ["block_number", "transaction_hash"]
     described = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
-    parents, deep = described.dropDuplicates(key), F.col("log_index") >= hot_key_rows(logs)
-    joined = logs.where(~deep).join(parents, key, how).unionByName(lookup(logs.where(deep), parents, key, how))
+    joined = lookup(logs, described.distinct(), key, how)
     return joined.withColumn("has_transaction", F.col("tx_from").isNotNull())

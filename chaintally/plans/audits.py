@@ -28,7 +28,7 @@ def superseded_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each stream's cursor is behind the logs, and how many events a rollback to it would retract."""
     data = Dataset(spark, data_dir)
-    return audits.sync_lag(data.table("sync_status"), data.logs(), changelog.live(data.signed_stack()))
+    return audits.sync_lag(data.cursor_history(), data.logs(), changelog.live(data.signed_stack()))
 
 
 def changelog_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

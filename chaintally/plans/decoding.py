@@ -8,13 +8,13 @@ from chaintally.jobs.event_store import QUARANTINE
 from chaintally.operators import calls, deliveries, json_rows, logs
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.transactions import attach_transactions
-from chaintally.plans.defaults import NETWORK, saved_as
+from chaintally.plans.defaults import NETWORK, START_HEIGHT, saved_as
 from chaintally.schemas import ENVELOPE
 from chaintally.sources import blocks
 from chaintally.sources.dataset import Dataset
 
 
-def scan_blocks_from_height(spark: SparkSession, data_dir: str, start: int = 25_000_000) -> DataFrame:
+def scan_blocks_from_height(spark: SparkSession, data_dir: str, start: int = START_HEIGHT) -> DataFrame:
     """The main network's deliveries from a start height on, replaced ones included, with their sizes."""
     feed = blocks.read_blocks(spark, Dataset(spark, data_dir).path("block_feed"), "parquet")
     headers = deliveries.with_header(blocks.from_height(feed, NETWORK, start))

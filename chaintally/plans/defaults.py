@@ -12,6 +12,7 @@ from chaintally.sources.tables import DEFAULT_PREFIX, Table
 from chaintally.sources.warehouse import Warehouse, Write
 
 NETWORK = "mainnet"
+START_HEIGHT = 25_000_000
 REPLAY_BATCHES = 3
 
 

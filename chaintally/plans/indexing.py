@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import chain, zip_longest
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,20 +12,28 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.names import snake_case
 from chaintally.functions.sqltext import case_by, literal
+from chaintally.functions.times import utc_day
 from chaintally.jobs import recovery
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import Indexer, index_networks
-from chaintally.operators import changelog
-from chaintally.plans.defaults import NETWORK, REPLAY_BATCHES, new_warehouse, token_store, watched_indexer
+from chaintally.operators import changelog, deliveries, logs
+from chaintally.operators.contracts import only_contracts
+from chaintally.plans.defaults import NETWORK, REPLAY_BATCHES, START_HEIGHT, new_warehouse, token_store, watched_indexer
 from chaintally.schemas import ENVELOPE
 from chaintally.session import scratch_folder
 from chaintally.sources.blocks import read_blocks
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.settings import events_from_file
 from chaintally.sources.warehouse import Cursor, Warehouse
-from chaintally.streaming.indexer import follow_blocks
+from chaintally.streaming.aggregates import EventView
+from chaintally.streaming.indexer import follow_blocks, update_views
 from chaintally.streaming.live_views import BalancesView
-from chaintally.streaming.replay import CrashingWarehouse, replay_blocks
+from chaintally.streaming.records import BlockRecords
+from chaintally.streaming.replay import CrashingWarehouse, ForgetfulConsumer, replay_blocks
+
+# The events of the contracts around a token launch: a pool, a payer, a relay, grants and motions.
+LAUNCH_ABI = Path(__file__).parents[1] / "abis" / "launch.json"
 
 
 def _main_feed(data: Dataset) -> DataFrame:
@@ -37,6 +47,11 @@ def _cursor_columns(cursor: Cursor | None) -> dict[str, Column]:
     }
 
 
+def _live_events(store: EventStore) -> DataFrame:
+    signed = store.signed_stack().select("event_name", *ENVELOPE, "params", "sign")
+    return changelog.nets(signed).where("net > 0").withColumnRenamed("net", "net_sign")
+
+
 def index_token_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the watched contracts' token events from JSON block files in one run, and list the stored rows."""
     data = Dataset(spark, data_dir)
@@ -53,8 +68,84 @@ def stream_index_token_events(spark: SparkSession, data_dir: str) -> DataFrame:
     indexer = watched_indexer(data, new_warehouse(spark))
     for stream in replay_blocks(_main_feed(data), REPLAY_BATCHES):
         follow_blocks(indexer, stream).awaitTermination()
-    signed = indexer.store.signed_stack().select("event_name", *ENVELOPE, "params", "sign")
-    return changelog.nets(signed).where("net > 0").withColumnRenamed("net", "net_sign")
+    return _live_events(indexer.store)
+
+
+def index_from_height(spark: SparkSession, data_dir: str, start: int = START_HEIGHT) -> DataFrame:
+    """Backfill the history below a start height, follow the block stream from there on, and list the live events."""
+    data = Dataset(spark, data_dir)
+    store = token_store(data, new_warehouse(spark))
+    backfill(store, data.table("raw_logs").where(F.col("block_number") < start), data.watched)
+    indexer = Indexer(store, NETWORK, data.watched, from_block=start)
+    for stream in replay_blocks(_main_feed(data), REPLAY_BATCHES):
+        follow_blocks(indexer, stream).awaitTermination()
+    return _live_events(store)
+
+
+def stream_shared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let two streams, for the watched contracts and for all others, take turns to fill the same event tables."""
+    data = Dataset(spark, data_dir)
+    store = token_store(data, new_warehouse(spark))
+    first = Indexer(store, NETWORK, data.watched, stream_id="watched_events")
+    second = Indexer(store, NETWORK, data.watched.others(), stream_id="other_events")
+    # The second stream reads a replay of its own and stays one batch behind the first.
+    ahead, behind = (replay_blocks(_main_feed(data), REPLAY_BATCHES) for _ in range(2))
+    for streams in zip_longest(ahead, chain([None], behind)):
+        for indexer, stream in zip((first, second), streams, strict=True):
+            if stream is not None:
+                follow_blocks(indexer, stream).awaitTermination()
+
+    def written_by(indexer: Indexer) -> DataFrame:
+        events = only_contracts(_live_events(store), indexer.contracts).withColumns(_cursor_columns(indexer.cursor))
+        return events.select(F.lit(indexer.stream_id).alias("stream_id"), "*").drop("block_time", "cursor_hash")
+
+    return written_by(first).union(written_by(second))
+
+
+def stream_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a user's own aggregates current on the live indexer: one from its start, and one attached later."""
+    data = Dataset(spark, data_dir)
+    indexer = Indexer(token_store(data, new_warehouse(spark)), NETWORK)
+
+    def view(name: str, event_name: str, group_key: Column) -> EventView:
+        keys = {"contract": F.col("contract"), "group_key": group_key}
+        return EventView(indexer.store, name, event_name, keys, measures=["value"])
+
+    views = [
+        view("transfers_by_day", "Transfer", utc_day("block_time").cast("string")),
+        view("approvals_by_spender", "Approval", F.col("spender")),
+    ]
+    for batch, stream in enumerate(replay_blocks(_main_feed(data), REPLAY_BATCHES)):
+        follow_blocks(indexer, stream, views if batch else views[:1]).awaitTermination()
+    update_views(indexer.store, views)
+
+    def report(job: EventView) -> DataFrame:
+        job.register()
+        measures = "signed_count AS events", "value_sum AS total", "avg_value"
+        return spark.table(job.name).selectExpr(f"{literal(job.name)} AS view_name", *job.keys, *measures)
+
+    return reduce(DataFrame.union, map(report, views))
+
+
+def stream_block_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A recovery drill: stream per-block records to a consumer that stores them and once fails to acknowledge."""
+    data = Dataset(spark, data_dir)
+    root, feed = scratch_folder(spark, "warehouse"), _main_feed(data)
+    shape = deliveries.with_header(feed).select("delivery_id", "block_number", "block_time", "logs")
+    consumer = ForgetfulConsumer(new_warehouse(spark), dict(logs.decode_nested(shape, data.token_events).dtypes))
+
+    def follow(stream: DataFrame) -> None:
+        records = BlockRecords(Warehouse(spark, root), data.token_events, consumer, NETWORK, data.watched)
+        records.start(stream).awaitTermination()
+
+    for stream in replay_blocks(feed, REPLAY_BATCHES):
+        try:
+            follow(stream)
+        except StreamingQueryException as failure:
+            if ForgetfulConsumer.MESSAGE not in str(failure):
+                raise
+            follow(stream)
+    return consumer.records()
 
 
 def stream_resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +237,14 @@ def index_any_abi(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.selectExpr(*changelog.POSITION, "position", "contract", "table_name", param_name, "value")
 
 
+def index_json_abi(spark: SparkSession, data_dir: str, abi_file: Path = LAUNCH_ABI) -> DataFrame:
+    """Index the events of a JSON ABI file, however nested their types, and list one row per stored value."""
+    store = EventStore(new_warehouse(spark), events_from_file(abi_file))
+    backfill(store, Dataset(spark, data_dir).table("airdrop_logs"))
+    values = (logs.long_form(store.warehouse.stored(table), event) for event, table in store.tables.items())
+    return reduce(DataFrame.union, values).select(*changelog.POSITION, "path", "contract", "event_name", "value")
+
+
 def restart_from_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over a crashed writer's tables: roll back to its cursor, catch up from the logs, list the live events."""
     data = Dataset(spark, data_dir)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators import airdrops, approvals, calls, governance, history, ledger, logs
+from chaintally.operators import airdrop_trees, airdrops, approvals, calls, governance, history, ledger, logs
 from chaintally.sources.dataset import Dataset
 
 
@@ -84,6 +84,11 @@ def claim_status_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return airdrops.claimed_positions(data.decoded("Claim"), data.table("raw_transactions"), claim_function)
 
 
+def build_airdrop_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each token's holders into an airdrop: the root to publish, and every holder's proof and claim index."""
+    return airdrop_trees.airdrop_tree(Dataset(spark, data_dir).transfers())
+
+
 def current_owner_and_root(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each contract's current owner and airdrop root."""
     data = Dataset(spark, data_dir)
@@ -91,14 +96,15 @@ def current_owner_and_root(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signature_nonces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many signed approvals and delegations each account has used, from the calls and the logs they caused."""
+    """The least nonce that each signer's next message can carry, from signed calls, their logs and node replies."""
     data = Dataset(spark, data_dir)
     signers = {"permit": ("Approval", "owner"), "delegateBySig": ("DelegateChanged", "delegator")}
     effects = {}
     for function, (event, signer) in signers.items():
         decoded = logs.decode_event(data.logs(), data.token_entry(event))
         effects[data.token_entry(function)] = decoded.withColumnRenamed(signer, "account")
-    return approvals.used_nonces(effects, data.table("raw_transactions"))
+    replies = approvals.nonce_replies(data.table("contract_calls"), data.token_entry("nonces"))
+    return approvals.next_nonces(effects, data.table("raw_transactions"), replies)
 
 
 def contract_constants(spark: SparkSession, data_dir: str) -> DataFrame:

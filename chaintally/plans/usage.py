@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import activity, airdrops, trades
+from chaintally.session import scratch_table
 from chaintally.sources.dataset import Dataset
 
 
@@ -53,6 +54,12 @@ def transaction_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.swaps(data.decoded("Transfer"), data.table("raw_transactions"))
 
 
+def swap_price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily market prices and volumes of every traded token pair, from the chain's own swaps."""
+    data = Dataset(spark, data_dir)
+    return trades.price_candles(scratch_table(data.decoded("Transfer")), data.table("raw_transactions"))
+
+
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of accounts that pass one amount back and forth within a day, a sign of faked volume."""
     return trades.round_trips(Dataset(spark, data_dir).transfers())

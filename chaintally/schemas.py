@@ -50,3 +50,5 @@ INPUT_SCHEMAS = {
     "sync_status": """
         stream_id string, commit_seq bigint, block_number bigint, block_hash string, block_timestamp bigint""",
 }
+# A later export, of the airdrops of other tokens and the contracts around them.
+INPUT_SCHEMAS |= {"airdrop_logs": INPUT_SCHEMAS["raw_logs"], "airdrop_transactions": INPUT_SCHEMAS["raw_transactions"]}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,18 +15,28 @@ _WHILE_STORING = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
+# For each session that is storing tables: how many, and its settings from before the first.
+_STORING: dict[SparkSession, tuple[int, dict[str, str]]] = {}
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """Apply `_WHILE_STORING` for as long as any thread stores a table in this session."""
+
+    def count(change: int) -> None:
+        with _SETTINGS_LOCK:
+            tables, before = _STORING.pop(spark, None) or (0, {name: spark.conf.get(name) for name in _WHILE_STORING})
+            if tables + change:
+                _STORING[spark] = tables + change, before
+            for name, value in (_WHILE_STORING if tables + change else before).items():
+                spark.conf.set(name, value)
+
+    count(1)
     try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        count(-1)
 
 
 class Scratch:
@@ -46,11 +57,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self.release(*self._folders)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once, for use within the `with` block."""
         folder = scratch_folder(self._spark, "table")
-        with _settings(self._spark, _WHILE_STORING):
-            rows.write.parquet(folder, compression="zstd")
+        with _storing(rows.sparkSession):
+            rows.write.parquet(folder, partitionBy=partition_by, compression="zstd")
         table = self._spark.read.schema(rows.schema).parquet(folder)
         self._folders[table] = folder
         return table

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
@@ -116,11 +116,3 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Sequ
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
-
-
-def collect_settings(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Fetch a hand-maintained table, and fail if it has outgrown `limit` rows."""
-    fetched = rows.limit(limit + 1).collect()
-    if len(fetched) > limit:
-        raise ValueError(f"{what} has more than {limit} rows")
-    return fetched

@@ -22,9 +22,10 @@ def read_blocks(spark: SparkSession, path: str, file_format: str = "json") -> Da
 def stream_blocks(
     spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The deliveries below a folder as a stream. Files must be added in delivery order."""
+    """The deliveries below a folder as a stream. Spark takes the files in the order of their modification times."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, file_format, BLOCK_SCHEMA, **_OPTIONS, **limit)
+    # By default Spark would silently skip a late file that is a week older than the newest one.
+    return spark.readStream.load(path, file_format, BLOCK_SCHEMA, maxFileAge="36500d", **_OPTIONS, **limit)
 
 
 def from_height(blocks: DataFrame, network: str, start: int) -> DataFrame:

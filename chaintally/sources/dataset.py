@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_ABI, TOKEN_EVENTS, Catalog, Entry
 from chaintally.operators import changelog, labels, logs
+from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.schemas import ENVELOPE, INPUT_SCHEMAS
 from chaintally.sources import settings
-from chaintally.sources.tables import DEFAULT_PREFIX, event_table
+from chaintally.sources.tables import DEFAULT_PREFIX, Table, event_table
 from chaintally.sources.warehouse import Cursor, Warehouse
 
 # Transfers have a table of their own. The six other token events share one, in which `event_name`
@@ -51,24 +52,38 @@ class Dataset:
         return settings.catalog_from_table(self.table("abi_entries"))
 
     @cached_property
-    def watched(self) -> frozenset[str]:
-        """The addresses of the contracts to index."""
-        return settings.watch_list_from_table(self.table("watched_contracts"))
+    def _token_abi(self) -> Catalog:
+        return settings.catalog_from_table(self.table("abi_entries").where(F.col("abi_name") == TOKEN_ABI))
+
+    @cached_property
+    def watched(self) -> ContractSet:
+        """The contracts to index."""
+        return ContractSet.from_table(self.table("watched_contracts"))
 
     @property
     def token_events(self) -> list[Entry]:
         """The events of the token ABI."""
-        return self.catalog.events(TOKEN_ABI)
+        return self._token_abi.events()
 
     def token_entry(self, name: str) -> Entry:
         """One event or function of the token ABI."""
-        return self.catalog.entry(TOKEN_ABI, name)
+        return self._token_abi.entry(TOKEN_ABI, name)
 
     @cached_property
     def _warehouse(self) -> Warehouse | None:
         warehouse = Warehouse(self.spark, self.folder)
         return warehouse if warehouse.commit_seq else None
 
+    def _event_table(self, event: Entry) -> Table:
+        """The warehouse's table of an event: the one with the usual prefix, or else the only one with another."""
+        usual = event_table(event, DEFAULT_PREFIX)
+        ending = usual.name.removeprefix(DEFAULT_PREFIX)
+        found = [table for table in self._warehouse.tables() if table.name.endswith(ending)]
+        found = [table for table in found if table.columns == usual.columns]
+        if len(found) > 1 and usual.name not in (table.name for table in found):
+            raise ValueError(f"several tables hold {event.name} events: {[table.name for table in found]}")
+        return found[0] if len(found) == 1 else usual
+
     def cursor_history(self) -> DataFrame:
         """Every cursor that a stream of blocks or logs has saved."""
         if self._warehouse:
@@ -85,7 +100,7 @@ class Dataset:
 
     def watched_logs(self) -> DataFrame:
         """The exported logs of the watched contracts, repeats included."""
-        return logs.only_contracts(self.logs(), self.watched)
+        return only_contracts(self.logs(), self.watched)
 
     def decoded(self, event_name: str) -> DataFrame:
         """One token event of all contracts, decoded from the exported logs, each log once."""
@@ -94,7 +109,7 @@ class Dataset:
     def signed(self, event_name: str) -> DataFrame:
         """The stored rows of one token event, typed."""
         if self._warehouse:
-            return self._warehouse.stored(event_table(TOKEN_EVENTS[event_name], DEFAULT_PREFIX)).drop("month")
+            return self._warehouse.stored(self._event_table(TOKEN_EVENTS[event_name])).drop("month")
         if event_name == "Transfer":
             return self.table("evt_transfer")
         rows = self.table("evt_other").where(F.col("event_name") == event_name)

@@ -32,6 +32,10 @@ class Folder:
         names = (status.getPath().getName() for status in listed)
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def file_count(self) -> int:
+        """The number of files at any depth."""
+        return self._files.getContentSummary(self._locate("")).getFileCount()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         if self.exists(new_name):

@@ -1,33 +1,29 @@
-"""The hand-maintained inputs that shape a job's plan: the ABI catalogue, the watch list and cursors."""
+"""The hand-maintained inputs that shape a job's plan: the ABI catalogue and cursors."""
 
 from __future__ import annotations
 
-import logging
-import re
+import json
 from collections.abc import Iterable, Mapping, Sequence
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Catalog, Entry, Param
-from chaintally.session import collect_settings
 from chaintally.sources.warehouse import Cursor
 
-log = logging.getLogger(__name__)
-
-MAX_CATALOG_ENTRIES = 10_000
-MAX_WATCHED_CONTRACTS = 100_000
-_ADDRESS = re.compile("0x[0-9a-fA-F]{40}")
-
 
 def _params(described: Iterable[Mapping[str, Any]]) -> tuple[Param, ...]:
-    return tuple(Param(item.get("name") or "", item["type"], bool(item.get("indexed"))) for item in described)
+    return tuple(
+        Param(item.get("name") or "", item["type"], bool(item.get("indexed")), _params(item.get("components") or ()))
+        for item in described
+    )
 
 
 def catalog_from_table(abi_entries: DataFrame) -> Catalog:
-    """The catalogue in a table of ABI entries. An unsupported type is an error."""
-    rows = (row.asDict(recursive=True) for row in collect_settings(abi_entries, MAX_CATALOG_ENTRIES, "the catalogue"))
+    """The catalogue in a table of ABI entries, each of which becomes part of a plan. An unknown type is an error."""
+    rows = (row.asDict(recursive=True) for row in abi_entries.collect())
     return Catalog(
         Entry(
             entry_id=row["entry_id"],
@@ -55,19 +51,10 @@ def catalog_from_json(abi_name: str, items: Sequence[Mapping[str, Any]]) -> Cata
     return Catalog(entries)
 
 
-def watch_list(entries: Iterable[str | None]) -> frozenset[str]:
-    """The well-formed addresses among `entries`, in lower case. The others are reported and ignored."""
-    entries = set(entries)
-    valid = {entry for entry in entries if entry and _ADDRESS.fullmatch(entry)}
-    if valid != entries:
-        log.warning("ignoring contract list entries that are not addresses: %s", sorted(entries - valid, key=str))
-    return frozenset(address.lower() for address in valid)
-
-
-def watch_list_from_table(watched_contracts: DataFrame) -> frozenset[str]:
-    """The watch list in the `address` column of a table."""
-    rows = collect_settings(watched_contracts.select("address"), MAX_WATCHED_CONTRACTS, "the watch list")
-    return watch_list(row.address for row in rows)
+def events_from_file(path: Path) -> list[Entry]:
+    """The events of a JSON ABI file, whose name becomes that of the ABI."""
+    events = [item for item in json.loads(path.read_text()) if item.get("type") == "event"]
+    return catalog_from_json(path.stem, events).events()
 
 
 def cursor_from_table(sync_status: DataFrame, stream_id: str) -> Cursor | None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
@@ -17,23 +17,30 @@ from chaintally.functions.times import utc_month
 from chaintally.operators import changelog
 
 DEFAULT_PREFIX = "evt"
-# A write known to be this small goes to one file per month without a shuffle.
-SMALL_WRITE_ROWS = 50_000
-# A larger write keeps spans of this many consecutive blocks together.
+# A write keeps spans of this many consecutive blocks together.
 BLOCKS_PER_SPAN = 4096
+DEFAULT_BUCKETS = 16
+
+
+def by_block_span(rows: DataFrame, *first: str) -> DataFrame:
+    """Cluster rows by the `first` columns and span. Spark splits crowded spans and merges sparse ones."""
+    return rows.withColumn("_span", F.floor(F.col("block_number") / BLOCKS_PER_SPAN)).hint("rebalance", *first, "_span")
 
 
 @dataclass(frozen=True)
 class Table:
     """An append-only table. `columns` maps each name to its Spark SQL type.
 
-    A table with a `block_time` or `month` is partitioned by month. Its files are sorted by `keys`,
-    or without keys by position on the chain.
+    A table with `bucket_keys` is partitioned by their hash into `buckets` folders, so that a few keys
+    can be read alone. Another with a `block_time` or `month` is partitioned by month. Files are
+    sorted by `keys`, or without keys by position on the chain.
     """
 
     name: str
     columns: Mapping[str, str]
     keys: Sequence[str] = ()
+    bucket_keys: Sequence[str] = field(default=(), kw_only=True)
+    buckets: int = field(default=DEFAULT_BUCKETS, kw_only=True)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\W_][\w$-]*", self.name):
@@ -53,37 +60,42 @@ class Table:
     @property
     def stored_columns(self) -> dict[str, str]:
         """`columns` and those that the table adds on writing."""
+        if self.bucket_keys:
+            return {**self.columns, "bucket": "int"}
         return {**self.columns, "month": "int"} if "block_time" in self.columns else dict(self.columns)
 
     @property
     def partition_columns(self) -> list[str]:
         """The columns that become folders."""
-        return ["month"] if "month" in self.stored_columns else []
+        return ["bucket"] if self.bucket_keys else ["month"] if "month" in self.stored_columns else []
+
+    def bucket(self) -> Column:
+        """The bucket of a row that has the `bucket_keys`."""
+        return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.buckets)).cast("int")
 
     def fill_in(self, rows: DataFrame, commit_seq: int) -> DataFrame:
         """Add the columns that the table provides itself."""
+        if self.bucket_keys:
+            return rows.withColumn("bucket", self.bucket())
         return rows.withColumn("month", utc_month("block_time")) if "block_time" in self.columns else rows
 
-    def arrange(self, rows: DataFrame, row_count: int | None) -> DataFrame:
-        """Reduce `rows` to the stored columns, and cluster and sort them into files."""
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that each task writes few files, of even size."""
+        if self.bucket_keys:
+            return rows.hint("rebalance", "bucket")
+        return by_block_span(rows) if "block_number" in self.columns else rows
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Reduce `rows` to the stored columns, in the order of the files."""
         order = self.keys or [name for name in changelog.POSITION if name in self.columns]
-        if row_count is not None and row_count <= SMALL_WRITE_ROWS:
-            rows = rows.coalesce(1)
-        elif "block_number" in order:
-            # Adaptive execution splits a crowded span and merges sparse ones into files of even size.
-            rows = rows.withColumn("_span", F.floor(F.col("block_number") / BLOCKS_PER_SPAN)).hint("rebalance", "_span")
         casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.stored_columns.items()]
         typed, sort_columns = rows.selectExpr(*casts), [*self.partition_columns, *order]
         return typed.sortWithinPartitions(*sort_columns) if sort_columns else typed
 
     def condense(self, stored: DataFrame) -> DataFrame:
-        """Fewer rows that can take the place of any part of the stored ones."""
+        """Fewer rows that can take the place of all the stored ones."""
         return stored
 
-    def condense_all(self, stored: DataFrame) -> DataFrame:
-        """Possibly still fewer rows, that can take the place of all the stored ones."""
-        return self.condense(stored)
-
     def current(self, stored: DataFrame) -> DataFrame:
         """What all the stored rows together mean to a reader."""
         return self.condense(stored)
@@ -114,13 +126,10 @@ class KeyedTable(Table):
     def condense(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]
         newest = F.max(F.struct("version", "deleted", *values)).alias("newest")
-        return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
-
-    def condense_all(self, stored: DataFrame) -> DataFrame:
-        return self.condense(stored).where(~F.col("deleted"))
+        return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").where("NOT deleted")
 
     def current(self, stored: DataFrame) -> DataFrame:
-        return self.condense_all(stored).select(*self.columns)
+        return self.condense(stored).select(*self.columns)
 
 
 @dataclass(frozen=True)

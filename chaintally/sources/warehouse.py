@@ -5,16 +5,19 @@
     <root>/sync_status/<commit>.json
 
 Spark writes each append to a new *segment* folder. Once all of a batch's writes have succeeded, one
-row is added to the status table, listing the valid segments and every stream's cursor. Readers go
-by the last row, so a half-written batch is never seen and a cursor is never ahead of its data.
+row is added to the status table, naming the new segments and every stream's cursor. Readers go by
+that table, so a half-written batch is never seen and a cursor is never ahead of its data.
 Nothing is overwritten or deleted. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import pairwise
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,16 +28,20 @@ from chaintally.sources.files import Folder
 from chaintally.sources.tables import Table
 
 STATUS_TABLE = "sync_status"
-SMALL_SEGMENT_ROWS = 5_000_000
-MAX_SMALL_SEGMENTS = 24
-MAX_BLOCK_RANGES = 64
+# Every so many commits, the status row lists all valid segments, so that opening reads only the rows since.
+FULL_LIST_EVERY = 50
+# Block ranges become one filter each. Beyond this many, the closest neighbours are merged.
+BLOCK_RANGES = 64
 
 BlockRange = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class Cursor:
-    """How far a stream has come. `position` is the last delivery or batch that it has applied."""
+    """How far a stream has come. `position` is the last delivery or batch that it has applied.
+
+    A cursor is `adopted` if another writer saved it, whose tables may hold rows beyond it.
+    """
 
     stream_id: str
     block_number: int | None = None
@@ -42,6 +49,7 @@ class Cursor:
     block_timestamp: int | None = None
     position: int | None = None
     network: str | None = None
+    adopted: bool = False
     commit_seq: int = field(default=0, compare=False)
 
 
@@ -66,22 +74,22 @@ class Segment:
 class Write:
     """Rows to append to a table, possibly in place of some of its segments.
 
-    For cached rows, `row_count` may give their number, which spares a small write its shuffle.
+    Rows that are already `clustered` by block are not shuffled again.
     """
 
     table: Table
     rows: DataFrame
-    row_count: int | None = None
     replaces: Sequence[Segment] = ()
+    clustered: bool = False
 
 
-def extent(rows: DataFrame) -> tuple[int, list[BlockRange]]:
-    """The number of `rows`, and a few ranges that cover their blocks. One very late row gets a range of its own."""
-    summary = [F.expr(sql) for sql in ("count(*) AS size", "min(block_number) AS low", "max(block_number) AS high")]
-    parts = rows.groupBy(F.shiftright("block_number", 20)).agg(*summary).orderBy("low").take(MAX_BLOCK_RANGES + 1)
-    if len(parts) > MAX_BLOCK_RANGES:
-        parts = rows.agg(*summary).take(1)
-    return sum(part.size for part in parts), [(part.low, part.high) for part in parts]
+def block_ranges(rows: DataFrame) -> list[BlockRange]:
+    """A few ranges that cover the blocks of `rows` and leave out the widest gaps between them."""
+    per_million = rows.groupBy(F.shiftright("block_number", 20)).agg(F.min("block_number"), F.max("block_number"))
+    parts = sorted((low, high) for _, low, high in per_million.collect())
+    by_gap = sorted(range(1, len(parts)), key=lambda later: parts[later - 1][1] - parts[later][0])
+    cuts = sorted({0, *by_gap[: BLOCK_RANGES - 1], len(parts)})
+    return [(parts[first][0], parts[end - 1][1]) for first, end in pairwise(cuts)]
 
 
 class Warehouse:
@@ -90,9 +98,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        saved = self.folder.children(STATUS_TABLE)
-        self.commit_seq = int(saved[-1].removesuffix(".json")) if saved else 0
-        self._segments, self._cursors = self._load_status(self.commit_seq) if saved else ([], {})
+        self.commit_seq = self._last_commit()
+        self._segments: list[Segment] = []
+        self._cursors: dict[str, Cursor] = {}
+        for commit_seq in range(max(1, self.commit_seq - self.commit_seq % FULL_LIST_EVERY), self.commit_seq + 1):
+            self._advance(self._status(commit_seq))
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and fail if one exists with another definition."""
@@ -119,13 +129,13 @@ class Warehouse:
         own = (segment for segment in self._segments if segment.table == table.name)
         return [segment for segment in own if blocks is None or segment.overlaps(blocks)]
 
-    def row_count(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> int:
-        """The number of rows in those segments. Reads no data."""
-        return sum(segment.row_count for segment in self.segments(table, blocks))
+    def cursors(self) -> list[Cursor]:
+        """The cursors of all streams."""
+        return list(self._cursors.values())
 
     def cursor(self, stream_id: str, commit_seq: int | None = None) -> Cursor | None:
         """A stream's cursor, now or as of an earlier commit."""
-        return (self._cursors if commit_seq is None else self._load_status(commit_seq)[1]).get(stream_id)
+        return (self._cursors if commit_seq is None else _cursors_in(self._status(commit_seq))).get(stream_id)
 
     def cursor_history(self) -> DataFrame:
         """Every cursor that was ever saved."""
@@ -144,34 +154,42 @@ class Warehouse:
         """The table's content after cancels, upserts or partial sums are resolved."""
         return table.current(self.stored(table))
 
+    def in_buckets_of(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows of a bucketed table in the buckets that `keys` fall into. No other file is opened."""
+        touched = [bucket for (bucket,) in keys.select(table.bucket()).distinct().collect()]
+        return self.stored(table).where(F.col("bucket").isin(touched)).drop("bucket")
+
     def stored_for(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of `keys` in all of its columns."""
-        return self.stored(table).join(keys, keys.columns, "left_semi")
+        """The stored rows of a bucketed table whose bucket keys are among `keys`."""
+        return self.in_buckets_of(table, keys).join(keys, list(table.bucket_keys), "left_semi")
 
     def appended(self, table: Table, commits: Iterable[int]) -> DataFrame:
         """The rows that the given commits appended, also if they have been compacted since."""
-        written = (segment for seq in commits for segment in self._load_status(seq)[0] if segment.commit_seq == seq)
+        written = (Segment(**saved) for commit_seq in commits for saved in self._status(commit_seq)["added"])
         return self._scan(table, [s for s in written if s.table == table.name and not s.is_rewrite])
 
     def commit(self, writes: Sequence[Write], cursor: Cursor | None = None) -> None:
         """Run the writes side by side, then publish them and the cursor at once. On failure publish nothing."""
-        written = [segment for segment in concurrently(self.spark, self.write_segment, writes) if segment.row_count]
-        replaced = {segment.folder for write in writes for segment in write.replaces}
-        segments = [segment for segment in self._segments if segment.folder not in replaced] + written
+        added = [segment for segment in concurrently(self.spark, self.write_segment, writes) if segment.row_count]
+        removed = [segment.folder for write in writes for segment in write.replaces]
         commit_seq, cursors = self.commit_seq + 1, dict(self._cursors)
         if cursor is not None:
             cursors[cursor.stream_id] = replace(cursor, commit_seq=commit_seq)
-        if (segments, cursors) == (self._segments, self._cursors):
+        if not added and not removed and cursors == self._cursors:
             return
-        status = {"cursors": list(map(asdict, cursors.values())), "segments": list(map(asdict, segments))}
+        status = {"cursors": list(map(asdict, cursors.values())), "added": list(map(asdict, added)), "removed": removed}
+        if commit_seq % FULL_LIST_EVERY == 0:
+            status["earlier"] = list(map(asdict, self._segments))
         self.folder.create_json(_status_file(commit_seq), {"commit_seq": commit_seq, **status})
-        self.commit_seq, self._segments, self._cursors = commit_seq, segments, cursors
+        self.commit_seq = commit_seq
+        self._advance(status)
 
     def write_segment(self, write: Write) -> Segment:
         """Write rows to a new folder, which readers ignore until a commit lists it."""
         table, commit_seq = write.table, self.commit_seq + 1
         folder = f"{table.name}/segment={commit_seq:010d}-{uuid.uuid4().hex[:12]}"
-        rows = table.arrange(table.fill_in(write.rows, commit_seq), write.row_count)
+        rows = table.fill_in(write.rows, commit_seq)
+        rows = table.arrange(rows if write.clustered else table.cluster(rows))
         ends = {"first_block": "min(block_number)", "last_block": "max(block_number)"}
 
         def save(observed: DataFrame) -> None:
@@ -183,16 +201,7 @@ class Warehouse:
     def compact(self, tables: Sequence[Table]) -> None:
         """Rewrite whole tables in condensed form."""
         filled = [(table, segments) for table in tables if (segments := self.segments(table))]
-        self.commit([Write(table, table.condense_all(self.stored(table)), replaces=old) for table, old in filled])
-
-    def merge_small_segments(self, tables: Sequence[Table]) -> None:
-        """Condense the small segments that a stream leaves behind, once a table has many of them."""
-        rewrites = []
-        for table in tables:
-            small = [segment for segment in self.segments(table) if segment.row_count < SMALL_SEGMENT_ROWS]
-            if len(small) > MAX_SMALL_SEGMENTS:
-                rewrites.append(Write(table, table.condense(self._scan(table, small)), replaces=small))
-        self.commit(rewrites)
+        self.commit([Write(table, table.condense(self.stored(table)), replaces=old) for table, old in filled])
 
     def unused_folders(self) -> list[str]:
         """The segments that failed or were compacted away. Only readers of an older commit still need them."""
@@ -208,10 +217,29 @@ class Warehouse:
         paths = [self.folder.path(segment.folder) for segment in segments]
         return reader.option("basePath", self.folder.path(table.name)).parquet(*paths).select(*columns)
 
-    def _load_status(self, commit_seq: int) -> tuple[list[Segment], dict[str, Cursor]]:
-        status = self.folder.read_json(_status_file(commit_seq))
-        cursors = {saved["stream_id"]: Cursor(**saved) for saved in status["cursors"]}
-        return [Segment(**saved) for saved in status["segments"]], cursors
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so a search by doubling and halving finds the last without a listing."""
+
+        def is_missing(commit_seq: int) -> bool:
+            return not self.folder.exists(_status_file(commit_seq))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _status(self, commit_seq: int) -> dict[str, Any]:
+        return self.folder.read_json(_status_file(commit_seq))
+
+    def _advance(self, status: dict[str, Any]) -> None:
+        earlier = [Segment(**saved) for saved in status["earlier"]] if "earlier" in status else self._segments
+        removed, added = set(status["removed"]), [Segment(**saved) for saved in status["added"]]
+        self._segments = [segment for segment in earlier if segment.folder not in removed] + added
+        self._cursors = _cursors_in(status)
+
+
+def _cursors_in(status: dict[str, Any]) -> dict[str, Cursor]:
+    return {saved["stream_id"]: Cursor(**saved) for saved in status["cursors"]}
 
 
 def _definition_file(table_name: str) -> str:

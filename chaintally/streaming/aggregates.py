@@ -10,10 +10,11 @@ from pyspark.sql.types import StructType
 
 from chaintally.abi import Entry
 from chaintally.functions import amounts, times
+from chaintally.jobs.event_store import EventStore
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.logs import decode
 from chaintally.sources.tables import Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, extent
+from chaintally.sources.warehouse import Warehouse, Write, block_ranges
 from chaintally.streaming.job import Hold, StreamJob
 
 
@@ -50,6 +51,20 @@ class MaterializedView(StreamJob):
         return amounts.as_text(self.warehouse.current(self.states)).withColumns(averages)
 
 
+class EventView(MaterializedView):
+    """A `MaterializedView` of one event table, to attach to the indexer at any time.
+
+    It first takes in the rows that are already stored, and then each batch's inserts and cancels.
+    """
+
+    def __init__(
+        self, store: EventStore, name: str, event_name: str, keys: Mapping[str, Column], measures: Sequence[str]
+    ):
+        self.event_name = event_name
+        schema = store.warehouse.stored(store.tables[store.event(event_name)], blocks=[]).schema
+        super().__init__(store.warehouse, name, schema, keys, measures)
+
+
 class HourlyEventCounts(StreamJob):
     """Each contract's decodable events per hour, from a stream of logs that may be late or repeated."""
 
@@ -64,10 +79,10 @@ class HourlyEventCounts(StreamJob):
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         decoded = decode(batch, self.events).withColumn("hour_start", times.utc_hour("block_time"))
         arriving = hold(decoded.select(*POSITION, *self.counts.keys).distinct())
-        size, blocks = extent(arriving)
-        new = hold(arriving.join(self.warehouse.stored(self.seen, blocks), list(POSITION), "left_anti"))
+        seen = self.warehouse.stored(self.seen, block_ranges(arriving))
+        new = hold(arriving.join(seen, list(POSITION), "left_anti"))
         measures = [F.count("*").alias("events"), F.max("block_number").alias("last_block")]
-        return [Write(self.seen, new, size), Write(self.counts, new.groupBy(*self.counts.keys).agg(*measures))]
+        return [Write(self.seen, new), Write(self.counts, new.groupBy(*self.counts.keys).agg(*measures))]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.counts)

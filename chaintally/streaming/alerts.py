@@ -12,7 +12,7 @@ from chaintally.operators.labels import is_service
 from chaintally.operators.logs import decode_event
 from chaintally.operators.lookup import lookup
 from chaintally.sources.tables import Table
-from chaintally.sources.warehouse import Warehouse, Write, extent
+from chaintally.sources.warehouse import Warehouse, Write, block_ranges
 from chaintally.streaming.job import Hold, StreamJob
 
 _TRANSACTION = {"block_number": "bigint", "transaction_hash": "string"}
@@ -42,19 +42,20 @@ class ApprovalAlerts(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = hold(batch.distinct())
-        size, blocks = extent(arriving)
+        blocks = block_ranges(arriving)
         senders = arriving.where("tx_from IS NOT NULL").select(*self.senders.columns)
         unlimited = arriving.where("tx_from IS NULL").select(*_APPROVAL)
-        labelled = lookup(unlimited, self.spender_labels, ["spender"], fact_count=size)
-        suspects = hold(labelled.where(~is_service("spender_label")))
-        alerts = (
+        suspects = hold(lookup(unlimited, self.spender_labels, ["spender"]).where(~is_service("spender_label")))
+        waiting = hold(
             suspects.unionByName(self.warehouse.stored(self.suspects, blocks))
             .join(self.warehouse.stored(self.alerts, blocks), list(POSITION), "left_anti")
-            .join(senders.unionByName(self.warehouse.stored(self.senders, blocks)), list(_TRANSACTION))
             .dropDuplicates(list(POSITION))
-            .withColumn("relayed", F.col("tx_from") != F.col("owner"))
         )
-        return [Write(self.suspects, suspects, size), Write(self.senders, senders, size), Write(self.alerts, alerts)]
+        # Every transaction's sender is stored, but only those in the blocks of waiting suspects are read again.
+        known = senders.unionByName(self.warehouse.stored(self.senders, block_ranges(waiting)))
+        needed = known.join(waiting.select(*_TRANSACTION).distinct(), list(_TRANSACTION), "left_semi").distinct()
+        alerts = lookup(waiting, needed, list(_TRANSACTION), "inner").withColumn("relayed", F.expr("tx_from != owner"))
+        return [Write(self.suspects, suspects), Write(self.senders, senders), Write(self.alerts, alerts)]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.alerts)

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from chaintally.abi import Entry
 from chaintally.operators import deliveries, logs
+from chaintally.operators.contracts import ContractSet
 from chaintally.schemas import NESTED_LOGS_TYPE
 from chaintally.sources.tables import Table
 from chaintally.sources.warehouse import Warehouse, Write
@@ -24,7 +23,7 @@ class ConfirmedEvents(StreamJob):
     """
 
     def __init__(
-        self, warehouse: Warehouse, event: Entry, contracts: Collection[str] | None, depth: int, name: str = "confirmed"
+        self, warehouse: Warehouse, event: Entry, contracts: ContractSet | None, depth: int, name: str = "confirmed"
     ):
         if depth < 1:
             raise ValueError("the confirmation depth must be at least 1")
@@ -36,10 +35,10 @@ class ConfirmedEvents(StreamJob):
         super().__init__(warehouse, name, [self.waiting, self.released])
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
-        arriving = logs.prune_nested(deliveries.with_header(batch), [self.event], self.contracts)
-        arriving = arriving.select(*_DELIVERY, "header.timestamp", "logs")
+        arriving = deliveries.with_header(batch).select(*_DELIVERY, "header.timestamp", "logs")
+        arriving = logs.prune_nested(arriving, [self.event], self.contracts)
         pending = hold(self.warehouse.stored(self.waiting).union(arriving))
-        verdicts = deliveries.confirmations(pending, self.depth, pending.count())
+        verdicts = deliveries.confirmations(pending, self.depth)
         decided = hold(pending.join(verdicts, ["network", "delivery_id"]))
         released = decided.where("state = 'released'").selectExpr(
             *_DELIVERY, "timestamp_seconds(timestamp) AS block_time", "decided_by AS released_by", "logs"

@@ -7,24 +7,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from chaintally.jobs.event_store import QUARANTINE
 from chaintally.jobs.indexer import Indexer
+from chaintally.streaming.aggregates import EventView
 from chaintally.streaming.job import start_query
 from chaintally.streaming.live_views import LiveEventView
 
+View = LiveEventView | EventView
 
-def index_batch(indexer: Indexer, blocks: DataFrame, views: Sequence[LiveEventView] = ()) -> None:
-    """Apply deliveries, then pass the new and retracted events on to `views` of the same warehouse."""
-    store = indexer.store
-    indexer.apply(blocks)
+
+def update_views(store: EventStore, views: Sequence[View]) -> None:
+    """Pass the events that were stored or retracted since their last update on to `views` of the same warehouse."""
     for view in views:
         view.catch_up(store.tables[store.event(view.event_name)])
-    store.warehouse.merge_small_segments([*store.tables.values(), QUARANTINE])
+
+
+def index_batch(indexer: Indexer, blocks: DataFrame, views: Sequence[View] = ()) -> None:
+    """Apply deliveries, then update `views`."""
+    indexer.apply(blocks)
+    update_views(indexer.store, views)
 
 
 def follow_blocks(
-    indexer: Indexer, blocks: DataFrame, views: Sequence[LiveEventView] = (), poll: str | None = None
+    indexer: Indexer, blocks: DataFrame, views: Sequence[View] = (), poll: str | None = None
 ) -> StreamingQuery:
-    """Index a stream of deliveries. After a stop at any point, starting again loses and doubles nothing."""
+    """Index a stream of deliveries. After a stop at any point, starting again loses and doubles nothing.
+
+    Views catch up first, so a newly attached one is filled even if no further block arrives.
+    """
     warehouse = indexer.store.warehouse
+    update_views(indexer.store, views)
     return start_query(blocks, warehouse, indexer.stream_id, lambda batch, _: index_batch(indexer, batch, views), poll)

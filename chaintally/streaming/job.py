@@ -51,6 +51,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result as of the last committed batch."""
 
+    def register(self) -> None:
+        """Offer that result to SQL, as a temporary view under the job's name."""
+        self.read().createOrReplaceTempView(f"`{self.name}`")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless this or a later one has been committed."""
         saved = self.warehouse.cursor(self.name)
@@ -59,7 +63,6 @@ class StreamJob(ABC):
         with ExitStack() as held:
             writes = self.writes(batch, lambda rows: held.enter_context(cached(rows)))
             self.warehouse.commit(writes, Cursor(self.name, position=batch_id))
-        self.warehouse.merge_small_segments(self.tables)
 
     def start(self, stream: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Feed the job from a stream, carrying on where it stopped."""

@@ -14,8 +14,8 @@ from chaintally.operators import activity, changelog, ledger
 from chaintally.operators.governance import DELEGATE
 from chaintally.operators.ledger import HOLDING
 from chaintally.operators.lookup import lookup
-from chaintally.sources.tables import KeyedTable, Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, extent
+from chaintally.sources.tables import DEFAULT_BUCKETS, KeyedTable, Table, TotalsTable
+from chaintally.sources.warehouse import Warehouse, Write, block_ranges
 from chaintally.streaming.job import Hold, StreamJob
 
 
@@ -23,6 +23,8 @@ class LiveEventView(StreamJob):
     """Tracks every event's net, and tells the view only when one comes to life or ends.
 
     That is what makes a double insert count once, and a cancel harmless that comes before its row.
+    State by account lies in `buckets` folders, of which a batch opens only those it touches. Choose
+    their number when the view is created, so that each stays within a few gigabytes.
     """
 
     event_name: str
@@ -38,13 +40,12 @@ class LiveEventView(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = hold(changelog.nets(changelog.complete(batch.select(*self.nets.keys, "sign"))))
-        size, blocks = extent(arriving)
-        if not size:
+        if not (blocks := block_ranges(arriving)):
             return []
         changes = hold(changelog.liveness_changes(self.warehouse.stored(self.nets, blocks).drop("month"), arriving))
         # Counting also gives Spark the size of the changes, so it broadcasts a small batch's keys to the stored side.
         updates = self.updates(changes, hold) if changes.count() else []
-        return [Write(self.nets, arriving, size), *updates]
+        return [Write(self.nets, arriving), *updates]
 
 
 class BalancesView(LiveEventView):
@@ -52,8 +53,8 @@ class BalancesView(LiveEventView):
 
     event_name = "Transfer"
 
-    def __init__(self, warehouse: Warehouse, name: str = "balances"):
-        self.balances = BalanceTable(warehouse, name)
+    def __init__(self, warehouse: Warehouse, name: str = "balances", buckets: int = DEFAULT_BUCKETS):
+        self.balances = BalanceTable(warehouse, name, buckets)
         super().__init__(warehouse, name, self.balances.table)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
@@ -72,12 +73,14 @@ class ActiveBalanceView(LiveEventView):
 
     event_name = "Transfer"
 
-    def __init__(self, warehouse: Warehouse, name: str = "active_balance"):
+    def __init__(self, warehouse: Warehouse, name: str = "active_balance", buckets: int = DEFAULT_BUCKETS):
         token_day = {"contract": "string", "day": "date"}
         self.account_days = TotalsTable(
             f"{name}_account_days",
             token_day | {"account": "string", "legs": "bigint", "change": amounts.TYPE},
             keys=(*HOLDING, "day"),
+            bucket_keys=HOLDING,
+            buckets=buckets,
         )
         states = {"active_accounts": "bigint", "balance_sum": amounts.TYPE}
         self.states = TotalsTable(name, token_day | states, keys=tuple(token_day))
@@ -89,7 +92,7 @@ class ActiveBalanceView(LiveEventView):
             .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
             .agg(F.sum("sign").alias("legs"), amounts.total("change").alias("change"))
         )
-        old_days = self.warehouse.stored_for(self.account_days, ledger.legs(changes).select(*HOLDING).distinct())
+        old_days = self.warehouse.stored_for(self.account_days, new_days.select(*HOLDING))
         # Each touched account's days are evaluated twice: as they were, to take out, and as they are, to put in.
         weight = F.col("weight")
         difference = (
@@ -117,23 +120,28 @@ class VotesView(LiveEventView):
 
     event_name = "DelegateVotesChanged"
 
-    def __init__(self, warehouse: Warehouse, name: str = "votes"):
-        self.latest = KeyedTable(name, TOKEN_EVENTS[self.event_name].column_types, DELEGATE)
-        super().__init__(warehouse, name, self.latest)
+    def __init__(self, warehouse: Warehouse, name: str = "votes", buckets: int = DEFAULT_BUCKETS):
+        columns, layout = TOKEN_EVENTS[self.event_name].column_types, {"bucket_keys": DELEGATE, "buckets": buckets}
+        by_delegate = tuple(dict.fromkeys([*DELEGATE, *columns]))
+        self.latest = KeyedTable(name, columns, DELEGATE, **layout)
+        self.history = TotalsTable(f"{name}_history", columns | {"net": "bigint"}, by_delegate, **layout)
+        super().__init__(warehouse, name, self.latest, self.history)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
         current = self.latest.current(self.warehouse.stored_for(self.latest, changes.select(*DELEGATE).distinct()))
         contenders = changes.unionByName(current.withColumn("sign", F.lit(1))).withColumn("net", F.lit(0))
         ended = changes.where("sign < 0").select(*DELEGATE)
         if not ended.isEmpty():
-            # Only a retraction can bring an older event back, so only then is the history read.
-            history, size = self.warehouse.stored(self.nets), self.warehouse.row_count(self.nets)
-            older = lookup(history, ended.distinct(), DELEGATE, "inner", size)
+            # Only a retraction can bring an older event back, so only then is that delegate's history read.
+            older = lookup(self.warehouse.in_buckets_of(self.history, ended), ended.distinct(), DELEGATE, "inner")
             contenders = contenders.unionByName(older, allowMissingColumns=True)
         events = contenders.groupBy(*self.nets.keys).agg(F.expr("coalesce(min(sign), sum(net)) AS sign"))
         last_live = F.max(F.when(F.col("sign") > 0, F.struct(*changelog.chain_order(events, DELEGATE))))
         upserts = events.groupBy(*DELEGATE).agg(last_live.alias("event"))
-        return [Write(self.latest, upserts.selectExpr(*DELEGATE, "event.*", "event IS NULL AS deleted"))]
+        return [
+            Write(self.latest, upserts.selectExpr(*DELEGATE, "event.*", "event IS NULL AS deleted")),
+            Write(self.history, changes.withColumnRenamed("sign", "net")),
+        ]
 
     def read(self) -> DataFrame:
         return self.warehouse.current(self.latest).selectExpr(*DELEGATE, "new_balance AS votes", "block_number")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chaintally.session import scratch_folder
 from chaintally.sources.blocks import stream_blocks
 from chaintally.sources.files import Folder
+from chaintally.sources.tables import Table
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 
@@ -18,7 +19,8 @@ def replay_rows(rows: DataFrame, batches: int) -> DataFrame:
     """A stream that deals out a table's rows over that many batches, so copies and cancels arrive apart."""
     spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, "replay")
     rows.withColumn("_pile", F.monotonically_increasing_id() % batches).write.partitionBy("_pile").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    written = Folder(spark, folder)
+    files = written.file_count() - written.exists("_SUCCESS")
     options = {"maxFilesPerTrigger": max(1, math.ceil(files / batches)), "recursiveFileLookup": True}
     return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
 
@@ -48,6 +50,27 @@ class CrashingWarehouse(Warehouse):
         if cursor is None or self.commit_seq < self.good_commits:
             super().commit(writes, cursor)
             return
-        for write in writes[: math.ceil(len(writes) / 2)]:
+        for write in writes[: len(writes) // 2]:
             self.write_segment(write)
         raise InterruptedError(self.MESSAGE)
+
+
+class ForgetfulConsumer:
+    """For recovery drills: stores every batch of block records once, but fails before acknowledging its first."""
+
+    MESSAGE = "recovery drill: stopping before the acknowledgement"
+
+    def __init__(self, warehouse: Warehouse, columns: Mapping[str, str]):
+        self._warehouse, self._table = warehouse, Table("block_records", columns)
+        warehouse.create(self._table)
+
+    def __call__(self, records: DataFrame, last_delivery: int) -> None:
+        stored = self._warehouse.cursor(self._table.name)
+        if stored is None or stored.position < last_delivery:
+            self._warehouse.commit([Write(self._table, records)], Cursor(self._table.name, position=last_delivery))
+        if stored is None:
+            raise InterruptedError(self.MESSAGE)
+
+    def records(self) -> DataFrame:
+        """What has been stored."""
+        return self._warehouse.stored(self._table).select(*self._table.columns)

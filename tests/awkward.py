@@ -10,6 +10,7 @@ import random
 from chaintally.abi import TOKEN_EVENTS
 from tests import chain
 from tests.chain import CATALOG, FEBRUARY, MAX, ZERO, address, digest
+from tests.nested import LAUNCH_EVENTS, random_log
 
 DAY = 86400
 CONTRACTS = [address(0xC0 + number) for number in range(3)]
@@ -182,4 +183,5 @@ def write_awkward_dataset(folder, seed: int = 1) -> str:
         account_labels=[*labels, (ACCOUNTS[-3], "thief", chain.moment(0))],
         watched_contracts=[(text, None) for text in watched],
         sync_status=cursors * 2,
+        airdrop_logs=[chain.raw_log(random_log(maker, event)[0], block) for block, event in enumerate(LAUNCH_EVENTS)],
     )

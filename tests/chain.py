@@ -19,13 +19,14 @@ TRANSFER = TOKEN_EVENTS["Transfer"]
 _MORE_ENTRIES = [
     ("token", "view", "balanceOf", "address account", "uint256"),
     ("token", "view", "getVotes", "address account", "uint256"),
+    ("token", "view", "nonces", "address owner", "uint256"),
     ("token", "view", "totalSupply", "", "uint256"),
     ("token", "view", "name", "", "string"),
     ("token", "view", "checkpoints", "address account, uint32 pos", "uint32 fromBlock, uint224 votes"),
     ("token", "write", "transfer", "address recipient, uint256 amount", "bool"),
     ("token", "write", "claimTokens", "uint256 amount, address delegate, bytes32[] merkleProof", ""),
     ("token", "write", "permit", "address, address, uint256, uint256, uint8, bytes32, bytes32", ""),
-    ("token", "write", "delegateBySig", "address, uint256, uint256, uint8, bytes32, bytes32", ""),
+    ("token", "write", "delegateBySig", "address, uint256 nonce, uint256, uint8, bytes32, bytes32", ""),
     ("collectible", "event", "Transfer", "address from indexed, address to indexed, uint256 tokenID indexed", ""),
     ("diary", "event", "Noted", "string tag indexed, string text, uint8 mood, bool open, bytes32[] _links", ""),
     ("diary", "event", "Stamped", "uint32 timestamp, uint224 blockNumber, address contract indexed", ""),

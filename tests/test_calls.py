@@ -1,6 +1,6 @@
 import random
 
-from chaintally.functions.packing import UINT_BITS
+from chaintally.functions.abi_types import UINT_BITS
 from chaintally.operators import calls
 from chaintally.sources.dataset import Dataset
 from tests.chain import CATALOG, A, address, digest, frame, pack, text_form

@@ -48,3 +48,5 @@ def test_runs_cover_every_index_and_mark_exactly_the_claimed_ones(splitting, tmp
     assert [first for first, _ in runs] + [MAX + 1] == [0] + [last + 1 for _, last in runs]
     assert [(row.contract, row.claims) for row in rows if row.first_index is None] == [(TOKEN, 2)]
     assert sorted(row[1:4] for row in rows if row.contract == B) == [("0", "0", True), ("1", str(MAX), False)]
+    # Either of the two claims without a visible proof could lie in any open run.
+    assert {row.is_claimed for row in placed if not row.claims} == {None}

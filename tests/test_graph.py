@@ -8,6 +8,7 @@ import pytest
 
 from chaintally.operators import graph
 from chaintally.schemas import ENVELOPE
+from chaintally.scratch import Scratch
 from tests.chain import TOKEN, ZERO, A, B, C, address, frame, stored, transfers
 from tests.compare import rows_of
 
@@ -56,6 +57,22 @@ def test_a_theft_is_traced_down_a_long_chain_but_not_back_in_time_or_through_a_s
     assert dict(traced.select("account", "first_block").collect()) == {a: n for n, a in enumerate([*mules, C], 1)}
 
 
+def test_a_hop_of_the_trace_stores_only_its_frontier(spark, monkeypatch):
+    sizes, store = [], Scratch.store
+
+    def counting(scratch, rows):
+        table = store(scratch, rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    crowd, mules = [address(number) for number in range(100, 140)], [address(number) for number in range(1, 7)]
+    moves = [*((A, account, 1) for account in crowd), *((*hop, 1) for hop in itertools.pairwise([A, *mules]))]
+    graph.trace_thefts(transfers(spark, moves), frame(spark, LABELS, [(A, "thief")]))
+    sends, *hops, result = sizes
+    assert (sends, hops, result) == (46, [41, 1, 1, 1, 1, 1, 0], 46)
+
+
 def test_long_delegation_chains_end_and_long_circles_do_not(spark):
     line, loop = [address(n) for n in range(1, 301)], [address(n) for n in range(1000, 1070)]
     pointers = [*itertools.pairwise(line), *itertools.pairwise([*loop, loop[6]])]

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from chaintally.operators import hot_keys
+from chaintally.operators import holders, hot_keys, trades
 from chaintally.operators.lookup import lookup, repeated_lookups
 from chaintally.operators.running import Reach, count, greatest, least, running, running_by_value, span, total
+from tests.chain import FEBRUARY, TOKEN, A, B, frame, moment, stored
 from tests.compare import rows_of
 
 ROWS = 6000
@@ -56,8 +57,41 @@ def test_lookup_equals_a_plain_join(skewed, how):
         assert rows_of(facts.join(dimension, how)) == rows_of(plain)
 
 
-def test_hot_keys_beyond_the_broadcast_limit_keep_all_their_rows(skewed, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", 1)
-    assert hot_keys.find_hot_keys(skewed, ["key"]).collect() == [(0, 30)]
+def test_the_list_of_hot_keys_is_bounded_by_a_threshold_that_grows_with_the_rows(skewed, monkeypatch):
+    assert sorted(hot_keys.find_hot_keys(skewed, ["key"]).collect()) == [(0, 30), (1, 4)]
+    monkeypatch.setattr(hot_keys, "FINEST_SPLIT", 5)
+    assert hot_keys.find_hot_keys(skewed, ["key"]).collect() == [(0, 5)]
     plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("block_number")))
     assert rows_of(running(skewed, ["key"], ["block_number"], span(), place=count())) == rows_of(plain)
+
+
+@pytest.fixture
+def shards_found(monkeypatch):
+    """The greatest number of shards that each search for hot keys has found."""
+    found = []
+
+    def watched(rows, keys):
+        hot = hot_keys.find_hot_keys(rows, keys)
+        found.append(hot.agg(F.max("_shards")).first()[0])
+        return hot
+
+    for module in ("running", "lookup"):
+        monkeypatch.setattr(f"chaintally.operators.{module}.find_hot_keys", watched)
+    return found
+
+
+def back_and_forth(session, seconds_apart):
+    """A thousand transfers of 5 from A to B and back, in turn."""
+    ends = [(A, B), (B, A)] * 500
+    rows = [stored("Transfer", *pair, 5, block=n, second=FEBRUARY + n * seconds_apart) for n, pair in enumerate(ends)]
+    return frame(session, "evt_transfer", rows).drop("sign")
+
+
+def test_a_busy_account_is_split_for_its_time_weighted_balance(skewed, shards_found):
+    rows = holders.time_weighted(back_and_forth(skewed.sparkSession, 10), moment(FEBRUARY), moment(FEBRUARY + 10_000))
+    assert (rows.collect(), shards_found) == ([(TOKEN, B, 5000, 2.5)], [10])
+
+
+def test_a_flood_of_round_trips_in_one_second_is_split(skewed, shards_found):
+    rows = trades.round_trips(back_and_forth(skewed.sparkSession, 0))
+    assert (rows_of(rows), shards_found) == ([(TOKEN, A, B, 500, "2500"), (TOKEN, B, A, 499, "2495")], [10])

@@ -1,21 +1,26 @@
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_EVENTS
+from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import Indexer
 from chaintally.jobs.recovery import rollback
 from chaintally.operators import changelog
+from chaintally.operators.contracts import ContractSet
 from chaintally.sources.blocks import read_blocks, stream_blocks
 from chaintally.sources.dataset import Dataset
 from chaintally.sources.warehouse import Warehouse
+from chaintally.streaming.aggregates import EventView
 from chaintally.streaming.indexer import follow_blocks, index_batch
 from chaintally.streaming.live_views import BalancesView
 from chaintally.streaming.replay import CrashingWarehouse
-from tests.chain import CATALOG, TOKEN, TRANSFER, A, B, delivery, frame, log
+from tests.chain import CATALOG, FEBRUARY, TOKEN, TRANSFER, A, B, delivery, frame, log, raw_log
 from tests.compare import rows_of
 
 CLAIM = TOKEN_EVENTS["Claim"]
@@ -52,12 +57,10 @@ def test_another_network_cannot_retract_a_warehouses_events(spark, warehouse):
     indexer = indexer_of(warehouse)
     indexer.apply(blocks)
     with pytest.raises(ValueError, match="indexes mainnet"):
-        Indexer(indexer.store, "sidenet").apply(blocks)
+        Indexer(indexer.store, "sidenet", stream_id="another").apply(blocks)
 
 
-def test_a_large_batch_gives_the_same_events_in_sorted_files(splitting, tmp_path, monkeypatch):
-    monkeypatch.setattr("chaintally.jobs.indexer.LARGE_BATCH", 0)
-    monkeypatch.setattr("chaintally.sources.tables.SMALL_WRITE_ROWS", 0)
+def test_a_batch_over_many_blocks_is_written_in_sorted_files(splitting, tmp_path):
     indexer = indexer_of(Warehouse(splitting, str(tmp_path)))
     heights = [*range(0, 40_000, 1000), 20_000]
     indexer.apply(frame(splitting, "block_feed", [paying(n, height, n) for n, height in enumerate(heights)]))
@@ -87,16 +90,50 @@ def test_going_back_to_an_earlier_cursor_lets_the_same_deliveries_be_indexed_aga
     assert live_values(indexer) == [1, 2]
 
 
-def test_deliveries_below_the_start_height_add_nothing_but_still_supersede(spark, warehouse):
+def test_going_live_from_a_height_leaves_the_backfilled_history_alone(spark, warehouse):
     indexer = indexer_of(warehouse, from_block=11)
-    indexer.apply(frame(spark, "block_feed", [paying(1, 11, 1), paying(2, 10, 2), paying(3, 12, 3)]))
-    assert live_values(indexer) == [3]
+    history = [raw_log(content, 10, index) for index, content in enumerate([log(TRANSFER, A, B, 7), log(CLAIM, A, 7)])]
+    backfill(indexer.store, frame(spark, "raw_logs", history))
+    indexer.apply(frame(spark, "block_feed", [paying(1, 11, 1), paying(2, 9, 2)]))
+    indexer.apply(frame(spark, "block_feed", [paying(3, 10, 3), paying(4, 12, 4)]))
+    assert live_values(indexer) == [1, 4, 7]
+
+
+def test_a_second_stream_leaves_the_first_ones_events_and_cursor_alone(spark, warehouse):
+    def both(delivery_id, height, value):
+        theirs = [log(TRANSFER, A, B, 100 + value, contract=A), log(CLAIM, A, 100 + value, contract=A)]
+        return delivery(delivery_id, height, [log(TRANSFER, A, B, value), log(CLAIM, A, value), *theirs])
+
+    feed, watched = [both(1, 10, 1), both(2, 11, 2), both(3, 11, 3)], ContractSet.of(spark, [TOKEN])
+    first, second = indexer_of(warehouse, contracts=watched), indexer_of(warehouse, contracts=watched.others(), stream_id="b")
+    first.apply(frame(spark, "block_feed", feed))
+    second.apply(frame(spark, "block_feed", feed[:1]))
+    assert (live_values(first), first.cursor.position) == ([1, 3, 101], 3)
+    earlier = second.cursor
+    second.apply(frame(spark, "block_feed", feed))
+    assert live_values(first) == [1, 3, 101, 103]
+    rollback(warehouse, list(second.store.tables.values()), earlier, second.contracts)
+    assert (live_values(first), first.cursor.position) == ([1, 3, 101], 3)
+
+
+def test_files_with_shuffled_modification_times_give_the_result_of_one_batch(spark, warehouse, tmp_path):
+    heights, inbox = [10, 11, 12, 13, 12, 13, 14, 15, 14, 16], tmp_path / "inbox"
+    inbox.mkdir()
+    for age, first in enumerate([6, 0, 8, 2, 4]):
+        lines = [json.dumps(paying(number, heights[number], number)) for number in (first, first + 1)]
+        (inbox / f"{first}.json").write_text("\n".join(lines))
+        os.utime(inbox / f"{first}.json", (FEBRUARY, FEBRUARY + age))
+    indexer = indexer_of(warehouse)
+    follow_blocks(indexer, stream_blocks(spark, str(inbox), files_per_batch=1)).awaitTermination()
+    assert (live_values(indexer), indexer.cursor.position, warehouse.commit_seq) == ([0, 1, 4, 5, 8, 9], 9, 5)
 
 
-def test_an_undecodable_log_is_reported_and_set_aside(spark, warehouse, caplog):
+def test_an_undecodable_log_is_reported_and_set_aside_once_even_if_replayed(spark, warehouse, caplog):
     cut = log(TRANSFER, A, B, 1) | {"data": "0x00"}
-    indexer = indexer_of(warehouse, contracts=[TOKEN])
-    indexer.apply(frame(spark, "block_feed", [delivery(1, 10, [cut, cut | {"address": A}]), paying(2, 11, 2)]))
+    indexer = indexer_of(warehouse, contracts=ContractSet.of(spark, [TOKEN]))
+    for first in (1, 3):
+        blocks = [delivery(first, 10, [cut, cut | {"address": A}]), paying(first + 1, 11, 2)]
+        indexer.apply(frame(spark, "block_feed", blocks))
     assert live_values(indexer) == [2]
     set_aside = warehouse.stored(QUARANTINE).select("block_number", "reason", "data")
     assert set_aside.collect() == [(10, "short_data", "0x00")]
@@ -147,6 +184,18 @@ def test_a_view_attached_later_catches_up_and_then_follows_retractions(spark, wa
     assert rows_of(view.read()) == [(TOKEN, A, "-301"), (TOKEN, B, "301")]
 
 
+def test_a_users_own_view_is_filled_from_stored_rows_and_follows_retractions(spark, warehouse):
+    indexer = indexer_of(warehouse)
+    indexer.apply(frame(spark, "block_feed", [paying(1, 10, 1), paying(2, 11, 20), paying(3, 12, 5)]))
+    view = EventView(indexer.store, "claims_by_parity", "Claim", {"parity": F.col("block_number") % 2}, ["amount"])
+    index_batch(indexer, frame(spark, "block_feed", []), [view])
+    assert rows_of(view.read()) == [(0, 2, "6", 3.0), (1, 1, "20", 20.0)]
+    for _ in range(2):
+        index_batch(indexer, frame(spark, "block_feed", [delivery(4, 11)]), [view])
+    view.register()
+    assert spark.sql("SELECT * FROM claims_by_parity").collect() == [(0, 1, "1", 1.0)]
+
+
 def test_json_and_parquet_block_files_give_the_same_rows(spark, awkward, tmp_path):
     from_parquet = read_blocks(spark, Dataset(spark, awkward).path("block_feed"), "parquet")
     from_parquet.write.json(str(tmp_path / "blocks"))

@@ -1,8 +1,10 @@
 """Backfill, recovery, the balance table and JSON exchange. The damaged input is made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_EVENTS
 from chaintally.jobs import json_load, recovery
@@ -10,7 +12,9 @@ from chaintally.jobs.backfill import backfill
 from chaintally.jobs.balance_table import BalanceTable
 from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM
-from chaintally.operators import changelog, logs
+from chaintally.operators import changelog, ledger, logs
+from chaintally.plans.audits import sync_lag
+from chaintally.schemas import ENVELOPE
 from chaintally.sources import json_lines
 from chaintally.sources.dataset import Dataset
 from chaintally.sources.warehouse import Cursor
@@ -24,11 +28,13 @@ from tests.chain import (
     A,
     B,
     C,
+    address,
     digest,
     frame,
     log,
     raw_log,
     stored,
+    transfers,
     write_dataset,
 )
 from tests.compare import rows_of
@@ -88,6 +94,47 @@ def test_restart_only_appends_and_can_be_repeated(spark, crashed):
     assert crashed.warehouse.cursor(DEFAULT_STREAM).block_number == 5
 
 
+@pytest.mark.parametrize("cursors", [[], [(DEFAULT_STREAM, 1, 0, None, None)], [(DEFAULT_STREAM, 1, 0, None, 0)]])
+def test_restarting_a_fresh_stream_twice_keeps_events_later_than_the_last_log(spark, store, tmp_path, cursors):
+    rows = [stored("Transfer", A, B, 1, block=9)]
+    recovery.adopt(store, Dataset(spark, write_dataset(tmp_path, evt_transfer=rows, sync_status=cursors)))
+    for _ in range(2):
+        recovery.restart(store, export(spark, [2, 4]))
+        assert (live_blocks(store), store.warehouse.commit_seq) == ([2, 4, 9], 2)
+
+
+def test_a_warehouse_reports_its_own_lag(spark, store):
+    backfill(store, export(spark, [2]))
+    export(spark, [2, 4, 5]).write.parquet(store.warehouse.folder.path("raw_logs.parquet"))
+    assert sync_lag(spark, store.warehouse.folder.root).collect() == [(DEFAULT_STREAM, 2, 4, 2, 0)]
+
+
+def test_a_rare_event_in_a_large_batch_is_picked_out_by_every_task(spark, store):
+    claim = TOKEN_EVENTS["Claim"]
+    one = logs.try_decode(logs.with_envelope(frame(spark, "raw_logs", [raw_log(log(claim, A, 1), 0)])), [claim]).first()
+    rows = spark.range(16_000, numPartitions=16).withColumns({name: F.lit(one[name]) for name in ENVELOPE})
+    rows = rows.withColumn("block_number", F.col("id")).selectExpr(
+        "*",
+        f"IF(id % 1000 = 0, {claim.entry_id}, {TRANSFER.entry_id}) AS entry_id",
+        f"array('{A}', string(spark_partition_id()), '1') AS params",
+        "string(NULL) AS reason",
+        "1 AS sign",
+    )
+    store.append(rows)
+    assert {int(row.amount) for row in store.warehouse.stored(store.tables[claim]).collect()} == set(range(16))
+
+
+def test_a_merge_for_one_account_opens_only_that_accounts_bucket(spark, warehouse):
+    balances = BalanceTable(warehouse)
+    balances.merge(transfers(spark, [(ZERO, account, 5) for account in (A, *map(address, range(1, 60)))]), 100)
+    (own,) = warehouse.stored(balances.table).where(F.col("account") == A).select("bucket").first()
+    others = [path for path in Path(warehouse.folder.root).rglob("*.parquet") if path.parent.name != f"bucket={own}"]
+    for path in others:
+        path.write_text("unreadable")
+    (row,) = balances.upserts(ledger.account_legs(transfers(spark, [(ZERO, A, 2)]))).rows.collect()
+    assert len(others) > 10 and row.balance == "7"
+
+
 def test_tables_are_not_adopted_twice(spark, crashed, tmp_path):
     with pytest.raises(ValueError, match="no events yet"):
         recovery.adopt(crashed, Dataset(spark, str(tmp_path)))

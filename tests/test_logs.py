@@ -1,7 +1,8 @@
 """Log decoding against bytes written out by hand. The damaged logs are made up for the tests."""
 
 from chaintally.operators import logs
-from tests.chain import CATALOG, MAX, TOKEN, TRANSFER, A, B, digest, frame, log, raw_log, word
+from chaintally.operators.contracts import ContractSet, only_contracts
+from tests.chain import CATALOG, MAX, TOKEN, TRANSFER, A, B, address, digest, frame, log, raw_log, word
 
 NOTED = CATALOG.entry("diary", "Noted")
 
@@ -57,7 +58,20 @@ def test_the_first_fault_is_the_reason(spark):
 
 def test_no_list_means_all_contracts_and_an_empty_list_none(spark):
     rows = log_frame(spark, [log(TRANSFER, A, B, 1, contract=contract) for contract in (A, B)])
-    assert [logs.only_contracts(rows, listed).count() for listed in (None, [A], [])] == [2, 1, 0]
+    one, none = ContractSet.of(spark, [A]), ContractSet.of(spark, [])
+    assert [only_contracts(rows, listed).count() for listed in (None, one, none, none.others())] == [2, 1, 0, 2]
+
+
+def test_bad_watch_list_entries_are_reported_and_ignored(spark, caplog):
+    contracts = ContractSet.of(spark, [A, "0x" + "A" * 40, A[2:], A[:-1], A + "\n", "", None])
+    assert set(contracts.listed.collect()) == {(A,)}
+    assert A[:-1] + "'" in caplog.text
+
+
+def test_a_watch_list_of_any_length_is_joined(spark):
+    contracts = ContractSet.from_table(spark.range(200_000).selectExpr("format_string('0x%040X', id) AS address"))
+    rows = log_frame(spark, [log(TRANSFER, A, B, 1, contract=address(number)) for number in (199_999, 200_000)])
+    assert only_contracts(rows, contracts).select("contract").collect() == [(address(199_999),)]
 
 
 def test_an_empty_catalogue_decodes_nothing(spark):

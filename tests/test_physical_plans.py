@@ -2,6 +2,7 @@
 
 import pytest
 
+from chaintally.abi import TOKEN_EVENTS
 from chaintally.operators import logs
 from chaintally.plans import decoding, holdings, state
 from chaintally.sources.dataset import Dataset
@@ -20,7 +21,7 @@ def explained(capsys):
     "plan",
     [
         decoding.flatten_block_logs,
-        decoding.events_by_block,
+        lambda spark, folder: logs.decode_nested(Dataset(spark, folder).table("block_feed"), [*TOKEN_EVENTS.values()]),
         decoding.encode_calls,
         decoding.decode_call_results,
         decoding.parse_timestamps,
@@ -32,6 +33,11 @@ def test_decoding_needs_no_shuffle_and_no_python(spark, awkward, explained, plan
     assert "Exchange" not in text and "Python" not in text
 
 
+def test_records_of_watched_contracts_shuffle_only_their_own_logs(spark, awkward, explained):
+    text = explained(decoding.events_by_block(spark, awkward))
+    assert text.count("hashpartitioning(") == 1 and "BroadcastHashJoin LeftSemi" in text and "Python" not in text
+
+
 def test_a_block_scan_pushes_its_filters_down_and_skips_log_data(spark, awkward, explained):
     text = explained(decoding.scan_blocks_from_height(spark, awkward))
     assert "EqualTo(network,mainnet)" in text and "GreaterThanOrEqual(header.number,25000000)" in text

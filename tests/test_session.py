@@ -17,9 +17,3 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=session.CHECKPOINT_SETTING):
         session.shared_folder(cluster)
-
-
-def test_an_oversized_settings_table_is_refused_and_not_cut(spark):
-    assert len(session.collect_settings(spark.range(3), 3, "the list")) == 3
-    with pytest.raises(ValueError, match="more than 3 rows"):
-        session.collect_settings(spark.range(4), 3, "the list")

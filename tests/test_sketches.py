@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from chaintally.operators import sketches
+from chaintally.operators.contracts import ContractSet
 from tests.chain import FEBRUARY, ZERO, address
 
 TOKENS = [address(number) for number in (1, 2, 3, 4)]
@@ -66,5 +67,5 @@ def test_overlap_of_every_listed_pair(traffic, exact):
         (a, b): len(audiences[a] & audiences[b]) / len(audiences[a] | audiences[b])
         for a, b in itertools.combinations(TOKENS, 2)
     }
-    rows = sketches.audience_overlap(traffic, [*TOKENS, address(99)]).collect()
+    rows = sketches.audience_overlap(traffic, ContractSet.of(traffic.sparkSession, [*TOKENS, address(99)])).collect()
     assert {row[:2]: row.jaccard for row in rows} == pytest.approx(true, abs=0.04)

@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chaintally.sources import warehouse as warehouse_module
+from chaintally.sources.files import Folder
 from chaintally.sources.tables import KeyedTable, Table, TotalsTable, event_table
 from chaintally.sources.views import register_warehouse
-from chaintally.sources.warehouse import Cursor, Warehouse, Write, extent
+from chaintally.sources.warehouse import Cursor, Warehouse, Write, block_ranges
 from tests.chain import FEBRUARY, TRANSFER, A, B, frame, stored
 from tests.compare import rows_of
 
@@ -102,29 +103,40 @@ def test_a_compaction_that_stops_midway_leaves_the_tables_as_they_were(spark, wa
 def test_reading_some_blocks_opens_only_their_segments(spark, warehouse):
     for low in (10, 20, 2**30):
         warehouse.commit([Write(EVENTS, events(spark, [low, low + 1]))])
-    size, ranges = extent(events(spark, [11, 2**30]))
+    ranges = block_ranges(events(spark, [11, 2**30]))
     rows = reopen(warehouse).stored(EVENTS, ranges)
-    assert (size, ranges) == (2, [(11, 11), (2**30, 2**30)])
+    assert ranges == [(11, 11), (2**30, 2**30)]
     assert (len(rows.inputFiles()), rows.count()) == (2, 2)
 
 
-def test_blocks_all_over_the_chain_get_one_range(spark):
-    assert extent(spark.range(0, 2**30, 2**20).toDF("block_number")) == (1024, [(0, 2**30 - 2**20)])
+def test_blocks_all_over_the_chain_keep_their_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "BLOCK_RANGES", 3)
+    rows = frame(spark, "block_number long", [(million << 20,) for million in (0, 1, 2, 50, 51, 53, 900)])
+    assert block_ranges(rows) == [(0, 2 << 20), (50 << 20, 53 << 20), (900 << 20, 900 << 20)]
 
 
-def test_upserts_and_totals_survive_the_merging_of_small_segments(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_SMALL_SEGMENTS", 1)
+def test_opening_reads_only_the_latest_commits_and_lists_none(spark, warehouse, monkeypatch):
+    for commit_seq in range(1, 154):
+        writes = [Write(EVENTS, events(spark, [commit_seq]))] if commit_seq in (7, 150, 152) else []
+        warehouse.commit(writes, Cursor("s", commit_seq))
+        assert commit_seq > 20 or reopen(warehouse).commit_seq == commit_seq
+    opened, read_json = [], Folder.read_json
+    monkeypatch.setattr(Folder, "children", None)
+    monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.append(name) or read_json(folder, name))
+    assert (live_blocks(warehouse), len(opened)) == ([7, 150, 152], 4)
+
+
+def test_upserts_and_totals_survive_compaction(spark, warehouse):
     keyed = KeyedTable("keyed", {"key": "string", "n": "bigint"}, ("key",))
     totals = TotalsTable("totals", {"key": "string", "n": "bigint", "top": "bigint"}, ("key",), maxima=("top",))
     warehouse.create(keyed, totals)
     for batch in ([("a", 5), ("b", 2), ("c", 1)], [("a", 1), ("b", -2), ("c", -4)], [("c", 9)]):
         rows = frame(spark, "key string, n bigint", batch).selectExpr("*", "n AS top", "n < 0 AS deleted")
         warehouse.commit([Write(keyed, rows), Write(totals, rows)])
-        warehouse.merge_small_segments([keyed, totals])
+        warehouse.compact([keyed, totals])
     assert len(warehouse.segments(keyed)) == len(warehouse.segments(totals)) == 1
     assert rows_of(warehouse.current(keyed)) == [("a", 1), ("c", 9)]
     assert rows_of(warehouse.current(totals)) == [("a", 6, 5), ("c", 6, 9)]
-    warehouse.compact([keyed])
     assert rows_of(warehouse.stored(keyed).select("key")) == [("a",), ("c",)]
 
 
