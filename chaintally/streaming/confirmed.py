@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.operators import deliveries, logs
@@ -15,11 +16,19 @@ from chaintally.streaming.job import Hold, StreamJob
 _DELIVERY = {"network": "string", "delivery_id": "bigint", "block_number": "bigint"}
 
 
+def _refuse_late_deliveries(waiting: DataFrame, arriving: DataFrame) -> None:
+    """A network's latest delivery always still waits, so one that is no newer has come out of order."""
+    latest = waiting.groupBy("network").agg(F.max("delivery_id").alias("latest"))
+    first = arriving.groupBy("network").agg(F.min("delivery_id").alias("first"))
+    if late := first.join(latest, "network").where("first <= latest").first():
+        raise ValueError(f"delivery {late.first} arrived after {late.latest}; add block files in order")
+
+
 class ConfirmedEvents(StreamJob):
     """Holds each delivery back until its block is `depth` blocks deep, and only then appends its events.
 
-    A delivery that a reorganisation or replay replaces before that is dropped. The stream must be
-    in delivery order and may mix networks. At most `depth` deliveries per network wait at a time.
+    A delivery that a reorganisation or replay replaces before that is dropped. The stream may mix
+    networks, and fails if it is not in delivery order. At most `depth` deliveries per network wait.
     """
 
     def __init__(
@@ -37,7 +46,9 @@ class ConfirmedEvents(StreamJob):
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = deliveries.with_header(batch).select(*_DELIVERY, "header.timestamp", "logs")
         arriving = logs.prune_nested(arriving, [self.event], self.contracts)
-        pending = hold(self.warehouse.stored(self.waiting).union(arriving))
+        waiting, arriving = self.warehouse.stored(self.waiting), hold(arriving)
+        _refuse_late_deliveries(waiting, arriving)
+        pending = waiting.union(arriving)
         verdicts = deliveries.confirmations(pending, self.depth)
         decided = hold(pending.join(verdicts, ["network", "delivery_id"]))
         released = decided.where("state = 'released'").selectExpr(

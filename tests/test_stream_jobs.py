@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_EVENTS
@@ -96,3 +97,10 @@ def test_each_approval_alerts_once_whichever_side_comes_first(spark, warehouse):
     batches = [batch({1: B, 3: C}, {2: B, 3: A}), batch({2: B}, {1: A}), batch({1: B}, {1: A, 2: B})]
     shown = states(warehouse, lambda opened: ApprovalAlerts(opened, labels), batches, "block_number", "relayed")
     assert shown == [[], [(1, False), (2, True)], [(1, False), (2, True)]]
+
+
+def test_confirmed_output_refuses_a_delivery_that_comes_out_of_order(spark, warehouse):
+    job = ConfirmedEvents(warehouse, TRANSFER, None, 3)
+    job.apply(frame(spark, "block_feed", [delivery(5, 10)]), 0)
+    with pytest.raises(ValueError, match="delivery 4 arrived after 5"):
+        job.apply(frame(spark, "block_feed", [delivery(4, 9)]), 1)
