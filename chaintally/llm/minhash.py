@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property, partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.llm import arrays
-from chaintally.llm.components import connected_components, with_component_ids
-from chaintally.llm.frames import KEY, KEY_SCHEMA, keyed, keyed_texts, utf8
+from chaintally.llm.components import connected_components, local_roots, with_component_ids
+from chaintally.llm.frames import KEY, KEY_SCHEMA, keyed, keyed_texts, ranked, utf8
 from chaintally.llm.texts import Texts, in_chunks
 from chaintally.scratch import Scratch
 
+Counts = TypeVar("Counts", Column, np.ndarray)
+
 _SHINGLES_AT_ONCE = 2048
+# A block holds up to 2**19 shingles, and a set counts as at least 2**9 of them.
+_BLOCK_BITS, _SMALLEST_TIER = 19, 9
 
 
 @dataclass(frozen=True)
@@ -64,7 +69,7 @@ class Similarity:
             least, greatest = np.minimum(least, permuted.min(axis=1)), np.maximum(greatest, permuted.max(axis=1))
         return np.concatenate((least, greatest))
 
-    def reached(self, common: Column, first_size: Column, second_size: Column) -> Column:
+    def reached(self, common: Counts, first_size: Counts, second_size: Counts) -> Counts:
         """Whether sets of two sizes with `common` members reach the threshold, in exact integer arithmetic."""
         ratio = Fraction(self.threshold).limit_denominator()
         return (ratio.denominator + ratio.numerator) * common >= ratio.numerator * (first_size + second_size)
@@ -140,18 +145,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _in_divided_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span several components, with the `largest` of these and the `least_size`."""
+    """The members of buckets that span several components, with the `largest` of these and the bucket's sizes."""
     parts = members.groupBy("bucket", "root").agg(F.count("*").alias("members"), F.min("size").alias("size"))
     divided = parts.groupBy("bucket").agg(
-        F.max_by("root", "members").alias("largest"), F.min("size").alias("least_size"), F.count("*").alias("parts")
+        F.count("*").alias("parts"),
+        F.max_by("root", "members").alias("largest"),
+        F.min("size").alias("least_size"),
+        F.sum("members").alias("members"),
     )
     return members.join(scratch.store(divided.where("parts > 1").drop("parts")), "bucket")
 
 
-def _undecided_pairs(
+def _undecided(
     members: DataFrame, components: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
-    """The pairs in a bucket that could still join two components, once all have met their pivot.
+    """The members that could still be linked to another component in their bucket, after all have met their pivot.
 
     A document can have in common with another component only its `outward` shingles: those that
     occur in one at all. That bound is exact, and clears documents that merely share boilerplate.
@@ -163,22 +171,76 @@ def _undecided_pairs(
     crossing = held.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("crosses")).where("crosses")
     outward = held.join(scratch.store(crossing), "shingle", "semi").groupBy("node").agg(F.count("*").alias("outward"))
     best_partner = F.greatest("outward", "least_size")
-    suspects = scratch.store(
+    return scratch.store(
         divided.join(outward, "node")
         .where(similarity.reached(F.col("outward"), F.col("size"), best_partner))
-        .select("bucket", "node", "root", "size", "outward")
+        .selectExpr("bucket", "members", "node", "root", "size", "root != largest AS outsider")
     )
-    others = suspects.toDF("bucket", "other", "other_root", "other_size", "other_outward")
+
+
+def _tiles(undecided: DataFrame, scratch: Scratch) -> DataFrame:
+    """Put documents into blocks, and send each to the tiles (`first`, `second`) where it has a bucket mate.
+
+    Documents are ordered by their fullest bucket, so mates mostly share a block. Larger sets make
+    smaller blocks. Two members of a bucket's largest component need not meet.
+    """
+    tier = f"int(least(ceil(log2(greatest(size, {1 << _SMALLEST_TIER}))), {_BLOCK_BITS})) AS tier"
+    homes = undecided.groupBy("node", F.expr(tier)).agg(F.max_by("bucket", "members").alias("home"))
+    blocks = ranked(homes, ["tier", "home", "node"], scratch).selectExpr(
+        "node", f"shiftright(rank, {_BLOCK_BITS} - tier) * {_BLOCK_BITS + 1} + tier AS block"
+    )
+    placed = undecided.join(blocks, "node")
+    mates = placed.groupBy("bucket", F.col("block").alias("partner")).agg(F.bool_or("outsider").alias("has_outsider"))
+    tile = F.least("block", "partner").alias("first"), F.greatest("block", "partner").alias("second")
     return (
-        _in_divided_buckets(suspects, scratch)
-        .where("root != largest")
-        .join(others, "bucket")
-        .where("other_root = largest OR root < other_root")
-        .where(similarity.reached(F.least("outward", "other_outward"), F.col("size"), F.col("other_size")))
-        .select("node", "other")
+        placed.join(scratch.store(mates), "bucket")
+        .where("outsider OR has_outsider")
+        .groupBy(*tile, "block", "node", "root")
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
 
 
+def _intersection_sizes(sets: pa.ListArray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many members each of the `first` sets shares with each of the `second`, by products of 0/1 matrices."""
+    shingles, owners = sets.flatten().to_numpy(), np.repeat(np.arange(len(sets)), sets.value_lengths())
+    shared = arrays.occurrences(shingles) > 1
+    distinct, columns = np.unique(shingles[shared], return_inverse=True)
+    owners, sizes = owners[shared], np.zeros((len(first), len(second)), np.int64)
+    for start in range(0, len(distinct), _SHINGLES_AT_ONCE):
+        within = columns // _SHINGLES_AT_ONCE == start // _SHINGLES_AT_ONCE
+        holds = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, len(distinct) - start)), np.float32)
+        holds[owners[within], columns[within] - start] = 1
+        sizes += (holds[first] @ holds[second].T).astype(np.int64)
+    return sizes
+
+
+def _tile_links(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Compare the full sets of each group of bucket mates across a tile's two blocks, and merge their components."""
+    sets, buckets = (tile[name].combine_chunks() for name in ("shingles", "buckets"))
+    roots, blocks, sizes = tile["root"].to_numpy(), tile["block"].to_numpy(), np.int64(sets.value_lengths())
+    _, bucket_numbers = np.unique(buckets.flatten(), return_inverse=True)
+    _, groups = local_roots(np.repeat(np.arange(len(tile)), buckets.value_lengths()), len(tile) + bucket_numbers)
+    links = []
+    for group in np.unique(groups):
+        mates = np.flatnonzero(groups[: len(tile)] == group)
+        sides = [np.flatnonzero(blocks[mates] == tile[side][0].as_py()) for side in ("first", "second")]
+        first, second = (mates[side] for side in sides)
+        linked = similarity.reached(_intersection_sizes(sets.take(mates), *sides), sizes[first, None], sizes[second])
+        rows, columns = np.nonzero(linked & (roots[first, None] != roots[second]))
+        links.append(roots[np.stack((first[rows], second[columns]))])
+    return pa.table(list(local_roots(*np.concatenate(links, axis=1))), ["node", "root"])
+
+
+def _remaining_links(undecided: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """Enough links between components to stand for all that the undecided members have. No pairs are listed."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _tile_links(tile, similarity)
+
+    filled = _tiles(undecided, scratch).join(sets, "node")
+    return scratch.store(filled.groupBy("first", "second").applyInArrow(compare, "node long, root long"))
+
+
 def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """The result of `near_duplicate_classes`, with each document's `KEY`."""
     schema = f"{KEY_SCHEMA}, doc_id long, size long, digest binary, buckets array<long>"
@@ -201,7 +263,8 @@ def _classes(documents: DataFrame, similarity: Similarity) -> DataFrame:
         links = _confirmed(near_in_size.selectExpr("node", "pivot AS other"), sets, similarity)
         components = connected_components(links, scratch)
 
-        links = _confirmed(_undecided_pairs(followers, components, sets, similarity, scratch), sets, similarity)
+        undecided = _undecided(followers, components, sets, similarity, scratch)
+        links = _remaining_links(undecided, sets, similarity, scratch)
         components = connected_components(components.union(links).union(copies), scratch)
         rows = sketches.selectExpr(*KEY, "node", "doc_id", "size AS n_shingles")
         return scratch.result(with_component_ids(rows, "doc_id", components, scratch))
@@ -211,8 +274,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     """One row per document: `doc_id`, `n_shingles`, `component_id` (the least id it is linked to) and `kept`.
 
     Equal sets are merged first. Each remaining member of a bucket is compared with the bucket's pivot,
-    and after that only with members of other components that an exact bound cannot rule out. No bucket
-    is capped, every link is confirmed on the full sets, and a pair exactly at the threshold is linked.
+    and those that an exact bound then cannot clear meet in tiles of bounded size. No bucket is capped,
+    every link is confirmed on the full sets, and a pair exactly at the threshold is linked.
 
     A text with fewer words than a shingle has them as its one shingle. A null or blank text has none
     and is linked with nothing. Repeated rows each get a row. A null id names a component only if all

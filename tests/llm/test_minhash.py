@@ -37,7 +37,8 @@ def test_minima_and_maxima_each_estimate_the_similarity_without_bias():
     assert (1 - 0.8**similarity.band_values) ** similarity.bands < similarity.miss
 
 
-def test_chains_templates_and_borderline_pairs_equal_all_pairs(scattered):
+def test_chains_templates_and_borderline_pairs_equal_all_pairs(scattered, monkeypatch):
+    monkeypatch.setattr("chaintally.llm.minhash._BLOCK_BITS", 13)
     draw = random.Random(0)
     chain = [numbered(range(start, start + 90)) for start in range(0, 200, 10)]
     template = [numbered([*range(1000, 1040), *draw.sample(range(2000, 2040), draw.randint(6, 14))]) for _ in range(80)]
