@@ -63,8 +63,8 @@ def flatten_logs(blocks: DataFrame) -> DataFrame:
 def with_standing(headers: DataFrame) -> DataFrame:
     """Add whether each delivery `stands`, which it does if all later ones are higher."""
     lowest_later = least(F.col("block_number"), Reach.BEFORE_ROW)
-    latest_first = [F.desc("delivery_id")]
-    compared = running(headers, ["network"], latest_first, -span("delivery_id"), all_hot=True, lowest_later=lowest_later)
+    latest_first, piece = [F.desc("delivery_id")], -span("delivery_id")
+    compared = running(headers, ["network"], latest_first, piece, all_hot=True, lowest_later=lowest_later)
     return compared.withColumn("stands", F.expr("coalesce(block_number < lowest_later, true)")).drop("lowest_later")
 
 

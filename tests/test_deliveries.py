@@ -39,5 +39,5 @@ def test_every_delivery_stands_or_is_superseded_by_the_first_that_is_no_higher(h
 
 @pytest.mark.parametrize("depth", [1, 12])
 def test_confirmation_at_any_depth(headers, heights, depth):
-    verdicts = deliveries.confirmations(headers, depth, len(heights)).select("delivery_id", "decided_by")
+    verdicts = deliveries.confirmations(headers, depth).select("delivery_id", "decided_by")
     assert dict(verdicts.collect()) == first_later(heights, lambda rise: not 0 < rise < depth)

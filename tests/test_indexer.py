@@ -105,7 +105,8 @@ def test_a_second_stream_leaves_the_first_ones_events_and_cursor_alone(spark, wa
         return delivery(delivery_id, height, [log(TRANSFER, A, B, value), log(CLAIM, A, value), *theirs])
 
     feed, watched = [both(1, 10, 1), both(2, 11, 2), both(3, 11, 3)], ContractSet.of(spark, [TOKEN])
-    first, second = indexer_of(warehouse, contracts=watched), indexer_of(warehouse, contracts=watched.others(), stream_id="b")
+    first = indexer_of(warehouse, contracts=watched)
+    second = indexer_of(warehouse, contracts=watched.others(), stream_id="b")
     first.apply(frame(spark, "block_feed", feed))
     second.apply(frame(spark, "block_feed", feed[:1]))
     assert (live_values(first), first.cursor.position) == ([1, 3, 101], 3)

@@ -14,9 +14,9 @@ from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import DEFAULT_STREAM
 from chaintally.operators import changelog, ledger, logs
 from chaintally.plans.audits import sync_lag
-from chaintally.schemas import ENVELOPE
 from chaintally.sources import json_lines
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.tables import Table
 from chaintally.sources.warehouse import Cursor
 from tests.chain import (
     CATALOG,
@@ -109,19 +109,21 @@ def test_a_warehouse_reports_its_own_lag(spark, store):
     assert sync_lag(spark, store.warehouse.folder.root).collect() == [(DEFAULT_STREAM, 2, 4, 2, 0)]
 
 
-def test_a_rare_event_in_a_large_batch_is_picked_out_by_every_task(spark, store):
-    claim = TOKEN_EVENTS["Claim"]
-    one = logs.try_decode(logs.with_envelope(frame(spark, "raw_logs", [raw_log(log(claim, A, 1), 0)])), [claim]).first()
-    rows = spark.range(16_000, numPartitions=16).withColumns({name: F.lit(one[name]) for name in ENVELOPE})
-    rows = rows.withColumn("block_number", F.col("id")).selectExpr(
-        "*",
-        f"IF(id % 1000 = 0, {claim.entry_id}, {TRANSFER.entry_id}) AS entry_id",
-        f"array('{A}', string(spark_partition_id()), '1') AS params",
-        "string(NULL) AS reason",
-        "1 AS sign",
-    )
-    store.append(rows)
-    assert {int(row.amount) for row in store.warehouse.stored(store.tables[claim]).collect()} == set(range(16))
+def test_a_rare_events_table_reads_only_its_own_rows_and_nothing_is_cached(spark, store, monkeypatch, capsys):
+    arrange = Table.arrange
+
+    def explained(table, rows):
+        if table.name == "evt_claim":
+            rows.explain("formatted")
+        return arrange(table, rows)
+
+    monkeypatch.setattr(Table, "arrange", explained)
+    claim = frame(spark, "raw_logs", [raw_log(log(TOKEN_EVENTS["Claim"], A, 1), 0, 9)])
+    backfill(store, export(spark, range(3000)).union(claim).repartition(16))
+    plan = capsys.readouterr().out
+    assert "PartitionFilters: [isnotnull(destination" in plan
+    assert not any(step in plan for step in ("Coalesce", "InMemoryRelation", "Exchange"))
+    assert [store.warehouse.stored(table).count() for table in store.tables.values()] == [1, 3000]
 
 
 def test_a_merge_for_one_account_opens_only_that_accounts_bucket(spark, warehouse):

@@ -41,7 +41,8 @@ def test_one_nested_event_byte_for_byte(spark):
         "8000000000000000000000000000000000000000000000000000000000000000",
     ]
     variants = [data, data[:-1], [*data[:5], word(2**200), *data[6:]], [*data[:6], word(2**31), *data[7:]]]
-    contents = [{"address": TOKEN, "topics": [GRANT_OPENED.sig_hash, digest(9)], "data": "0x" + "".join(v)} for v in variants]
+    topics = [GRANT_OPENED.sig_hash, digest(9)]
+    contents = [{"address": TOKEN, "topics": topics, "data": "0x" + "".join(words)} for words in variants]
     rows = logs.with_envelope(frame(spark, "raw_logs", [raw_log(content, 1) for content in contents]))
     decoded = logs.decode_event(rows, GRANT_OPENED).select(*GRANT_OPENED.columns).collect()
     assert decoded == [("9", (A, "256", ["1", "2"]), "0x0123456789abcdef", ["-1", "-256", str(-(2**255))])]
@@ -54,7 +55,8 @@ def test_random_logs_come_back_from_their_tables_and_cut_ones_do_not(spark, tmp_
         content, values = random_log(draw, event)
         rows += [raw_log(content, block)] * 2 + [raw_log(content | {"data": content["data"][:-64]}, block, 1)]
         for (name, param), value in zip(event.columns.items(), values, strict=True):
-            expected += [(block, 0, path, TOKEN, event.name, text) for path, text in paths(name, param.stored_type, value)]
+            within = paths(name, param.stored_type, value)
+            expected += [(block, 0, path, TOKEN, event.name, text) for path, text in within]
     assert sorted(index_json_abi(spark, write_dataset(tmp_path, airdrop_logs=rows)).collect()) == sorted(expected)
 
 

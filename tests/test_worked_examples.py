@@ -7,7 +7,7 @@ import pytest
 from chaintally.abi import TOKEN_EVENTS
 from chaintally.plans import all_plans
 from tests import chain
-from tests.chain import CATALOG, FEBRUARY, MAX, TOKEN, TRANSFER, ZERO, A, B, C, address, digest, log, raw_log, stored
+from tests.chain import CATALOG, FEBRUARY, MAX, TOKEN, ZERO, A, B, C, address, digest, log, raw_log, stored
 from tests.compare import rows_of
 
 DAY, OTHER = 86400, address(0xE)
@@ -52,6 +52,7 @@ def folder(spark, tmp_path_factory):
     signature = 27, digest(1), digest(2)
     sunday_night = FEBRUARY + 4 * DAY - 1
     cancelled = [stored("Transfer", A, C, 99, block=3, sign=sign) for sign in (1, -1)]
+    claims = [event("Claim", A, 2), event("Claim", B, 3, contract=OTHER), event("Claim", C, 4)]
     return chain.write_dataset(
         tmp_path_factory.mktemp("worked"),
         watched_contracts=[(text, None) for text in (TOKEN, "0x" + "D" * 40, OTHER[2:], None)],
@@ -65,7 +66,7 @@ def folder(spark, tmp_path_factory):
         ],
         block_feed=[
             chain.delivery(1, 10, [event("Transfer", A, B, 1)]),
-            chain.delivery(2, 10, [event("Claim", A, 2), event("Claim", B, 3, contract=OTHER), event("Claim", C, 4)], fork=1),
+            chain.delivery(2, 10, claims, fork=1),
             chain.delivery(3, 9, None, network="sidenet"),
         ],
         evt_transfer=[
@@ -140,11 +141,17 @@ EXAMPLES = {
         ],
     ),
     # A's permit lies before the node's reply, B signed nonce 3 and then a permit, and C has no anchor.
-    "signature_nonces": ("account min_nonce anchor_block later_uses", [(A, "8", 21, 0), (B, "5", 22, 1), (C, "1", None, 1)]),
+    "signature_nonces": (
+        "account min_nonce anchor_block later_uses",
+        [(A, "8", 21, 0), (B, "5", 22, 1), (C, "1", None, 1)],
+    ),
     "contract_constants": ("*", [(TOKEN, "name", ["New"], 1, True), (TOKEN, "totalSupply", ["10"], 4, False)]),
     "current_delegates": ("account delegate changes", [(A, C, 3), (B, B, 1), (C, B, 1)]),
     "past_delegates": ("probe_id from_block", [(1, 0), (2, None), (3, None), (4, 0)]),
-    "claim_status": ("account is_claimed claims amount", [(A, True, 1, "0"), (B, True, 2, str(2 * MAX)), (C, False, 0, "0")]),
+    "claim_status": (
+        "account is_claimed claims amount",
+        [(A, True, 1, "0"), (B, True, 2, str(2 * MAX)), (C, False, 0, "0")],
+    ),
     "current_owner_and_root": ("*", [(TOKEN, ZERO, 0, None, None), (OTHER, None, None, digest(5), 0)]),
     "delegate_leaderboard": ("delegate votes vote_rank share delegators", [(A, "10", 1, 0.5, 0), (B, "10", 2, 0.5, 2)]),
     "vote_chain_breaks": (
