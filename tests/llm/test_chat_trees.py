@@ -61,7 +61,8 @@ def test_shared_turns_appear_once_and_each_branch_sees_only_its_own_conversation
     for conv_id, last in tree.conversations:
         intervals = [*tree.nodes[last].ancestors, tree.nodes[last]]
         seen = [place for interval in intervals for place in range(interval.start, interval.end)]
-        parts = [(tokenizer.encode(text), loss) for turn in conversations[conv_id] for text, loss in TEMPLATE.render(turn)]
+        rendered = [part for turn in conversations[conv_id] for part in TEMPLATE.render(turn)]
+        parts = [(tokenizer.encode(text), loss) for text, loss in rendered]
         assert np.take(tree.input_ids, seen).tolist() == [token for ids, _ in parts for token in ids]
         assert np.take(tree.loss_mask, seen).tolist() == [loss for ids, loss in parts for _ in ids]
         assert np.take(tree.position_ids, seen).tolist() == list(range(len(seen)))

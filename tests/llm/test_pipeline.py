@@ -40,7 +40,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, clean_texts,
     assert sorted(row.doc_id for row in filtered) == [1, 2, 3, 4, 5]
     assert sorted(row.doc_id for row in distinct) == [1, 2, 4]
     left = {1: short, 2: long, 4: middle}
-    assert {row.doc_id: (row.text, row.n_chars) for row in trimmed} == {n: (text, len(text)) for n, text in left.items()}
+    assert {row.doc_id: row.text for row in trimmed} == left
+    assert all(row.n_chars == len(row.text) for row in trimmed)
     assert sum(row.doc_id == 1 for row in mixed) == 3
     tokens = Counter()
     for piece in pieces:

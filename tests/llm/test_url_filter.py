@@ -72,7 +72,7 @@ def test_site_rules_come_first_and_mined_rules_judge_the_rest(scattered, mined):
 
 def test_a_frequent_url_of_very_many_tokens_does_not_blow_up_the_mining(spark):
     url = "http://long.net/" + "/".join(f"part{number}" for number in range(400))
-    rules = mine_rules(frame(spark, EXAMPLES, [(url, True)] * 10 + [("http://long.net/", False)] * 10), Mining(basket=6))
+    rules = mine_rules(frame(spark, EXAMPLES, [(url, True), ("http://long.net/", False)] * 10), Mining(basket=6))
     pages = frame(spark, "url string", [(url,), ("http://long.net/other",)])
     assert rules.count() == 6
     assert sorted(judge_urls(pages, [], rules).select("verdict").collect()) == [("allow",), ("block",)]
