@@ -174,18 +174,20 @@ def _undecided(
     return scratch.store(
         divided.join(outward, "node")
         .where(similarity.reached(F.col("outward"), F.col("size"), best_partner))
-        .selectExpr("bucket", "members", "node", "root", "size", "root != largest AS outsider")
+        .selectExpr("bucket", "members", "largest", "node", "root", "size", "root != largest AS outsider")
     )
 
 
 def _tiles(undecided: DataFrame, scratch: Scratch) -> DataFrame:
     """Put documents into blocks, and send each to the tiles (`first`, `second`) where it has a bucket mate.
 
-    Documents are ordered by their fullest bucket, so mates mostly share a block. Larger sets make
-    smaller blocks. Two members of a bucket's largest component need not meet.
+    Two members of a bucket's largest component need not meet. Documents are ordered by the largest
+    component of their fullest bucket, with its outsiders last, so its members have few blocks to visit.
+    Larger sets make smaller blocks.
     """
     tier = f"int(least(ceil(log2(greatest(size, {1 << _SMALLEST_TIER}))), {_BLOCK_BITS})) AS tier"
-    homes = undecided.groupBy("node", F.expr(tier)).agg(F.max_by("bucket", "members").alias("home"))
+    home = F.max_by(F.struct("largest", "outsider"), "members").alias("home")
+    homes = undecided.groupBy("node", F.expr(tier)).agg(home)
     blocks = ranked(homes, ["tier", "home", "node"], scratch).selectExpr(
         "node", f"shiftright(rank, {_BLOCK_BITS} - tier) * {_BLOCK_BITS + 1} + tier AS block"
     )
