@@ -5,6 +5,10 @@ from __future__ import annotations
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+from chaintally.llm import arrays
+
+MIN_DEPTH = 8
+
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For distinct non-negative values, the index of the nearest smaller one to the left, or -1.
@@ -21,20 +25,39 @@ def previous_smaller(values: np.ndarray) -> np.ndarray:
     return reached - 1
 
 
+def _common_prefixes(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """How many leading bytes the rows of two matrices agree in."""
+    differs = first != second
+    common = differs.argmax(axis=1)
+    return np.where((common == 0) & ~differs[:, 0], first.shape[1], common)
+
+
+def _suffix_array(suffixes: np.ndarray) -> np.ndarray:
+    """The row numbers in byte order: sorted by their leading bits, and then in full wherever those do not decide."""
+    bits = len(suffixes).bit_length()
+    leading = suffixes[:, :MIN_DEPTH].copy().view(">u8").ravel() >> bits
+    order = (np.sort(leading << bits | np.arange(len(suffixes), dtype=np.uint64)) & ((1 << bits) - 1)).astype(np.int32)
+    rows, starts_group = suffixes.take(order, axis=0), arrays.changes(leading[order])
+    groups, mixed = np.cumsum(starts_group), np.zeros(len(rows) + 1, bool)
+    mixed[groups[1:][~starts_group[1:] & (_common_prefixes(rows[1:], rows[:-1]) < rows.shape[1])]] = True
+    undecided = np.flatnonzero(mixed[groups])
+    order[undecided] = order[undecided][np.argsort(rows[undecided].view(f"V{rows.shape[1]}").ravel(), kind="stable")]
+    return order
+
+
 def longest_previous_factors(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """For each suffix of `data` at `starts`, its longest common prefix with one listed before it.
 
-    Suffixes are sorted and compared to `depth` bytes, which each must have. Among all earlier
-    suffixes, the best match is the nearest earlier one on either side in suffix order.
+    Suffixes are sorted and compared to `depth` bytes, at least `MIN_DEPTH`, which each must have. Among
+    all earlier suffixes, the best match is the nearest earlier one on either side in suffix order.
     """
     suffixes = sliding_window_view(data, depth)[starts]
-    suffix_array = np.argsort(suffixes.view(f"V{depth}").ravel(), kind="stable").astype(np.int32)
+    suffix_array = _suffix_array(suffixes)
     factors = np.zeros(len(starts), np.int64)
     for positions in (suffix_array, suffix_array[::-1].copy()):
         nearest = previous_smaller(positions)
-        later, earlier = positions[nearest >= 0], positions[nearest[nearest >= 0]]
-        differs = suffixes.take(later, axis=0) != suffixes.take(earlier, axis=0)
-        common = differs.argmax(axis=1)
-        common[(common == 0) & ~differs[:, 0]] = depth
-        factors[later] = np.maximum(factors[later], common)
+        can_gain = np.flatnonzero((nearest >= 0) & (factors.take(positions) < depth))
+        later, earlier = positions.take(can_gain), positions.take(nearest.take(can_gain))
+        common = _common_prefixes(suffixes.take(later, axis=0), suffixes.take(earlier, axis=0))
+        factors[later] = np.maximum(factors.take(later), common)
     return factors

@@ -14,27 +14,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.llm import arrays
 from chaintally.llm.cuts import cut_ranges
 from chaintally.llm.frames import KEY, KEY_SCHEMA, in_corpus_order, keyed_texts, unpacked, utf8
-from chaintally.llm.suffix_arrays import longest_previous_factors
+from chaintally.llm.suffix_arrays import MIN_DEPTH, longest_previous_factors
 from chaintally.llm.texts import Texts, in_chunks
 from chaintally.scratch import Scratch
 
-MIN_LENGTH = 8
 _MAX_STRETCH_WINDOWS = 128
-_BLOCK_STRETCHES = 512
+_BLOCK_STRETCHES = 256
 _PLACE = f"{KEY_SCHEMA}, start long, windows long"
 _STRETCH = f"{_PLACE}, anchor long, data binary"
 
 
 def _anchors(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window, its anchor and the hash of its last substring. Substrings have about a third of its length."""
-    hashes, hashed = arrays.mix(texts.octets.copy()), MIN_LENGTH
+    hashes, hashed = arrays.mix(texts.octets.copy()), texts.octets.itemsize
     while 5 * hashed <= length:
         hashes, hashed = (hashes[:-hashed] ^ hashes[:-hashed] >> 29) * arrays.GOLDEN + hashes[hashed:], 2 * hashed
     anchors, seen, choices = hashes, 1, length - hashed + 1
@@ -135,9 +133,10 @@ class _Block:
         windows = np.diff(firsts, append=len(self.matched))
         return pa.record_batch(self.places(firsts, windows)).filter(self.matched[firsts])
 
-    def originals(self) -> pa.RecordBatch:
-        """The stretches that hold a window's first occurrence."""
-        return self.stretches.take(np.unique(self.owners[~self.matched]))
+    def originals(self, anchor: int) -> pa.RecordBatch:
+        """The stretches with this anchor that hold a window's first occurrence."""
+        has_original = np.bincount(self.owners[~self.matched], minlength=len(self.stretches)) > 0
+        return self.stretches.filter(has_original & (self.stretches["anchor"].to_numpy() == anchor))
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -158,14 +157,19 @@ def _thin_out(batches: Iterator[pa.RecordBatch], length: int, rows: int) -> Iter
 def _find_matches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The matches among stretches sorted by anchor and corpus order.
 
-    When an anchor's stretches go on in the next block, only its first occurrences go with them.
+    When an anchor's stretches go on in the next block, only its first occurrences go with them. A
+    block waits for as many new stretches as it carries, which keeps the work linear.
     """
-    carried = []
+    pending, carried = [], 0
     for stretches in _slices(batches, _BLOCK_STRETCHES):
-        block = _Block(pa.concat_batches([*carried, stretches]), length)
-        yield block.matches()
-        originals = block.originals()
-        carried = [originals.filter(pc.equal(originals["anchor"], stretches["anchor"][-1]))]
+        pending.append(stretches)
+        if sum(map(len, pending)) >= 2 * carried:
+            block = _Block(pa.concat_batches(pending), length)
+            yield block.matches()
+            pending = [block.originals(stretches["anchor"][-1].as_py())]
+            carried = len(pending[0])
+    if len(pending) > 1:
+        yield _Block(pa.concat_batches(pending), length).matches()
 
 
 def _repeated_ranges(texts: DataFrame, length: int, hot_stretches: int, scratch: Scratch) -> DataFrame:
@@ -203,8 +207,8 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 100, hot_stre
     and get the same result. Different texts under one id are ordered by their hash. Other columns
     pass through, unless a result column has their name and replaces them.
     """
-    if length < MIN_LENGTH:
-        raise ValueError(f"length must be at least {MIN_LENGTH}")
+    if length < MIN_DEPTH:
+        raise ValueError(f"length must be at least {MIN_DEPTH}")
     with Scratch(documents.sparkSession) as scratch:
         ranges = _repeated_ranges(keyed_texts(documents), length, hot_stretches, scratch)
         cut = cut_ranges(documents, ranges, b"".join, scratch)

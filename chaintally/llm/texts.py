@@ -17,7 +17,7 @@ from chaintally.llm import arrays
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 NEWLINE = ord("\n")
 # Keeps a chunk's temporary arrays near the processor's cache.
-CHUNK_BYTES = 1 << 18
+CHUNK_BYTES = 1 << 16
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 

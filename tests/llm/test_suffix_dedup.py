@@ -39,14 +39,15 @@ def test_previous_smaller_values(values):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), min_size=6, max_size=60))
-def test_longest_previous_factors(data):
-    suffixes = [data[start : start + 6] for start in range(len(data) - 5)]
+@given(st.lists(st.sampled_from([[0], [1], [255], [0] * 9]), min_size=12, max_size=40))
+def test_longest_previous_factors(pieces):
+    data = sum(pieces, [])
+    suffixes = [data[start : start + 12] for start in range(len(data) - 11)]
     expected = [
         max((len(os.path.commonprefix([suffix, earlier])) for earlier in suffixes[:start]), default=0)
         for start, suffix in enumerate(suffixes)
     ]
-    assert longest_previous_factors(np.array(data, np.uint8), np.arange(len(suffixes)), 6).tolist() == expected
+    assert longest_previous_factors(np.array(data, np.uint8), np.arange(len(suffixes)), 12).tolist() == expected
 
 
 @pytest.mark.parametrize("length, hot_stretches", [(8, 4096), (21, 3), (100, 5)])
