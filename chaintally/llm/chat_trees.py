@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chaintally.llm.chat_template import ChatTemplate, Turn
 from chaintally.llm.tokens import Tokenizer
+from chaintally.scratch import Scratch
 
 Record = dict[str, Any]
 # A turn's token ids and loss mask.
@@ -113,18 +114,43 @@ def _map_records(
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 
-def _sorted_conversations(turns: DataFrame) -> DataFrame:
-    """One row per conversation, next to those that start alike. Ranges cut even a flood of equal ones."""
+def _starting_alike(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `conv_id` of each conversation whose first turn, or one tied with it, also opens another. No text moves."""
+    hashed = F.sort_array(F.collect_list(F.struct("place", F.xxhash64("said").alias("opening"))))
+    openings = scratch.store(
+        turns.groupBy("conv_id")
+        .agg(hashed.alias("turns"))
+        .selectExpr("conv_id", "explode(filter(turns, turn -> turn.place <=> turns[0].place).opening) AS opening")
+    )
+    common = scratch.store(openings.groupBy("opening").count().where("count > 1"))
+    return scratch.result(openings.join(common, "opening", "semi").select("conv_id").distinct())
+
+
+def _arranged_conversations(turns: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per conversation, next to those that start alike. Ranges cut even a flood of equal ones.
+
+    A conversation with an opening of its own has nothing to share, so its text is shuffled only once.
+    """
     content = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", F.struct(*content).alias("said"))))
-    return (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order["said"].alias("turns"))
+    turns = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        F.struct(F.isnull("turn"), "turn").alias("place"),
+        F.struct(*content).alias("said"),
+    )
+    conversations = (
+        turns.groupBy("conv_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
+        .join(_starting_alike(turns, scratch).withColumn("alike", F.lit(True)), "conv_id", "left")
+    )
+    # A null id finds no match in the join. As one expression, this stays above the shuffle that both halves read.
+    alike = F.coalesce("alike", F.isnull("conv_id"))
+    in_order = (
+        conversations.where(alike)
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
         .repartitionByRange("path", "conv_id")
         .sortWithinPartitions("path", "conv_id")
-        .drop("path")
     )
+    return in_order.drop("path").union(conversations.where(~alike)).drop("alike")
 
 
 def build_prefix_trees(
@@ -164,7 +190,8 @@ def build_prefix_trees(
         if tree.conversations:
             yield tree.record()
 
-    return _map_records(_sorted_conversations(turns), grow, TREE_SCHEMA)
+    with Scratch(turns.sparkSession) as scratch:
+        return _map_records(_arranged_conversations(turns, scratch), grow, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()) -> DataFrame:

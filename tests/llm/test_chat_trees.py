@@ -78,6 +78,17 @@ def test_a_common_opening_is_split_into_trees_of_bounded_size(scattered, tokeniz
     assert read_back(trees, tokenizer) == conversations
 
 
+def test_tied_openings_and_null_ids_still_share_a_tree_and_texts_are_grouped_once(spark, tokenizer):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, None, "user", "a")]
+    rows += [(3, 0, "user", "c"), (None, 7, "user", "c"), (4, 0, "user", "d"), (4, 1, "user", "a")]
+    trees = build_prefix_trees(frame(session, SCHEMA, rows), tokenizer)
+    members = {frozenset(member.conv_id for member in tree.conversations) for tree in trees.collect()}
+    assert members == {frozenset(ids) for ids in ([1, 2], [3, None], [4])}
+    assert "ReusedExchange" in trees._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_tied_and_repeated_turns_have_a_defined_order(scattered, tokenizer):
     rows = [(1, place, "assistant", text) for place, text in enumerate(ODD_TEXTS)]
     rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a")]
