@@ -7,9 +7,10 @@ vectors agree on a long prefix in some pass, and then lie within a short window
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,8 @@ class Search:
     """Vectors are linked from a cosine of `threshold`, and compared with `window` neighbours on each side.
 
     There are as many passes as it takes to miss a pair at the threshold with a probability of about
-    `miss`. Components of over `crowd` vectors have their links counted instead of listed.
+    `miss`. Each shuffles the vectors, so `passes_at_once` sets the disk space that a search needs.
+    Components of over `crowd` vectors have their links counted instead of listed.
     """
 
     threshold: float = 0.93
@@ -40,6 +42,7 @@ class Search:
     miss: float = 1e-4
     crowd: int = 32
     seed: int = 1
+    passes_at_once: int = 2
 
     @property
     def block(self) -> int:
@@ -60,10 +63,8 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _codes(vectors: DataFrame, search: Search) -> DataFrame:
-    """Each vector's `code` in each pass. A `lane` is one family of comparable vectors in one pass."""
-    largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0]
-    passes = search.passes(largest or 0)
+def _codes(vectors: DataFrame, passes: Sequence[int], search: Search) -> DataFrame:
+    """Each vector's `code` in each of the `passes`. A `lane` is one family of comparable vectors in one pass."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,7 +72,7 @@ def _codes(vectors: DataFrame, search: Search) -> DataFrame:
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 units, families = _unit_rows(alike["embedding"]), alike["family"].to_numpy()
-                for number in range(passes):
+                for number in passes:
                     planes = np.random.default_rng([search.seed, number]).standard_normal((length, _CODE_BITS))
                     codes = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
                     yield pa.record_batch({"lane": families ^ number, "code": codes, "node": alike["node"]})
@@ -96,23 +97,34 @@ def _window_links(block: pa.Table, search: Search) -> pa.Table:
     return pa.table({"node": np.append(high[listed], members[crowd]), "other": np.append(low[listed], roots[crowd])})
 
 
-def _found_links(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """The union of all passes' links. Blocks overlap by a window, and are equally full however dense the data."""
+def _pass_links(ranks: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
+    """The links between ranked vectors. Blocks overlap by a window, and are equally full however dense the data."""
 
     def compare(block: pa.Table) -> pa.Table:
         return _window_links(block, search)
 
     blocks = f"explode(sequence(rank DIV {search.block}, (rank + {search.window}) DIV {search.block})) AS block"
     return (
-        ranked(_codes(vectors, search), ["lane", "code", "node"], scratch)
-        .join(vectors, "node")
+        ranks.join(vectors, "node")
         .selectExpr("lane", "rank", "node", "embedding", blocks)
         .groupBy("block")
         .applyInArrow(compare, "node long, other long")
-        .distinct()
     )
 
 
+def _found_links(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """The stored union of all passes' links. A few passes run together, and leave nothing else on disk."""
+    largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0]
+    earlier = []
+    for passes in batched(range(search.passes(largest or 0)), search.passes_at_once):
+        with Scratch(vectors.sparkSession) as orders:
+            ranks = ranked(_codes(vectors, passes, search), ["lane", "code", "node"], orders)
+            links = scratch.store(reduce(DataFrame.union, earlier, _pass_links(ranks, vectors, search)).distinct())
+        scratch.release(*earlier)
+        earlier = [links]
+    return links
+
+
 def _dot(first: str, second: str) -> Column:
     return F.expr(f"aggregate(zip_with({first}, {second}, (x, y) -> double(x) * y), 0D, (total, x) -> total + x)")
 
@@ -194,7 +206,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         node = F.monotonically_increasing_id().alias("node")
         rows = scratch.store(embeddings.select("vec_id", "embedding", family, node))
         vectors = rows.where("family IS NOT NULL").drop("vec_id")
-        links = scratch.store(_found_links(vectors, search, scratch))
+        links = _found_links(vectors, search, scratch)
         components = connected_components(links, scratch)
 
         crowds = scratch.store(components.groupBy("root").count().where(F.col("count") >= search.crowd))
