@@ -3,7 +3,8 @@
 A plain window sorts a whole group in one task, and one token or exchange can own a third of all
 rows. `running` cuts such hot groups into consecutive *pieces* and works in two levels: a window
 over one summary row per piece finds what each piece inherits, and that opening row then leads a
-window over the piece alone. Every other group is a single piece with nothing to inherit.
+window over the piece alone. A piece that is hot itself, as after a burst in one block, is cut
+again into even ranges. Every other group is a single piece with nothing to inherit.
 """
 
 from __future__ import annotations
@@ -92,6 +93,25 @@ def _openings(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measu
     )
 
 
+def _in_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], piece: Column) -> DataFrame:
+    """Give the rows of hot groups their `_shards` and `_piece`. One search finds these groups and their hot pieces.
+
+    Spark samples the rows of hot pieces to cut them. The checkpoint makes both levels see the same cuts.
+    """
+    piece_keys = [*keys, "_piece"]
+    whole_and_piece = F.explode(F.array(F.lit(None), piece)).alias("_piece")
+    hot = find_hot_keys(rows.select(*keys, whole_and_piece), piece_keys)
+    groups, floods = hot.where("_piece IS NULL").drop("_piece"), hot.where("_piece IS NOT NULL")
+    rows = rows.join(F.broadcast(groups), list(keys), "left")
+    rows = rows.withColumn("_piece", F.when(F.isnotnull("_shards"), piece))
+    if floods.isEmpty():
+        return rows
+    flooded, others = (rows.join(F.broadcast(floods), piece_keys, how) for how in ("semi", "anti"))
+    ranged = checkpoint(flooded.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    both = others.unionByName(ranged, allowMissingColumns=True)
+    return both.withColumn("_piece", F.struct("_piece", "_range")).drop("_range")
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -103,13 +123,13 @@ def running(
     """Add one column per measure, taken over the rows with equal `keys` in `order`.
 
     `piece` says where a hot group may be cut, and must never fall along `order`. Where every group
-    is large by nature, as networks are, `all_hot` cuts them all and spares the search.
+    is large and every piece small by nature, as with a network's delivery ids, `all_hot` spares the search.
     """
     rows = rows.withColumns({"_opening": F.lit(False), **{name: measure.value for name, measure in measures.items()}})
-    is_hot = F.lit(True)
-    if not all_hot:
-        rows, is_hot = rows.join(F.broadcast(find_hot_keys(rows, keys)), list(keys), "left"), F.isnotnull("_shards")
-    rows = rows.withColumn("_piece", F.when(is_hot, piece))
+    if all_hot:
+        rows, is_hot = rows.withColumn("_piece", piece), F.lit(True)
+    else:
+        rows, is_hot = _in_pieces(rows, keys, order, piece), F.isnotnull("_shards")
     # The opening of a piece already covers the whole group, so the piece's own rows must not count again.
     covered = [name for name, measure in measures.items() if measure.reach is Reach.WHOLE_GROUP]
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(F.desc("_opening"), *order)
@@ -129,10 +149,5 @@ def running(
 def running_by_value(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Measure
 ) -> DataFrame:
-    """`running` for an order with no natural pieces, such as a ranking by balance.
-
-    Spark samples the rows to cut them into even ranges. The checkpoint makes both levels see the
-    same cuts.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    return running(checkpoint(ranged), keys, order, F.col("_range"), **measures).drop("_range")
+    """`running` for an order with no natural pieces, such as a ranking by balance. Hot groups go by ranges alone."""
+    return running(rows, keys, order, F.lit(0), **measures)

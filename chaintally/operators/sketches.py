@@ -12,6 +12,7 @@ from chaintally.functions import times
 from chaintally.operators import ledger
 from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.operators.running import count, running_by_value
+from chaintally.session import checkpoint
 
 # 2**14 buckets estimate a distinct count with a standard error of 0.8%.
 HLL_BITS = 14
@@ -86,7 +87,7 @@ def audience_overlap(transfers: DataFrame, contracts: ContractSet) -> DataFrame:
         .groupBy("contract")
         .agg(F.theta_sketch_agg("to_address", THETA_BITS).alias("sketch"))
     )
-    numbered = running_by_value(audiences.withColumn("all", F.lit(0)), ["all"], ["contract"], place=count())
+    numbered = checkpoint(running_by_value(audiences.withColumn("all", F.lit(0)), ["all"], ["contract"], place=count()))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_BITS + 2))
     return (

@@ -39,6 +39,17 @@ def test_running_measures_equal_a_plain_window(skewed, reach):
     assert busiest_task_share(split) < 0.25 < 0.5 < busiest_task_share(plain)
 
 
+@pytest.mark.parametrize("reach", Reach)
+def test_a_burst_within_one_block_is_split_between_the_pieces_around_it(skewed, reach):
+    burst = "IF(block_number BETWEEN 20000 AND 560000, 20000, block_number) AS block_number"
+    rows, order = skewed.selectExpr("key", burst, "block_number AS log_index", "n"), ["block_number", "log_index"]
+    window = Window.partitionBy("key").orderBy(*order).rowsBetween(Window.unboundedPreceding, reach.value)
+    plain = rows.select("*", F.sum("n").over(window))
+    split = running(rows, ["key"], order, span(), total=total(F.col("n"), reach))
+    assert rows_of(split) == rows_of(plain)
+    assert busiest_task_share(split) < 0.4 < 0.5 < busiest_task_share(plain)
+
+
 def test_a_ranking_is_split_even_among_equal_values(skewed):
     order = [F.desc("n"), "block_number"]
     plain = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
