@@ -43,8 +43,8 @@ class Mining:
     """A rule has up to `max_tokens` tokens, and at least `min_confidence` of the URLs it matches are bad.
 
     It must match `min_support` of all bad URLs, and at least `min_count`. FP-growth lists every subset
-    of a frequent basket, so each URL enters it with its `basket` most incriminating frequent tokens.
-    Support and confidence are then counted on all tokens.
+    of a frequent basket, so a URL of many tokens enters it as several baskets of up to `basket` tokens.
+    That bounds the work on each, and has no effect on the rules.
     """
 
     min_support: float = 0.001
@@ -87,20 +87,39 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(rules, "token").where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
+def _covering_baskets(urls: DataFrame, mining: Mining) -> DataFrame:
+    """Cut each URL's `tokens` into short runs. Any `max_tokens` runs make a basket, so no combination is lost."""
+    width = max(1, mining.basket // mining.max_tokens)
+    baskets = urls.selectExpr("tokens", "slice(tokens, 1, 0) AS items", "-1L AS run")
+    for to_choose in range(mining.max_tokens, 0, -1):
+        last = f"greatest(run + 1, ceil(size(tokens) / {width}) - {to_choose})"
+        baskets = baskets.withColumn("run", F.expr(f"explode(sequence(run + 1, {last}))"))
+        baskets = baskets.withColumn("items", F.expr(f"concat(items, slice(tokens, int(run) * {width} + 1, {width}))"))
+    return baskets.select("items")
+
+
+def _baskets(examples: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
+    """The frequent tokens of the bad URLs, as baskets of `items`.
+
+    A token that is a rule by itself needs no company. Of the other tokens, those with the same
+    `occurrences` cannot be told apart, and the first stands for all.
+    """
+    found = examples.where("bad").select("example", F.explode("tokens").alias("token"))
+    decisive = F.col("bad_urls") / F.col("urls") >= mining.min_confidence
+    alone = found.join(frequent.where(decisive), "token", "semi").select(F.array("token").alias("items"))
+    others = frequent.where(~decisive).groupBy("occurrences").agg(F.min("token").alias("token"))
+    urls = found.join(others, "token").groupBy("example").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    return _covering_baskets(urls, mining).union(alone)
+
+
 def _frequent_combinations(
     examples: DataFrame, frequent: DataFrame, min_count: int, mining: Mining, scratch: Scratch
 ) -> DataFrame:
-    """The token combinations (`items`) that FP-growth finds in bad URLs, each filed under its rarest `token`."""
-    by_innocence = F.sort_array(F.collect_list(F.struct((1 - F.col("bad_urls") / F.col("urls")), "token")))
-    baskets, size = measured(
-        scratch.store,
-        examples.where("bad")
-        .select("example", F.explode("tokens").alias("token"))
-        .join(frequent, "token")
-        .groupBy("example")
-        .agg(F.slice(by_innocence["token"], 1, mining.basket).alias("items")),
-        baskets="count(*)",
-    )
+    """The token combinations (`items`) that FP-growth finds in bad URLs, each filed under its rarest `token`.
+
+    The baskets of one URL overlap, so some of these have less support than it seems here.
+    """
+    baskets, size = measured(scratch.store, _baskets(examples, frequent, mining), baskets="count(*)")
     # Half a basket less keeps rounding from raising the count that FP-growth derives from the share.
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / size["baskets"]).fit(baskets).freqItemsets
     return scratch.store(
@@ -116,8 +135,9 @@ def _frequent_combinations(
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Token combinations that mark a `url` as `bad`: `items`, `support`, `confidence` and the index `token`.
 
-    A rule that contains a shorter one adds nothing and is left out. Examples with a null label are
-    ignored, and repeated ones all count. Without enough bad examples there are no rules.
+    A rule that contains a shorter one adds nothing and is left out. Of tokens that occur in exactly the
+    same examples, only the first in alphabetical order is combined with others. Examples with a null
+    label are ignored, and repeated ones all count. Without enough bad examples there are no rules.
     """
     spark = examples.sparkSession
     with Scratch(spark) as scratch:
@@ -127,7 +147,8 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         examples, size = measured(scratch.store, numbered, bad_urls="count_if(bad)")
         min_count = max(1, mining.min_count, math.ceil(mining.min_support * size["bad_urls"]))
         counts = F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls")
-        tokens = examples.select(F.explode("tokens").alias("token"), "bad").groupBy("token").agg(*counts)
+        occurrences = F.bit_xor(F.xxhash64("example")).alias("occurrences")
+        tokens = examples.withColumn("token", F.explode("tokens")).groupBy("token").agg(*counts, occurrences)
         frequent, found = measured(scratch.store, tokens.where(F.col("bad_urls") >= min_count), tokens="count(*)")
         if not found["tokens"]:
             return spark.createDataFrame([], _RULE_SCHEMA)
@@ -137,7 +158,7 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
             .groupBy("token", "items")
             .agg(*counts)
             .selectExpr("token", "items", "bad_urls AS support", "bad_urls / urls AS confidence")
-            .where(F.col("confidence") >= mining.min_confidence)
+            .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
         )
         redundant = _matches(confident.selectExpr("items AS tokens"), confident).where("items != tokens")
         return scratch.result(confident.join(redundant.selectExpr("tokens AS items"), "items", "anti"))

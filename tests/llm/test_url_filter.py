@@ -34,7 +34,8 @@ def mined(scattered, examples):
     return mine_rules(with_clashes(frame(scattered, EXAMPLES, rows)))
 
 
-def test_mined_rules_equal_a_count_of_all_combinations(examples, mined):
+def brute_force(examples):
+    """The shortest confident rules with their support and confidence, by counting every combination."""
     urls, bad_urls = Counter(), Counter()
     for _, tokens, bad in examples:
         for items in (frozenset(items) for size in (1, 2, 3) for items in combinations(tokens, size)):
@@ -42,11 +43,26 @@ def test_mined_rules_equal_a_count_of_all_combinations(examples, mined):
             bad_urls[items] += bad
     confident = [items for items in urls if bad_urls[items] >= max(8, 0.9 * urls[items])]
     shortest = [items for items in confident if not any(other < items for other in confident)]
-    expected = sorted((sorted(items), bad_urls[items], bad_urls[items] / urls[items]) for items in shortest)
+    return sorted((sorted(items), bad_urls[items], bad_urls[items] / urls[items]) for items in shortest)
+
+
+def test_mined_rules_equal_a_count_of_all_combinations(examples, mined):
+    expected = brute_force(examples)
     assert sorted(mined.select("items", "support", "confidence").collect()) == expected
     assert [items for items, *_ in expected] == [["host:free", "path:prize"], ["host:scam"]]
 
 
+def test_urls_with_more_tokens_than_a_basket_lose_no_rule(spark):
+    draw, rows = random.Random(1), []
+    for _ in range(300):
+        words = draw.sample("abcdefghijklmnopqrstuvwxyz", draw.randint(1, 17))
+        bad = {"a", "m", "z"} <= set(words) or draw.random() < 0.5
+        rows.append((f"file:///{'/'.join(words)}", {f"path:{word}" for word in words}, bad))
+    rules, expected = mine_rules(frame(spark, EXAMPLES, [(url, bad) for url, _, bad in rows])), brute_force(rows)
+    assert sorted(rules.select("items", "support", "confidence").collect()) == expected
+    assert ["path:a", "path:m", "path:z"] in [items for items, *_ in expected]
+
+
 def test_site_rules_come_first_and_mined_rules_judge_the_rest(scattered, mined):
     cases = {
         "https://A.Example.ORG/es/x?q#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
@@ -74,7 +90,7 @@ def test_a_frequent_url_of_very_many_tokens_does_not_blow_up_the_mining(spark):
     url = "http://long.net/" + "/".join(f"part{number}" for number in range(400))
     rules = mine_rules(frame(spark, EXAMPLES, [(url, True), ("http://long.net/", False)] * 10), Mining(basket=6))
     pages = frame(spark, "url string", [(url,), ("http://long.net/other",)])
-    assert rules.count() == 6
+    assert rules.count() == 400
     assert sorted(judge_urls(pages, [], rules).select("verdict").collect()) == [("allow",), ("block",)]
 
 
