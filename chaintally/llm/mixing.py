@@ -18,6 +18,8 @@ from chaintally.llm.texts import WORD_PATTERN
 from chaintally.scratch import Scratch
 
 _IDENTITY = ("text", "source")
+# A document is long if it holds more than one of this many parts of its source, so fewer than this are.
+_SOURCE_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -99,24 +101,46 @@ def _reduce_level(entrants: DataFrame, seed: int, level: int) -> DataFrame:
     )
 
 
+def _entrants(shares: DataFrame) -> DataFrame:
+    """Rows with one `KEY` enter their `node` together, with a `fraction` of their words. A pool queues last."""
+    mass = (F.col("room") * F.col("fraction")).alias("mass")
+    return (
+        shares.groupBy("source", "node", "single", *KEY, "fraction")
+        .agg(F.sum("size").alias("room"))
+        .select("source", "node", F.struct("single", "room", *KEY, mass).alias("residual"))
+    )
+
+
+def _settle_long_documents(shares: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The opening duels, and the short documents with the `fraction` that these leave them.
+
+    One short document moves too little mass to settle a long one, which would stay to the end and be
+    rounded far from the target. So the long ones duel first, and then meet all short ones as one pool.
+    """
+    long = F.col("size") * _SOURCE_PARTS > F.col("source_size")
+    keys = {name: F.when(long, F.col(name)).otherwise(F.xxhash64("source")) for name in KEY}
+    pooled = shares.withColumns({"node": F.lit(0), "single": long, **keys})
+    opening = scratch.store(_reduce_level(_entrants(pooled), seed, -1))
+    pools = opening.selectExpr(
+        "source AS pool",
+        "IF(residual.single, int(array_contains(winners.single, false)), residual.mass / residual.room) AS fraction",
+    )
+    return opening, shares.where(~long).drop("fraction").join(pools, F.col("source").eqNullSafe(F.col("pool")))
+
+
 def _rounded_up(due: DataFrame, most_documents: int, mixture: Mixture, scratch: Scratch) -> DataFrame:
     """The `KEY` of each document that gets one copy more than the whole part of its `rate`."""
+    shares = due.withColumn("fraction", F.col("rate") % 1).where("size > 0 AND fraction > 0")
+    opening, short = _settle_long_documents(shares, mixture.seed, scratch)
     leaf = F.pmod(F.xxhash64(F.lit(mixture.seed), *KEY), F.ceil(F.col("documents") / mixture.fan_in))
-    mass = (F.col("room") * (F.col("rate") % 1)).alias("mass")
-    entrants = (
-        due.where("size > 0 AND rate % 1 > 0")
-        .groupBy("source", leaf.alias("node"), *KEY, "rate")
-        .agg(F.sum("size").alias("room"))
-        .select("source", "node", F.struct("room", *KEY, mass).alias("residual"))
-    )
-    levels = []
+    entrants, levels = _entrants(short.withColumns({"node": leaf, "single": F.lit(True)})), []
     while not levels or mixture.fan_in ** len(levels) < most_documents:
         levels.append(scratch.store(_reduce_level(entrants, mixture.seed, len(levels))))
         entrants = levels[-1].selectExpr("source", f"node DIV {mixture.fan_in} AS node", "residual")
-    winners = entrants.where("2 * residual.mass >= residual.room").select("residual.*")
-    for level in levels:
+    winners = entrants.select("residual.*").union(opening.select("residual.*")).where("2 * mass >= room")
+    for level in (opening, *levels):
         winners = winners.union(level.select(F.inline("winners")))
-    return winners.select(*KEY)
+    return winners.where("single").select(*KEY)
 
 
 def _plan(documents: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
@@ -141,7 +165,8 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
     Also gives `doc_id`, `source`, the document's words (`size`), its source's `source_size` and
     `target`, and the words `taken`. Documents duel in small groups, and the groups' residuals in a tree
     above them, so a large source spreads over many tasks. Each source's last residual is rounded to the
-    nearest, so the source misses its target by at most half of that document.
+    nearest, so the source misses its target by at most half of that document. Long documents are
+    settled first, so it is a short one wherever the short ones can make up for them.
 
     Draws and ties are decided by hashes of the seed and the document, so reruns agree under any
     partitioning. Null is a source and an id like any other. A null or blank text has no words and gets

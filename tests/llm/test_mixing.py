@@ -48,6 +48,26 @@ def test_short_and_long_documents_get_their_due_on_average(spark):
     assert [mean for *_, mean in sorted(rows)] == pytest.approx([1.3] * 3 + [0.7] * 3, abs=0.03)
 
 
+def test_short_documents_make_up_for_a_long_one_which_still_gets_its_due(spark):
+    sized = [(f"{source:03}", size) for source in range(400) for size in [150, *[10] * 60]]
+    rows = plan_mix(corpus(spark, sized), Mixture((13, 7))).collect()
+    assert_sources_meet_their_targets(rows)
+    taken = Counter()
+    for row in rows:
+        taken[row.source, row.target] += row.taken
+    assert all(abs(words - target) <= 10 / 2 + 1e-6 for (_, target), words in taken.items())
+    copies = Counter((round(row.target / row.source_size, 1), row.copies) for row in rows if row.size == 150)
+    assert [copies[1.3, 2] / 200, copies[0.7, 1] / 200] == pytest.approx([0.3, 0.7], abs=0.1)
+
+
+def test_too_few_short_documents_are_all_taken_or_all_left(spark):
+    sized = [(f"{source:02}", size) for source in range(40) for size in (1000, 2, 3)]
+    rows = plan_mix(corpus(spark, sized), Mixture((13, 7))).collect()
+    assert_sources_meet_their_targets(rows)
+    twos, threes = ({row.source: row.copies for row in rows if row.size == size} for size in (2, 3))
+    assert twos == threes and set(twos.values()) == {0, 1, 2}
+
+
 def test_the_sample_corpus_is_mixed_without_python(spark, sample, sample_texts, capsys):
     rows = queries.source_mix(spark, sample).collect()
     assert {row.doc_id: row.size for row in rows} == {key: len(words_of(text)) for key, text in sample_texts.items()}
