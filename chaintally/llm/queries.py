@@ -62,7 +62,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of sentences that came earlier, and the bytes and spans removed."""
+    """Each document's text without the passages that came earlier, and the bytes and spans removed."""
     documents = table(spark, data_dir, "documents").select("doc_id", "text")
     return sentence_spans.remove_repeated_spans(documents).selectExpr(
         "doc_id",

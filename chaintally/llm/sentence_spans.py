@@ -1,9 +1,16 @@
-"""Remove runs of sentences that the corpus has already shown, keeping their first occurrence."""
+"""Remove runs of sentences and long passages that the corpus has already shown, keeping their first occurrence.
+
+A passage can start at any word, so it is matched as overlapping *windows* of words. A window's *anchor*
+is the least hash of the shorter runs in it, and consecutive windows that take it from one place form a
+*stretch*. Equal windows have equal anchors, so most are settled a stretch at a time. Only those whose
+anchor occurs in unequal stretches are compared one by one.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +23,9 @@ from chaintally.llm.frames import KEY, KEY_SCHEMA, in_corpus_order, keyed_texts,
 from chaintally.llm.texts import Texts, byte_table, in_chunks
 from chaintally.scratch import Scratch
 
+Finder = Callable[[Texts], tuple[np.ndarray, ...]]
+
+_SPAN = f"{KEY_SCHEMA}, span long, start long, end long, repeated boolean"
 _STOPS = byte_table(b".!?")
 _CLOSERS = byte_table(b"\"')]")
 
@@ -25,12 +35,13 @@ class SpanRule:
     """Which runs of consecutive sentences are too long to repeat by chance.
 
     A run counts if it has `sentences` sentences and `min_words` words, or `long_words` words in any
-    number of sentences.
+    number of sentences. So do any `passage_words` consecutive words, wherever their sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 40
+    passage_words: int = 40
 
 
 def _sentence_bounds(texts: Texts) -> np.ndarray:
@@ -68,22 +79,116 @@ def _spans(texts: Texts, rule: SpanRule) -> tuple[np.ndarray, ...]:
     )
 
 
-def _batch_spans(batch: pa.RecordBatch, rule: SpanRule) -> pa.RecordBatch:
-    """The spans of a batch of documents.
+def _slide(values: np.ndarray, length: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Combine every `length` consecutive values, from two parts that may overlap."""
+    seen = 1
+    while step := min(seen, length - seen):
+        values, seen = combine(values[:-step], values[step:]), seen + step
+    return values
 
-    One that the batch has already shown is `repeated` wherever else it occurs, and gets a scattered
-    hash. So however common a span is, each batch sends only one row to its hash.
-    """
-    batch = in_corpus_order(batch)
+
+def _run_hashes(texts: Texts, length: int) -> np.ndarray:
+    """An order-sensitive hash of the `length` words from each word on."""
+    return _slide(texts.word_hashes, length, arrays.mix)
+
+
+def _window_firsts(texts: Texts, length: int) -> np.ndarray:
+    """The numbers of the words from which their text has `length` words left."""
+    bounds = texts.words.bounds
+    return arrays.spread(bounds[:-1], np.maximum(np.diff(bounds) - length + 1, 0))
+
+
+def _windows(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """The hash, text number and byte range of every `length` consecutive words."""
+    words, firsts = texts.words, _window_firsts(texts, length)
+    owners = words.text[firsts]
+    origins = texts.bounds[owners]
+    starts, ends = words.starts[firsts] - origins, words.ends[firsts + length - 1] - origins
+    return _run_hashes(texts, length)[firsts], owners, starts, ends
+
+
+def _stretches(texts: Texts, length: int) -> tuple[np.ndarray, ...]:
+    """The hash, text number, byte range and anchor of each stretch. None holds two equal windows."""
+    hashes, owners, starts, ends = _windows(texts, length)
+    anchor_words, firsts = max(1, 2 * length // 5), _window_firsts(texts, length)
+    runs = _run_hashes(texts, anchor_words)
+    anchors = _slide(runs, length - anchor_words + 1, np.minimum)[firsts]
+    renewed = runs[firsts + length - anchor_words] == anchors
+    heads = np.flatnonzero(arrays.changes(anchors, owners) | renewed)
+    ends = np.maximum.reduceat(ends, heads)
+    return np.add.reduceat(hashes, heads), owners[heads], starts[heads], ends, anchors[heads]
+
+
+def _found(batch: pa.RecordBatch, find: Finder) -> dict[str, np.ndarray]:
+    """The spans of a batch of texts that begin at `offset`, in corpus order, and which are `repeated` within it."""
+    batch = in_corpus_order(batch, "offset")
     chunks = []
     for rows, chunk in in_chunks(batch["text"]):
-        hashes, owners, starts, ends = _spans(Texts(chunk), rule)
-        chunks.append((hashes, owners + rows.start, starts, ends))
-    hashes, owners, starts, ends = map(np.concatenate, zip(*chunks, strict=True))
-    keys = {name: batch[name].to_numpy()[owners] for name in KEY}
-    repeated = ~arrays.first_occurrences(hashes)
-    hashes[repeated] = arrays.mix(keys["key_hash"][repeated].view(np.uint64) ^ hashes[repeated], starts[repeated])
-    return pa.record_batch({**keys, "span": hashes.view(np.int64), "start": starts, "end": ends, "repeated": repeated})
+        hashes, owners, *rest = find(Texts(chunk))
+        chunks.append((hashes, owners + rows.start, *rest))
+    hashes, owners, starts, ends, *anchors = map(np.concatenate, zip(*chunks, strict=True))
+    offsets = batch["offset"].to_numpy()[owners]
+    spans = {name: batch[name].to_numpy()[owners] for name in KEY}
+    spans |= {"span": hashes.view(np.int64), "start": starts + offsets, "end": ends + offsets}
+    spans["repeated"] = ~arrays.first_occurrences(hashes)
+    if anchors:
+        spans["anchor"] = anchors[0].view(np.int64)
+    return spans
+
+
+def _scatter(spans: dict[str, np.ndarray], column: str, rows: np.ndarray) -> None:
+    """Give some rows a hash of their own. So however common a hash is, each batch sends only one row to it."""
+    hashes = spans[column].view(np.uint64)
+    hashes[rows] = arrays.mix(spans["key_hash"][rows].view(np.uint64) ^ hashes[rows], spans["start"][rows])
+
+
+def _repeats(texts: DataFrame, find: Finder) -> DataFrame:
+    """The byte ranges of the spans that have an earlier equal."""
+
+    def list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = _found(batch, find)
+            _scatter(spans, "span", spans["repeated"])
+            yield pa.record_batch(spans)
+
+    return (
+        texts.mapInArrow(list_spans, _SPAN)
+        .withColumn("occurrence", F.rank().over(Window.partitionBy("span").orderBy(*KEY, "start")))
+        .where("repeated OR occurrence > 1")
+        .select(*KEY, "start", "end")
+    )
+
+
+def _repeated_passages(texts: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """Byte ranges that cover exactly the windows with an earlier equal.
+
+    A stretch that equals an earlier one goes whole, and that one stands for it from then on. Another
+    is `contested` if its anchor also occurs in a different stretch.
+    """
+
+    def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = _found(batch, partial(_stretches, length=length))
+            later = ~arrays.first_occurrences(spans["anchor"])
+            spans["contested"] = np.isin(spans["anchor"], spans["anchor"][later & ~spans["repeated"]])
+            _scatter(spans, "anchor", later)
+            yield pa.record_batch(spans)
+
+    alike = Window.partitionBy("anchor")
+    contested = F.max("contested").over(alike) | (F.min("span").over(alike) != F.max("span").over(alike))
+    occurrence = F.rank().over(Window.partitionBy("anchor", "span").orderBy(*KEY, "start"))
+    stretches = scratch.store(
+        texts.mapInArrow(list_stretches, f"{_SPAN}, anchor long, contested boolean")
+        .withColumn("contested", contested)
+        .withColumn("repeated", F.col("repeated") | (occurrence > 1))
+        .where("repeated OR contested")
+        .select(*KEY, "start", "end", "repeated")
+    )
+    undecided = stretches.where("NOT repeated").groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("own"))
+    excerpt = "named_struct('offset', part.start, 'text', substring(text, part.start + 1, part.end - part.start))"
+    excerpts = texts.join(scratch.store(undecided), KEY).selectExpr(*KEY, f"inline(transform(own, part -> {excerpt}))")
+    windows = scratch.store(_repeats(excerpts, partial(_windows, length=length)))
+    return stretches.where("repeated").drop("repeated").union(windows)
 
 
 def _close_up(parts: list[bytes]) -> bytes:
@@ -101,28 +206,20 @@ def _close_up(parts: list[bytes]) -> bytes:
 
 
 def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Cut from `text` every sentence inside a counting run that also starts earlier in the corpus.
+    """Cut from `text` every counting run of sentences or words that also starts earlier in the corpus.
 
     A sentence ends at a line break, or with a word that ends in `.`, `!` or `?` and perhaps a closing
     quote or bracket. Runs are compared word by word through a 64-bit hash, joined across the whole
-    corpus in one shuffle. Earlier means a smaller `doc_id`, with nulls last, or an earlier place in
-    the same text. Adds `removed`, the byte ranges (`start`, `end`) cut from the original text.
+    corpus. Earlier means a smaller `doc_id`, with nulls last, or an earlier place in the same
+    text. Adds `removed`, the byte ranges (`start`, `end`) cut from the original text.
 
     Every row comes back. Texts without a repeat are unchanged, null and empty ones too; the others are
     also trimmed, and may end up empty. Rows equal in id and text are one document and get the same
     result. Different texts under one id are ordered by their hash. Other columns pass through,
     unless one is called `removed` and is replaced.
     """
-
-    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_batch_spans(batch, rule) for batch in batches)
-
-    repeats = (
-        keyed_texts(documents)
-        .mapInArrow(spans, f"{KEY_SCHEMA}, span long, start long, end long, repeated boolean")
-        .withColumn("occurrence", F.rank().over(Window.partitionBy("span").orderBy(*KEY, "start")))
-        .where("repeated OR occurrence > 1")
-    )
+    texts = keyed_texts(documents).withColumn("offset", F.lit(0))
     with Scratch(documents.sparkSession) as scratch:
-        cut = cut_ranges(documents, repeats, _close_up, scratch)
+        passages = _repeated_passages(texts, rule.passage_words, scratch)
+        cut = cut_ranges(documents, _repeats(texts, partial(_spans, rule=rule)).union(passages), _close_up, scratch)
     return unpacked(cut, text=F.coalesce(F.col("rest").cast("string"), "row.text"), removed=F.col("removed"))

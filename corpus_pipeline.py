@@ -27,7 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut runs of sentences that came earlier and update `n_chars`. A document that loses all its text goes."""
+    """Cut passages that came earlier and update `n_chars`. A document that loses all its text goes."""
     cut = sentence_spans.remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.size("removed") == 0
     n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))

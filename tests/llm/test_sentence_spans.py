@@ -53,6 +53,33 @@ def test_a_shared_passage_stays_only_in_its_first_document(scattered):
         assert [text.encode()[start:end].decode() for start, end in row.removed] == [PASSAGE]
 
 
+def test_a_passage_pasted_into_a_sentence_is_cut_whole(scattered):
+    # The passages and the sentences around them are made up for the test.
+    sources = [prose(number, 120, sentence_words) for number, sentence_words in enumerate([7, 19, 30, 45, 200] * 8)]
+    passages = [" ".join(words_of(source)[number : number + 51]) for number, source in enumerate(sources)]
+    around = [(prose(number + 100, 5), prose(number + 200, 7)) for number in range(len(sources))]
+    pasted = [f"{before} {passage} {after}" for passage, (before, after) in zip(passages, around)]
+    rows = sorted(remove_repeated_spans(documents(scattered, enumerate(sources + pasted))).collect())
+    assert [row.text for row in rows] == sources + [" ".join(ends) for ends in around]
+
+
+def test_overlapping_and_periodic_passages_equal_a_search_of_all_windows(scattered):
+    draw, length, seen, expected = random.Random(1), 10, set(), []
+    source = words_of(prose(2, 1500, 2000))
+    texts = [source[start : start + draw.randint(0, 40)] for start in draw.choices(range(1500), k=120)]
+    texts += [draw.choices("ab", k=30) for _ in range(30)] + [["x"] * 11, ["y", "z"] * 20] + texts[:20]
+    for words in texts:
+        removed = set()
+        for start in range(len(words) - length + 1):
+            if (window := tuple(words[start : start + length])) in seen:
+                removed.update(range(start, start + length))
+            seen.add(window)
+        expected.append([word for place, word in enumerate(words) if place not in removed])
+    given = documents(scattered, [*enumerate(map(" ".join, texts))] * 2)
+    rows = sorted(remove_repeated_spans(given, SpanRule(passage_words=length)).collect())
+    assert [words_of(row.text) for row in rows] == [words for words in expected for _ in range(2)]
+
+
 def test_odd_and_repeated_rows_have_defined_results(scattered):
     given_rows = [*enumerate(ODD_TEXTS), (10, PASSAGE), (10, PASSAGE), (11, PASSAGE), (None, f"Mine. {PASSAGE}")]
     rows = remove_repeated_spans(with_clashes(documents(scattered, given_rows))).collect()
