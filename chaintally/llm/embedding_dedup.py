@@ -1,7 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, "Similarity Estimation Techniques", 2002).
 
 Each pass concatenates the signs of random projections into a code and sorts the vectors by it. Close
-vectors agree on a long prefix in some pass, and then lie within a short window of each other.
+vectors agree on a long prefix in some pass, with a probability that depends on their angle alone. The
+vectors of one prefix form a *run*. A short window covers most runs, and the longer ones that clusters
+make are compared in full.
 """
 
 from __future__ import annotations
@@ -9,12 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from chaintally.llm import arrays
@@ -33,8 +34,9 @@ class Search:
     """Vectors are linked from a cosine of `threshold`, and compared with `window` neighbours on each side.
 
     There are as many passes as it takes to miss a pair at the threshold with a probability of about
-    `miss`. Each shuffles the vectors, so `passes_at_once` sets the disk space that a search needs.
-    Components of over `crowd` vectors have their links counted instead of listed.
+    `miss` at most, however the vectors cluster. Each shuffles the vectors, so `passes_at_once` sets the
+    disk space that a search needs. Components of over `crowd` vectors have their links counted instead
+    of listed.
     """
 
     threshold: float = 0.93
@@ -49,10 +51,13 @@ class Search:
         """The number of vectors that are compared in one matrix product."""
         return _WINDOWS_PER_BLOCK * self.window
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The length of the prefix that cuts this many evenly spread vectors into runs of up to half a window."""
+        return math.ceil(math.log2(max(2 * vectors / self.window, 1)))
+
     def passes(self, vectors: int) -> int:
         """The number of passes when the largest label has this many vectors."""
-        prefix_bits = math.log2(max(2 * vectors / self.window, 1))
-        together = (1 - math.acos(self.threshold) / math.pi) ** prefix_bits
+        together = (1 - math.acos(self.threshold) / math.pi) ** self.prefix_bits(vectors)
         return math.ceil(math.log(self.miss, max(1 - together, self.miss)))
 
 
@@ -80,8 +85,17 @@ def _codes(vectors: DataFrame, passes: Sequence[int], search: Search) -> DataFra
     return vectors.mapInArrow(project, "lane long, code long, node long")
 
 
+def _as_links(pairs: np.ndarray, search: Search) -> pa.Table:
+    """The links of verified pairs. A crowd is given as a star, whatever its pairs are."""
+    low, high = pairs.min(axis=0), pairs.max(axis=0)
+    members, roots = local_roots(low, high)
+    crowd = (arrays.occurrences(roots) > search.crowd) & (members != roots)
+    listed = ~np.isin(high, members[crowd])
+    return pa.table({"node": np.append(high[listed], members[crowd]), "other": np.append(low[listed], roots[crowd])})
+
+
 def _window_links(block: pa.Table, search: Search) -> pa.Table:
-    """The verified pairs within a window of each other. A crowd is given as a star, whatever its pairs are."""
+    """The links between vectors within a window of each other."""
     block = block.sort_by("rank")
     nodes, vectors = block["node"].to_numpy(), block["embedding"].combine_chunks()
     pairs = []
@@ -90,11 +104,7 @@ def _window_links(block: pa.Table, search: Search) -> pa.Table:
         earlier, later = np.nonzero(units @ units.T >= search.threshold)
         near = (earlier < later) & (later - earlier <= search.window)
         pairs.append(nodes[start + np.stack((earlier[near], later[near]))])
-    low, high = np.sort(np.concatenate(pairs, axis=1), axis=0)
-    members, roots = local_roots(low, high)
-    crowd = (arrays.occurrences(roots) > search.crowd) & (members != roots)
-    listed = ~np.isin(high, members[crowd])
-    return pa.table({"node": np.append(high[listed], members[crowd]), "other": np.append(low[listed], roots[crowd])})
+    return _as_links(np.concatenate(pairs, axis=1), search)
 
 
 def _pass_links(ranks: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
@@ -112,16 +122,86 @@ def _pass_links(ranks: DataFrame, vectors: DataFrame, search: Search) -> DataFra
     )
 
 
+def _tiles(members: DataFrame) -> GroupedData:
+    """Tiles of two blocks in which all vectors of a `root` meet, except those of its `core` among themselves."""
+    block = "IF(core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
+    return (
+        members.where("fringe_blocks > 0")
+        .withColumn("block", F.expr(block))
+        .withColumn("partner", F.expr("explode(sequence(0, fringe_blocks + IF(core, 0, core_blocks) - 1))"))
+        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
+        .select("root", "first", "second", "block", "node", "embedding")
+        .groupBy("root", "first", "second")
+    )
+
+
+def _compare_tile(tile: pa.Table, threshold: float) -> tuple[np.ndarray, ...]:
+    """Which rows are in a tile's first and second block, and which pairs of them are linked, each pair once."""
+    units = _unit_rows(tile["embedding"].combine_chunks())
+    blocks = tile["block"].to_numpy()
+    first, second = (blocks == tile[side][0].as_py() for side in ("first", "second"))
+    linked = units[first] @ units[second].T >= threshold
+    return first, second, np.triu(linked, 1) if np.array_equal(first, second) else linked
+
+
+def _long_run_links(
+    ranks: DataFrame, vectors: DataFrame, crowded: DataFrame, bits: int, search: Search, scratch: Scratch
+) -> DataFrame:
+    """The links within the runs of a `bits`-bit prefix that are too long for a window.
+
+    The largest known crowd of a run is its core. It is already connected and is counted later, so a
+    flood of copies is only compared with the rest of its run.
+    """
+
+    def compare(tile: pa.Table) -> pa.Table:
+        first, second, linked = _compare_tile(tile, search.threshold)
+        nodes, (rows, columns) = tile["node"].to_numpy(), np.nonzero(linked)
+        return _as_links(np.stack((nodes[first][rows], nodes[second][columns])), search)
+
+    prefix = F.shiftrightunsigned("code", _CODE_BITS - bits) if bits else F.lit(0)
+    runs = ranks.select(F.xxhash64("lane", prefix).alias("root"), "node")
+    runs = runs.join(crowded.withColumnRenamed("root", "crowd"), "node", "left")
+    largest = F.max(F.struct("known", "crowd")).alias("largest")
+    shapes = scratch.store(
+        runs.groupBy("root", "crowd")
+        .agg(F.count("*").alias("size"), F.count("crowd").alias("known"))
+        .groupBy("root")
+        .agg(F.sum("size").alias("size"), largest)
+        .where(F.col("size") > search.window + 1)
+        .select(
+            "root",
+            F.col("largest.crowd").alias("core_crowd"),
+            F.ceil(F.col("largest.known") / search.block).alias("core_blocks"),
+            F.ceil((F.col("size") - F.col("largest.known")) / search.block).alias("fringe_blocks"),
+        )
+    )
+    members = runs.join(shapes, "root").withColumn("core", F.expr("(crowd = core_crowd) IS TRUE"))
+    return _tiles(members.join(vectors, "node")).applyInArrow(compare, "node long, other long")
+
+
+def _crowded(components: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
+    """Each `node` of a crowd with its `root`, which is listed too."""
+    crowds = scratch.store(components.groupBy("root").count().where(F.col("count") >= search.crowd))
+    return components.join(crowds, "root", "semi").unionByName(crowds.selectExpr("root", "root AS node"))
+
+
 def _found_links(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
-    """The stored union of all passes' links. A few passes run together, and leave nothing else on disk."""
-    largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0]
-    earlier = []
-    for passes in batched(range(search.passes(largest or 0)), search.passes_at_once):
+    """The stored union of all passes' links. A few passes run together, and leave nothing else on disk.
+
+    An extra pass with windows alone comes first, to find the floods.
+    """
+    largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0] or 0
+    order, bits = ["lane", "code", "node"], search.prefix_bits(largest)
+    with Scratch(vectors.sparkSession) as orders:
+        links = scratch.store(_pass_links(ranked(_codes(vectors, [0], search), order, orders), vectors, search))
+        crowded = scratch.store(_crowded(connected_components(links, orders), search, orders))
+    for passes in batched(range(1, search.passes(largest) + 1), search.passes_at_once):
         with Scratch(vectors.sparkSession) as orders:
-            ranks = ranked(_codes(vectors, passes, search), ["lane", "code", "node"], orders)
-            links = scratch.store(reduce(DataFrame.union, earlier, _pass_links(ranks, vectors, search)).distinct())
-        scratch.release(*earlier)
-        earlier = [links]
+            ranks = ranked(_codes(vectors, passes, search), order, orders)
+            in_long_runs = _long_run_links(ranks, vectors, crowded, bits, search, orders)
+            merged = scratch.store(_pass_links(ranks, vectors, search).union(in_long_runs).union(links).distinct())
+        scratch.release(links)
+        links = merged
     return links
 
 
@@ -146,13 +226,8 @@ def _with_core(members: DataFrame, search: Search, scratch: Scratch) -> DataFram
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """Each vector's links across two blocks, or within one if the tile pairs a block with itself."""
-    units = _unit_rows(tile["embedding"].combine_chunks())
-    blocks = tile["block"].to_numpy()
-    first, second = (blocks == tile[side][0].as_py() for side in ("first", "second"))
-    linked = units[first] @ units[second].T >= threshold
-    if np.array_equal(first, second):
-        linked = np.triu(linked, 1)
-    links = np.zeros(len(units), np.int64)
+    first, second, linked = _compare_tile(tile, threshold)
+    links = np.zeros(len(tile), np.int64)
     links[first] += linked.sum(axis=1)
     links[second] += linked.sum(axis=0)
     return pa.table({"node": tile["node"], "links": links})
@@ -175,17 +250,8 @@ def _crowd_links(members: DataFrame, search: Search, scratch: Scratch) -> DataFr
         F.ceil(F.count_if(~F.col("core")) / search.block).alias("fringe_blocks"),
     )
     shaped = members.join(scratch.store(shapes), "root")
-    block = "IF(core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
-    return (
-        shaped.where("fringe_blocks > 0")
-        .withColumn("block", F.expr(block))
-        .withColumn("partner", F.expr("explode(sequence(0, fringe_blocks + IF(core, 0, core_blocks) - 1))"))
-        .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-        .select("root", "first", "second", "block", "node", "embedding")
-        .groupBy("root", "first", "second")
-        .applyInArrow(count, "node long, links long")
-        .union(shaped.where("core").selectExpr("node", "core_size - 1"))
-    )
+    within_core = shaped.where("core").selectExpr("node", "core_size - 1")
+    return _tiles(shaped).applyInArrow(count, "node long, links long").union(within_core)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:
@@ -209,9 +275,7 @@ def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) ->
         links = _found_links(vectors, search, scratch)
         components = connected_components(links, scratch)
 
-        crowds = scratch.store(components.groupBy("root").count().where(F.col("count") >= search.crowd))
-        crowded = components.join(crowds, "root", "semi").unionByName(crowds.selectExpr("root", "root AS node"))
-        crowded = scratch.store(crowded.join(vectors.drop("family"), "node"))
+        crowded = scratch.store(_crowded(components, search, scratch).join(vectors.drop("family"), "node"))
         listed = links.join(crowded, "node", "anti").selectExpr("explode(array(node, other)) AS node", "1L AS links")
         counts = listed.union(_crowd_links(crowded, search, scratch)).groupBy("node").agg(F.sum("links").alias("links"))
         counted = rows.join(counts, "node", "left").selectExpr("node", "vec_id", "coalesce(links, 0) AS n_links")

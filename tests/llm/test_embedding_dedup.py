@@ -47,6 +47,15 @@ def test_crowds_far_larger_than_the_window_get_exact_counts(scattered):
     assert search(scattered, vectors, labels, Search(window=8, crowd=4)) == brute_force(vectors, labels)
 
 
+def test_a_clustered_label_loses_no_link(spark):
+    draw = np.random.default_rng(2)
+    centre = draw.normal(size=64)
+    vectors = [turned(centre, math.sqrt(0.87), draw) for _ in range(1500)]
+    vectors += [*[vectors[0]] * 100, turned(vectors[0], 0.931, draw), *draw.normal(size=(300, 64))]
+    labels = [0] * len(vectors)
+    assert search(spark, vectors, labels, Search(window=16, passes_at_once=8)) == brute_force(vectors, labels)
+
+
 def test_odd_and_repeated_rows_have_defined_results(scattered):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]] * 2
     alone = [(number, vector, 0) for number, vector in enumerate(unusable)]
