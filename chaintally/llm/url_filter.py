@@ -6,6 +6,7 @@ import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
@@ -40,17 +41,18 @@ class SiteRule:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule has up to `max_tokens` tokens, and at least `min_confidence` of the URLs it matches are bad.
+    """A rule has any number of tokens, and at least `min_confidence` of the URLs it matches are bad.
 
-    It must match `min_support` of all bad URLs, and at least `min_count`. FP-growth lists every subset
-    of a frequent basket, so a URL of many tokens enters it as several baskets of up to `basket` tokens.
-    That bounds the work on each, and has no effect on the rules.
+    It must match `min_support` of all bad URLs, and at least `min_count`. FP-growth finds the combinations
+    of up to `seed_tokens` tokens, and longer ones grow from these. It lists every subset of a frequent
+    basket, so a URL of many tokens enters it as several baskets of up to `basket` tokens. These two
+    settings bound the work on each basket, and have no effect on the rules.
     """
 
     min_support: float = 0.001
     min_count: int = 8
     min_confidence: float = 0.9
-    max_tokens: int = 3
+    seed_tokens: int = 3
     basket: int = 10
 
 
@@ -87,11 +89,29 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     return probes.join(rules, "token").where(F.forall("items", lambda item: F.array_contains("tokens", item)))
 
 
+def _counts() -> tuple[Column, Column]:
+    return F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls")
+
+
+def _confident(mining: Mining) -> Column:
+    return F.col("bad_urls") / F.col("urls") >= mining.min_confidence
+
+
+def _filed(combinations: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Add the rarest `token` among each combination's `items`."""
+    return (
+        combinations.withColumn("token", F.explode("items"))
+        .join(frequent, "token")
+        .groupBy(*combinations.columns)
+        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
+    )
+
+
 def _covering_baskets(urls: DataFrame, mining: Mining) -> DataFrame:
-    """Cut each URL's `tokens` into short runs. Any `max_tokens` runs make a basket, so no combination is lost."""
-    width = max(1, mining.basket // mining.max_tokens)
+    """Cut each URL's `tokens` into short runs. Any `seed_tokens` runs make a basket, so no combination is lost."""
+    width = max(1, mining.basket // mining.seed_tokens)
     baskets = urls.selectExpr("tokens", "slice(tokens, 1, 0) AS items", "-1L AS run")
-    for to_choose in range(mining.max_tokens, 0, -1):
+    for to_choose in range(mining.seed_tokens, 0, -1):
         last = f"greatest(run + 1, ceil(size(tokens) / {width}) - {to_choose})"
         baskets = baskets.withColumn("run", F.expr(f"explode(sequence(run + 1, {last}))"))
         baskets = baskets.withColumn("items", F.expr(f"concat(items, slice(tokens, int(run) * {width} + 1, {width}))"))
@@ -105,7 +125,7 @@ def _baskets(examples: DataFrame, frequent: DataFrame, mining: Mining) -> DataFr
     `occurrences` cannot be told apart, and the first stands for all.
     """
     found = examples.where("bad").select("example", F.explode("tokens").alias("token"))
-    decisive = F.col("bad_urls") / F.col("urls") >= mining.min_confidence
+    decisive = _confident(mining)
     alone = found.join(frequent.where(decisive), "token", "semi").select(F.array("token").alias("items"))
     others = frequent.where(~decisive).groupBy("occurrences").agg(F.min("token").alias("token"))
     urls = found.join(others, "token").groupBy("example").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -122,22 +142,77 @@ def _frequent_combinations(
     baskets, size = measured(scratch.store, _baskets(examples, frequent, mining), baskets="count(*)")
     # Half a basket less keeps rounding from raising the count that FP-growth derives from the share.
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / size["baskets"]).fit(baskets).freqItemsets
-    return scratch.store(
-        itemsets.where(F.size("items") <= mining.max_tokens)
-        .select(F.sort_array("items").alias("items"))
-        .withColumn("token", F.explode("items"))
-        .join(frequent, "token")
+    seeds = itemsets.where(F.size("items") <= mining.seed_tokens).select(F.sort_array("items").alias("items"))
+    return scratch.store(_filed(seeds, frequent))
+
+
+def _with_parts(combinations: DataFrame) -> DataFrame:
+    """One row for each `part` that is left of `items` without one token."""
+    return combinations.withColumn("part", F.expr("explode(transform(items, item -> array_remove(items, item)))"))
+
+
+def _extensible(level: DataFrame, shorter: DataFrame, mining: Mining) -> DataFrame:
+    """The combinations of one length that can lie within a longer rule.
+
+    A rule needs all its tokens, so it holds no confident combination, and none that matches the same
+    examples as one of its parts.
+    """
+    padded = _with_parts(level).join(shorter.selectExpr("items AS part", "urls"), ["part", "urls"], "semi")
+    return level.where(~_confident(mining)).join(padded, "items", "anti").select("items")
+
+
+def _extensions(extensible: DataFrame) -> DataFrame:
+    """The combinations of one more token whose parts are all `extensible`."""
+    stems = extensible.selectExpr("items", "slice(items, 1, size(items) - 1) AS stem", "element_at(items, -1) AS last")
+    pairs = stems.join(stems.selectExpr("stem", "last AS added"), "stem").where("last < added")
+    return (
+        _with_parts(pairs.selectExpr("array_append(items, added) AS items"))
+        .join(extensible.selectExpr("items AS part"), "part", "semi")
         .groupBy("items")
-        .agg(F.min(F.struct("urls", "token"))["token"].alias("token"))
+        .count()
+        .where(F.col("count") == F.size("items"))
+        .select("items")
     )
 
 
+def _confident_combinations(
+    examples: DataFrame, frequent: DataFrame, min_count: int, mining: Mining, scratch: Scratch
+) -> DataFrame:
+    """Combinations with enough support and confidence. The others grow a token at a time until none is left."""
+
+    def supported(candidates: DataFrame) -> DataFrame:
+        counted = _matches(examples, candidates).groupBy("token", "items").agg(*_counts())
+        return scratch.store(counted.where(F.col("bad_urls") >= min_count))
+
+    seeds = supported(_frequent_combinations(examples, frequent, min_count, mining, scratch))
+    levels = [seeds.where(F.size("items") < mining.seed_tokens), seeds.where(F.size("items") == mining.seed_tokens)]
+    while True:
+        extensible = scratch.store(_extensible(levels[-1], levels[-2], mining))
+        candidates = scratch.store(_filed(_extensions(extensible), frequent))
+        if candidates.isEmpty():
+            confident = reduce(DataFrame.union, levels).where(_confident(mining))
+            return confident.selectExpr("token", "items", "bad_urls AS support", "bad_urls / urls AS confidence")
+        levels.append(supported(candidates))
+
+
+def _with_twins(rules: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
+    """Repeat each rule for every choice among the tokens that its `items` stand for."""
+    others = frequent.where(~_confident(mining))
+    firsts = others.groupBy("occurrences").agg(F.min("token").alias("item"))
+    twins = others.join(firsts, "occurrences").selectExpr("item", "token AS twin")
+    longest = rules.agg(F.max(F.size("items"))).first()[0] or 0
+    rules = rules.withColumn("chosen", F.slice("items", 1, 0))
+    for place in range(longest):
+        rules = rules.withColumn("item", F.get("items", place)).join(twins, "item", "left")
+        rules = rules.withColumn("chosen", F.array_append("chosen", F.coalesce("twin", "item"))).drop("twin")
+    return _filed(rules.selectExpr("sort_array(array_compact(chosen)) AS items", "support", "confidence"), frequent)
+
+
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Token combinations that mark a `url` as `bad`: `items`, `support`, `confidence` and the index `token`.
 
-    A rule that contains a shorter one adds nothing and is left out. Of tokens that occur in exactly the
-    same examples, only the first in alphabetical order is combined with others. Examples with a null
-    label are ignored, and repeated ones all count. Without enough bad examples there are no rules.
+    A rule that contains a shorter one adds nothing and is left out. Examples with a null label are
+    ignored, and repeated ones all count. Without enough bad examples there are no rules.
     """
     spark = examples.sparkSession
     with Scratch(spark) as scratch:
@@ -146,22 +221,16 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         )
         examples, size = measured(scratch.store, numbered, bad_urls="count_if(bad)")
         min_count = max(1, mining.min_count, math.ceil(mining.min_support * size["bad_urls"]))
-        counts = F.count("*").alias("urls"), F.count_if("bad").alias("bad_urls")
         occurrences = F.bit_xor(F.xxhash64("example")).alias("occurrences")
-        tokens = examples.withColumn("token", F.explode("tokens")).groupBy("token").agg(*counts, occurrences)
+        tokens = examples.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_counts(), occurrences)
         frequent, found = measured(scratch.store, tokens.where(F.col("bad_urls") >= min_count), tokens="count(*)")
         if not found["tokens"]:
             return spark.createDataFrame([], _RULE_SCHEMA)
 
-        confident = scratch.store(
-            _matches(examples, _frequent_combinations(examples, frequent, min_count, mining, scratch))
-            .groupBy("token", "items")
-            .agg(*counts)
-            .selectExpr("token", "items", "bad_urls AS support", "bad_urls / urls AS confidence")
-            .where((F.col("support") >= min_count) & (F.col("confidence") >= mining.min_confidence))
-        )
+        confident = scratch.store(_confident_combinations(examples, frequent, min_count, mining, scratch))
         redundant = _matches(confident.selectExpr("items AS tokens"), confident).where("items != tokens")
-        return scratch.result(confident.join(redundant.selectExpr("tokens AS items"), "items", "anti"))
+        shortest = scratch.store(confident.join(redundant.selectExpr("tokens AS items"), "items", "anti"))
+        return scratch.result(_with_twins(shortest, frequent, mining).select("items", "token", "support", "confidence"))
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,10 +36,14 @@ def mined(scattered, examples):
 def brute_force(examples):
     """The shortest confident rules with their support and confidence, by counting every combination."""
     urls, bad_urls = Counter(), Counter()
-    for _, tokens, bad in examples:
-        for items in (frozenset(items) for size in (1, 2, 3) for items in combinations(tokens, size)):
-            urls[items] += 1
-            bad_urls[items] += bad
+    pending = [(frozenset(), examples)]
+    while pending:
+        stem, rows = pending.pop()
+        for token in {token for _, tokens, _ in rows for token in tokens if token > max(stem, default="")}:
+            items, matching = stem | {token}, [row for row in rows if token in row[1]]
+            urls[items], bad_urls[items] = len(matching), sum(bad for *_, bad in matching)
+            if bad_urls[items] >= 8:
+                pending.append((items, matching))
     confident = [items for items in urls if bad_urls[items] >= max(8, 0.9 * urls[items])]
     shortest = [items for items in confident if not any(other < items for other in confident)]
     return sorted((sorted(items), bad_urls[items], bad_urls[items] / urls[items]) for items in shortest)
@@ -63,6 +66,20 @@ def test_urls_with_more_tokens_than_a_basket_lose_no_rule(spark):
     assert ["path:a", "path:m", "path:z"] in [items for items, *_ in expected]
 
 
+def test_tokens_that_always_occur_together_each_get_their_rules(spark):
+    rows = [("file:///a/b/c/d", True), ("file:///a/b", False), ("file:///c/d", False)] * 10
+    rules = mine_rules(frame(spark, EXAMPLES, rows))
+    assert sorted(row["items"] for row in rules.collect()) == [[f"path:{x}", f"path:{y}"] for x in "ab" for y in "cd"]
+    judged = judge_urls(frame(spark, "url string", [("file:///b/c",)]), [], rules).first()
+    assert (judged.mined_rule, judged.verdict) == ("path:b path:c", "block")
+
+
+def test_a_rule_may_need_five_tokens(spark):
+    rows = [("file:///a/b/c/d/e".replace(f"/{missing}", ""), missing == "z") for missing in "abcdez"] * 10
+    rules = mine_rules(frame(spark, EXAMPLES, rows)).select("items", "support", "confidence")
+    assert rules.collect() == [([f"path:{word}" for word in "abcde"], 10, 1.0)]
+
+
 def test_site_rules_come_first_and_mined_rules_judge_the_rest(scattered, mined):
     cases = {
         "https://A.Example.ORG/es/x?q#f": ("a.example.org", "/es/x", "example.org/es/", "block"),
