@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from chaintally.llm import (
     chat_trees,
+    conversation_repair,
     embedding_dedup,
+    license_scan,
     minhash,
     mixing,
     packing,
@@ -16,11 +18,13 @@ from chaintally.llm import (
     sentence_spans,
     suffix_dedup,
     url_filter,
+    whitening,
 )
 from chaintally.llm.boosted_trees import Forest
 from chaintally.llm.frames import utf8
 from chaintally.llm.tokens import Tokenizer
 from chaintally.llm.url_filter import ALLOW, BLOCK, SiteRule
+from chaintally.session import scratch_table
 
 MIXTURE = mixing.Mixture(weights=(5, 2, 1))
 SITE_RULES = (
@@ -134,3 +138,48 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the mix takes from each document when sources weigh 5, 2 and 1 in turn."""
     plan = mixing.plan_mix(table(spark, data_dir, "documents"), MIXTURE)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def repair_digests(turns: DataFrame) -> DataFrame:
+    """Each conversation's faults and cheapest repair, with a digest of its repaired `role:text` lines."""
+    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    repairs = conversation_repair.repair_conversations(turns)
+    return repairs.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a license, and the labels of these names and of the notices that it holds."""
+    return license_scan.scan_licenses(table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(places)) AS n_base",
+        "array_min(places.word) AS first_word",
+        "array_max(places.word) AS last_word",
+        "array_join(sort_array(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+        "bigint(size(matches)) AS n_matches",
+    )
+
+
+def whitened_components(vectors: DataFrame, max_components: int = 32) -> DataFrame:
+    """One row per integer `embedding` and leading component, with the fit's size and its measured error.
+
+    `deviation` is the exact sum of `(n * entry - sum of entries)**2` over the dimensions, or null beyond a long.
+    """
+    model = whitening.fit_whitening(vectors, max_components=max_components)
+    count, zero = F.lit(model.moments.count).cast("long"), F.lit(0).cast("long")
+    sums = F.lit(model.moments.sums.astype("int64"))
+    offsets = F.zip_with("embedding", sums, lambda entry, total: count * entry - total)
+    deviation = F.aggregate(offsets, zero, lambda total, offset: F.try_add(total, F.try_multiply(offset, offset)))
+    per_vector = whitening.whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    whitened = scratch_table(per_vector)
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained)[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(whitened)).alias("identity_error"),
+    )
