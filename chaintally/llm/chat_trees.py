@@ -44,6 +44,8 @@ _CONVERSATION_SCHEMA = pa.schema(
 )
 _RECORDS_PER_BATCH = 256
 _CACHED_TURNS = 256
+# However small the cap, branches may grow to this many times their trunk before that is emitted again.
+_BRANCHES_PER_TRUNK = 8
 
 
 class _Tree:
@@ -58,9 +60,13 @@ class _Tree:
         self.conversations: list[Record] = []
 
     def suits(self, turns: list[Turn], max_tokens: int) -> bool:
-        """Whether a conversation starts like this tree, and its other turns, if any, fit in."""
-        shared, room = self._shared_turns(turns), max(max_tokens - self._size, 0)
-        return shared > 0 and sum(len(self._encode(turn)[0]) for turn in turns[shared:]) <= room
+        """Whether a conversation starts like this tree and fits in. The trunk, which all would share, is free."""
+        shared = [self._nodes[node] for _, node in self._path[: self._shared_turns(turns)]]
+        if not shared:
+            return False
+        trunk = max(node["end"] for node in shared if node["n_conversations"] == len(self.conversations))
+        added = sum(len(self._encode(turn)[0]) for turn in turns[len(shared) :])
+        return not added or self._size + added - trunk <= max(max_tokens, _BRANCHES_PER_TRUNK * trunk)
 
     def add(self, conv_id: int | None, turns: list[Turn]) -> None:
         """Branch off from the latest conversation after the turns they share."""
@@ -115,7 +121,7 @@ def _map_records(
 
 
 def _starting_alike(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """The `conv_id` of each conversation whose first turn, or one tied with it, also opens another. No text moves."""
+    """Each conversation whose first turn, or one tied with it, opens a `family` of several. No text moves."""
     hashed = F.sort_array(F.collect_list(F.struct("place", F.xxhash64("said").alias("opening"))))
     openings = scratch.store(
         turns.groupBy("conv_id")
@@ -123,11 +129,11 @@ def _starting_alike(turns: DataFrame, scratch: Scratch) -> DataFrame:
         .selectExpr("conv_id", "explode(filter(turns, turn -> turn.place <=> turns[0].place).opening) AS opening")
     )
     common = scratch.store(openings.groupBy("opening").count().where("count > 1"))
-    return scratch.result(openings.join(common, "opening", "semi").select("conv_id").distinct())
+    return scratch.result(openings.join(common, "opening").groupBy("conv_id").agg(F.max("count").alias("family")))
 
 
-def _arranged_conversations(turns: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per conversation, next to those that start alike. Ranges cut even a flood of equal ones.
+def _arranged_conversations(turns: DataFrame, max_family: int, scratch: Scratch) -> DataFrame:
+    """One row per conversation, next to those that start alike. Only a family above `max_family` is cut into ranges.
 
     A conversation with an opening of its own has nothing to share, so its text is shuffled only once.
     """
@@ -140,17 +146,17 @@ def _arranged_conversations(turns: DataFrame, scratch: Scratch) -> DataFrame:
     conversations = (
         turns.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(F.struct("place", "said")))["said"].alias("turns"))
-        .join(_starting_alike(turns, scratch).withColumn("alike", F.lit(True)), "conv_id", "left")
+        .join(_starting_alike(turns, scratch), "conv_id", "left")
     )
     # A null id finds no match in the join. As one expression, this stays above the shuffle that both halves read.
-    alike = F.coalesce("alike", F.isnull("conv_id"))
+    alike = F.coalesce(F.col("family") > 1, F.isnull("conv_id"))
     in_order = (
         conversations.where(alike)
         .withColumn("path", F.transform("turns", lambda turn: F.xxhash64(turn)))
-        .repartitionByRange("path", "conv_id")
+        .repartitionByRange(F.col("path")[0], F.when(F.col("family") > max_family, F.struct("path", "conv_id")))
         .sortWithinPartitions("path", "conv_id")
     )
-    return in_order.drop("path").union(conversations.where(~alike)).drop("alike")
+    return in_order.drop("path").union(conversations.where(~alike)).drop("family")
 
 
 def build_prefix_trees(
@@ -166,10 +172,13 @@ def build_prefix_trees(
     conversation. A token attends to the earlier ones of its node, and to the half-open intervals in
     that node's `ancestors`. `n_conversations` says how many pass through a node, to weigh its loss.
 
-    A new tree starts rather than grow past `max_tokens` or `max_conversations`. Nothing is cut: like a
-    document, a conversation is one record, and a longer one starts a tree of its own. A null role or
-    text is empty, and null is an id like any other. Turns go by `turn` with nulls last, then by role
-    and text; repeated rows are repeated turns. An empty table gives no rows; other columns are ignored.
+    All conversations with one first turn form one tree, unless they are more than `max_conversations` or its
+    branches grow too large. The trunk, which all of a tree's conversations share, is free at any length. The
+    other tokens may number `max_tokens`, or eight times the trunk's if that is more. Nothing is cut: like a
+    document, a conversation is one record.
+
+    A null role or text is empty, and null is an id like any other. Turns go by `turn` with nulls last, then by
+    role and text; repeated rows are repeated turns. An empty table gives no rows; other columns are ignored.
     """
 
     def grow(conversations: Iterator[pa.StructScalar]) -> Iterator[Record]:
@@ -191,7 +200,7 @@ def build_prefix_trees(
             yield tree.record()
 
     with Scratch(turns.sparkSession) as scratch:
-        return _map_records(_arranged_conversations(turns, scratch), grow, TREE_SCHEMA)
+        return _map_records(_arranged_conversations(turns, max_conversations, scratch), grow, TREE_SCHEMA)
 
 
 def read_conversations(trees: DataFrame, tokenizer: Tokenizer, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -73,11 +73,33 @@ def test_a_common_opening_is_split_into_trees_of_bounded_size(scattered, tokeniz
     replies = [[("user", draw.choice("abc")) for _ in range(draw.randint(1, 4))] for _ in range(150)] + [[]] * 150
     conversations = {number: [opening, *turns] for number, turns in enumerate(replies)}
     trees = build_prefix_trees(turns_of(scattered, conversations), tokenizer, max_tokens=200, max_conversations=40)
-    sizes = trees.selectExpr("size(input_ids)", "size(conversations)").collect()
-    assert len(sizes) < 25 and all(tokens <= 200 and members <= 40 for tokens, members in sizes)
+    trunk = "array_max(filter(nodes, node -> node.n_conversations = size(conversations)).end)"
+    sizes = trees.selectExpr(trunk, f"size(input_ids) - {trunk}", "size(conversations)").collect()
+    assert len(sizes) < 25 and all(rest <= max(200, 8 * shared) and members <= 40 for shared, rest, members in sizes)
     assert read_back(trees, tokenizer) == conversations
 
 
+@pytest.mark.parametrize("own_words", [5, 9000])
+def test_an_opening_longer_than_the_cap_is_emitted_once(scattered, tokenizer, own_words):
+    opening = ("system", " the" * 9000)
+    conversations = {number: [opening, ("user", f"{number}" + " a" * own_words)] for number in range(5)}
+    (tree,) = build_prefix_trees(turns_of(scattered, conversations).repartition(5), tokenizer).collect()
+    assert len(tree.conversations) == 5 and len(tree.input_ids) < 9000 + 5 * own_words + 100
+
+
+def test_random_trees_over_several_partitions_equal_a_plain_trie(scattered, tokenizer):
+    draw = random.Random(1)
+    said = [(role, text) for role in ("user", "assistant") for text in ("Yes", "No", "Maybe so")]
+    conversations = {number: draw.choices(said, k=draw.randint(1, 5)) for number in range(300)}
+    trie = Counter(tuple(turns[: end + 1]) for turns in conversations.values() for end in range(len(turns)))
+    nodes = []
+    for tree in build_prefix_trees(turns_of(scattered, conversations), tokenizer).collect():
+        for node in tree.nodes:
+            ids = [token for part in [*node.ancestors, node] for token in tree.input_ids[part.start : part.end]]
+            nodes.append((tuple(TEMPLATE.parse(tokenizer.decode(np.array(ids)))), node.n_conversations))
+    assert sorted(nodes) == sorted(trie.items())
+
+
 def test_tied_openings_and_null_ids_still_share_a_tree_and_texts_are_grouped_once(spark, tokenizer):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1)
