@@ -61,6 +61,11 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
+def partition_of(serial: str) -> Column:
+    """The partition in which `monotonically_increasing_id` gave a row its number."""
+    return F.shiftright(serial, _SERIAL_BITS)
+
+
 def ranked(rows: DataFrame, order: Sequence[Column | str], scratch: Scratch) -> DataFrame:
     """Add each row's `rank` from 0 in a total order. Only one count per partition is collected."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)

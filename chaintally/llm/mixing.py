@@ -7,19 +7,18 @@ a whole number, keeps their sum, and leaves both expectations as they were.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm.frames import KEY, keyed, ranked
+from chaintally.llm.frames import KEY, KEY_SCHEMA, keyed, partition_of, ranked
 from chaintally.llm.texts import WORD_PATTERN
+from chaintally.operators.running import count, running
 from chaintally.scratch import Scratch
 
 _IDENTITY = ("text", "source")
-# A document is long if it holds more than one of this many parts of its source, so fewer than this are.
-_SOURCE_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -27,7 +26,8 @@ class Mixture:
     """Sources, in code point order with null last, take the positive `weights` in turn, repeating.
 
     They share `share` times the corpus's words, but none gets over `max_copies` times its own.
-    `fan_in` documents or residuals meet in each node of the reduction tree.
+    `fan_in` documents or residuals meet in each node of the reduction tree. A document is *long* if it
+    holds over one of that many parts of its source, so that a source's long ones fit in one node too.
     """
 
     weights: Sequence[float]
@@ -85,12 +85,16 @@ def _duel(state: Column, challenger: Column, luck: Column) -> Column:
     return F.when(holder_takes, outcome(holder, challenger)).otherwise(outcome(challenger, holder))
 
 
+def _luck(seed: int, level: int, entrant: Column) -> Column:
+    """A number in [0, 1) that depends on nothing else."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(level), *(entrant[name] for name in KEY)), 11) / 2.0**53
+
+
 def _reduce_level(entrants: DataFrame, seed: int, level: int) -> DataFrame:
     """Let each node's entrants duel from the largest to the smallest, which tends to leave a small residual."""
 
     def duel(state: Column, challenger: Column) -> Column:
-        draw = F.xxhash64(F.lit(seed), F.lit(level), *(challenger[name] for name in KEY))
-        return _duel(state, challenger, F.shiftrightunsigned(draw, 11) / 2.0**53)
+        return _duel(state, challenger, _luck(seed, level, challenger))
 
     queue = F.col("queue")
     opening = F.struct(queue[0].alias("residual"), F.slice(queue, 1, 0).alias("winners"))
@@ -101,62 +105,101 @@ def _reduce_level(entrants: DataFrame, seed: int, level: int) -> DataFrame:
     )
 
 
-def _entrants(shares: DataFrame) -> DataFrame:
-    """Rows with one `KEY` enter their `node` together, with a `fraction` of their words. A pool queues last."""
-    mass = (F.col("room") * F.col("fraction")).alias("mass")
-    return (
-        shares.groupBy("source", "node", "single", *KEY, "fraction")
-        .agg(F.sum("size").alias("room"))
-        .select("source", "node", F.struct("single", "room", *KEY, mass).alias("residual"))
+def _rate(pool: Column, mixture: Mixture) -> Column:
+    """The copies that each row of a pool should get, for its `words` to make up what is `due`."""
+    return F.least(F.greatest(F.try_divide(pool["due"], pool["words"]), F.lit(0.0)), F.lit(mixture.max_copies))
+
+
+def _duel_with_pool(pool: Column, document: Column, mixture: Mixture) -> Column:
+    """Settle a pool's longest document by a random transfer between it and all the others together.
+
+    Where the others could make up for only one outcome, or for one with fewer copies beyond those
+    next to the source's rate, that one is taken.
+    """
+    wanted, others = document["repeats"] * _rate(pool, mixture), pool["words"] - document["repeats"] * document["size"]
+    usual = F.col("target") / F.col("source_size")
+
+    def left_over(copies: Column) -> Column:
+        return pool["due"] - copies * document["size"]
+
+    def strain(copies: Column) -> Column:
+        due, ranges = left_over(copies), [(0, mixture.max_copies), (F.floor(usual), F.ceil(usual))]
+        return F.array(*(F.greatest(low * others - due, due - high * others, F.lit(0.0)) for low, high in ranges))
+
+    down, up = F.floor(wanted), F.ceil(wanted)
+    lucky = _luck(mixture.seed, -1, document) < wanted - down
+    copies = F.when(F.when(strain(up) == strain(down), lucky).otherwise(strain(up) < strain(down)), up).otherwise(down)
+    settled = F.struct(*(document[name].alias(name) for name in KEY), copies.alias("total"))
+    return F.struct(
+        left_over(copies).alias("due"), others.alias("words"), F.array_append(pool["settled"], settled).alias("settled")
     )
 
 
-def _settle_long_documents(shares: DataFrame, seed: int, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """The opening duels, and the short documents with the `fraction` that these leave them.
+def _settle_long_documents(long: DataFrame, mixture: Mixture) -> DataFrame:
+    """For each source with long documents, their `settled` copies, and the `rate` that is left to the short ones.
 
     One short document moves too little mass to settle a long one, which would stay to the end and be
-    rounded far from the target. So the long ones duel first, and then meet all short ones as one pool.
+    rounded far from the target. So from the longest down, each meets all shorter ones as one pool.
     """
-    long = F.col("size") * _SOURCE_PARTS > F.col("source_size")
-    keys = {name: F.when(long, F.col(name)).otherwise(F.xxhash64("source")) for name in KEY}
-    pooled = shares.withColumns({"node": F.lit(0), "single": long, **keys})
-    opening = scratch.store(_reduce_level(_entrants(pooled), seed, -1))
-    pools = opening.selectExpr(
-        "source AS pool",
-        "IF(residual.single, int(array_contains(winners.single, false)), residual.mass / residual.room) AS fraction",
+    nothing = F.array().cast(f"array<struct<{KEY_SCHEMA}, total long>>")
+    whole = F.struct(F.col("target").alias("due"), F.col("source_size").alias("words"), nothing.alias("settled"))
+    return (
+        long.groupBy("source", "source_size", "target")
+        .agg(F.sort_array(F.collect_list(F.struct("size", *KEY, "repeats")), asc=False).alias("queue"))
+        .withColumn("pool", F.aggregate("queue", whole, lambda pool, longest: _duel_with_pool(pool, longest, mixture)))
+        .select(F.col("source").alias("pooled"), "pool.settled", _rate(F.col("pool"), mixture).alias("rate"))
     )
-    return opening, shares.where(~long).drop("fraction").join(pools, F.col("source").eqNullSafe(F.col("pool")))
 
 
-def _rounded_up(due: DataFrame, most_documents: int, mixture: Mixture, scratch: Scratch) -> DataFrame:
-    """The `KEY` of each document that gets one copy more than the whole part of its `rate`."""
-    shares = due.withColumn("fraction", F.col("rate") % 1).where("size > 0 AND fraction > 0")
-    opening, short = _settle_long_documents(shares, mixture.seed, scratch)
+def _rounded_up(short: DataFrame, most_documents: int, mixture: Mixture, scratch: Scratch) -> DataFrame:
+    """The `KEY` of each document that gets one copy more than the whole part of those `wanted`."""
     leaf = F.pmod(F.xxhash64(F.lit(mixture.seed), *KEY), F.ceil(F.col("documents") / mixture.fan_in))
-    entrants, levels = _entrants(short.withColumns({"node": leaf, "single": F.lit(True)})), []
+    entrant = F.struct(F.col("size").alias("room"), *KEY, (F.col("wanted") % 1 * F.col("size")).alias("mass"))
+    entrants, levels = short.where("wanted % 1 > 0").select("source", leaf.alias("node"), entrant.alias("residual")), []
     while not levels or mixture.fan_in ** len(levels) < most_documents:
         levels.append(scratch.store(_reduce_level(entrants, mixture.seed, len(levels))))
         entrants = levels[-1].selectExpr("source", f"node DIV {mixture.fan_in} AS node", "residual")
-    winners = entrants.select("residual.*").union(opening.select("residual.*")).where("2 * mass >= room")
-    for level in (opening, *levels):
+    last = F.col("residual")
+    winners = entrants.where(_luck(mixture.seed, -1, last) * last["room"] < last["mass"]).select("residual.*")
+    for level in levels:
         winners = winners.union(level.select(F.inline("winners")))
-    return winners.where("single").select(*KEY)
+    return winners.select(*KEY)
 
 
-def _plan(documents: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
-    """The result of `plan_mix`, with each document's `KEY`."""
+def _sized(documents: DataFrame, scratch: Scratch) -> DataFrame:
     size = F.coalesce(F.regexp_count("row.text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    sized = scratch.store(keyed(documents, _IDENTITY).select(*KEY, "row.doc_id", "row.source", size.alias("size")))
+    return scratch.store(keyed(documents, _IDENTITY).select(*KEY, "row.doc_id", "row.source", size.alias("size")))
+
+
+def _plan(sized: DataFrame, mixture: Mixture, scratch: Scratch) -> DataFrame:
+    """For each `KEY`: how often its row `repeats`, their `total` copies, and its `source_size` and `target`.
+
+    Duels among equal rows always fill as many as their fractions add up to and leave the rest to one. So
+    these rows are counted instead of shuffled, and only that one enters the tree.
+    """
     sources = _source_targets(sized, mixture, scratch).withColumnRenamed("source", "name")
-    due = sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
-    due = due.withColumn("rate", F.try_divide("target", "source_size"))
-    most_documents = sources.agg(F.max("documents")).first()[0] or 0
-    winners = _rounded_up(due, most_documents, mixture, scratch).withColumn("extra", F.lit(1))
-    return (
-        due.join(winners, KEY, "left")
-        .withColumn("copies", F.expr("int(IF(size = 0, 0, floor(rate) + coalesce(extra, 0)))"))
-        .selectExpr(*KEY, "doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken")
+    counted = sized.groupBy(*KEY, "source", "size").agg(F.count("*").alias("repeats"))
+    due = scratch.store(counted.join(sources, F.col("source").eqNullSafe(F.col("name"))))
+    is_long = F.col("size") * mixture.fan_in > F.col("source_size")
+    pools = scratch.store(_settle_long_documents(due.where(is_long), mixture))
+    rated = due.join(pools.drop("settled"), F.col("source").eqNullSafe(F.col("pooled")), "left").withColumn(
+        "wanted", F.expr("IF(size = 0, 0, repeats * coalesce(rate, target / source_size))")
     )
+    most_documents = sources.agg(F.max("documents")).first()[0] or 0
+    winners = _rounded_up(rated.where(~is_long), most_documents, mixture, scratch).withColumn("extra", F.lit(1))
+    outcomes = winners.unionByName(pools.select(F.inline("settled")), allowMissingColumns=True)
+    total = "coalesce(total, floor(wanted) + coalesce(extra, 0)) AS total"
+    return scratch.store(rated.join(outcomes, KEY, "left").selectExpr(*KEY, "repeats", total, "source_size", "target"))
+
+
+def _with_copies(rows: DataFrame, plan: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Deal each `KEY`'s total out to its rows as their `copies`. Rows are numbered only where it does not divide."""
+    dealt = rows.join(plan.where("total % repeats = 0"), KEY).withColumn("place", F.lit(1))
+    if not (uneven := plan.where("total % repeats > 0")).isEmpty():
+        twins = store(rows.join(uneven, KEY).withColumn("serial", F.monotonically_increasing_id()))
+        numbered = running(twins, KEY, ["serial"], partition_of("serial"), all_hot=True, place=count())
+        dealt = dealt.unionByName(numbered.drop("serial"))
+    return dealt.withColumn("copies", F.expr("int((total + place - 1) DIV repeats)"))
 
 
 def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
@@ -164,22 +207,24 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     Also gives `doc_id`, `source`, the document's words (`size`), its source's `source_size` and
     `target`, and the words `taken`. Documents duel in small groups, and the groups' residuals in a tree
-    above them, so a large source spreads over many tasks. Each source's last residual is rounded to the
-    nearest, so the source misses its target by at most half of that document. Long documents are
-    settled first, so it is a short one wherever the short ones can make up for them.
+    above them, so a large source spreads over many tasks. The last residual is rounded at random. Long
+    documents are settled first, so wherever the short ones can make up for them, a source misses its
+    target by less than one short document.
 
     Draws and ties are decided by hashes of the seed and the document, so reruns agree under any
     partitioning. Null is a source and an id like any other. A null or blank text has no words and gets
-    no copy. Rows equal in id, text and source all count, and are rounded together. An empty table gives
-    no rows, and other columns are ignored.
+    no copy. Rows equal in id, text and source are each rounded, so their copies may differ by one. An
+    empty table gives no rows, and other columns are ignored.
     """
+    columns = ["doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken"]
     with Scratch(documents.sparkSession) as scratch:
-        return scratch.result(_plan(documents, mixture, scratch).drop(*KEY))
+        sized = _sized(documents, scratch)
+        return scratch.result(_with_copies(sized, _plan(sized, mixture, scratch), scratch.store).selectExpr(*columns))
 
 
 def mix_sources(documents: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row, unchanged, as many times as `plan_mix` says."""
+    """Each row, unchanged, as many times as `plan_mix` says. Rows that differ only in other columns go in row order."""
     with Scratch(documents.sparkSession) as scratch:
-        plan = _plan(documents, mixture, scratch).where("copies > 0").select(*KEY, "copies").distinct()
-        taken = keyed(documents, _IDENTITY).join(scratch.result(plan), KEY)
-    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        plan = scratch.keep(_plan(_sized(documents, scratch), mixture, scratch))
+        taken = _with_copies(keyed(documents, _IDENTITY), plan.where("total > 0"), scratch.result)
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

@@ -5,8 +5,10 @@ import pytest
 
 from chaintally.llm import queries
 from chaintally.llm.mixing import Mixture, mix_sources, plan_mix
+from chaintally.scratch import Scratch
 from tests.chain import frame
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, with_clashes, words_of
+from tests.llm.pivotal import sequential_copies
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -15,15 +17,20 @@ def corpus(spark, sized):
     return frame(spark, SCHEMA, [(number, "word " * size, source) for number, (source, size) in enumerate(sized)])
 
 
-def assert_sources_meet_their_targets(rows):
+def assert_sources_meet_their_targets(rows, fan_in=128):
+    """A source misses by less than a short document or half a long one. Only long ones move others off their rate."""
     sources = defaultdict(list)
     for row in rows:
         sources[row.source].append(row)
         assert row.taken == row.copies * row.size
-        assert not row.size or abs(row.copies - row.target / row.source_size) < 1
+        assert 0 <= row.copies <= 3
     for own in sources.values():
         assert own[0].source_size == sum(row.size for row in own)
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1e-6
+        long = [row for row in own if row.size * fan_in > row.source_size]
+        allowed = max(row.size / 2 if row in long else row.size for row in own)
+        assert abs(sum(row.taken for row in own) - own[0].target) <= allowed + 1e-6
+        for row in [max(long, key=lambda row: row.size)] if long else own:
+            assert not row.size or abs(row.copies - row.target / row.source_size) < 1
 
 
 def test_weights_go_by_code_point_and_the_excess_is_reshared_until_no_source_is_above_its_cap(spark):
@@ -38,7 +45,7 @@ def test_a_deep_tree_meets_the_targets_and_gives_the_same_mix_under_any_partitio
     draw, mixture = random.Random(0), Mixture((5, 2, 1), fan_in=8)
     sized = [(draw.choice("abbbc"), draw.randint(1, 40)) for _ in range(1500)]
     rows = sorted(plan_mix(corpus(spark, sized), mixture).collect())
-    assert_sources_meet_their_targets(rows)
+    assert_sources_meet_their_targets(rows, mixture.fan_in)
     assert sorted(plan_mix(corpus(scattered, sized).repartition(5), mixture).collect()) == rows
 
 
@@ -65,16 +72,45 @@ def test_too_few_short_documents_are_all_taken_or_all_left(spark):
     rows = plan_mix(corpus(spark, sized), Mixture((13, 7))).collect()
     assert_sources_meet_their_targets(rows)
     twos, threes = ({row.source: row.copies for row in rows if row.size == size} for size in (2, 3))
-    assert twos == threes and set(twos.values()) == {0, 1, 2}
+    assert twos == threes and set(twos.values()) == {0, 3}
+
+
+def test_the_tree_equals_a_sequential_version_also_with_long_and_repeated_rows(scattered):
+    draw, mixture = random.Random(2), Mixture((5, 2, 1), fan_in=8)
+    sizes = [900, 700, 3000, *(draw.randint(1, 30) for _ in range(300))]
+    given = [(number, "word " * size, draw.choice("abc")) for number, size in enumerate(sizes)]
+    given += draw.choices(given[:20], k=60)
+    rows, copies = plan_mix(frame(scattered, SCHEMA, given), mixture).collect(), Counter()
+    for row in rows:
+        copies[row.doc_id] += row.copies
+    assert copies == sequential_copies(given, {row.source: row.target for row in rows}, mixture)
+
+
+def test_a_flood_of_equal_rows_ends_within_one_row_of_its_target(scattered):
+    given = [(0, "word " * 10, "a")] * 1000 + [(number, "word " * 10, "b") for number in range(1, 1001)]
+    documents, mixture = frame(scattered, SCHEMA, given).repartition(4), Mixture((5, 2))
+    flood = plan_mix(documents, mixture).where("source = 'a'").collect()
+    taken = sum(row.taken for row in flood)
+    assert len(flood) == 1000 and {row.copies for row in flood} == {1, 2} and abs(taken - 20_000 * 5 / 7) < 10
+    assert mix_sources(documents, mixture).where("source = 'a'").count() * 10 == taken
+
+
+def test_a_document_too_long_for_chance_is_rounded_the_way_that_the_others_can_make_up_for(spark):
+    sized = [(f"{source:02}", size) for source in range(20) for size in (6000, *range(20, 80))]
+    sources = plan_mix(corpus(spark, sized), Mixture((16, 4))).groupBy("source", "target").sum("taken").collect()
+    assert all(abs(taken - target) < 8970 / 128 for _, target, taken in sources)
 
 
-def test_the_sample_corpus_is_mixed_without_python(spark, sample, sample_texts, capsys):
+def test_the_sample_corpus_is_mixed_without_python(spark, sample, sample_texts, capsys, monkeypatch):
+    store = Scratch.store
+    monkeypatch.setattr(Scratch, "store", lambda scratch, step: step.explain() or store(scratch, step))
     rows = queries.source_mix(spark, sample).collect()
     assert {row.doc_id: row.size for row in rows} == {key: len(words_of(text)) for key, text in sample_texts.items()}
     assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(row.size for row in rows))
     assert_sources_meet_their_targets(rows)
     mix_sources(queries.table(spark, sample, "documents"), queries.MIXTURE).explain()
-    assert "Python" not in capsys.readouterr().out
+    plans = capsys.readouterr().out
+    assert "winners" in plans and not any(name in plans for name in ("Python", "Arrow", "Pandas", "RDD"))
 
 
 def test_odd_and_repeated_rows_have_defined_results(scattered):
