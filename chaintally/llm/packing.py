@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import pairwise
 
@@ -14,16 +14,17 @@ from pyspark.sql import functions as F
 
 from chaintally.llm import arrays
 from chaintally.llm.bin_packing import best_fit_decreasing, lower_bound
-from chaintally.llm.frames import unpacked, utf8
+from chaintally.llm.frames import partition_of, unpacked, utf8
 from chaintally.llm.texts import in_chunks
 from chaintally.llm.tokens import Tokenizer
+from chaintally.operators.running import count, running
 from chaintally.scratch import Scratch
 from chaintally.session import measured
 
 CAPACITY = 2048
 
 _PLACE = ("sequence_id", "offset", "gap")
-_PACKED = "item long, length long, sequence_id long, offset long, gap long, settled boolean"
+_PACKED = "item long, length long, copy long, sequence_id long, offset long, gap long, settled boolean"
 
 
 def token_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -72,6 +73,7 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
         {
             "item": items,
             "length": lengths,
+            "copy": partition["copy"],
             "sequence_id": np.repeat(items[firsts], members),
             "offset": before - np.repeat(before[firsts], members),
             "gap": np.full(len(items), gap),
@@ -80,7 +82,22 @@ def _repack(partition: pa.Table, capacity: int) -> pa.Table:
     )
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = 100_000, exchanges: int = 3) -> DataFrame:
+def _items(numbered: DataFrame, apart: Sequence[str]) -> DataFrame:
+    """Each piece's `length` and `copy` number, in a sequence of its own."""
+    columns = ["item", "bigint(row.length) AS length", "item AS sequence_id"]
+    if not apart:
+        return numbered.selectExpr(*columns, "1L AS copy")
+    items = numbered.selectExpr(*columns, f"xxhash64({', '.join(f'row.`{name}`' for name in apart)}) AS original")
+    return running(items, ["original"], ["item"], partition_of("item"), all_hot=True, copy=count()).drop("original")
+
+
+def pack(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    partition_pieces: int = 100_000,
+    exchanges: int = 3,
+    apart: Sequence[str] = (),
+) -> DataFrame:
     """Place pieces of 1 to `capacity` tokens (`length`) in as few sequences as possible.
 
     Adds `sequence_id`, the gapless `offset` within it, and `gap`: by how many sequences the
@@ -91,7 +108,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = 10
     `exchanges` times or until that saves nothing. Only lengths take part, and no exchange makes the
     packing worse. Equal lengths are placed in row order, repeated rows are each placed, and an empty
     table gives no rows. Other columns pass through, unless a result column replaces them.
+
+    Pieces that agree in the columns `apart`, if any, get a `copy` number from 1. Only those with the same
+    number are packed together, so a model never finds a piece's copy in its own context.
     """
+    added = [*_PLACE, "copy"] if apart else _PLACE
 
     def repack(partition: pa.Table) -> pa.Table:
         return _repack(partition, capacity)
@@ -103,14 +124,14 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = 10
         if size["pieces"] != size["fitting"]:
             raise ValueError(f"every piece needs a length from 1 to {capacity}")
 
-        settled, unsettled = [], numbered.selectExpr("item", "bigint(row.length) AS length", "item AS sequence_id")
+        settled, unsettled = [], _items(numbered, apart)
         open_items = open_sequences = size["pieces"]
         for exchange in range(1 + exchanges):
             partitions = max(1, math.ceil(open_items / partition_pieces))
             dealt = unsettled.withColumn("partition", F.pmod(F.xxhash64("sequence_id", F.lit(exchange)), partitions))
             packed, now = measured(
                 scratch.store,
-                dealt.groupBy("partition").applyInArrow(repack, _PACKED),
+                dealt.groupBy("copy", "partition").applyInArrow(repack, _PACKED),
                 sequences="count_if(offset = 0)",
                 open_items="count_if(NOT settled)",
                 open_sequences="count_if(NOT settled AND offset = 0)",
@@ -121,9 +142,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, partition_pieces: int = 10
                 break
             open_items, open_sequences = now["open_items"], now["open_sequences"]
 
-        places = scratch.result(reduce(DataFrame.union, settled, unsettled).select("item", *_PLACE))
+        places = scratch.result(reduce(DataFrame.union, settled, unsettled).select("item", *added))
         placed = scratch.keep(numbered).join(places, "item")
-    return unpacked(placed, **{name: F.col(name) for name in _PLACE})
+    return unpacked(placed, **{name: F.col(name) for name in added})
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

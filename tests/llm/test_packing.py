@@ -91,6 +91,15 @@ def test_a_packing_that_meets_its_bound_is_certified(spark):
     assert all(row.gap == 0 and clashes_survive(row) for row in rows)
 
 
+def test_copies_are_numbered_and_kept_apart_through_exchanges(scattered):
+    draw = random.Random(1)
+    given = [piece for number in range(300) for piece in [(number, draw.randint(15, 50))] * (1 + number % 3)]
+    rows = pack(frame(scattered, "doc_id long, length long", given), 100, 100, apart=["doc_id"]).collect()
+    assert sorted((row.doc_id, row.copy) for row in rows) == [(n, c + 1) for n in range(300) for c in range(1 + n % 3)]
+    assert len({(row.doc_id, row.sequence_id) for row in rows}) == len(given)
+    assert count_gapless_sequences(rows, 100) < 1.1 * sum(length for _, length in given) / 100
+
+
 def test_odd_and_repeated_documents_come_back_out_of_their_sequences(scattered, tokenizer, plain_ids):
     exactly_full = " a" * 2047
     given_rows = [*enumerate(ODD_TEXTS), (3, "one"), (None, "no id"), (20, exactly_full), (21, exactly_full + " a")]
