@@ -1,8 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the dataset folder. All but
-the last return the columns they were given. Null, empty and repeated rows fare as each stage's operator
-describes, and an empty table stays empty.
+the last return the columns they were given, of which they need `doc_id`, `text` and `source`. Any further
+column passes through unchanged, whatever its name.
+
+Texts of any length are processed whole. A null text is empty, and null is an id and a source like any other.
+Ties go to the smaller `doc_id`, so of repeated rows and copies the first stays. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -27,11 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that came earlier and update `n_chars`. A document that loses all its text goes."""
+    """Cut passages that came earlier and update `n_chars`, if there is one. A document that loses all goes."""
     cut = sentence_spans.remove_repeated_spans(docs.select("doc_id", "text", F.struct("*").alias("row")))
     untouched = F.size("removed") == 0
-    n_chars = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
-    return unpacked(cut.where(untouched | (F.col("text") != "")), text=F.col("text"), n_chars=n_chars)
+    updated = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        updated["n_chars"] = F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))
+    return unpacked(cut.where(untouched | (F.col("text") != "")), **updated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +45,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each document, with its token ids and its place in a 2048-token sequence."""
-    return packing.pack(packing.token_pieces(docs, Tokenizer(spark)))
+    """One row per piece of each document, with its token ids and its place in a 2048-token sequence.
+
+    The copies of a repeated document are numbered in `copy`, and never share a sequence.
+    """
+    return packing.pack(packing.token_pieces(docs, Tokenizer(spark)), apart=("doc_id", "piece", "ids"))
 
 
 STAGES = [
