@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm import arrays
@@ -24,11 +24,12 @@ def _cut_one(text: bytes, ranges: pa.StructArray, join: Joiner) -> tuple[bytes,
     return join(parts), list(zip(starts, ends, strict=True))
 
 
-def cut_ranges(documents: DataFrame, ranges: DataFrame, join: Joiner, scratch: Scratch) -> DataFrame:
+def cut_ranges(documents: DataFrame, ranges: DataFrame, join: Joiner, scratch: Scratch, **totals: Column) -> DataFrame:
     """Apply `ranges` (a document's `KEY`, `start` and `end`), which may overlap, to the documents.
 
     Gives each document's `row`, the maximal ranges `removed`, and in `rest` what `join` makes of the
-    parts around them. Texts without a range never leave the JVM, and their `rest` is null.
+    parts around them. Texts without a range never leave the JVM, and their `rest` is null. So are
+    their `totals`, which are further aggregates of a document's ranges.
     """
 
     def cut(texts: pa.Array, lists: pa.Array) -> pa.Array:
@@ -38,12 +39,13 @@ def cut_ranges(documents: DataFrame, ranges: DataFrame, join: Joiner, scratch: S
         ]
         return pa.array(results, _CUT)
 
-    listed = ranges.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges")
+    listed = ranges.groupBy(*KEY).agg(in_order, *(total.alias(name) for name, total in totals.items()))
     # Marking the function keeps a later filter on its result from running it a second time.
     cutter = F.arrow_udf(cut, "rest binary, removed array<struct<start: long, end: long>>").asNondeterministic()
     return (
         keyed(documents)
         .join(scratch.result(listed), KEY, "left")
         .withColumn("cut", cutter(F.when(F.col("ranges").isNotNull(), utf8("row.text")), "ranges"))
-        .select("row", "cut.*")
+        .select("row", "cut.*", *totals)
     )

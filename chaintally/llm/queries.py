@@ -34,8 +34,6 @@ SITE_RULES = (
     SiteRule(ALLOW, "com", "/fr/"),
     SiteRule(BLOCK, "com", "/de/"),
 )
-# Words in a host name that label a page as bad without a review: gambling, drugs, adult content and spam.
-UNWANTED_HOST_WORDS = "casino poker bets betting pills viagra adult porn xxx spam ads warez".split()
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +71,7 @@ def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFram
         "text",
         "aggregate(removed, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "bigint(size(removed)) AS n_spans",
+        "sentence_bytes AS n_removed_as_sentences",
     )
 
 
@@ -97,13 +96,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict by the site rules, or else by rules mined from labelled pages.
 
-    A page is a bad example if its host has an unwanted word, or the label with its id says toxic or
-    low quality. Other labelled pages are good examples.
+    A page is a bad example if the label with its id says toxic or low quality, and a good one if it says neither.
     """
     pages = table(spark, data_dir, "pages").select("page_id", "url")
-    reviews = table(spark, data_dir, "labels").selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS rejected")
-    unwanted = F.arrays_overlap(url_filter.url_words(url_filter.url_host()), F.lit(UNWANTED_HOST_WORDS))
-    examples = pages.join(reviews, "page_id", "left").select("url", (unwanted | F.col("rejected")).alias("bad"))
+    reviews = table(spark, data_dir, "labels").selectExpr("doc_id AS page_id", "quality = 0 OR toxic = 1 AS bad")
+    examples = pages.join(reviews, "page_id")
     judged = url_filter.judge_urls(pages, SITE_RULES, url_filter.mine_rules(examples))
     return judged.select("page_id", "host", "path", "rule", "verdict", "mined_rule")
 

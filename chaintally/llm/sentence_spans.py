@@ -26,6 +26,14 @@ from chaintally.scratch import Scratch
 Finder = Callable[[Texts], tuple[np.ndarray, ...]]
 
 _SPAN = f"{KEY_SCHEMA}, span long, start long, end long, repeated boolean"
+# The bytes that a document's ranges of whole sentences cover, counting overlaps once.
+_SENTENCE_BYTES = """aggregate(
+    sort_array(collect_set(IF(of_sentences, struct(start, end), NULL))),
+    named_struct('bytes', 0L, 'reach', 0L),
+    (done, span) -> named_struct(
+        'bytes', done.bytes + greatest(span.end - greatest(span.start, done.reach), 0),
+        'reach', greatest(span.end, done.reach)),
+    done -> done.bytes)"""
 _STOPS = byte_table(b".!?")
 _CLOSERS = byte_table(b"\"')]")
 
@@ -211,15 +219,18 @@ def remove_repeated_spans(documents: DataFrame, rule: SpanRule = SpanRule()) ->
     A sentence ends at a line break, or with a word that ends in `.`, `!` or `?` and perhaps a closing
     quote or bracket. Runs are compared word by word through a 64-bit hash, joined across the whole
     corpus. Earlier means a smaller `doc_id`, with nulls last, or an earlier place in the same
-    text. Adds `removed`, the byte ranges (`start`, `end`) cut from the original text.
+    text. Adds `removed`, the byte ranges (`start`, `end`) cut from the original text, and
+    `sentence_bytes`, how many of these bytes lie in repeated runs of whole sentences.
 
     Every row comes back. Texts without a repeat are unchanged, null and empty ones too; the others are
     also trimmed, and may end up empty. Rows equal in id and text are one document and get the same
     result. Different texts under one id are ordered by their hash. Other columns pass through,
-    unless one is called `removed` and is replaced.
+    unless a result column replaces them.
     """
     texts = keyed_texts(documents).withColumn("offset", F.lit(0))
     with Scratch(documents.sparkSession) as scratch:
-        passages = _repeated_passages(texts, rule.passage_words, scratch)
-        cut = cut_ranges(documents, _repeats(texts, partial(_spans, rule=rule)).union(passages), _close_up, scratch)
-    return unpacked(cut, text=F.coalesce(F.col("rest").cast("string"), "row.text"), removed=F.col("removed"))
+        spans = _repeats(texts, partial(_spans, rule=rule)).withColumn("of_sentences", F.lit(True))
+        ranges = spans.unionByName(_repeated_passages(texts, rule.passage_words, scratch), allowMissingColumns=True)
+        cut = cut_ranges(documents, ranges, _close_up, scratch, sentence_bytes=F.expr(_SENTENCE_BYTES))
+    text = F.coalesce(F.col("rest").cast("string"), "row.text")
+    return unpacked(cut, text=text, removed=F.col("removed"), sentence_bytes=F.zeroifnull("sentence_bytes"))

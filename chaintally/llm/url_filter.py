@@ -18,7 +18,7 @@ from chaintally.session import measured
 
 ALLOW, BLOCK = "allow", "block"
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
-_RULE_SCHEMA = "items array<string>, token string, support long, confidence double"
+_RULE_SCHEMA = "items array<string>, classes array<array<string>>, token string, support long, confidence double"
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,12 @@ def _url_part(number: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), _URL_PARTS, number)
 
 
-def url_host() -> Column:
+def _url_host() -> Column:
     """What follows the first `://` of `url`, up to `/`, `?` or `#`, with A-Z lower-cased."""
     return F.translate(_url_part(1), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def url_words(text: Column) -> Column:
+def _url_words(text: Column) -> Column:
     """The runs of letters and digits in a part of a URL, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
@@ -74,7 +74,7 @@ def _tokens() -> Column:
     """The distinct words of `url`, each marked with the part it is in."""
 
     def marked(part: str, number: int) -> Column:
-        return F.transform(url_words(_url_part(number)), lambda word: F.concat(F.lit(f"{part}:"), word))
+        return F.transform(_url_words(_url_part(number)), lambda word: F.concat(F.lit(f"{part}:"), word))
 
     return F.array_distinct(F.concat(marked("host", 1), marked("path", 2), marked("query", 3)))
 
@@ -195,22 +195,23 @@ def _confident_combinations(
         levels.append(supported(candidates))
 
 
-def _with_twins(rules: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
-    """Repeat each rule for every choice among the tokens that its `items` stand for."""
-    others = frequent.where(~_confident(mining))
-    firsts = others.groupBy("occurrences").agg(F.min("token").alias("item"))
-    twins = others.join(firsts, "occurrences").selectExpr("item", "token AS twin")
-    longest = rules.agg(F.max(F.size("items"))).first()[0] or 0
-    rules = rules.withColumn("chosen", F.slice("items", 1, 0))
-    for place in range(longest):
-        rules = rules.withColumn("item", F.get("items", place)).join(twins, "item", "left")
-        rules = rules.withColumn("chosen", F.array_append("chosen", F.coalesce("twin", "item"))).drop("twin")
-    return _filed(rules.selectExpr("sort_array(array_compact(chosen)) AS items", "support", "confidence"), frequent)
+def _with_classes(rules: DataFrame, frequent: DataFrame, mining: Mining) -> DataFrame:
+    """Add the tokens that each of a rule's `items` stands for. They share a URL, which bounds their number."""
+    members = F.sort_array(F.collect_list("token")).alias("members")
+    twins = frequent.where(~_confident(mining)).groupBy("occurrences").agg(members)
+    return (
+        rules.withColumn("item", F.explode("items"))
+        .join(twins, F.col("item") == F.col("members")[0], "left")
+        .groupBy(*rules.columns)
+        .agg(F.sort_array(F.collect_list(F.coalesce("members", F.array("item")))).alias("classes"))
+        .select("items", "classes", "token", "support", "confidence")
+    )
 
 
 def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Token combinations that mark a `url` as `bad`: `items`, `support`, `confidence` and the index `token`.
 
+    An item stands for all tokens that occur in just the same examples, which `classes` lists.
     A rule that contains a shorter one adds nothing and is left out. Examples with a null label are
     ignored, and repeated ones all count. Without enough bad examples there are no rules.
     """
@@ -230,23 +231,36 @@ def mine_rules(examples: DataFrame, mining: Mining = Mining()) -> DataFrame:
         confident = scratch.store(_confident_combinations(examples, frequent, min_count, mining, scratch))
         redundant = _matches(confident.selectExpr("items AS tokens"), confident).where("items != tokens")
         shortest = scratch.store(confident.join(redundant.selectExpr("tokens AS items"), "items", "anti"))
-        return scratch.result(_with_twins(shortest, frequent, mining).select("items", "token", "support", "confidence"))
+        return scratch.result(_with_classes(shortest, frequent, mining))
+
+
+def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each matched `url` with the tokens of its best rule. The index files a rule under all its rarest class."""
+    entries = F.expr("explode(flatten(filter(classes, members -> array_contains(members, token))))")
+    found = F.expr("sort_array(transform(classes, members -> array_min(array_intersect(members, tokens))))")
+    best = F.min(F.struct(-F.col("confidence"), found.alias("found")))["found"]
+    return (
+        urls.withColumn("token", F.explode("tokens"))
+        .join(rules.select("classes", "confidence", entries.alias("token")), "token")
+        .where("forall(classes, members -> arrays_overlap(members, tokens))")
+        .groupBy("url")
+        .agg(F.array_join(best, " ").alias("mined"))
+    )
 
 
 def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: DataFrame) -> DataFrame:
     """Add each `url`'s `host`, `path`, site `rule`, `mined_rule` and `verdict`.
 
     The longest site rule that fits decides, and of equally long ones the first. Without one, a URL is
-    blocked if a rule of `mine_rules` matches. `mined_rule` shows the most confident of these, with
-    ties going to the first in alphabetical order.
+    blocked if it has a token of each class of a rule of `mine_rules`. `mined_rule` shows these tokens
+    for the most confident such rule, with ties going to the first in alphabetical order.
 
     A URL that is null or lacks `://` has an empty host and path and is allowed. Every row comes back,
     and equal URLs are matched once. Other columns pass through, unless a result column replaces them.
     """
     urls = pages.select("url").distinct().select("url", _tokens().alias("tokens"))
-    best = F.min(F.struct(-F.col("confidence"), "items"))["items"]
     with Scratch(pages.sparkSession) as scratch:
-        matched = scratch.result(_matches(urls, mined_rules).groupBy("url").agg(F.array_join(best, " ").alias("mined")))
+        matched = scratch.result(_best_rules(urls, mined_rules))
 
     host, path = F.col("host"), F.col("path")
     fitting = [
@@ -254,7 +268,7 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], mined_rules: Da
         for rule in sorted(site_rules, key=lambda rule: -len(rule.name))
     ]
     judged = (
-        pages.select("url", url_host().alias("host"), _url_part(2).alias("path"), F.struct("*").alias("row"))
+        pages.select("url", _url_host().alias("host"), _url_part(2).alias("path"), F.struct("*").alias("row"))
         .withColumn("site", F.coalesce(*fitting, F.lit(None).cast("array<string>")))
         .join(matched, "url", "left")
     )

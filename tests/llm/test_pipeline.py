@@ -43,6 +43,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample, clean_texts,
     assert {row.doc_id: row.text for row in trimmed} == left
     assert all(row.n_chars == len(row.text) for row in trimmed)
     assert sum(row.doc_id == 1 for row in mixed) == 3
+    assert sorted(piece.copy for piece in pieces if (piece.doc_id, piece.piece) == (1, 0)) == [1, 2, 3]
+    assert len({(piece.doc_id, piece.piece, piece.sequence_id) for piece in pieces}) == len(pieces)
     tokens = Counter()
     for piece in pieces:
         tokens[piece.doc_id] += piece.length
@@ -58,6 +60,11 @@ def test_every_stage_takes_odd_rows(spark, sample, clean_texts, name, stage):
     assert kept[10] == {"minhash_near_dedup": 1, "source_mixing": 6}.get(name, 2)
 
 
+def test_passages_are_cut_from_documents_without_a_length_column(spark, sample, clean_texts):
+    docs = frame(spark, "doc_id long, text string", [(number, clean_texts[2]) for number in (2, 1)])
+    assert corpus_pipeline.remove_repeated_passages(spark, docs, sample).collect() == [(1, clean_texts[2])]
+
+
 def test_an_empty_corpus_stays_empty(spark, sample, tmp_path):
     for table in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_schema(f"{sample}/{table}").empty_table(), tmp_path / table)

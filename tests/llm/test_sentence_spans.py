@@ -51,6 +51,7 @@ def test_a_shared_passage_stays_only_in_its_first_document(scattered):
     for row, text in zip(rows[1:], texts[1:], strict=True):
         assert row.text == text.replace(f" {PASSAGE}", "")
         assert [text.encode()[start:end].decode() for start, end in row.removed] == [PASSAGE]
+        assert row.sentence_bytes == len(PASSAGE.encode())
 
 
 def test_a_passage_pasted_into_a_sentence_is_cut_whole(scattered):
@@ -61,6 +62,8 @@ def test_a_passage_pasted_into_a_sentence_is_cut_whole(scattered):
     pasted = [f"{before} {passage} {after}" for passage, (before, after) in zip(passages, around)]
     rows = sorted(remove_repeated_spans(documents(scattered, enumerate(sources + pasted))).collect())
     assert [row.text for row in rows] == sources + [" ".join(ends) for ends in around]
+    assert all(0 < row.sentence_bytes < len(cut.encode()) for row, cut in zip(rows[40::5], passages[::5], strict=True))
+    assert {row.sentence_bytes for row in rows[:40] + rows[44::5]} == {0}
 
 
 def test_overlapping_and_periodic_passages_equal_a_search_of_all_windows(scattered):

@@ -66,12 +66,27 @@ def test_urls_with_more_tokens_than_a_basket_lose_no_rule(spark):
     assert ["path:a", "path:m", "path:z"] in [items for items, *_ in expected]
 
 
-def test_tokens_that_always_occur_together_each_get_their_rules(spark):
-    rows = [("file:///a/b/c/d", True), ("file:///a/b", False), ("file:///c/d", False)] * 10
-    rules = mine_rules(frame(spark, EXAMPLES, rows))
-    assert sorted(row["items"] for row in rules.collect()) == [[f"path:{x}", f"path:{y}"] for x in "ab" for y in "cd"]
-    judged = judge_urls(frame(spark, "url string", [("file:///b/c",)]), [], rules).first()
-    assert (judged.mined_rule, judged.verdict) == ("path:b path:c", "block")
+def test_tokens_that_always_occur_together_share_one_rule_and_each_match_it(spark):
+    groups = [[f"{letter}{number:02}" for number in range(20)] for letter in "abcd"]
+    without = [sum((group for group in groups if group is not missing), []) for missing in [*groups, None]]
+    rules = mine_rules(frame(spark, EXAMPLES, [("file:///" + "/".join(own), len(own) == 80) for own in without] * 10))
+    assert [row.classes for row in rules.collect()] == [[[f"path:{word}" for word in group] for group in groups]]
+    pages = frame(spark, "url string", [("file:///a07/b19/c00/d11",), ("file:///a07/b19/c00/c01",)])
+    judged = judge_urls(pages, [], rules).select("verdict", "mined_rule")
+    assert sorted(judged.collect()) == [("allow", None), ("block", "path:a07 path:b19 path:c00 path:d11")]
+
+
+def test_rules_learnt_from_a_datasets_noisy_labels_hold_on_unlabelled_pages(spark, tmp_path):
+    draw, pages, truth = random.Random(2), [], []
+    for page_id in range(4000):
+        site, topic, page = f"s{draw.randrange(12)}", f"t{draw.randrange(4)}", draw.randrange(1000)
+        pages.append((page_id, f"https://{site}.net/{topic}/{page}"))
+        truth.append(site == "s3" or (site, topic) in (("s5", "t0"), ("s8", "t2")))
+    labels = [(page_id, int(truth[page_id] == (draw.random() < 0.02)), 0) for page_id in range(3000)]
+    frame(spark, "page_id long, url string", pages).write.parquet(f"{tmp_path}/pages.parquet")
+    frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{tmp_path}/labels.parquet")
+    blocked = queries.url_verdicts(spark, str(tmp_path)).where("page_id >= 3000 AND verdict = 'block'").collect()
+    assert {row.page_id for row in blocked} == {page_id for page_id in range(3000, 4000) if truth[page_id]}
 
 
 def test_a_rule_may_need_five_tokens(spark):
