@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.functions.sqltext import is_one_of
 from chaintally.functions.words import ADDRESS_DIGITS, is_hex
 
 log = logging.getLogger(__name__)
 
 _REPORTED_ENTRIES = 20
+# A list of up to this many entries becomes a filter, which can reach the files and needs no join.
+FILTER_ENTRIES = 256
 
 
 def address_table(spark: SparkSession, entries: Iterable[str | None]) -> DataFrame:
@@ -26,19 +29,30 @@ def address_table(spark: SparkSession, entries: Iterable[str | None]) -> DataFra
 class ContractSet:
     """The contracts in the table `listed`, or all but those if `inverted`.
 
-    The list stays a table of any length. Spark broadcasts it if it measures small, and else shuffles it.
+    `few` holds the addresses of a short list. A longer one stays a table, which Spark broadcasts if it
+    measures small and else shuffles.
     """
 
     listed: DataFrame
     inverted: bool = False
+    few: frozenset[str] | None = None
 
     @classmethod
     def from_table(cls, entries: DataFrame) -> ContractSet:
         """The well-formed entries of a column `address`, in either case. Others are reported and ignored."""
-        valid = F.expr(is_hex("address", ADDRESS_DIGITS))
-        if bad := entries.where(~valid).select("address").take(_REPORTED_ENTRIES):
-            log.warning("ignoring contract list entries that are not addresses, such as %s", [row[0] for row in bad])
-        return cls(entries.where(valid).select(F.lower("address").alias("contract")))
+        checked = entries.select("address", F.expr(is_hex("address", ADDRESS_DIGITS)).alias("valid"))
+        first = checked.take(FILTER_ENTRIES + 1)
+        is_short = len(first) <= FILTER_ENTRIES
+        examined = first if is_short else checked.where("NOT valid").take(_REPORTED_ENTRIES)
+        if bad := [address for address, valid in examined if not valid]:
+            log.warning("ignoring contract list entries that are not addresses, such as %s", bad[:_REPORTED_ENTRIES])
+        few = frozenset(address.lower() for address, valid in first if valid) if is_short else None
+        return cls(checked.where("valid").select(F.lower("address").alias("contract")), few=few)
+
+    @classmethod
+    def everything(cls, spark: SparkSession) -> ContractSet:
+        """All contracts."""
+        return cls(spark.range(0).selectExpr("string(id) AS contract"), inverted=True, few=frozenset())
 
     @classmethod
     def of(cls, spark: SparkSession, entries: Iterable[str | None]) -> ContractSet:
@@ -46,17 +60,30 @@ class ContractSet:
         return cls.from_table(address_table(spark, entries))
 
     def contains(self, contract: Column) -> Column:
-        """Whether a lower-case address is in the set, as a subquery."""
-        return contract.isin(self.listed) != self.inverted
+        """Whether a lower-case address is in the set. For a long list this is a subquery."""
+        is_listed = contract.isin(self.listed if self.few is None else sorted(self.few))
+        return ~is_listed if self.inverted else is_listed
 
     def others(self) -> ContractSet:
         """All contracts that are not in this set."""
         return replace(self, inverted=not self.inverted)
 
+    def overlaps(self, other: ContractSet) -> bool:
+        """Whether any contract is in both sets."""
+        if self.inverted:
+            return other.inverted or other.overlaps(self)
+        return not only_contracts(self.listed, other).isEmpty()
+
+    def same_as(self, other: ContractSet) -> bool:
+        """Whether both sets have the same contracts."""
+        return not self.overlaps(other.others()) and not other.overlaps(self.others())
+
 
 def only_contracts(rows: DataFrame, contracts: ContractSet | None) -> DataFrame:
     """The rows whose lower-case `contract` is in the set. None stands for all contracts."""
     if contracts is None:
         return rows
+    if contracts.few is not None:
+        return rows.where(f"{'NOT' if contracts.inverted else ''} {is_one_of('contract', contracts.few)}")
     listed = contracts.listed.toDF("_listed")
     return rows.join(listed, F.col("contract") == F.col("_listed"), "anti" if contracts.inverted else "semi")

@@ -19,7 +19,7 @@ from chaintally.functions.abi_types import AbiType
 from chaintally.functions.log_sql import LogSql
 from chaintally.functions.names import snake_case
 from chaintally.functions.sqltext import ascii_slice, let, literal, string_array_by
-from chaintally.operators.contracts import ContractSet, only_contracts
+from chaintally.operators.contracts import ContractSet
 from chaintally.schemas import ENVELOPE
 
 log = logging.getLogger(__name__)
@@ -145,20 +145,21 @@ def stack(typed: DataFrame, event: Entry, *extra: str) -> DataFrame:
 def prune_nested(blocks: DataFrame, events: Sequence[Entry], contracts: ContractSet | None = None) -> DataFrame:
     """Keep every block, but in its `logs` only the known logs of the contracts, in their order.
 
-    A set of contracts is a table, so the logs are joined to it and those that remain are regrouped.
+    Blocks are read once. Only a long list of contracts needs a shuffle, to regroup the logs joined to it.
     """
     matches = LogSql(events, "log").matches()
-    known = blocks.withColumn("logs", F.expr(f"filter(coalesce(logs, array()), log -> {matches})"))
+    known = F.expr(f"filter(coalesce(logs, array()), log -> {matches})")
     if contracts is None:
-        return known
-    headers = blocks.drop("logs")
-    single = known.select(*headers.columns, F.posexplode("logs").alias("place", "log"))
-    wanted = only_contracts(single.withColumn("contract", F.lower("log.address")), contracts)
+        return blocks.withColumn("logs", known)
+    if contracts.few is not None:
+        return blocks.withColumn("logs", F.filter(known, lambda one: contracts.contains(F.lower(one["address"]))))
+    headers = blocks.drop("logs").columns
+    wanted = F.when(F.isnotnull("log") & (F.isnull("_listed") == contracts.inverted), F.struct("place", "log"))
     return (
-        wanted.select(*headers.columns, F.struct("place", "log").alias("placed"))
-        .unionByName(headers, allowMissingColumns=True)
-        .groupBy(*headers.columns)
-        .agg(F.sort_array(F.collect_list("placed"))["log"].alias("logs"))
+        blocks.select(*headers, F.posexplode_outer(known).alias("place", "log"))
+        .join(contracts.listed.distinct().toDF("_listed"), F.lower("log.address") == F.col("_listed"), "left")
+        .groupBy(*headers)
+        .agg(F.sort_array(F.collect_list(wanted))["log"].alias("logs"))
     )
 
 

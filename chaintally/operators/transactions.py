@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.operators.lookup import lookup
+TRANSACTION = ("block_number", "transaction_hash")
 
 
 def attach_transactions(logs: DataFrame, transactions: DataFrame, how: str = "left") -> DataFrame:
-    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions."""
-    key = ["block_number", "transaction_hash"]
-    described = transactions.selectExpr(*key, "from_address AS tx_from", "to_address AS tx_to", "sighash")
-    joined = lookup(logs, described.distinct(), key, how)
+    """Add `has_transaction`, `tx_from`, `tx_to` and `sighash` to distinct logs from their parent transactions.
+
+    Each input is read once. Transaction keys are nearly unique, so any skew is left to adaptive execution.
+    """
+    described = transactions.selectExpr(*TRANSACTION, "from_address AS tx_from", "to_address AS tx_to", "sighash")
+    joined = logs.join(described.distinct(), list(TRANSACTION), how)
     return joined.withColumn("has_transaction", F.col("tx_from").isNotNull())

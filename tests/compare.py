@@ -31,6 +31,13 @@ def rows_of(frame) -> list[tuple]:
     return _rows(frame.toArrow())
 
 
+def rows_read(frame) -> int:
+    """Run a frame that scans one table without a shuffle, and count the rows that left the Parquet reader."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def _close(left, right) -> bool:
     both_floats = isinstance(left, float) and isinstance(right, float)
     return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) if both_floats else left == right
