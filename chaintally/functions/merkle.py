@@ -6,7 +6,6 @@ import sys
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -20,6 +19,7 @@ cloudpickle.register_pickle_by_value(keccak)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PATH_SCHEMA = "proof array<binary>, turns long, root binary"
+_CLIMBED = pa.struct({"root": pa.string(), "index": pa.string()})
 
 
 def _byte_rows(hex_values: Sequence[str]) -> np.ndarray:
@@ -40,25 +40,32 @@ def _binary(nodes: np.ndarray) -> pa.Array:
     return pa.array(nodes.view(f"V{DIGEST_BYTES}").ravel().tolist(), pa.binary())
 
 
-def _positions(leaves: pd.Series, proofs: pd.Series) -> pd.Series:
+def _climb(leaves: pa.Array, proofs: pa.Array) -> pa.Array:
     """Climb all proofs of a batch together, one tree level at a time."""
-    nodes = keccak256_rows(_byte_rows(leaves))
-    proofs, depths = proofs.to_numpy(), proofs.map(len).to_numpy()
-    positions = np.zeros(len(nodes), object)
+    given = leaves.is_valid().to_numpy(zero_copy_only=False)
+    if not given.any():
+        return pa.nulls(len(leaves), _CLIMBED)
+    contents, paths = leaves.filter(given).to_pylist(), proofs.filter(given).to_pylist()
+    nodes = keccak256_rows(np.frombuffer(b"".join(contents), np.uint8).reshape(len(contents), -1))
+    siblings = np.frombuffer(b"".join(paths), np.uint8).reshape(-1, DIGEST_BYTES)
+    depths = np.array([len(path) // DIGEST_BYTES for path in paths])
+    firsts, indexes = np.cumsum(depths) - depths, np.zeros(len(nodes), object)
     for level in range(depths.max()):
         climbing = depths > level
-        own, sibling = nodes[climbing], _byte_rows([proof[level] for proof in proofs[climbing]])
+        own, sibling = nodes[climbing], siblings[firsts[climbing] + level]
         nodes[climbing] = _parents(own, sibling)
-        positions[climbing] = (positions[climbing] * 2 + _is_greater(own, sibling)) % 2**256
-    return pd.Series(positions).astype(str)
+        indexes[climbing] = (indexes[climbing] * 2 + _is_greater(own, sibling)) % 2**256
+    reached = [("0x" + node.tobytes().hex(), str(index)) for node, index in zip(nodes, indexes, strict=True)]
+    return pa.array(reached, _CLIMBED).take(pa.array(np.cumsum(given) - 1, mask=~given))
 
 
-def leaf_position(leaf: Column, proof: Column) -> Column:
-    """As decimal text, the number whose bits say from the leaf upwards where the path is the right child.
+def climb(leaf: Column, proof: Column) -> Column:
+    """The `root` that a proof leads to, and the leaf's `index`, both in text form. A null leaf gives null.
 
-    `leaf` is the unhashed content in hex, equally long in all rows, and `proof` an array of hashes.
+    `leaf` is the unhashed content, equally long in all rows, and `proof` the sibling hashes end to end, both
+    binary. The bits of the index say, from the leaf upwards, where the path holds the greater of two siblings.
     """
-    return F.pandas_udf(_positions, "string")(leaf, proof)
+    return F.arrow_udf(_climb, "root string, index string")(leaf, proof)
 
 
 def _leaf_hashes(leaves: pa.Array) -> pa.Array:

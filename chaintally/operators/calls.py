@@ -11,7 +11,10 @@ from chaintally.abi import SELECTOR_LENGTH, Entry, by_hash, by_name, types_of
 from chaintally.functions import packing, words
 from chaintally.functions.abi_types import AbiType
 from chaintally.functions.packing import Packed
-from chaintally.functions.sqltext import case_by, literal, string_array_by
+from chaintally.functions.sqltext import case_by, is_one_of, literal, string_array_by
+
+# SQL for the selector of the call in `input`.
+SELECTOR = f"lower(substring(input, 1, {SELECTOR_LENGTH}))"
 
 
 def _read_status(packed: Packed, key: str, layouts: Mapping[str, Sequence[AbiType]]) -> Column:
@@ -32,25 +35,30 @@ def _when_unknown(names: Iterable[str]) -> Column:
     return F.when(~F.col("function_name").isin(*names), "unknown_function")
 
 
-def decode_calls(transactions: DataFrame, functions: Sequence[Entry]) -> DataFrame:
-    """The transactions whose `input` calls one of `functions`, with `function_name`, `status` and `args`.
+def label_calls(transactions: DataFrame, functions: Sequence[Entry]) -> DataFrame:
+    """Add the `function_name`, `status` and `args` of each `input`.
 
-    `status` is `bad_hex`, `short_data` or `ok`. Only `ok` calls have `args`, in text form.
+    `status` is `unknown` (it calls none of `functions`), `bad_hex`, `short_data` or `ok`. Only `ok` calls
+    have `args`, in text form.
     """
     known = by_hash(functions)
     layouts = {selector: types_of(function.params) for selector, function in known.items()}
     names = case_by("_selector", {selector: literal(function.name) for selector, function in known.items()})
-    packed = Packed("input", SELECTOR_LENGTH)
+    packed, is_known = Packed("input", SELECTOR_LENGTH), F.expr(is_one_of("_selector", known))
     return (
-        transactions.withColumn("_selector", F.lower(F.substring("input", 1, SELECTOR_LENGTH)))
-        .where(F.col("_selector").isin(*known))
-        .withColumn("function_name", F.expr(names).cast("string"))
-        .withColumn("status", _read_status(packed, "_selector", layouts))
+        transactions.withColumn("_selector", F.expr(SELECTOR))
+        .withColumn("function_name", F.when(is_known, F.expr(names).cast("string")))
+        .withColumn("status", F.when(is_known, _read_status(packed, "_selector", layouts)).otherwise("unknown"))
         .withColumn("args", _read_values(packed, "_selector", layouts))
         .drop("_selector")
     )
 
 
+def decode_calls(transactions: DataFrame, functions: Sequence[Entry]) -> DataFrame:
+    """`label_calls` for only the transactions whose `input` calls one of `functions`."""
+    return label_calls(transactions.where(is_one_of(SELECTOR, by_hash(functions))), functions)
+
+
 def encode_calls(calls: DataFrame, functions: Sequence[Entry]) -> DataFrame:
     """Add `status` and the call data `input` to rows of `function_name` and `args` in text form.
 

@@ -62,3 +62,8 @@ def reconcile_tables_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that only the stored tables or only the raw logs have, in the blocks that both cover."""
     data = Dataset(spark, data_dir)
     return audits.compare_with_logs(data.signed_stack(), data.logs(), data.token_events)
+
+
+def verify_airdrop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paid airdrop claim, judged against the root in force: valid, wrongly paid, outdated, forged or unknown."""
+    return Dataset(spark, data_dir).verified_claims()

@@ -14,6 +14,9 @@ _WHILE_STORING = {
     # Once a table is written, nothing reads the shuffles behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The library's recursive queries are known to end. By default Spark stops one at 100 levels or a million rows.
+    "spark.sql.cteRecursionLevelLimit": "-1",
+    "spark.sql.cteRecursionRowLimit": "-1",
 }
 _SETTINGS_LOCK = threading.Lock()
 # For each session that is storing tables: how many, and its settings from before the first.

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_ABI, TOKEN_EVENTS, Catalog, Entry
-from chaintally.operators import changelog, labels, logs
+from chaintally.operators import changelog, claim_proofs, labels, logs, wrapped_calls
 from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.schemas import ENVELOPE, INPUT_SCHEMAS
+from chaintally.session import scratch_table
 from chaintally.sources import settings
 from chaintally.sources.tables import DEFAULT_PREFIX, Table, event_table
 from chaintally.sources.warehouse import Cursor, Warehouse
@@ -102,9 +103,19 @@ class Dataset:
         """The exported logs of the watched contracts, repeats included."""
         return only_contracts(self.logs(), self.watched)
 
-    def decoded(self, event_name: str) -> DataFrame:
-        """One token event of all contracts, decoded from the exported logs, each log once."""
-        return logs.decode_event(self.logs(), self.token_entry(event_name)).distinct()
+    def decoded(self, event_name: str, export: str = "raw_logs") -> DataFrame:
+        """One token event of all contracts, decoded from an export of logs, each log once."""
+        return logs.decode_event(logs.with_envelope(self.table(export)), self.token_entry(event_name)).distinct()
+
+    @cached_property
+    def airdrop_roots(self) -> DataFrame:
+        """The roots set in the airdrop export, decoded once into a table."""
+        return scratch_table(self.decoded("MerkleRootChanged", "airdrop_logs"))
+
+    def verified_claims(self) -> DataFrame:
+        """The claims of the airdrop export, each judged by the proof in its transaction."""
+        claim_calls = wrapped_calls.calls_of(self.table("airdrop_transactions"), self.token_entry("claimTokens"))
+        return claim_proofs.verify_claims(self.decoded("Claim", "airdrop_logs"), self.airdrop_roots, claim_calls)
 
     def signed(self, event_name: str) -> DataFrame:
         """The stored rows of one token event, typed."""

@@ -9,6 +9,7 @@ import random
 
 from chaintally.abi import TOKEN_EVENTS
 from tests import chain
+from tests.airdrop import random_airdrops
 from tests.chain import CATALOG, FEBRUARY, MAX, ZERO, address, digest
 from tests.nested import LAUNCH_EVENTS, random_log
 
@@ -170,6 +171,8 @@ def write_awkward_dataset(folder, seed: int = 1) -> str:
         ("unstarted", 0, 0, None, 0),
     ]
     watched = [None, "", CONTRACTS[2][2:], *map(maker.any_case, CONTRACTS[:2] * 2)]
+    launches = [chain.raw_log(random_log(_Maker(seed), event)[0], block) for block, event in enumerate(LAUNCH_EVENTS)]
+    claims, claim_calls = random_airdrops(seed)
     return chain.write_dataset(
         folder,
         block_feed=maker.feed(),
@@ -183,5 +186,6 @@ def write_awkward_dataset(folder, seed: int = 1) -> str:
         account_labels=[*labels, (ACCOUNTS[-3], "thief", chain.moment(0))],
         watched_contracts=[(text, None) for text in watched],
         sync_status=cursors * 2,
-        airdrop_logs=[chain.raw_log(random_log(maker, event)[0], block) for block, event in enumerate(LAUNCH_EVENTS)],
+        airdrop_logs=launches + claims,
+        airdrop_transactions=claim_calls,
     )

@@ -73,11 +73,11 @@ def pack(types, values) -> str:
     """The ABI encoding of Python values, as unprefixed hex."""
     head, tail = "", ""
     for abi_type, value in zip(types, values, strict=True):
-        if abi_type not in ("string", "bytes32[]"):
+        if abi_type not in ("string", "bytes", "bytes32[]"):
             head += word(value)
             continue
         head += word(32 * len(types) + len(tail) // 2)
-        if abi_type == "string":
+        if abi_type in ("string", "bytes"):
             content = value.encode() if isinstance(value, str) else value
             tail += word(len(content)) + content.hex() + "00" * (-len(content) % 32)
         else:
