@@ -1,4 +1,4 @@
-"""Allowances and signed permissions. Spending is not subtracted unless the token logs it as an approval."""
+"""Allowances and signed permissions. `spending` also subtracts the spends that a token does not log."""
 
 from __future__ import annotations
 

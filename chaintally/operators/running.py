@@ -151,3 +151,47 @@ def running_by_value(
 ) -> DataFrame:
     """`running` for an order with no natural pieces, such as a ranking by balance. Hot groups go by ranges alone."""
     return running(rows, keys, order, F.lit(0), **measures)
+
+
+def _scan_segments(rows: DataFrame, order: WindowSpec) -> DataFrame:
+    """Carry each `reset` forward, and replace `total` by its sum from that row on. Both windows share one sort."""
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.when(F.isnotnull("reset"), F.struct("reset", amounts.subtract("_sum", "total").alias("before")))
+    return (
+        rows.withColumn("_sum", amounts.total("total", so_far))
+        .withColumn("_start", F.last(start, ignorenulls=True).over(so_far))
+        .withColumns({"reset": F.col("_start.reset"), "total": amounts.subtract("_sum", "_start.before")})
+        .drop("_sum", "_start")
+    )
+
+
+def since_reset(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], piece: Column, reset: Column, amount: Column
+) -> DataFrame:
+    """A segmented scan: add the latest `reset` that is not null, and the `total` of `amount` from that row on.
+
+    Before a group's first reset, the total counts from its beginning. `is_last` marks its last row. The pieces
+    of a hot group are scanned alone. The same scan over their last rows then tells each piece what it inherits,
+    which counts for the rows before its own first reset.
+    """
+    in_piece = Window.partitionBy(*keys, "_piece").orderBy(*order)
+    in_group = Window.partitionBy(*keys).orderBy("_piece")
+    cut = _in_pieces(rows.withColumns({"reset": reset, "total": amount}), keys, order, piece)
+
+    def scanned(some: DataFrame) -> DataFrame:
+        return _scan_segments(some, in_piece).withColumn("is_last", F.lead(F.lit(False), default=True).over(in_piece))
+
+    ends = scanned(cut.where("_shards IS NOT NULL")).where("is_last").select(*keys, "_piece", "reset", "total")
+    inherited = _scan_segments(ends, in_group).select(
+        *keys,
+        "_piece",
+        F.lag(F.struct("reset", "total")).over(in_group).alias("_inherited"),
+        F.lead(F.lit(True)).over(in_group).alias("_continues"),
+    )
+    results = {
+        "reset": F.coalesce("reset", "_inherited.reset"),
+        "total": F.when(F.isnull("reset"), amounts.add("total", "_inherited.total")).otherwise(F.col("total")),
+        "is_last": F.col("is_last") & F.isnull("_continues"),
+    }
+    joined = scanned(cut).join(inherited, [*keys, "_piece"], "left")
+    return joined.withColumns(results).drop("_piece", "_shards", "_inherited", "_continues")

@@ -4,7 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.operators import airdrop_trees, airdrops, approvals, calls, governance, history, ledger, logs
+from chaintally.abi import by_hash
+from chaintally.operators import (
+    airdrop_trees,
+    airdrops,
+    approvals,
+    calls,
+    claim_proofs,
+    governance,
+    history,
+    ledger,
+    logs,
+    spending,
+)
 from chaintally.sources.dataset import Dataset
 
 
@@ -36,6 +48,14 @@ def allowances(spark: SparkSession, data_dir: str) -> DataFrame:
     return approvals.allowances(Dataset(spark, data_dir).live("Approval"))
 
 
+def allowance_after_spends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every grant and `transferFrom` spend in the raw logs, with the allowance that remains after it."""
+    data = Dataset(spark, data_dir)
+    granted, moved = (logs.decode_event(data.logs(), data.token_entry(name)) for name in ("Approval", "Transfer"))
+    functions = [function for function in by_hash(data.catalog.functions()).values() if function.name == "transferFrom"]
+    return spending.replay_allowances(granted, spending.find_spends(moved, data.table("raw_transactions"), functions))
+
+
 def current_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delegate that each account has chosen last."""
     return governance.current_delegates(Dataset(spark, data_dir).live("DelegateChanged"))
@@ -78,10 +98,9 @@ def claim_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def claim_status_by_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which positions of each airdrop list are claimed, worked out from the Merkle proofs in the claim calls."""
+    """Which positions of each airdrop list are claimed, by the proofs that lead to the root then in force."""
     data = Dataset(spark, data_dir)
-    claim_function = data.token_entry("claimTokens")
-    return airdrops.claimed_positions(data.decoded("Claim"), data.table("raw_transactions"), claim_function)
+    return claim_proofs.claimed_indexes(data.verified_claims(), data.airdrop_roots)
 
 
 def build_airdrop_tree(spark: SparkSession, data_dir: str) -> DataFrame:
