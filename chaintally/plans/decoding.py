@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.jobs.event_store import QUARANTINE
-from chaintally.operators import calls, deliveries, json_rows, logs
+from chaintally.operators import calls, deliveries, json_rows, logs, wrapped_calls
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.transactions import attach_transactions
 from chaintally.plans.defaults import NETWORK, START_HEIGHT, saved_as
 from chaintally.schemas import ENVELOPE
+from chaintally.session import scratch_folder
 from chaintally.sources import blocks
+from chaintally.sources.bucketed import BucketedExport
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.log_archive import LogArchive
 
 
 def scan_blocks_from_height(spark: SparkSession, data_dir: str, start: int = START_HEIGHT) -> DataFrame:
@@ -39,6 +44,13 @@ def route_watched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.route(data.watched_logs(), data.token_events).select(*ENVELOPE, "event_name").distinct()
 
 
+def serve_block_request(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
+    """Archive the flat exports, then ask for blocks of the watched contracts' token logs and their transactions."""
+    data, archive = Dataset(spark, data_dir), LogArchive(spark, scratch_folder(spark, "archive"))
+    archive.add(data.table("raw_logs"), data.table("raw_transactions"))
+    return archive.request(data.watched, {event.sig_hash for event in data.token_events}, start)
+
+
 def _decode_watched(spark: SparkSession, data_dir: str, event_name: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     return logs.decode_event(data.watched_logs(), data.token_entry(event_name)).distinct()
@@ -86,13 +98,24 @@ def quarantine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.select(*POSITION, "contract", "event_name", "reason", "topics", "data")
 
 
+def _token_logs_with_parents(data: Dataset, raw_logs: DataFrame, transactions: DataFrame) -> DataFrame:
+    columns = [*POSITION, "transaction_hash", "contract", "event_name"]
+    routed = logs.route(logs.with_envelope(raw_logs), data.token_events).select(*columns).distinct()
+    return attach_transactions(routed, transactions).select(*columns, "has_transaction", "tx_from", "tx_to", "sighash")
+
+
 def join_log_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log with a token event's topic, beside the transaction that caused it if that is known."""
     data = Dataset(spark, data_dir)
-    columns = [*POSITION, "transaction_hash", "contract", "event_name"]
-    routed = logs.route(data.logs(), data.token_events).select(*columns).distinct()
-    joined = attach_transactions(routed, data.table("raw_transactions"))
-    return joined.select(*columns, "has_transaction", "tx_from", "tx_to", "sighash")
+    return _token_logs_with_parents(data, data.table("raw_logs"), data.table("raw_transactions"))
+
+
+def join_bucketed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same join without a shuffle, after storing both exports as catalogue tables with equal buckets."""
+    data = Dataset(spark, data_dir)
+    export = BucketedExport(spark, scratch_folder(spark, "bucketed"), f"export_{uuid.uuid4().hex}")
+    export.add(data.table("raw_logs"), data.table("raw_transactions"))
+    return _token_logs_with_parents(data, export.logs(), export.transactions())
 
 
 def decode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +126,12 @@ def decode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.decode_calls(sent, data.catalog.functions()).drop("input")
 
 
+def decode_wrapped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call of the airdrop transactions, also those relayed inside others, with the path that led to it."""
+    data = Dataset(spark, data_dir)
+    return wrapped_calls.decode_wrapped_calls(data.table("airdrop_transactions"), data.catalog.functions())
+
+
 def encode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The call data for each row of function name and arguments, or why there is none."""
     data = Dataset(spark, data_dir)

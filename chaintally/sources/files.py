@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,16 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path with its file system, as Spark spells it."""
+        return self._files.makeQualified(self._hadoop_path(self.root)).toString()
+
+    @property
+    def uri(self) -> str:
+        """The same as a URI, with special characters escaped."""
+        return self._hadoop_path(self.qualified).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.root}/{name}"
@@ -36,6 +47,20 @@ class Folder:
         """The number of files at any depth."""
         return self._files.getContentSummary(self._locate("")).getFileCount()
 
+    def make(self, name: str) -> None:
+        """Create a subfolder if it is absent."""
+        self._files.mkdirs(self._locate(name))
+
+    @contextmanager
+    def temporary(self) -> Iterator[str]:
+        """The name of a new hidden subfolder, which is then removed with whatever was not moved out of it."""
+        name = f"_work-{uuid.uuid4().hex}"
+        self.make(name)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._locate(name), True)
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, never over an existing one."""
         if self.exists(new_name):

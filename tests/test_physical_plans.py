@@ -4,8 +4,11 @@ import pytest
 
 from chaintally.abi import TOKEN_EVENTS
 from chaintally.operators import logs
+from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.plans import decoding, holdings, state
 from chaintally.sources.dataset import Dataset
+from tests.chain import address
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -33,9 +36,29 @@ def test_decoding_needs_no_shuffle_and_no_python(spark, awkward, explained, plan
     assert "Exchange" not in text and "Python" not in text
 
 
-def test_records_of_watched_contracts_shuffle_only_their_own_logs(spark, awkward, explained):
+def test_block_records_read_the_feed_once_and_shuffle_only_for_a_long_watch_list(spark, awkward, explained):
     text = explained(decoding.events_by_block(spark, awkward))
-    assert text.count("hashpartitioning(") == 1 and "BroadcastHashJoin LeftSemi" in text and "Python" not in text
+    assert text.count("block_feed.parquet") == 1 and "Exchange" not in text and "Python" not in text
+
+    data = Dataset(spark, awkward)
+    feed = data.table("block_feed").select("delivery_id", "logs")
+    padded = ContractSet.of(spark, [*data.watched.few, *data.watched.few, *map(address, range(1000, 1300))])
+    assert padded.few is None
+    for short, long in ((data.watched, padded), (data.watched.others(), padded.others())):
+        joined = logs.decode_nested(feed, data.token_events, long)
+        assert explained(joined).count("block_feed.parquet") == 1
+        assert rows_of(joined) == rows_of(logs.decode_nested(feed, data.token_events, short))
+        assert rows_of(only_contracts(data.logs(), long)) == rows_of(only_contracts(data.logs(), short))
+
+
+def test_logs_and_transactions_are_each_read_once_for_their_join(spark, awkward, explained):
+    text = explained(decoding.join_log_transactions(spark, awkward))
+    assert (text.count("raw_logs.parquet"), text.count("raw_transactions.parquet")) == (1, 1) and "_shard" not in text
+
+
+def test_bucketed_exports_join_without_any_exchange(spark, awkward, explained):
+    text = explained(decoding.join_bucketed_transactions(spark, awkward))
+    assert text.count("Bucketed: true") == 2 and "SortMergeJoin" in text and "Exchange" not in text
 
 
 def test_a_block_scan_pushes_its_filters_down_and_skips_log_data(spark, awkward, explained):
