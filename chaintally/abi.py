@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from chaintally.functions.abi_types import AbiType
+from chaintally.functions.abi_types import INT_BITS, UINT_BITS, AbiType
 from chaintally.functions.keccak import keccak256
 from chaintally.functions.names import snake_case
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
@@ -13,7 +13,7 @@ from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
 SELECTOR_LENGTH = len("0x") + 8
 
 # `timestamp` is the name that `block_time` has in exported JSON.
-_RESERVED_COLUMNS = frozenset({*ENVELOPE, "timestamp", "sign", "month"})
+_RESERVED_COLUMNS = frozenset({*ENVELOPE, "timestamp", "sign", "month", "commit_seq"})
 KEYWORD_COLUMNS = {"from": "from_address", "to": "to_address"}
 
 
@@ -102,6 +102,11 @@ class Entry:
         """The parameters by column name."""
         return _by_column_name(self.params, _RESERVED_COLUMNS, KEYWORD_COLUMNS)
 
+    @property
+    def integer_columns(self) -> tuple[str, ...]:
+        """The columns that hold one integer, as decimal text."""
+        return tuple(name for name, param in self.columns.items() if param.type in UINT_BITS | INT_BITS)
+
     @property
     def column_types(self) -> dict[str, str]:
         """The SQL type of each column of a typed event: the envelope, then the parameters."""

@@ -188,6 +188,11 @@ def to_double(amount: Column | str) -> Column:
     return text(amount).cast("double")
 
 
+def double_sql(amount: str) -> str:
+    """`to_double` as SQL text."""
+    return f"double(IF({amount}.high != 0 OR {amount}.mid != 0, {_text_sql(amount)}, string({amount}.low)))"
+
+
 def as_text(rows: DataFrame) -> DataFrame:
     """Turn every amount column of a result into decimal text."""
     return rows.withColumns({name: text(name) for name, sql_type in rows.dtypes if sql_type == TYPE})
