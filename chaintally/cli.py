@@ -22,17 +22,25 @@ from chaintally.schemas import INPUT_SCHEMAS
 from chaintally.session import build_session
 from chaintally.sources import blocks, settings
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.delivery_archive import DeliveryArchive
 from chaintally.sources.json_lines import write_json_lines
+from chaintally.sources.log_archive import LogArchive
 from chaintally.sources.tables import DEFAULT_PREFIX, SignedTable
-from chaintally.sources.views import register_warehouse
+from chaintally.sources.views import Console
 from chaintally.sources.warehouse import Warehouse
 from chaintally.streaming.aggregates import EventView
-from chaintally.streaming.indexer import follow_blocks, index_batch
+from chaintally.streaming.indexer import follow_archive, follow_blocks, index_batch
+from chaintally.streaming.join_views import DelegatedBalancesView
 from chaintally.streaming.live_views import ActiveBalanceView, BalancesView, VotesView
 
 log = logging.getLogger("chaintally")
 
-VIEWS = {"balances": BalancesView, "active_balance": ActiveBalanceView, "votes": VotesView}
+VIEWS = {
+    "balances": BalancesView,
+    "active_balance": ActiveBalanceView,
+    "votes": VotesView,
+    "delegated_balances": DelegatedBalancesView,
+}
 
 
 def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -90,13 +98,34 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> None:
     indexer = Indexer(_store(spark, args), args.network, contracts, args.from_block, args.stream)
     views = [VIEWS[name](indexer.store.warehouse) for name in args.view]
     views += [_own_view(indexer.store, path) for path in args.view_file]
-    if args.poll or args.files_per_batch:
+    if args.archive:
+        archive = DeliveryArchive(spark, args.archive)
+        follow_archive(indexer, archive, views, args.poll, args.files_per_batch).awaitTermination()
+    elif args.poll or args.files_per_batch:
         stream = blocks.stream_blocks(spark, args.blocks, args.format, args.files_per_batch)
         follow_blocks(indexer, stream, views, args.poll).awaitTermination()
     else:
         index_batch(indexer, blocks.read_blocks(spark, args.blocks, args.format), views)
 
 
+def _archive_blocks(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the deliveries after an archive's end to it, as one chunk."""
+    archive = DeliveryArchive(spark, args.archive)
+    archive.extend(archive.unarchived(blocks.read_blocks(spark, args.blocks, args.format)))
+
+
+def _archive_logs(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a flat export of logs and transactions to an archive that answers requests."""
+    export = _read(spark, args.logs, "raw_logs"), _read(spark, args.transactions, "raw_transactions")
+    LogArchive(spark, args.archive).add(*export)
+
+
+def _request(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ask an archive of logs for blocks with only the wanted logs and their transactions."""
+    wanted = _contracts(spark, args), args.topic, args.from_block, args.to_block
+    _deliver(LogArchive(spark, args.archive).request(*wanted), args)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add whatever the tables lack from a flat export of logs."""
     contracts = _contracts(spark, args)
@@ -116,7 +145,7 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cancel the events that are later than a stream's cursor. If streams share tables, name this one's contracts."""
+    """Undo a stream's commits since an earlier cursor, or cancel what is later than an adopted one."""
     warehouse = _existing(spark, args)
     tables = [warehouse.table(name) for name in args.table] or warehouse.tables()
     signed = [table for table in tables if isinstance(table, SignedTable) and "contract" in table.columns]
@@ -149,9 +178,8 @@ def _export_json(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Query the tables with Spark SQL. `<table>_signed` shows an event table's cancelled rows too."""
-    register_warehouse(_existing(spark, args))
-    _deliver(spark.sql(args.query), args)
+    """Query the tables with Spark SQL and exact amounts. `<table>_signed` shows an event table's cancelled rows too."""
+    _deliver(Console(_existing(spark, args)).query(args.query), args)
 
 
 def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -187,14 +215,27 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     index = command(_index, warehouse, stream, abi, contracts)
-    index.add_argument("--blocks", required=True, help="the folder of block files")
+    feed = index.add_mutually_exclusive_group(required=True)
+    feed.add_argument("--blocks", help="a folder of block files")
+    feed.add_argument("--archive", help="an archive of deliveries, which is read from the cursor on")
     index.add_argument("--format", default="json", choices=blocks.FORMATS)
     index.add_argument("--network", default="mainnet")
     index.add_argument("--from-block", type=int, default=0, help="the first height to index")
     index.add_argument("--poll", help="keep running and look for new files at this interval, such as '10 seconds'")
-    index.add_argument("--files-per-batch", type=int, help="commit after this many files instead of all at once")
+    index.add_argument("--files-per-batch", type=int, help="commit after this many files or chunks")
     index.add_argument("--view", action="append", default=[], choices=VIEWS, help="also keep this view current")
     index.add_argument("--view-file", action="append", default=[], type=Path, help="the same for a view in JSON")
+    archive_blocks, archive_logs = command(_archive_blocks), command(_archive_logs)
+    request = command(_request, contracts, output)
+    for subparser in (archive_blocks, archive_logs, request):
+        subparser.add_argument("--archive", required=True, help="the archive's folder")
+    archive_blocks.add_argument("--blocks", required=True, help="a folder of block files")
+    archive_blocks.add_argument("--format", default="json", choices=blocks.FORMATS)
+    archive_logs.add_argument("--logs", required=True, help="Parquet logs")
+    archive_logs.add_argument("--transactions", required=True, help="Parquet transactions of the same blocks")
+    request.add_argument("--topic", action="append", help="a first topic to ask for (default: all)")
+    request.add_argument("--from-block", type=int, default=0)
+    request.add_argument("--to-block", type=int)
     for run in (_backfill, _restart):
         command(run, warehouse, stream, abi, contracts).add_argument("--logs", required=True, help="Parquet logs")
     command(_adopt, warehouse, stream).add_argument("--data", required=True, help="the dataset folder")

@@ -20,7 +20,8 @@ class BalanceTable:
     def __init__(self, warehouse: Warehouse, name: str = "balances", buckets: int = DEFAULT_BUCKETS):
         self.warehouse = warehouse
         columns = {"contract": "string", "account": "string", "balance": "string"}
-        self.table = KeyedTable(name, columns, HOLDING, bucket_keys=HOLDING, buckets=buckets)
+        layout = {"bucket_keys": HOLDING, "buckets": buckets}
+        self.table = KeyedTable(name, columns, HOLDING, amount_columns=("balance",), **layout)
         warehouse.create(self.table)
 
     def read(self) -> DataFrame:

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial, reduce
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
 from chaintally.functions.sqltext import literal
+from chaintally.functions.times import utc_month
 from chaintally.operators import logs
+from chaintally.operators.changelog import POSITION
+from chaintally.operators.ranges import Range, covering
 from chaintally.schemas import ENVELOPE, ENVELOPE_TYPES
-from chaintally.scratch import Scratch
-from chaintally.session import measured
+from chaintally.sources.files import Folder
 from chaintally.sources.tables import SignedTable, Table, by_block_span, event_table
-from chaintally.sources.warehouse import BlockRange, Cursor, Warehouse, Write
+from chaintally.sources.warehouse import Cursor, Part, Warehouse, Write
 
 QUARANTINE = Table(
     "quarantine",
     ENVELOPE_TYPES | {"event_name": "string", "reason": "string", "topics": "array<string>", "data": "string"},
 )
-_REJECTED_BLOCKS = "struct(min(nvl2(reason, block_number, NULL)), max(nvl2(reason, block_number, NULL)))"
 
 
 class EventStore:
@@ -51,7 +54,7 @@ class EventStore:
                 return event
         raise KeyError(f"the event {name} is not indexed")
 
-    def signed_stack(self, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
+    def signed_stack(self, blocks: Sequence[Range] | None = None) -> DataFrame:
         """The signed rows of all event tables, stacked, with their `entry_id`, `table_name` and `month`."""
 
         def stacked(event: Entry, table: Table) -> DataFrame:
@@ -61,28 +64,68 @@ class EventStore:
         return reduce(DataFrame.union, (stacked(event, table) for event, table in self.tables.items()))
 
     def append(self, rows: DataFrame, cursor: Cursor | None = None, *also: Write) -> None:
-        """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine.
-
-        One pass and one shuffle cluster the rows by event and block, into a folder for each table.
-        Every table then reads only its own rows, in parallel however rare its event is.
-        """
-        destination = F.when(F.col("reason").isNull(), F.col("entry_id").cast("string")).otherwise(QUARANTINE.name)
-        clustered = by_block_span(rows.withColumn("destination", destination), "destination").drop("_span")
-        with Scratch(rows.sparkSession) as scratch:
-            store = partial(scratch.store, partition_by="destination")
-            staged, found = measured(store, clustered, destinations="collect_set(destination)", blocks=_REJECTED_BLOCKS)
-            parts = {name: staged.where(F.col("destination") == name) for name in found["destinations"]}
-            writes = [
-                Write(table, part.selectExpr(*ENVELOPE, *logs.typed_params(event), "sign"), clustered=True)
-                for event, table in self.tables.items()
-                if (part := parts.get(str(event.entry_id))) is not None
-            ]
-            if (rejected := parts.get(QUARANTINE.name)) is not None:
-                logs.report_rejects(rejected)
-                writes.append(Write(QUARANTINE, self._not_yet_set_aside(rejected, tuple(found["blocks"]))))
-            self.warehouse.commit([*writes, *also], cursor)
-
-    def _not_yet_set_aside(self, rejected: DataFrame, blocks: BlockRange) -> DataFrame:
-        """The rejects that the quarantine lacks. A replayed block brings the same ones again."""
-        set_aside = self.warehouse.stored(QUARANTINE, [blocks])
-        return rejected.select(*QUARANTINE.columns).subtract(set_aside.select(*QUARANTINE.columns))
+        """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine."""
+        self.warehouse.commit([_FanOut(self, rows), *also], cursor)
+
+
+def _families(events: Sequence[Entry]) -> list[list[Entry]]:
+    """Group events so that within a group, columns of one name have one type. Mostly there is a single group."""
+    families: list[tuple[dict[str, str], list[Entry]]] = []
+    for event in events:
+        own = event.column_types
+        fitting = (family for family in families if family[0] | own == own | family[0])
+        if (family := next(fitting, None)) is None:
+            families.append(family := ({}, []))
+        family[0].update(own)
+        family[1].append(event)
+    return [members for _, members in families]
+
+
+@dataclass(frozen=True)
+class _FanOut:
+    """Stacked rows on their way to one table per event."""
+
+    store: EventStore
+    rows: DataFrame
+
+    def save(self, folder: Folder, name: str) -> list[Part]:
+        """Shuffle, sort and write every event once, into a folder per table, and then deal with the rejects."""
+        parts, rejects = [], []
+        for number, events in enumerate(_families(self.store.events)):
+            typed, target = self._typed(events), f"{name}/{number}"
+            arranged = by_block_span(typed, "_table").drop("_span").sortWithinPartitions("_table", "month", *POSITION)
+            arranged.write.parquet(folder.path(target), partitionBy=["_table", "month"], compression="zstd")
+            parts += [Part(self.store.tables[event], f"{target}/_table={event.entry_id}") for event in events]
+            if folder.exists(set_aside := f"{target}/_table={QUARANTINE.name}"):
+                reader = self.rows.sparkSession.read.schema(typed.select(*ENVELOPE, "_fault").schema)
+                rejects.append(reader.parquet(folder.path(set_aside)).select(*ENVELOPE, "_fault.*"))
+        if rejects:
+            parts += self._quarantine(reduce(DataFrame.union, rejects)).save(folder, f"{name}/{QUARANTINE.name}")
+        return [part for part in parts if folder.exists(part.folder)]
+
+    def _typed(self, events: Sequence[Entry]) -> DataFrame:
+        """The events' rows with all their typed columns. A table's schema leaves out the others, which are null."""
+        sources: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+        for event in events:
+            for place, (column, param) in enumerate(event.columns.items()):
+                sources[column][param.stored_type.from_text(f"params[{place}]")].append(str(event.entry_id))
+
+        def choice(values: dict[str, list[str]]) -> str:
+            return " ".join(f"WHEN entry_id IN ({', '.join(ids)}) THEN {value}" for value, ids in values.items())
+
+        others = [event.entry_id for event in self.store.events if event not in events]
+        typed = self.rows.where(~F.col("entry_id").isin(others)).selectExpr(
+            *ENVELOPE,
+            *(f"CASE {choice(values)} END AS `{column}`" for column, values in sources.items()),
+            "tinyint(sign) AS sign",
+            "IF(reason IS NULL, NULL, struct(event_name, reason, topics, data)) AS _fault",
+            f"IF(reason IS NULL, string(entry_id), '{QUARANTINE.name}') AS _table",
+        )
+        return typed.withColumn("month", utc_month("block_time"))
+
+    def _quarantine(self, rejected: DataFrame) -> Write:
+        """Report rejects and add those that the quarantine lacks. A replayed block brings the same ones again."""
+        logs.report_rejects(rejected)
+        warehouse = self.store.warehouse
+        known = warehouse.stored(QUARANTINE, covering(rejected) if warehouse.was_written(QUARANTINE) else [])
+        return Write(QUARANTINE, rejected.subtract(known.select(*rejected.columns)))

@@ -5,13 +5,14 @@ from __future__ import annotations
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
+from chaintally.jobs import scopes
 from chaintally.jobs.event_store import EventStore
 from chaintally.operators import changelog, deliveries, logs
 from chaintally.operators.contracts import ContractSet, only_contracts
@@ -33,12 +34,13 @@ def delivery_log(stream_id: str) -> SignedTable:
     return SignedTable(f"{stream_id}_deliveries", _HEADER | {"sign": "tinyint"})
 
 
-@dataclass(frozen=True)
+@dataclass
 class Indexer:
     """Keeps the live events of some contracts, from a height on, equal to those of the standing deliveries.
 
     `contracts` may be None for all. Events of other contracts and below `from_block` are never
-    touched, so a backfill and several streams with separate contracts can share one store.
+    touched, so a backfill and several streams with separate contracts can share one store. The first
+    commit saves this scope. A stream that overlaps another, or comes back with a new scope, is refused.
     """
 
     store: EventStore
@@ -46,6 +48,7 @@ class Indexer:
     contracts: ContractSet | None = None
     from_block: int = 0
     stream_id: str = DEFAULT_STREAM
+    _owns_scope: bool = field(default=False, init=False, repr=False)
 
     def __post_init__(self) -> None:
         self.store.warehouse.create(delivery_log(self.stream_id))
@@ -55,6 +58,22 @@ class Indexer:
         """The latest delivery that was applied."""
         return self.store.warehouse.cursor(self.stream_id)
 
+    @property
+    def position(self) -> int | None:
+        """That delivery's id."""
+        return self.cursor and self.cursor.position
+
+    def check_scope(self) -> list[Write]:
+        """Fail unless this stream may index its scope, and return what its next commit must write to own it."""
+        self._refuse_second_network()
+        if self._owns_scope:
+            return []
+        warehouse, tables = self.store.warehouse, frozenset(table.name for table in self.store.tables.values())
+        contracts = self.contracts or ContractSet.everything(warehouse.spark)
+        unsaved = scopes.claim(warehouse, scopes.Scope(self.stream_id, tables, self.from_block, contracts))
+        self._owns_scope = not unsaved
+        return unsaved
+
     def apply(self, blocks: DataFrame) -> None:
         """Apply the deliveries in `blocks` that this stream has not seen, in one commit.
 
@@ -63,7 +82,7 @@ class Indexer:
         whatever order and batches deliveries come, and applying one again does nothing. Headers alone
         decide all this, so logs are read and decoded once and nothing is cached.
         """
-        self._refuse_second_network()
+        claim = self.check_scope()
         feed = deliveries.with_header(from_height(blocks, self.network, self.from_block))
         with Scratch(blocks.sparkSession) as scratch:
             headers, unseen = measured(
@@ -79,7 +98,9 @@ class Indexer:
                 self._changes(feed, headers, unseen["first"], unseen["lowest"]),
                 Cursor(self.stream_id, network=self.network, **unseen["last"].asDict()),
                 Write(delivery_log(self.stream_id), headers.where("NOT seen").withColumn("sign", F.lit(1))),
+                *claim,
             )
+        self._owns_scope = True
         log.info("%s on %s reached block %d", self.stream_id, self.network, unseen["last"].block_number)
 
     def _refuse_second_network(self) -> None:
@@ -90,7 +111,7 @@ class Indexer:
     def _headers(self, feed: DataFrame, scratch: Scratch) -> DataFrame:
         """The headers of a batch and of all applied deliveries since its first one, marked if `seen` before."""
         arriving, batch = measured(scratch.store, feed.select(*_HEADER), first="min(delivery_id)")
-        table, position = delivery_log(self.stream_id), self.cursor and self.cursor.position
+        table, position = delivery_log(self.stream_id), self.position
         # In order, a batch begins after the cursor, and none of the log needs reading.
         goes_back = None not in (batch["first"], position) and batch["first"] <= position
         applied = table.current(self.store.warehouse.stored(table, None if goes_back else []))
@@ -101,6 +122,13 @@ class Indexer:
             .agg(F.bool_or("seen").alias("seen"))
         )
 
+    def _extends_chain(self, lowest: int) -> bool:
+        """Whether nothing can be stored at that height or above, so that no event table needs to be read."""
+        warehouse = self.store.warehouse
+        if self.position is None:
+            return not any(map(warehouse.was_written, self.store.tables.values()))
+        return all(not cursor.adopted and cursor.highest_block < lowest for cursor in warehouse.cursors())
+
     def _changes(self, feed: DataFrame, headers: DataFrame, first: int, lowest: int) -> DataFrame:
         """The signed rows and rejects that follow from the unseen deliveries, given their least id and height."""
         since_first, heights = F.col("delivery_id") >= first, [(lowest, sys.maxsize)]
@@ -110,6 +138,8 @@ class Indexer:
             .join(headers.where(since_first).where("seen OR NOT stands"), "delivery_id", "anti")
             .selectExpr(*ENVELOPE, "entry_id", "event_name", "params", "reason", "topics", "data", "1Y AS sign")
         )
+        if self._extends_chain(lowest):
+            return attempts
         stored = only_contracts(self.store.signed_stack(heights).drop("table_name", "month"), self.contracts)
         replaced = stored.join(headers.where("seen AND stands"), "block_number", "anti")
         return attempts.unionByName(changelog.cancellations(replaced), allowMissingColumns=True)

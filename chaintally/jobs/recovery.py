@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.times import utc_month
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import EventStore
-from chaintally.jobs.indexer import DEFAULT_STREAM, delivery_log
+from chaintally.jobs.indexer import DEFAULT_STREAM
+from chaintally.jobs.scopes import saved_scopes
 from chaintally.operators import changelog
 from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.sources.dataset import Dataset
@@ -25,42 +26,56 @@ from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) -> None:
     """Copy a dataset's signed token events and the stream's cursor into an empty store."""
-    if any(store.warehouse.segments(table) for table in store.tables.values()):
+    if any(map(store.warehouse.was_written, store.tables.values())):
         raise ValueError("tables can only be adopted into a store that has no events yet")
     copies = [Write(table, data.signed(event.name)) for event, table in store.tables.items()]
     cursor = data.cursor(stream_id)
     store.warehouse.commit(copies, cursor and replace(cursor, adopted=True))
 
 
-def retract(
-    warehouse: Warehouse,
-    tables: Sequence[SignedTable],
-    condition: Column,
-    cursor: Cursor | None,
-    contracts: ContractSet | None = None,
-) -> None:
-    """Cancel the contracts' events that meet `condition` and save `cursor`, in every table or in none.
+def rewind(warehouse: Warehouse, cursor: Cursor) -> None:
+    """Take a stream back to a cursor that it saved in this warehouse, by undoing its commits since.
 
-    A stream of blocks also forgets the deliveries after that cursor, so it can apply them again.
+    What they inserted is cancelled and what they cancelled comes back, so this also crosses forks. The stream
+    forgets the later deliveries and applies them anew when it restarts. Other streams keep their events and
+    cursors, attached views follow the appended rows, and doing it again changes nothing.
     """
-    doomed = [(table, only_contracts(warehouse.stored(table).where(condition), contracts)) for table in tables]
-    if cursor and warehouse.segments(applied := delivery_log(cursor.stream_id)):
-        since = F.coalesce(F.col("delivery_id") > cursor.position, F.lit(True))
-        doomed.append((applied, warehouse.stored(applied).where(since)))
-    warehouse.commit([Write(table, changelog.cancellations(rows)) for table, rows in doomed], cursor)
+    if cursor.block_hash is None or cursor != warehouse.cursor(cursor.stream_id, cursor.commit_seq):
+        raise ValueError(f"{cursor} is not a saved cursor of a stream of blocks or logs")
+    tables = [table for table in warehouse.tables() if isinstance(table, SignedTable) and warehouse.was_written(table)]
+    if compacted := [table.name for table in tables if warehouse.replaced_at(table) > cursor.commit_seq]:
+        raise ValueError(f"cannot go back to commit {cursor.commit_seq}: {', '.join(compacted)} got compacted since")
+
+    def undo(table: SignedTable) -> Write:
+        written = warehouse.appended(table, cursor.commit_seq, cursor.stream_id)
+        return Write(table, changelog.compacted(written.withColumn("sign", -F.col("sign"))))
+
+    warehouse.commit(list(map(undo, tables)), replace(cursor, rewinds=warehouse.cursor(cursor.stream_id).rewinds + 1))
 
 
 def rollback(
     warehouse: Warehouse, tables: Sequence[SignedTable], cursor: Cursor | None, contracts: ContractSet | None = None
 ) -> None:
-    """Go back to a stream's current or earlier cursor, by retracting its contracts' events strictly after its time.
+    """Go back to a stream's current or earlier cursor, in every table or in none.
 
-    A cursor without a time belongs to a fresh stream and retracts nothing.
+    For a cursor that was saved here, that is a `rewind` of all the stream's tables. Of another writer's only
+    the time is known, so the contracts' events in `tables` strictly after it are cancelled. A cursor without
+    a time belongs to a fresh stream and retracts nothing.
     """
-    if cursor and cursor.block_timestamp:
-        limit = f"timestamp_seconds({cursor.block_timestamp})"
-        later = (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit))
-        retract(warehouse, tables, later, cursor, contracts)
+    if not (cursor and cursor.block_timestamp):
+        return
+    if cursor.commit_seq and not cursor.adopted:
+        if cursor.commit_seq != warehouse.cursor(cursor.stream_id).commit_seq:
+            rewind(warehouse, cursor)
+        return
+    for scope in saved_scopes(warehouse):
+        if scope.shares_events([table.name for table in tables], contracts):
+            raise ValueError(f"a rollback by time would take events from the stream {scope.stream_id}; rewind that")
+    limit = f"timestamp_seconds({cursor.block_timestamp})"
+    later = (F.col("month") >= utc_month(limit)) & (F.col("block_time") > F.expr(limit))
+    doomed = [(table, only_contracts(warehouse.stored(table).where(later), contracts)) for table in tables]
+    cancels = [Write(table, changelog.cancellations(rows)) for table, rows in doomed]
+    warehouse.commit(cancels, replace(cursor, adopted=True))
 
 
 def restart(

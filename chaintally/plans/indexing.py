@@ -19,15 +19,17 @@ from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import Indexer, index_networks
 from chaintally.operators import changelog, deliveries, logs
 from chaintally.operators.contracts import only_contracts
+from chaintally.operators.running import Reach, count, running, span
 from chaintally.plans.defaults import NETWORK, REPLAY_BATCHES, START_HEIGHT, new_warehouse, token_store, watched_indexer
 from chaintally.schemas import ENVELOPE
 from chaintally.session import scratch_folder
 from chaintally.sources.blocks import read_blocks
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.delivery_archive import DeliveryArchive
 from chaintally.sources.settings import events_from_file
 from chaintally.sources.warehouse import Cursor, Warehouse
 from chaintally.streaming.aggregates import EventView
-from chaintally.streaming.indexer import follow_blocks, update_views
+from chaintally.streaming.indexer import follow_archive, follow_blocks, update_views
 from chaintally.streaming.live_views import BalancesView
 from chaintally.streaming.records import BlockRecords
 from chaintally.streaming.replay import CrashingWarehouse, ForgetfulConsumer, replay_blocks
@@ -109,7 +111,9 @@ def stream_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def view(name: str, event_name: str, group_key: Column) -> EventView:
         keys = {"contract": F.col("contract"), "group_key": group_key}
-        return EventView(indexer.store, name, event_name, keys, measures=["value"])
+        job = EventView(indexer.store, name, event_name, keys, measures=["value"])
+        job.register()
+        return job
 
     views = [
         view("transfers_by_day", "Transfer", utc_day("block_time").cast("string")),
@@ -120,8 +124,7 @@ def stream_user_views(spark: SparkSession, data_dir: str) -> DataFrame:
     update_views(indexer.store, views)
 
     def report(job: EventView) -> DataFrame:
-        job.register()
-        measures = "signed_count AS events", "value_sum AS total", "avg_value"
+        measures = "signed_count AS events", "value_sum.text AS total", "avg_value"
         return spark.table(job.name).selectExpr(f"{literal(job.name)} AS view_name", *job.keys, *measures)
 
     return reduce(DataFrame.union, map(report, views))
@@ -172,6 +175,41 @@ def stream_resume_after_crash(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _middle_orphan(feed: DataFrame) -> int | None:
+    """The middle one, or the earlier of two, of the deliveries whose block does not stand in the end."""
+    headers = deliveries.with_header(feed).select("network", "delivery_id", "block_number", "block_hash")
+    orphans = headers.join(deliveries.standing(headers).select("block_hash"), "block_hash", "anti")
+    counts = {"place": count(), "orphans": count(Reach.WHOLE_GROUP)}
+    numbered = running(orphans, ["network"], ["delivery_id"], span("delivery_id"), all_hot=True, **counts)
+    return numbered.where("place = (orphans + 1) DIV 2").agg(F.min("delivery_id")).first()[0]
+
+
+def stream_rewind_indexer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the whole block stream, rewind to a cursor on an abandoned fork, resume, and list both phases' events."""
+    data = Dataset(spark, data_dir)
+    warehouse, feed = new_warehouse(spark), _main_feed(data)
+    indexer = Indexer(token_store(data, warehouse), NETWORK)
+
+    def phase(name: str) -> DataFrame:
+        events = _live_events(indexer.store).withColumns(_cursor_columns(indexer.cursor))
+        return events.select(F.lit(name).alias("phase"), "*").drop("block_time", "cursor_block")
+
+    first, last = feed.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if first is None:
+        return phase("resumed")
+    mark = first if (orphan := _middle_orphan(feed)) is None else orphan
+    archive = DeliveryArchive(spark, scratch_folder(spark, "deliveries"))
+    for end in (mark, (mark + last) // 2, last):
+        archive.extend(archive.unarchived(feed).where(F.col("delivery_id") <= end))
+
+    follow_archive(indexer, archive, chunks_per_batch=1)
+    (at_mark,) = warehouse.cursor_history().where(F.col("position") == mark).select("commit_seq").first()
+    recovery.rewind(warehouse, warehouse.cursor(indexer.stream_id, at_mark))
+    rewound = phase("rewound")
+    follow_archive(indexer, archive)
+    return rewound.union(phase("resumed"))
+
+
 def stream_indexed_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the block stream with a balance view attached, which moves with every indexed or retracted transfer."""
     data = Dataset(spark, data_dir)

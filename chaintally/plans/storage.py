@@ -9,15 +9,41 @@ from chaintally.abi import TOKEN_EVENTS
 from chaintally.jobs import json_load, recovery
 from chaintally.jobs.balance_table import BalanceTable, merge_report
 from chaintally.jobs.indexer import DEFAULT_STREAM
-from chaintally.plans.defaults import new_warehouse
+from chaintally.plans.defaults import REPLAY_BATCHES, new_warehouse
 from chaintally.schemas import ENVELOPE
 from chaintally.session import scratch_folder
 from chaintally.sources import json_lines
 from chaintally.sources.dataset import STORED_TABLES, Dataset, stack_stored
-from chaintally.sources.tables import SignedTable
-from chaintally.sources.views import register_signed
+from chaintally.sources.tables import DEFAULT_PREFIX, SignedTable, event_table
+from chaintally.sources.views import Console, exact_sql, register_signed
 from chaintally.sources.warehouse import Warehouse, Write
 
+# The median needs no sort of a whole month: counts by length and leading digits find the bin that holds it.
+MONTHLY_AMOUNTS = """
+WITH repeats AS (
+    SELECT contract, month, value, struct(value.digits, left(value.text, 4)) AS bin, count(*) AS n
+    FROM evt_transfer GROUP BY contract, month, value),
+bins AS (
+    SELECT contract, month, bin, sum(n) AS n,
+           (sum(sum(n)) OVER (PARTITION BY contract, month) + 1) DIV 2
+               - sum(sum(n)) OVER (PARTITION BY contract, month ORDER BY bin) + sum(n) AS median_place
+    FROM repeats GROUP BY contract, month, bin),
+candidates AS (
+    SELECT contract, month, value, median_place,
+           sum(repeats.n) OVER (PARTITION BY contract, month ORDER BY value) AS last_place
+    FROM repeats JOIN bins USING (contract, month, bin) WHERE median_place BETWEEN 1 AND bins.n),
+medians AS (
+    SELECT contract, month, min(value) AS median_value
+    FROM candidates WHERE last_place >= median_place GROUP BY contract, month),
+totals AS (
+    SELECT contract, month, count(*) AS transfers, amount_sum(value) AS total,
+           min(value) AS min_value, max(value) AS max_value
+    FROM evt_transfer GROUP BY contract, month)
+SELECT *, amount_div(total, amount(transfers)) AS mean_value,
+       amount_div(amount_mul(max_value, amount(1000000000000000000)), total) AS max_share
+FROM totals JOIN medians USING (contract, month)
+"""
+
 
 def _working_copy(data: Dataset) -> tuple[Warehouse, list[SignedTable]]:
     """The dataset's event tables in a new warehouse, where they can be changed."""
@@ -31,7 +57,21 @@ def _working_copy(data: Dataset) -> tuple[Warehouse, list[SignedTable]]:
 def sql_live_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query the stored transfers by SQL through a view that hides cancelled and doubled rows."""
     register_signed("transfers", Dataset(spark, data_dir).signed("Transfer"))
-    return spark.sql("SELECT * FROM transfers")
+    return exact_sql(spark, "SELECT * FROM transfers")
+
+
+def sql_exact_amounts(spark: SparkSession, data_dir: str, query: str = MONTHLY_AMOUNTS) -> DataFrame:
+    """Sum, order, multiply and divide 256-bit amounts by SQL, on a table that grows after it was offered."""
+    warehouse, table = new_warehouse(spark), event_table(TOKEN_EVENTS["Transfer"], DEFAULT_PREFIX)
+    warehouse.create(table)
+    signed = Dataset(spark, data_dir).signed("Transfer")
+    pile = F.pmod(F.xxhash64("block_number", "sign"), F.lit(REPLAY_BATCHES))
+    first, *later = (Write(table, signed.where(pile == number)) for number in range(REPLAY_BATCHES))
+    warehouse.commit([first])
+    console = Console(warehouse)
+    for write in later:
+        warehouse.commit([write])
+    return console.query(query)
 
 
 def load_json_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +94,7 @@ def rollback_to_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, tables = _working_copy(data)
     copied_at = warehouse.commit_seq
     recovery.rollback(warehouse, tables, data.cursor(DEFAULT_STREAM))
-    commits = range(copied_at + 1, warehouse.commit_seq + 1)
-    cancels = stack_stored(*(warehouse.appended(table, commits) for table in tables))
+    cancels = stack_stored(*(warehouse.appended(table, after=copied_at) for table in tables))
     return cancels.groupBy("event_name", *ENVELOPE, "params").agg(F.count("*").alias("cancel_rows"))
 
 

@@ -9,12 +9,15 @@ from chaintally.functions.times import utc_day
 from chaintally.operators.changelog import POSITION
 from chaintally.plans.defaults import REPLAY_BATCHES, new_warehouse
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.views import exact_sql
 from chaintally.streaming.aggregates import HourlyEventCounts, MaterializedView
 from chaintally.streaming.alerts import ApprovalAlerts, approvals_and_senders
 from chaintally.streaming.confirmed import ConfirmedEvents
 from chaintally.streaming.job import StreamJob
-from chaintally.streaming.live_views import ActiveBalanceView, BalancesView, VotesView
+from chaintally.streaming.join_views import DelegatedBalancesView
+from chaintally.streaming.live_views import ActiveBalanceView, VotesView
 from chaintally.streaming.replay import replay_blocks, replay_rows
+from chaintally.streaming.stateful import LiveChanges, StatefulBalances, StatefulView
 
 
 def _replay(rows: DataFrame) -> DataFrame:
@@ -27,8 +30,27 @@ def _run(job: StreamJob, stream: DataFrame) -> DataFrame:
 
 
 def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a table of current balances up to date from signed transfer rows."""
-    return _run(BalancesView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer")))
+    """Keep a table of current balances up to date from signed transfer rows, with all state in Spark's stores."""
+    warehouse, transfers = new_warehouse(spark), _replay(Dataset(spark, data_dir).signed("Transfer"))
+    changes = LiveChanges(warehouse, "live_transfers", transfers.schema)
+    changes.start(transfers).awaitTermination()
+    return _run(StatefulBalances(warehouse), changes.stream())
+
+
+def stream_sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the signed count, sum and average of what each address sends, with the totals in Spark's state stores."""
+    transfers = _replay(Dataset(spark, data_dir).signed("Transfer"))
+    keys = {"contract": F.col("contract"), "sender": F.col("from_address")}
+    return _run(StatefulView(new_warehouse(spark), "sender_totals", transfers.schema, keys, ["value"]), transfers)
+
+
+def stream_delegated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the tokens behind each delegate up to date from two streams, of signed transfers and delegations."""
+    data, view = Dataset(spark, data_dir), DelegatedBalancesView(new_warehouse(spark))
+    transfers, delegations = (_replay(data.signed(name)) for name in view.event_names)
+    view.register()
+    view.start(transfers.unionByName(delegations, allowMissingColumns=True)).awaitTermination()
+    return exact_sql(spark, f"SELECT * FROM {view.name}")
 
 
 def stream_active_balance_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 _CACHE_MAY_REPARTITION = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _CACHE_SETTING_LOCK = threading.Lock()
+_STATE_PACKAGE = "org.apache.spark.sql.execution.streaming.state"
 
 # No result depends on these, so the library also runs on a session built elsewhere.
 SETTINGS = {
@@ -32,6 +33,9 @@ SETTINGS = {
     # One micro-batch of the indexer generates more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streaming state that never expires belongs on disk. The default store holds it all in the executors' heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_PACKAGE}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -15,11 +15,15 @@ from chaintally.functions import amounts
 from chaintally.functions.names import snake_case
 from chaintally.functions.times import utc_month
 from chaintally.operators import changelog
+from chaintally.operators.ranges import Range
 
 DEFAULT_PREFIX = "evt"
 # A write keeps spans of this many consecutive blocks together.
 BLOCKS_PER_SPAN = 4096
 DEFAULT_BUCKETS = 16
+# The partition column that says which commit wrote a row.
+COMMIT_COLUMN = "commit_seq"
+_SLOT_BITS = 32
 
 
 def by_block_span(rows: DataFrame, *first: str) -> DataFrame:
@@ -31,9 +35,10 @@ def by_block_span(rows: DataFrame, *first: str) -> DataFrame:
 class Table:
     """An append-only table. `columns` maps each name to its Spark SQL type.
 
-    A table with `bucket_keys` is partitioned by their hash into `buckets` folders, so that a few keys
-    can be read alone. Another with a `block_time` or `month` is partitioned by month. Files are
-    sorted by `keys`, or without keys by position on the chain.
+    A table with `bucket_keys` is cut into `buckets` folders and sorted by their hash, the `slot`, so that
+    a few keys can be read alone. Another with a `block_time` or `month` is partitioned by month. Files are
+    sorted by `keys`, or without keys by position on the chain. `amount_columns` hold decimal text, and
+    `derived` gives SQL for the columns that readers get in addition.
     """
 
     name: str
@@ -41,10 +46,14 @@ class Table:
     keys: Sequence[str] = ()
     bucket_keys: Sequence[str] = field(default=(), kw_only=True)
     buckets: int = field(default=DEFAULT_BUCKETS, kw_only=True)
+    amount_columns: Sequence[str] = field(default=(), kw_only=True)
+    derived: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[^\W_][\w$-]*", self.name):
             raise ValueError(f"{self.name!r} cannot be used as a table name")
+        if COMMIT_COLUMN in self.columns:
+            raise ValueError(f"the column name {COMMIT_COLUMN} is reserved")
 
     @staticmethod
     def from_json(definition: Mapping[str, Any]) -> Table:
@@ -61,7 +70,7 @@ class Table:
     def stored_columns(self) -> dict[str, str]:
         """`columns` and those that the table adds on writing."""
         if self.bucket_keys:
-            return {**self.columns, "bucket": "int"}
+            return {**self.columns, "slot": "bigint", "bucket": "int"}
         return {**self.columns, "month": "int"} if "block_time" in self.columns else dict(self.columns)
 
     @property
@@ -69,14 +78,20 @@ class Table:
         """The columns that become folders."""
         return ["bucket"] if self.bucket_keys else ["month"] if "month" in self.stored_columns else []
 
-    def bucket(self) -> Column:
-        """The bucket of a row that has the `bucket_keys`."""
-        return F.pmod(F.xxhash64(*self.bucket_keys), F.lit(self.buckets)).cast("int")
+    def slot(self) -> Column:
+        """The slot of a row that has the `bucket_keys`."""
+        return F.shiftrightunsigned(F.xxhash64(*self.bucket_keys), 64 - _SLOT_BITS)
 
-    def fill_in(self, rows: DataFrame, commit_seq: int) -> DataFrame:
+    def buckets_of(self, slots: Sequence[Range]) -> list[int]:
+        """The buckets that hold some ranges of slots."""
+        ends = ([slot * self.buckets >> _SLOT_BITS for slot in pair] for pair in slots)
+        return sorted({bucket for first, last in ends for bucket in range(first, last + 1)})
+
+    def fill_in(self, rows: DataFrame) -> DataFrame:
         """Add the columns that the table provides itself."""
         if self.bucket_keys:
-            return rows.withColumn("bucket", self.bucket())
+            bucket = F.shiftright(F.col("slot") * self.buckets, _SLOT_BITS)
+            return rows.withColumn("slot", self.slot()).withColumn("bucket", bucket)
         return rows.withColumn("month", utc_month("block_time")) if "block_time" in self.columns else rows
 
     def cluster(self, rows: DataFrame) -> DataFrame:
@@ -86,10 +101,12 @@ class Table:
         return by_block_span(rows) if "block_number" in self.columns else rows
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Reduce `rows` to the stored columns, in the order of the files."""
+        """`rows` with the columns, the partitioning and the order of the files."""
         order = self.keys or [name for name in changelog.POSITION if name in self.columns]
-        casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in self.stored_columns.items()]
-        typed, sort_columns = rows.selectExpr(*casts), [*self.partition_columns, *order]
+        written = {name: sql_type for name, sql_type in self.stored_columns.items() if name != COMMIT_COLUMN}
+        casts = [f"CAST(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in written.items()]
+        typed = self.cluster(self.fill_in(rows)).selectExpr(*casts)
+        sort_columns = [*self.partition_columns, *(["slot"] if self.bucket_keys else []), *order]
         return typed.sortWithinPartitions(*sort_columns) if sort_columns else typed
 
     def condense(self, stored: DataFrame) -> DataFrame:
@@ -98,7 +115,7 @@ class Table:
 
     def current(self, stored: DataFrame) -> DataFrame:
         """What all the stored rows together mean to a reader."""
-        return self.condense(stored)
+        return self.condense(stored).withColumns({name: F.expr(sql) for name, sql in self.derived.items()})
 
 
 class SignedTable(Table):
@@ -116,20 +133,16 @@ class KeyedTable(Table):
 
     @property
     def stored_columns(self) -> dict[str, str]:
-        return {**super().stored_columns, "deleted": "boolean", "version": "bigint"}
+        return {**super().stored_columns, "deleted": "boolean", COMMIT_COLUMN: "bigint"}
 
-    def fill_in(self, rows: DataFrame, commit_seq: int) -> DataFrame:
-        defaults = {"deleted": False, "version": commit_seq}
-        missing = {name: F.lit(value) for name, value in defaults.items() if name not in rows.columns}
-        return super().fill_in(rows.withColumns(missing), commit_seq)
+    def fill_in(self, rows: DataFrame) -> DataFrame:
+        return super().fill_in(rows if "deleted" in rows.columns else rows.withColumn("deleted", F.lit(False)))
 
     def condense(self, stored: DataFrame) -> DataFrame:
         values = [name for name in self.columns if name not in self.keys]
-        newest = F.max(F.struct("version", "deleted", *values)).alias("newest")
-        return stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*").where("NOT deleted")
-
-    def current(self, stored: DataFrame) -> DataFrame:
-        return self.condense(stored).select(*self.columns)
+        newest = F.max(F.struct(COMMIT_COLUMN, "deleted", *values)).alias("newest")
+        rows = stored.groupBy(*self.keys).agg(newest).select(*self.keys, "newest.*")
+        return rows.where("NOT deleted").select(*self.columns)
 
 
 @dataclass(frozen=True)
@@ -155,4 +168,5 @@ class TotalsTable(Table):
 
 def event_table(event: Entry, prefix: str, suffix: str = "") -> SignedTable:
     """The table of one event: the envelope, a column per parameter and the sign."""
-    return SignedTable(f"{prefix}_{snake_case(event.name)}{suffix}", event.column_types | {"sign": "tinyint"})
+    columns = event.column_types | {"sign": "tinyint"}
+    return SignedTable(f"{prefix}_{snake_case(event.name)}{suffix}", columns, amount_columns=event.integer_columns)

@@ -1,26 +1,70 @@
-"""Offer tables to Spark SQL as temporary views."""
+"""Offer tables to Spark SQL as temporary views, whose amounts are exact (see `functions.sql_amounts`)."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
-from chaintally.functions import amounts
+from pyspark.sql import DataFrame, SparkSession
+
+from chaintally.functions import amounts, sql_amounts
 from chaintally.operators import changelog
-from chaintally.sources.tables import SignedTable
+from chaintally.sources.months import months_needed
+from chaintally.sources.tables import SignedTable, Table
 from chaintally.sources.warehouse import STATUS_TABLE, Warehouse
 
 
-def register_signed(name: str, signed: DataFrame) -> None:
-    """Register the live events as `name`, and the rows with their signs as `name_signed`."""
-    changelog.live(signed).createOrReplaceTempView(f"`{name}`")
-    signed.createOrReplaceTempView(f"`{name}_signed`")
+def register_signed(name: str, signed: DataFrame, amount_columns: Sequence[str] = ("value",)) -> None:
+    """Register the live events among fixed rows as `name`, and the rows with their signs as `name_signed`."""
+    sql_amounts.typed(changelog.live(signed), amount_columns).createOrReplaceTempView(f"`{name}`")
+    sql_amounts.typed(signed, amount_columns).createOrReplaceTempView(f"`{name}_signed`")
+
+
+def register_table(warehouse: Warehouse, table: Table) -> list[str]:
+    """Offer a table under its name, and its signed rows as `<name>_signed`. The names follow every later commit."""
+    wide = [*table.amount_columns, *(name for name, sql_type in table.columns.items() if sql_type == amounts.TYPE)]
+    views = {table.name: lambda: sql_amounts.typed(amounts.as_text(warehouse.current(table)), wide)}
+    if isinstance(table, SignedTable):
+        views[f"{table.name}_signed"] = lambda: sql_amounts.typed(warehouse.stored(table), wide)
+    for name, read in views.items():
+        warehouse.offer(name, read)
+    return list(views)
+
+
+def register_warehouse(warehouse: Warehouse) -> dict[str, list[str]]:
+    """Offer every table, the cursors as `sync_status`, and the amount functions. Returns each table's names."""
+    sql_amounts.register_functions(warehouse.spark)
+    warehouse.offer(STATUS_TABLE, warehouse.cursor_history)
+    return {table.name: register_table(warehouse, table) for table in warehouse.tables()}
+
+
+def exact_sql(spark: SparkSession, text: str) -> DataFrame:
+    """Run SQL that may use the amount functions and `amount_sum`, and give its amounts as decimal text."""
+    if "amount" in text.lower():
+        sql_amounts.register_functions(spark)
+    return sql_amounts.as_text(spark.sql(sql_amounts.expand_sums(text)))
+
+
+class Console:
+    """Runs SQL on a warehouse's tables as they are at that moment."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self._views = register_warehouse(warehouse)
 
+    def query(self, text: str) -> DataFrame:
+        """Like `exact_sql`, and a filter on `block_time` opens only the months that it touches.
 
-def register_warehouse(warehouse: Warehouse) -> None:
-    """Register the current content of every table under its name, and the cursors as `sync_status`."""
-    warehouse.cursor_history().createOrReplaceTempView(STATUS_TABLE)
-    for table in warehouse.tables():
-        if isinstance(table, SignedTable):
-            register_signed(table.name, warehouse.stored(table))
-        else:
-            amounts.as_text(warehouse.current(table)).createOrReplaceTempView(f"`{table.name}`")
+        Spark does not know that `month` follows from `block_time`. So where it pushes such filters to every
+        scan of a table, the query is run with that table's names narrowed to the months in question.
+        """
+        spark = self.warehouse.spark
+        result = exact_sql(spark, text)
+        narrowed = [
+            f"`{view}` AS (SELECT * FROM `{view}` WHERE {months})"
+            for folder, months in months_needed(result).items()
+            for view in self._views.get(folder.removeprefix(f"{self.warehouse.folder.qualified}/"), [])
+            if "month" in spark.table(f"`{view}`").columns
+        ]
+        if not narrowed:
+            return result
+        return exact_sql(spark, f"WITH {', '.join(narrowed)} (\n{text.strip().rstrip(';')}\n)")

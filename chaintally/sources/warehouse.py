@@ -1,46 +1,46 @@
-"""A folder of Parquet tables that change together.
+"""A folder of partitioned Parquet tables that change together.
 
     <root>/<table>/_table.json
-    <root>/<table>/segment=<commit>-<token>/month=<yyyymm>/*.parquet
-    <root>/sync_status/<commit>.json
+    <root>/<table>/commit_seq=<n>/month=<yyyymm>/*.parquet
+    <root>/sync_status/*.json
 
-Spark writes each append to a new *segment* folder. Once all of a batch's writes have succeeded, one
-row is added to the status table, naming the new segments and every stream's cursor. Readers go by
-that table, so a half-written batch is never seen and a cursor is never ahead of its data.
-Nothing is overwritten or deleted. A warehouse has one writer at a time.
+Each batch adds one partition to the tables it writes, and then one row to the status table. Readers
+filter on `commit_seq` by the latest row, so a half-written batch is never seen and a cursor is never
+ahead of its data. Finding and skipping files is left to Spark. A warehouse has one writer at a time.
 """
 
 from __future__ import annotations
 
-import uuid
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from itertools import pairwise
-from typing import Any
+from itertools import count
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.operators.ranges import Range, covering, within
 from chaintally.schemas import INPUT_SCHEMAS
 from chaintally.session import concurrently, measured
 from chaintally.sources.files import Folder
-from chaintally.sources.tables import Table
+from chaintally.sources.tables import COMMIT_COLUMN, Table
 
 STATUS_TABLE = "sync_status"
-# Every so many commits, the status row lists all valid segments, so that opening reads only the rows since.
-FULL_LIST_EVERY = 50
-# Block ranges become one filter each. Beyond this many, the closest neighbours are merged.
-BLOCK_RANGES = 64
+_CURSOR_SCHEMA = f"""{INPUT_SCHEMAS[STATUS_TABLE]},
+    position bigint, network string, adopted boolean, rewinds bigint, highest_block bigint"""
+_STATUS_SCHEMA = f"""commit_seq bigint, stream_id string, cursors map<string, struct<{_CURSOR_SCHEMA}>>,
+    starts map<string, bigint>, abandoned array<bigint>"""
 
-BlockRange = tuple[int, int]
+# The temporary views that follow a warehouse, by session and name.
+_OFFERED: dict[tuple[SparkSession, str], tuple[Warehouse, Callable[[], DataFrame]]] = {}
 
 
 @dataclass(frozen=True)
 class Cursor:
     """How far a stream has come. `position` is the last delivery or batch that it has applied.
 
-    A cursor is `adopted` if another writer saved it, whose tables may hold rows beyond it.
+    A cursor is `adopted` if another writer saved it, whose tables may hold rows beyond it. Once saved,
+    it also knows its commit, how often the stream was rewound, and the highest block it ever reached.
     """
 
     stream_id: str
@@ -51,58 +51,71 @@ class Cursor:
     network: str | None = None
     adopted: bool = False
     commit_seq: int = field(default=0, compare=False)
+    rewinds: int = field(default=0, compare=False)
+    highest_block: int = field(default=0, compare=False)
+
+    def following(self, previous: Cursor, commit_seq: int) -> Cursor:
+        """This cursor as a commit saves it in place of `previous`."""
+        highest = max(previous.highest_block, self.block_number or 0)
+        return replace(self, commit_seq=commit_seq, rewinds=max(self.rewinds, previous.rewinds), highest_block=highest)
 
 
 @dataclass(frozen=True)
-class Segment:
-    """The files of one write, with their row count and, in a table of blocks, their range of blocks."""
+class Status:
+    """A row of the status table: a commit, the stream that made it, and all cursors after it.
+
+    `starts` has every table that was written to, with the commit that last replaced its rows, or 0.
+    The `abandoned` commits stopped between two tables.
+    """
+
+    commit_seq: int = 0
+    stream_id: str | None = None
+    cursors: Mapping[str, Cursor] = field(default_factory=dict)
+    starts: Mapping[str, int] = field(default_factory=dict)
+    abandoned: Sequence[int] = ()
 
-    table: str
+
+class Part(NamedTuple):
+    """A folder of new files, ready to become a partition of a table."""
+
+    table: Table
     folder: str
-    commit_seq: int
-    is_rewrite: bool
-    row_count: int
-    first_block: int | None = None
-    last_block: int | None = None
 
-    def overlaps(self, ranges: Iterable[BlockRange]) -> bool:
-        """Whether any of its rows can lie in one of the ranges."""
-        return any(low <= self.last_block and self.first_block <= high for low, high in ranges)
+
+class Output(Protocol):
+    """Something that a commit writes."""
+
+    def save(self, folder: Folder, name: str) -> list[Part]:
+        """Write files below the new subfolder `name`, and list those of each table that gets rows."""
 
 
 @dataclass(frozen=True)
 class Write:
-    """Rows to append to a table, possibly in place of some of its segments.
-
-    Rows that are already `clustered` by block are not shuffled again.
-    """
+    """Rows to append to one table."""
 
     table: Table
     rows: DataFrame
-    replaces: Sequence[Segment] = ()
-    clustered: bool = False
 
+    def save(self, folder: Folder, name: str) -> list[Part]:
+        def write(rows: DataFrame) -> None:
+            rows.write.parquet(folder.path(name), partitionBy=self.table.partition_columns, compression="zstd")
 
-def block_ranges(rows: DataFrame) -> list[BlockRange]:
-    """A few ranges that cover the blocks of `rows` and leave out the widest gaps between them."""
-    per_million = rows.groupBy(F.shiftright("block_number", 20)).agg(F.min("block_number"), F.max("block_number"))
-    parts = sorted((low, high) for _, low, high in per_million.collect())
-    by_gap = sorted(range(1, len(parts)), key=lambda later: parts[later - 1][1] - parts[later][0])
-    cuts = sorted({0, *by_gap[: BLOCK_RANGES - 1], len(parts)})
-    return [(parts[first][0], parts[end - 1][1]) for first, end in pairwise(cuts)]
+        _, written = measured(write, self.table.arrange(self.rows), row_count="count(*)")
+        return [Part(self.table, name)] if written["row_count"] else []
 
 
 class Warehouse:
-    """The tables under `root`, as of the last commit made before it was opened or made through it."""
+    """The tables under `root`, as of the last commit made before it was opened or refreshed, or made through it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        self.commit_seq = self._last_commit()
-        self._segments: list[Segment] = []
-        self._cursors: dict[str, Cursor] = {}
-        for commit_seq in range(max(1, self.commit_seq - self.commit_seq % FULL_LIST_EVERY), self.commit_seq + 1):
-            self._advance(self._status(commit_seq))
+        self._status = self._last_status(F.lit(True))
+
+    @property
+    def commit_seq(self) -> int:
+        """The number of the last commit, or 0."""
+        return self._status.commit_seq
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent, and fail if one exists with another definition."""
@@ -124,127 +137,150 @@ class Warehouse:
         """The definitions of all tables."""
         return [self.table(name) for name in self.folder.children() if self.folder.exists(_definition_file(name))]
 
-    def segments(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> list[Segment]:
-        """The committed segments of a table, or only those that overlap some block ranges."""
-        own = (segment for segment in self._segments if segment.table == table.name)
-        return [segment for segment in own if blocks is None or segment.overlaps(blocks)]
+    def was_written(self, table: Table) -> bool:
+        """Whether any commit gave the table rows."""
+        return table.name in self._status.starts
+
+    def replaced_at(self, table: Table) -> int:
+        """The last commit that replaced the table's rows, or 0."""
+        return self._status.starts.get(table.name, 0)
+
+    def commits(self) -> DataFrame:
+        """The status table, with the columns of `Status`."""
+        paths = [self.folder.path(STATUS_TABLE)] if self.folder.exists(STATUS_TABLE) else []
+        return self.spark.read.schema(_STATUS_SCHEMA).json(paths, mode="FAILFAST")
 
     def cursors(self) -> list[Cursor]:
         """The cursors of all streams."""
-        return list(self._cursors.values())
+        return list(self._status.cursors.values())
 
     def cursor(self, stream_id: str, commit_seq: int | None = None) -> Cursor | None:
         """A stream's cursor, now or as of an earlier commit."""
-        return (self._cursors if commit_seq is None else _cursors_in(self._status(commit_seq))).get(stream_id)
+        status = self._status if commit_seq is None else self._last_status(F.col("commit_seq") == commit_seq)
+        if commit_seq not in (None, status.commit_seq):
+            raise KeyError(f"{self.folder.root} has no commit {commit_seq}")
+        return status.cursors.get(stream_id)
 
     def cursor_history(self) -> DataFrame:
         """Every cursor that was ever saved."""
-        schema = f"cursors array<struct<{INPUT_SCHEMAS['sync_status']}, position bigint, network string>>"
-        paths = [self.folder.path(STATUS_TABLE)] if self.commit_seq else []
-        return self.spark.read.schema(schema).json(paths).select(F.inline("cursors")).distinct()
+        saved = self.commits().where("stream_id IS NOT NULL").selectExpr("cursors[stream_id] AS saved")
+        return saved.select("saved.*").drop("adopted", "rewinds", "highest_block")
 
-    def stored(self, table: Table, blocks: Sequence[BlockRange] | None = None) -> DataFrame:
-        """The rows as they were written, or only those in some block ranges, which skips other files."""
-        rows = self._scan(table, self.segments(table, blocks))
+    def stored(self, table: Table, blocks: Sequence[Range] | None = None) -> DataFrame:
+        """The rows as they were written, or only those in some block ranges."""
         if blocks is None:
-            return rows
-        return rows.where(" OR ".join(f"block_number BETWEEN {low} AND {high}" for low, high in blocks) or "false")
+            return self._since(table, self.replaced_at(table)).select(*table.stored_columns)
+        return self.stored(table).where(within(blocks)) if blocks else _no_rows(self.spark, table.stored_columns)
 
     def current(self, table: Table) -> DataFrame:
         """The table's content after cancels, upserts or partial sums are resolved."""
         return table.current(self.stored(table))
 
-    def in_buckets_of(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows of a bucketed table in the buckets that `keys` fall into. No other file is opened."""
-        touched = [bucket for (bucket,) in keys.select(table.bucket()).distinct().collect()]
-        return self.stored(table).where(F.col("bucket").isin(touched)).drop("bucket")
+    def stored_near(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows of a bucketed table that have one of `keys`, and for many keys some of their neighbours."""
+        slots = covering(keys.select(table.slot().alias("slot")), "slot") if self.was_written(table) else []
+        near = F.col("bucket").isin(table.buckets_of(slots)) & within(slots, "slot")
+        return self.stored(table).where(near).drop("bucket", "slot")
 
     def stored_for(self, table: Table, keys: DataFrame) -> DataFrame:
         """The stored rows of a bucketed table whose bucket keys are among `keys`."""
-        return self.in_buckets_of(table, keys).join(keys, list(table.bucket_keys), "left_semi")
-
-    def appended(self, table: Table, commits: Iterable[int]) -> DataFrame:
-        """The rows that the given commits appended, also if they have been compacted since."""
-        written = (Segment(**saved) for commit_seq in commits for saved in self._status(commit_seq)["added"])
-        return self._scan(table, [s for s in written if s.table == table.name and not s.is_rewrite])
-
-    def commit(self, writes: Sequence[Write], cursor: Cursor | None = None) -> None:
-        """Run the writes side by side, then publish them and the cursor at once. On failure publish nothing."""
-        added = [segment for segment in concurrently(self.spark, self.write_segment, writes) if segment.row_count]
-        removed = [segment.folder for write in writes for segment in write.replaces]
-        commit_seq, cursors = self.commit_seq + 1, dict(self._cursors)
-        if cursor is not None:
-            cursors[cursor.stream_id] = replace(cursor, commit_seq=commit_seq)
-        if not added and not removed and cursors == self._cursors:
-            return
-        status = {"cursors": list(map(asdict, cursors.values())), "added": list(map(asdict, added)), "removed": removed}
-        if commit_seq % FULL_LIST_EVERY == 0:
-            status["earlier"] = list(map(asdict, self._segments))
-        self.folder.create_json(_status_file(commit_seq), {"commit_seq": commit_seq, **status})
-        self.commit_seq = commit_seq
-        self._advance(status)
-
-    def write_segment(self, write: Write) -> Segment:
-        """Write rows to a new folder, which readers ignore until a commit lists it."""
-        table, commit_seq = write.table, self.commit_seq + 1
-        folder = f"{table.name}/segment={commit_seq:010d}-{uuid.uuid4().hex[:12]}"
-        rows = table.fill_in(write.rows, commit_seq)
-        rows = table.arrange(rows if write.clustered else table.cluster(rows))
-        ends = {"first_block": "min(block_number)", "last_block": "max(block_number)"}
-
-        def save(observed: DataFrame) -> None:
-            observed.write.parquet(self.folder.path(folder), partitionBy=table.partition_columns, compression="zstd")
-
-        _, content = measured(save, rows, row_count="count(*)", **(ends if "block_number" in table.columns else {}))
-        return Segment(table.name, folder, commit_seq, bool(write.replaces), **content)
+        return self.stored_near(table, keys).join(keys, list(table.bucket_keys), "left_semi")
+
+    def appended(self, table: Table, after: int, stream_id: str | None = None) -> DataFrame:
+        """The rows that any stream, or one, appended after a commit, also if they have been compacted since."""
+        rows = self._since(table, after + 1)
+        if self.replaced_at(table) > after:
+            rewrites = self.commits().select(F.col("starts")[table.name].alias(COMMIT_COLUMN))
+            rows = rows.join(rewrites, COMMIT_COLUMN, "anti")
+        if stream_id is not None:
+            rows = rows.join(self.commits().where(F.col("stream_id") == stream_id), COMMIT_COLUMN, "semi")
+        return rows.select(*table.stored_columns)
+
+    def commit(self, outputs: Sequence[Output], cursor: Cursor | None = None, replacing: Sequence[Table] = ()) -> None:
+        """Run the writes side by side, then publish them and the cursor at once. On failure publish nothing.
+
+        The tables in `replacing` lose their earlier rows.
+        """
+        with self.folder.temporary() as work:
+
+            def save(number: int) -> list[Part]:
+                return outputs[number].save(self.folder, f"{work}/{number}")
+
+            parts = [part for saved in concurrently(self.spark, save, range(len(outputs))) for part in saved]
+            if parts or replacing or (cursor and cursor != self.cursor(cursor.stream_id)):
+                self._publish(self.place(parts), parts, cursor, replacing)
+
+    def place(self, parts: Sequence[Part]) -> int:
+        """Move new files into their tables under a commit number that was never used, where nobody reads them yet."""
+        commit_seq = next(number for number in count(self.commit_seq + 1) if not self.folder.exists(f"_begun/{number}"))
+        self.folder.create_json(f"_begun/{commit_seq}", [part.table.name for part in parts])
+        for part in parts:
+            self.folder.move(part.folder, f"{part.table.name}/{COMMIT_COLUMN}={commit_seq}")
+        return commit_seq
 
     def compact(self, tables: Sequence[Table]) -> None:
         """Rewrite whole tables in condensed form."""
-        filled = [(table, segments) for table in tables if (segments := self.segments(table))]
-        self.commit([Write(table, table.condense(self.stored(table)), replaces=old) for table, old in filled])
+        filled = list(filter(self.was_written, tables))
+        self.commit([Write(table, table.condense(self.stored(table))) for table in filled], replacing=filled)
 
     def unused_folders(self) -> list[str]:
-        """The segments that failed or were compacted away. Only readers of an older commit still need them."""
-        written = {f"{table.name}/{child}" for table in self.tables() for child in self.folder.children(table.name)}
-        return [self.folder.path(name) for name in sorted(written - {segment.folder for segment in self._segments})]
-
-    def _scan(self, table: Table, segments: Sequence[Segment]) -> DataFrame:
-        columns = table.stored_columns
-        if not segments:
-            nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        """The partitions that were abandoned or compacted away. Only readers of an older commit still need them."""
+        return [
+            self.folder.path(f"{table.name}/{child}")
+            for table in self.tables()
+            for child in self.folder.children(table.name)
+            if (commit_seq := int(child.partition("=")[2])) in self._status.abandoned
+            or not self.replaced_at(table) <= commit_seq <= self.commit_seq
+        ]
+
+    def offer(self, name: str, read: Callable[[], DataFrame]) -> None:
+        """Keep a temporary view equal to `read()`, through every commit to this folder from this application."""
+        read().createOrReplaceTempView(f"`{name}`")
+        _OFFERED[self.spark, name] = self, read
+
+    def refresh(self) -> None:
+        """Take in the commits that another application has made, also for the views on offer."""
+        self._advance(self._last_status(F.lit(True)))
+
+    def _since(self, table: Table, first_commit: int) -> DataFrame:
+        columns, commit_seq = table.stored_columns | {COMMIT_COLUMN: "bigint"}, F.col(COMMIT_COLUMN)
+        if not self.was_written(table):
+            return _no_rows(self.spark, columns)
         reader = self.spark.read.schema(", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items()))
-        paths = [self.folder.path(segment.folder) for segment in segments]
-        return reader.option("basePath", self.folder.path(table.name)).parquet(*paths).select(*columns)
-
-    def _last_commit(self) -> int:
-        """Commits are numbered without gaps, so a search by doubling and halving finds the last without a listing."""
-
-        def is_missing(commit_seq: int) -> bool:
-            return not self.folder.exists(_status_file(commit_seq))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
-
-    def _status(self, commit_seq: int) -> dict[str, Any]:
-        return self.folder.read_json(_status_file(commit_seq))
+        finished = commit_seq.between(first_commit, self.commit_seq) & ~commit_seq.isin(*self._status.abandoned)
+        return reader.parquet(self.folder.path(table.name)).where(finished)
+
+    def _last_status(self, among: Column) -> Status:
+        row = self.folder.exists(STATUS_TABLE) and self.commits().where(among).orderBy(F.desc("commit_seq")).first()
+        if not row:
+            return Status()
+        cursors = {stream_id: Cursor(**saved.asDict()) for stream_id, saved in row.cursors.items()}
+        return Status(**row.asDict() | {"cursors": cursors})
+
+    def _publish(self, commit_seq: int, parts: Sequence[Part], cursor: Cursor | None, emptied: Sequence[Table]) -> None:
+        before, cursors = self._status, dict(self._status.cursors)
+        if cursor:
+            cursors[cursor.stream_id] = cursor.following(cursors.get(cursor.stream_id, cursor), commit_seq)
+        starts = {part.table.name: 0 for part in parts} | dict(before.starts)
+        starts |= {table.name: commit_seq for table in emptied if table.name in starts}
+        abandoned = [*before.abandoned, *range(before.commit_seq + 1, commit_seq)]
+        status = Status(commit_seq, cursor and cursor.stream_id, cursors, starts, abandoned)
+        # The file is named after the commit before, so a writer that has missed one finds the name taken.
+        self.folder.create_json(f"{STATUS_TABLE}/after-{before.commit_seq:010d}.json", asdict(status))
+        self._advance(status)
 
-    def _advance(self, status: dict[str, Any]) -> None:
-        earlier = [Segment(**saved) for saved in status["earlier"]] if "earlier" in status else self._segments
-        removed, added = set(status["removed"]), [Segment(**saved) for saved in status["added"]]
-        self._segments = [segment for segment in earlier if segment.folder not in removed] + added
-        self._cursors = _cursors_in(status)
+    def _advance(self, status: Status) -> None:
+        self._status = status
+        for (spark, name), (owner, read) in list(_OFFERED.items()):
+            if spark.sparkContext is self.spark.sparkContext and owner.folder.root == self.folder.root:
+                owner._status = status
+                owner.offer(name, read)
 
 
-def _cursors_in(status: dict[str, Any]) -> dict[str, Cursor]:
-    return {saved["stream_id"]: Cursor(**saved) for saved in status["cursors"]}
+def _no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 def _definition_file(table_name: str) -> str:
     return f"{table_name}/_table.json"
-
-
-def _status_file(commit_seq: int) -> str:
-    return f"{STATUS_TABLE}/{commit_seq:010d}.json"

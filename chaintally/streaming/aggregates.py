@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +13,27 @@ from chaintally.functions import amounts, times
 from chaintally.jobs.event_store import EventStore
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.logs import decode
+from chaintally.operators.ranges import covering
 from chaintally.sources.tables import Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges
+from chaintally.sources.warehouse import Warehouse, Write
 from chaintally.streaming.job import Hold, StreamJob
 
 
+def signed_totals(rows: DataFrame, keys: Mapping[str, Column], measures: Sequence[str]) -> DataFrame:
+    """Per key, the sum of the signs as `signed_count`, and of sign times each measure as the amount `<measure>_sum`."""
+    signed = {f"{name}_sum": amounts.times(amounts.parse_signed(name), F.col("sign")) for name in measures}
+    return (
+        rows.withColumns({**keys, **signed})
+        .groupBy(*keys)
+        .agg(F.sum("sign").alias("signed_count"), *(amounts.total(name).alias(name) for name in signed))
+    )
+
+
+def averages(measures: Sequence[str], as_double: Callable[[str], str] = "double({})".format) -> dict[str, str]:
+    """SQL for each `avg_<measure>`, from the columns of `signed_totals`."""
+    return {f"avg_{name}": f"try_divide({as_double(f'`{name}_sum`')}, signed_count)" for name in measures}
+
+
 class MaterializedView(StreamJob):
     """Counts, sums and averages of signed rows with the given `schema`, by any keys.
 
@@ -28,27 +44,18 @@ class MaterializedView(StreamJob):
     def __init__(
         self, warehouse: Warehouse, name: str, schema: StructType, keys: Mapping[str, Column], measures: Sequence[str]
     ):
-        self.keys = keys
-        self.measures = measures
-        columns = dict(self._partial(warehouse.spark.createDataFrame([], schema)).dtypes)
-        self.states = TotalsTable(name, columns, keys=tuple(keys))
+        self.keys, self.measures = keys, measures
+        self.amount_columns = [f"{measure}_sum" for measure in measures]
+        columns = dict(signed_totals(warehouse.spark.createDataFrame([], schema), keys, measures).dtypes)
+        self.states = TotalsTable(name, columns, keys=tuple(keys), derived=averages(measures, amounts.double_sql))
         super().__init__(warehouse, name, [self.states])
 
-    def _partial(self, rows: DataFrame) -> DataFrame:
-        signed = {f"{name}_sum": amounts.times(amounts.parse_signed(name), F.col("sign")) for name in self.measures}
-        return (
-            rows.withColumns({**self.keys, **signed})
-            .groupBy(*self.keys)
-            .agg(F.sum("sign").alias("signed_count"), *(amounts.total(name).alias(name) for name in signed))
-        )
-
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
-        return [Write(self.states, self._partial(batch))]
+        return [Write(self.states, signed_totals(batch, self.keys, self.measures))]
 
     def read(self) -> DataFrame:
         """The keys, `signed_count`, and `<measure>_sum` and `avg_<measure>` for each measure."""
-        averages = {f"avg_{name}": F.expr(f"try_divide(double(`{name}_sum`), signed_count)") for name in self.measures}
-        return amounts.as_text(self.warehouse.current(self.states)).withColumns(averages)
+        return amounts.as_text(self.warehouse.current(self.states))
 
 
 class EventView(MaterializedView):
@@ -60,7 +67,7 @@ class EventView(MaterializedView):
     def __init__(
         self, store: EventStore, name: str, event_name: str, keys: Mapping[str, Column], measures: Sequence[str]
     ):
-        self.event_name = event_name
+        self.event_names = (event_name,)
         schema = store.warehouse.stored(store.tables[store.event(event_name)], blocks=[]).schema
         super().__init__(store.warehouse, name, schema, keys, measures)
 
@@ -79,7 +86,7 @@ class HourlyEventCounts(StreamJob):
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         decoded = decode(batch, self.events).withColumn("hour_start", times.utc_hour("block_time"))
         arriving = hold(decoded.select(*POSITION, *self.counts.keys).distinct())
-        seen = self.warehouse.stored(self.seen, block_ranges(arriving))
+        seen = self.warehouse.stored(self.seen, covering(arriving))
         new = hold(arriving.join(seen, list(POSITION), "left_anti"))
         measures = [F.count("*").alias("events"), F.max("block_number").alias("last_block")]
         return [Write(self.seen, new), Write(self.counts, new.groupBy(*self.counts.keys).agg(*measures))]

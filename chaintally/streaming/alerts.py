@@ -11,8 +11,9 @@ from chaintally.operators.changelog import POSITION
 from chaintally.operators.labels import is_service
 from chaintally.operators.logs import decode_event
 from chaintally.operators.lookup import lookup
+from chaintally.operators.ranges import covering
 from chaintally.sources.tables import Table
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges
+from chaintally.sources.warehouse import Warehouse, Write
 from chaintally.streaming.job import Hold, StreamJob
 
 _TRANSACTION = {"block_number": "bigint", "transaction_hash": "string"}
@@ -42,7 +43,7 @@ class ApprovalAlerts(StreamJob):
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
         arriving = hold(batch.distinct())
-        blocks = block_ranges(arriving)
+        blocks = covering(arriving)
         senders = arriving.where("tx_from IS NOT NULL").select(*self.senders.columns)
         unlimited = arriving.where("tx_from IS NULL").select(*_APPROVAL)
         suspects = hold(lookup(unlimited, self.spender_labels, ["spender"]).where(~is_service("spender_label")))
@@ -52,7 +53,7 @@ class ApprovalAlerts(StreamJob):
             .dropDuplicates(list(POSITION))
         )
         # Every transaction's sender is stored, but only those in the blocks of waiting suspects are read again.
-        known = senders.unionByName(self.warehouse.stored(self.senders, block_ranges(waiting)))
+        known = senders.unionByName(self.warehouse.stored(self.senders, covering(waiting)))
         needed = known.join(waiting.select(*_TRANSACTION).distinct(), list(_TRANSACTION), "left_semi").distinct()
         alerts = lookup(waiting, needed, list(_TRANSACTION), "inner").withColumn("relayed", F.expr("tx_from != owner"))
         return [Write(self.suspects, suspects), Write(self.senders, senders), Write(self.alerts, alerts)]

@@ -40,7 +40,9 @@ class ConfirmedEvents(StreamJob):
         self.contracts = contracts
         self.depth = depth
         self.waiting = Table(f"{name}_waiting", _DELIVERY | {"timestamp": "bigint", "logs": NESTED_LOGS_TYPE})
-        self.released = Table(name, _DELIVERY | event.column_types | {"released_by": "bigint"})
+        columns = _DELIVERY | event.column_types | {"released_by": "bigint"}
+        self.released = Table(name, columns, amount_columns=event.integer_columns)
+        self.amount_columns, self.replaced = event.integer_columns, [self.waiting]
         super().__init__(warehouse, name, [self.waiting, self.released])
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
@@ -56,7 +58,7 @@ class ConfirmedEvents(StreamJob):
         )
         return [
             Write(self.released, logs.decode_event(deliveries.block_logs(released), self.event)),
-            Write(self.waiting, decided.where("state = 'waiting'"), replaces=self.warehouse.segments(self.waiting)),
+            Write(self.waiting, decided.where("state = 'waiting'")),
         ]
 
     def read(self) -> DataFrame:

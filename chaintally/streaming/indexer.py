@@ -7,18 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import Indexer
+from chaintally.session import scratch_folder
+from chaintally.sources.delivery_archive import DeliveryArchive
 from chaintally.streaming.aggregates import EventView
-from chaintally.streaming.job import start_query
+from chaintally.streaming.job import start_query, until_rewound
+from chaintally.streaming.join_views import DelegatedBalancesView
 from chaintally.streaming.live_views import LiveEventView
 
-View = LiveEventView | EventView
+View = LiveEventView | EventView | DelegatedBalancesView
 
 
 def update_views(store: EventStore, views: Sequence[View]) -> None:
     """Pass the events that were stored or retracted since their last update on to `views` of the same warehouse."""
     for view in views:
-        view.catch_up(store.tables[store.event(view.event_name)])
+        view.catch_up(*(store.tables[store.event(name)] for name in view.event_names))
 
 
 def index_batch(indexer: Indexer, blocks: DataFrame, views: Sequence[View] = ()) -> None:
@@ -32,8 +36,35 @@ def follow_blocks(
 ) -> StreamingQuery:
     """Index a stream of deliveries. After a stop at any point, starting again loses and doubles nothing.
 
-    Views catch up first, so a newly attached one is filled even if no further block arrives.
+    Views catch up first, so a newly attached one is filled even if no further block arrives. After a
+    rewind, the stream is read from its beginning again and the deliveries up to the cursor are passed over.
     """
-    warehouse = indexer.store.warehouse
+    indexer.check_scope()
     update_views(indexer.store, views)
+    warehouse = indexer.store.warehouse
     return start_query(blocks, warehouse, indexer.stream_id, lambda batch, _: index_batch(indexer, batch, views), poll)
+
+
+def follow_archive(
+    indexer: Indexer,
+    archive: DeliveryArchive,
+    views: Sequence[View] = (),
+    poll: str | None = None,
+    chunks_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Like `follow_blocks`, but read only the deliveries after the saved cursor, wherever that has moved.
+
+    The cursor is all that a restart needs. Without `poll`, this returns once the indexer has caught up.
+    """
+    indexer.check_scope()
+    update_views(indexer.store, views)
+    apply = until_rewound(indexer.store.warehouse, indexer.stream_id, lambda rows, _: index_batch(indexer, rows, views))
+    writer = archive.stream(indexer.position, chunks_per_batch).writeStream.foreachBatch(apply)
+    writer = writer.trigger(processingTime=poll or "0 seconds")
+    query = writer.start(checkpointLocation=scratch_folder(archive.spark, "offsets"))
+    if not poll:
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    return query

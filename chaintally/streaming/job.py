@@ -1,8 +1,8 @@
 """The frame that all streaming jobs share: one warehouse commit per micro-batch.
 
-A cancel or a repeat may arrive at any age, so no watermark could ever expire these jobs' state.
-They keep it in warehouse tables instead of executors' state stores. There it costs storage and no
-memory, a batch reads only the blocks or keys it touches, and it commits together with the output.
+A cancel or a repeat may arrive at any age, so no watermark could ever expire these jobs' state. Most keep
+it in warehouse tables, of which a batch reads the blocks or keys it touches, and can thus also be fed by the
+indexer. Those in `stateful` leave it to Spark's state stores.
 """
 
 from __future__ import annotations
@@ -10,33 +10,56 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintally.functions import sql_amounts
 from chaintally.session import cached
 from chaintally.sources.tables import Table
 from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 # Persists a frame until the batch has been committed.
 Hold = Callable[[DataFrame], DataFrame]
+# Takes a batch and its id.
+Apply = Callable[[DataFrame, int], None]
 
 
-def start_query(
-    stream: DataFrame, warehouse: Warehouse, name: str, apply: Callable[[DataFrame, int], None], poll: str | None
-) -> StreamingQuery:
+def _rewinds(warehouse: Warehouse, name: str) -> int:
+    return (warehouse.cursor(name) or Cursor(name)).rewinds
+
+
+def until_rewound(warehouse: Warehouse, name: str, apply: Apply) -> Apply:
+    """`apply`, but failing once the stream has been rewound, since its source has moved on."""
+    rewinds = _rewinds(warehouse, name)
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        if _rewinds(warehouse, name) != rewinds:
+            raise RuntimeError(f"the stream {name} was rewound while it ran; start it again")
+        apply(batch, batch_id)
+
+    return guarded
+
+
+def start_query(stream: DataFrame, warehouse: Warehouse, name: str, apply: Apply, poll: str | None) -> StreamingQuery:
     """Resume the query `name`. It polls at an interval such as "10 seconds", or else stops when caught up.
 
-    Spark warns that it turns adaptive execution off, but leaves it on in the batches of these stateless queries.
+    Each rewind of the stream's cursor gives it a new checkpoint, since the old one is ahead of it. Spark warns
+    that it turns adaptive execution off, but leaves it on in the batches of stateless queries.
     """
-    writer = stream.writeStream.foreachBatch(apply)
+    writer = stream.writeStream.outputMode("update").foreachBatch(until_rewound(warehouse, name, apply))
     writer = writer.trigger(processingTime=poll) if poll else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=warehouse.folder.path(f"_checkpoints/{name}"))
+    return writer.start(checkpointLocation=warehouse.folder.path(f"_checkpoints/{name}/{_rewinds(warehouse, name)}"))
 
 
 class StreamJob(ABC):
     """Keeps some tables current. Each batch takes effect exactly once, however often it is replayed."""
 
+    # The columns of the result that are decimal text, and the tables that each batch writes anew.
+    amount_columns: Sequence[str] = ()
+    replaced: Sequence[Table] = ()
+
     def __init__(self, warehouse: Warehouse, name: str, tables: Sequence[Table]):
         self.warehouse = warehouse
         self.name = name
@@ -52,29 +75,33 @@ class StreamJob(ABC):
         """The job's result as of the last committed batch."""
 
     def register(self) -> None:
-        """Offer that result to SQL, as a temporary view under the job's name."""
-        self.read().createOrReplaceTempView(f"`{self.name}`")
+        """Offer that result to SQL under the job's name, which from then on shows every finished batch."""
+        self.warehouse.offer(self.name, lambda: sql_amounts.typed(self.read(), self.amount_columns))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Commit a batch, unless this or a later one has been committed."""
+    def has_applied(self, batch_id: int) -> bool:
+        """Whether this batch or a later one has been committed."""
         saved = self.warehouse.cursor(self.name)
-        if saved and batch_id <= saved.position:
+        return saved is not None and batch_id <= saved.position
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch, unless it has been applied."""
+        if self.has_applied(batch_id):
             return
         with ExitStack() as held:
             writes = self.writes(batch, lambda rows: held.enter_context(cached(rows)))
-            self.warehouse.commit(writes, Cursor(self.name, position=batch_id))
+            self.warehouse.commit(writes, Cursor(self.name, position=batch_id), self.replaced)
 
     def start(self, stream: DataFrame, poll: str | None = None) -> StreamingQuery:
         """Feed the job from a stream, carrying on where it stopped."""
         return start_query(stream, self.warehouse, self.name, self.apply, poll)
 
-    def catch_up(self, source: Table) -> None:
-        """Apply what was appended to a table of the same warehouse since the last call.
+    def catch_up(self, *sources: Table) -> None:
+        """Apply what was appended to tables of the same warehouse since the last call, as one batch.
 
         A job is fed either this way or by `start`, never both.
         """
-        saved = self.warehouse.cursor(self.name)
-        commits = range(saved.commit_seq + 1 if saved else 1, self.warehouse.commit_seq + 1)
-        if commits:
-            rows = self.warehouse.appended(source, commits) if saved else self.warehouse.stored(source)
-            self.apply(rows, commits[-1])
+        warehouse, saved = self.warehouse, self.warehouse.cursor(self.name)
+        after = saved.commit_seq if saved else 0
+        if after < warehouse.commit_seq:
+            news = (warehouse.appended(source, after) if saved else warehouse.stored(source) for source in sources)
+            self.apply(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), news), warehouse.commit_seq)

@@ -7,51 +7,44 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.abi import TOKEN_EVENTS
 from chaintally.functions import amounts, times
 from chaintally.jobs.balance_table import BalanceTable
-from chaintally.operators import activity, changelog, ledger
+from chaintally.operators import activity, ledger
 from chaintally.operators.governance import DELEGATE
 from chaintally.operators.ledger import HOLDING
-from chaintally.operators.lookup import lookup
-from chaintally.sources.tables import DEFAULT_BUCKETS, KeyedTable, Table, TotalsTable
-from chaintally.sources.warehouse import Warehouse, Write, block_ranges
+from chaintally.sources.tables import DEFAULT_BUCKETS, Table, TotalsTable
+from chaintally.sources.warehouse import Warehouse, Write
+from chaintally.streaming.event_state import LatestEvents, Liveness
 from chaintally.streaming.job import Hold, StreamJob
 
 
 class LiveEventView(StreamJob):
-    """Tracks every event's net, and tells the view only when one comes to life or ends.
+    """A view of one kind of event, which is told only when one comes to life or ends.
 
-    That is what makes a double insert count once, and a cancel harmless that comes before its row.
-    State by account lies in `buckets` folders, of which a batch opens only those it touches. Choose
-    their number when the view is created, so that each stays within a few gigabytes.
+    State by account lies in `buckets` folders of sorted files, of which a small batch reads only the pages
+    with its accounts. Choose their number when the view is created, so that each stays within a few gigabytes.
     """
 
-    event_name: str
+    event_names: tuple[str]
 
     def __init__(self, warehouse: Warehouse, name: str, *tables: Table):
-        columns = TOKEN_EVENTS[self.event_name].column_types
-        self.nets = TotalsTable(f"{name}_nets", columns | {"net": "bigint"}, keys=tuple(columns))
-        super().__init__(warehouse, name, [self.nets, *tables])
+        self.liveness = Liveness(warehouse, name, *self.event_names)
+        super().__init__(warehouse, name, tables)
 
     @abstractmethod
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
         """The view's writes for events that came to life (`sign` 1) or ended (`sign` -1)."""
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
-        arriving = hold(changelog.nets(changelog.complete(batch.select(*self.nets.keys, "sign"))))
-        if not (blocks := block_ranges(arriving)):
-            return []
-        changes = hold(changelog.liveness_changes(self.warehouse.stored(self.nets, blocks).drop("month"), arriving))
-        # Counting also gives Spark the size of the changes, so it broadcasts a small batch's keys to the stored side.
-        updates = self.updates(changes, hold) if changes.count() else []
-        return [Write(self.nets, arriving), *updates]
+        tracked = self.liveness.track(batch, hold)
+        return [*tracked.writes, *(self.updates(tracked.changes, hold) if tracked.any_change else [])]
 
 
 class BalancesView(LiveEventView):
     """Every account's current balance, unless it is 0."""
 
-    event_name = "Transfer"
+    event_names = ("Transfer",)
+    amount_columns = ("balance",)
 
     def __init__(self, warehouse: Warehouse, name: str = "balances", buckets: int = DEFAULT_BUCKETS):
         self.balances = BalanceTable(warehouse, name, buckets)
@@ -71,7 +64,8 @@ class ActiveBalanceView(LiveEventView):
     account's daily changes, and appends the difference that a batch makes for the accounts it touches.
     """
 
-    event_name = "Transfer"
+    event_names = ("Transfer",)
+    amount_columns = ("balance_sum",)
 
     def __init__(self, warehouse: Warehouse, name: str = "active_balance", buckets: int = DEFAULT_BUCKETS):
         token_day = {"contract": "string", "day": "date"}
@@ -118,30 +112,15 @@ class ActiveBalanceView(LiveEventView):
 class VotesView(LiveEventView):
     """Each delegate's current votes, falling back to the earlier value when an event is retracted."""
 
-    event_name = "DelegateVotesChanged"
+    event_names = ("DelegateVotesChanged",)
+    amount_columns = ("votes",)
 
     def __init__(self, warehouse: Warehouse, name: str = "votes", buckets: int = DEFAULT_BUCKETS):
-        columns, layout = TOKEN_EVENTS[self.event_name].column_types, {"bucket_keys": DELEGATE, "buckets": buckets}
-        by_delegate = tuple(dict.fromkeys([*DELEGATE, *columns]))
-        self.latest = KeyedTable(name, columns, DELEGATE, **layout)
-        self.history = TotalsTable(f"{name}_history", columns | {"net": "bigint"}, by_delegate, **layout)
-        super().__init__(warehouse, name, self.latest, self.history)
+        self.events = LatestEvents(warehouse, name, *self.event_names, DELEGATE, buckets)
+        super().__init__(warehouse, name)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
-        current = self.latest.current(self.warehouse.stored_for(self.latest, changes.select(*DELEGATE).distinct()))
-        contenders = changes.unionByName(current.withColumn("sign", F.lit(1))).withColumn("net", F.lit(0))
-        ended = changes.where("sign < 0").select(*DELEGATE)
-        if not ended.isEmpty():
-            # Only a retraction can bring an older event back, so only then is that delegate's history read.
-            older = lookup(self.warehouse.in_buckets_of(self.history, ended), ended.distinct(), DELEGATE, "inner")
-            contenders = contenders.unionByName(older, allowMissingColumns=True)
-        events = contenders.groupBy(*self.nets.keys).agg(F.expr("coalesce(min(sign), sum(net)) AS sign"))
-        last_live = F.max(F.when(F.col("sign") > 0, F.struct(*changelog.chain_order(events, DELEGATE))))
-        upserts = events.groupBy(*DELEGATE).agg(last_live.alias("event"))
-        return [
-            Write(self.latest, upserts.selectExpr(*DELEGATE, "event.*", "event IS NULL AS deleted")),
-            Write(self.history, changes.withColumnRenamed("sign", "net")),
-        ]
+        return self.events.update(changes).writes
 
     def read(self) -> DataFrame:
-        return self.warehouse.current(self.latest).selectExpr(*DELEGATE, "new_balance AS votes", "block_number")
+        return self.warehouse.current(self.events.latest).selectExpr(*DELEGATE, "new_balance AS votes", "block_number")

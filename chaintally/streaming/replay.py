@@ -12,7 +12,7 @@ from chaintally.session import scratch_folder
 from chaintally.sources.blocks import stream_blocks
 from chaintally.sources.files import Folder
 from chaintally.sources.tables import Table
-from chaintally.sources.warehouse import Cursor, Warehouse, Write
+from chaintally.sources.warehouse import Cursor, Part, Warehouse, Write
 
 
 def replay_rows(rows: DataFrame, batches: int) -> DataFrame:
@@ -46,12 +46,10 @@ class CrashingWarehouse(Warehouse):
         super().__init__(spark, root)
         self.good_commits = good_commits
 
-    def commit(self, writes: Sequence[Write], cursor: Cursor | None = None) -> None:
-        if cursor is None or self.commit_seq < self.good_commits:
-            super().commit(writes, cursor)
-            return
-        for write in writes[: len(writes) // 2]:
-            self.write_segment(write)
+    def place(self, parts: Sequence[Part]) -> int:
+        if self.commit_seq < self.good_commits:
+            return super().place(parts)
+        super().place(parts[: len(parts) // 2])
         raise InterruptedError(self.MESSAGE)
 
 

@@ -6,15 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from chaintally.abi import TOKEN_EVENTS
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.event_store import QUARANTINE, EventStore
 from chaintally.jobs.indexer import Indexer
 from chaintally.jobs.recovery import rollback
-from chaintally.operators import changelog
 from chaintally.operators.contracts import ContractSet
 from chaintally.sources.blocks import read_blocks, stream_blocks
 from chaintally.sources.dataset import Dataset
+from chaintally.sources.views import exact_sql
 from chaintally.sources.warehouse import Warehouse
 from chaintally.streaming.aggregates import EventView
 from chaintally.streaming.indexer import follow_blocks, index_batch
@@ -22,25 +21,7 @@ from chaintally.streaming.live_views import BalancesView
 from chaintally.streaming.replay import CrashingWarehouse
 from tests.chain import CATALOG, FEBRUARY, TOKEN, TRANSFER, A, B, delivery, frame, log, raw_log
 from tests.compare import rows_of
-
-CLAIM = TOKEN_EVENTS["Claim"]
-
-
-def paying(delivery_id, height, value, **details):
-    return delivery(delivery_id, height, [log(TRANSFER, A, B, value), log(CLAIM, A, value)], **details)
-
-
-def indexer_of(warehouse, **settings):
-    return Indexer(EventStore(warehouse, [CLAIM, TRANSFER], "evt"), "mainnet", **settings)
-
-
-def live_values(indexer):
-    """The values of the live transfers, which must agree with those of the claims."""
-    events = changelog.nets(indexer.store.signed_stack()).where("net != 0").collect()
-    assert {event.net for event in events} <= {1}
-    transfers, claims = ([int(e.params[-1]) for e in events if e.event_name == name] for name in ("Transfer", "Claim"))
-    assert sorted(transfers) == sorted(claims)
-    return sorted(transfers)
+from tests.indexing import CLAIM, indexer_of, live_values, paying
 
 
 def test_a_second_run_changes_nothing(spark, warehouse):
@@ -168,7 +149,7 @@ def test_a_crash_between_two_table_writes_loses_and_doubles_nothing(spark, tmp_p
 
     for _ in range(2):
         restarted = run(Warehouse(spark, root))
-        assert (live_values(restarted), restarted.store.warehouse.commit_seq) == ([1, 3, 4], 2)
+        assert (live_values(restarted), restarted.store.warehouse.cursor_history().count()) == ([1, 3, 4], 2)
 
 
 def test_a_view_attached_later_catches_up_and_then_follows_retractions(spark, warehouse):
@@ -191,10 +172,10 @@ def test_a_users_own_view_is_filled_from_stored_rows_and_follows_retractions(spa
     view = EventView(indexer.store, "claims_by_parity", "Claim", {"parity": F.col("block_number") % 2}, ["amount"])
     index_batch(indexer, frame(spark, "block_feed", []), [view])
     assert rows_of(view.read()) == [(0, 2, "6", 3.0), (1, 1, "20", 20.0)]
+    view.register()
     for _ in range(2):
         index_batch(indexer, frame(spark, "block_feed", [delivery(4, 11)]), [view])
-    view.register()
-    assert spark.sql("SELECT * FROM claims_by_parity").collect() == [(0, 1, "1", 1.0)]
+    assert exact_sql(spark, "SELECT * FROM claims_by_parity").collect() == [(0, 1, "1", 1.0)]
 
 
 def test_json_and_parquet_block_files_give_the_same_rows(spark, awkward, tmp_path):

@@ -3,10 +3,12 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from chaintally.abi import TOKEN_EVENTS
+from chaintally.abi import TOKEN_EVENTS, Entry
 from chaintally.jobs import json_load, recovery
 from chaintally.jobs.backfill import backfill
 from chaintally.jobs.balance_table import BalanceTable
@@ -16,7 +18,6 @@ from chaintally.operators import changelog, ledger, logs
 from chaintally.plans.audits import sync_lag
 from chaintally.sources import json_lines
 from chaintally.sources.dataset import Dataset
-from chaintally.sources.tables import Table
 from chaintally.sources.warehouse import Cursor
 from tests.chain import (
     CATALOG,
@@ -32,6 +33,7 @@ from tests.chain import (
     digest,
     frame,
     log,
+    params,
     raw_log,
     stored,
     transfers,
@@ -109,21 +111,30 @@ def test_a_warehouse_reports_its_own_lag(spark, store):
     assert sync_lag(spark, store.warehouse.folder.root).collect() == [(DEFAULT_STREAM, 2, 4, 2, 0)]
 
 
-def test_a_rare_events_table_reads_only_its_own_rows_and_nothing_is_cached(spark, store, monkeypatch, capsys):
-    arrange = Table.arrange
+def test_every_event_is_written_once(spark, store, monkeypatch):
+    written, parquet = [], DataFrameWriter.parquet
 
-    def explained(table, rows):
-        if table.name == "evt_claim":
-            rows.explain("formatted")
-        return arrange(table, rows)
+    def counted(writer, path, **options):
+        parquet(writer, path, **options)
+        written.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")))
 
-    monkeypatch.setattr(Table, "arrange", explained)
+    monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     claim = frame(spark, "raw_logs", [raw_log(log(TOKEN_EVENTS["Claim"], A, 1), 0, 9)])
-    backfill(store, export(spark, range(3000)).union(claim).repartition(16))
-    plan = capsys.readouterr().out
-    assert "PartitionFilters: [isnotnull(destination" in plan
-    assert not any(step in plan for step in ("Coalesce", "InMemoryRelation", "Exchange"))
+    backfill(store, export(spark, range(3000)).dropna().union(claim).repartition(16))
     assert [store.warehouse.stored(table).count() for table in store.tables.values()] == [1, 3000]
+    assert written == [3001]
+
+
+def test_events_may_use_one_name_for_different_types_and_the_quarantines_names(spark, warehouse):
+    counted = Entry.declare(0, "x", "event", "Counted", params("uint8 data, uint8 commitSeq"))
+    flagged = Entry.declare(1, "x", "event", "Flagged", params("string reason, bool data"))
+    contents = [log(counted, 7, 8), log(flagged, "why", True)]
+    contents += [content | {"data": "0x"} for content in contents]
+    store = EventStore(warehouse, [counted, flagged])
+    backfill(store, frame(spark, "raw_logs", [raw_log(content, 1, index) for index, content in enumerate(contents)]))
+    values = [warehouse.current(table).select(*event.columns).collect() for event, table in store.tables.items()]
+    assert values == [[("7", "8")], [("why", True)]]
+    assert warehouse.stored(QUARANTINE).select("reason", "data").collect() == [("short_data", "0x")] * 2
 
 
 def test_a_merge_for_one_account_opens_only_that_accounts_bucket(spark, warehouse):

@@ -4,13 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from chaintally.sources import warehouse as warehouse_module
-from chaintally.sources.files import Folder
+from chaintally.operators import ranges
 from chaintally.sources.tables import KeyedTable, Table, TotalsTable, event_table
 from chaintally.sources.views import register_warehouse
-from chaintally.sources.warehouse import Cursor, Warehouse, Write, block_ranges
+from chaintally.sources.warehouse import Cursor, Warehouse, Write
+from chaintally.streaming.replay import CrashingWarehouse
 from tests.chain import FEBRUARY, TRANSFER, A, B, frame, stored
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_read
 
 EVENTS, OTHERS = event_table(TRANSFER, "evt"), event_table(TRANSFER, "other")
 
@@ -62,19 +62,32 @@ def test_one_failed_write_hides_the_whole_batch_and_its_cursor(spark, warehouse)
     with pytest.raises(Exception, match="disk full"):
         warehouse.commit([Write(EVENTS, events(spark, [2])), Write(OTHERS, failing)], Cursor("s", 2))
     assert (live_blocks(warehouse), reopen(warehouse).cursor("s")) == ([1], Cursor("s", 1))
-    assert any(EVENTS.name in path for path in warehouse.unused_folders())
+    assert len(list(Path(warehouse.folder.root).rglob("*.parquet"))) == 1
 
     warehouse.commit([Write(EVENTS, events(spark, [2]))], Cursor("s", 2))
     assert warehouse.stored(EVENTS).count() == 2
     assert rows_of(warehouse.cursor_history().select("commit_seq", "block_number")) == [(1, 1), (2, 2)]
 
 
+def test_tables_reached_before_a_crash_stay_hidden_after_later_commits(spark, warehouse):
+    with pytest.raises(InterruptedError):
+        writes = [Write(table, events(spark, [1])) for table in (EVENTS, OTHERS)]
+        CrashingWarehouse(spark, warehouse.folder.root, good_commits=0).commit(writes)
+    for block in (2, 3):
+        reopen(warehouse).commit([Write(EVENTS, events(spark, [block]))])
+    assert (live_blocks(warehouse), reopen(warehouse).appended(EVENTS, after=0).count()) == ([2, 3], 2)
+    assert reopen(warehouse).unused_folders() == [warehouse.folder.path("evt_transfer/commit_seq=1")]
+
+
 def test_a_writer_that_missed_a_commit_cannot_undo_it(spark, warehouse):
     stale = reopen(warehouse)
     warehouse.commit([Write(EVENTS, events(spark, [1]))])
     with pytest.raises(FileExistsError):
         stale.commit([Write(EVENTS, events(spark, [2]))])
     assert live_blocks(warehouse) == [1]
+    stale.refresh()
+    stale.commit([Write(EVENTS, events(spark, [3]))])
+    assert live_blocks(warehouse) == [1, 3]
 
 
 def test_compaction_changes_neither_live_rows_nor_earlier_reads(spark, warehouse):
@@ -85,7 +98,7 @@ def test_compaction_changes_neither_live_rows_nor_earlier_reads(spark, warehouse
         warehouse.compact([EVENTS, OTHERS])
         assert rows_of(warehouse.stored(EVENTS).select("block_number", "sign")) == [(1, 1), (2, 1), (2, 1), (9, -1)]
     assert (live_blocks(warehouse), before.count()) == ([1, 2], 6)
-    assert warehouse.appended(EVENTS, range(2, warehouse.commit_seq + 1)).count() == 2
+    assert warehouse.appended(EVENTS, after=1).count() == 2
 
 
 def test_a_compaction_that_stops_midway_leaves_the_tables_as_they_were(spark, warehouse, monkeypatch):
@@ -100,30 +113,39 @@ def test_a_compaction_that_stops_midway_leaves_the_tables_as_they_were(spark, wa
     assert (live_blocks(warehouse), reopen(warehouse).stored(EVENTS).count()) == ([1], 3)
 
 
-def test_reading_some_blocks_opens_only_their_segments(spark, warehouse):
+def test_reading_some_blocks_skips_the_other_files(spark, warehouse):
     for low in (10, 20, 2**30):
         warehouse.commit([Write(EVENTS, events(spark, [low, low + 1]))])
-    ranges = block_ranges(events(spark, [11, 2**30]))
-    rows = reopen(warehouse).stored(EVENTS, ranges)
-    assert ranges == [(11, 11), (2**30, 2**30)]
-    assert (len(rows.inputFiles()), rows.count()) == (2, 2)
+    blocks = ranges.covering(events(spark, [11, 2**30]))
+    rows = reopen(warehouse).stored(EVENTS, blocks)
+    assert blocks == [(11, 11), (2**30, 2**30)]
+    assert (rows_read(rows), rows.count()) == (4, 2)
+
+
+def test_a_few_keys_in_all_buckets_read_only_their_own_pages(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", 100)
+    warehouse = Warehouse(session, str(tmp_path))
+    table = KeyedTable("keyed", {"id": "bigint", "n": "int"}, ("id",), bucket_keys=("id",), buckets=4)
+    warehouse.create(table)
+    warehouse.commit([Write(table, session.range(100_000).withColumn("n", F.lit(1)))])
+    near = warehouse.stored_near(table, session.range(50))
+    assert set(range(50)) <= {row.id for row in near.collect()} and rows_read(near) < 10_000
 
 
 def test_blocks_all_over_the_chain_keep_their_widest_gaps(spark, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "BLOCK_RANGES", 3)
+    monkeypatch.setattr(ranges, "MAX_RANGES", 3)
     rows = frame(spark, "block_number long", [(million << 20,) for million in (0, 1, 2, 50, 51, 53, 900)])
-    assert block_ranges(rows) == [(0, 2 << 20), (50 << 20, 53 << 20), (900 << 20, 900 << 20)]
+    assert ranges.covering(rows) == [(0, 2 << 20), (50 << 20, 53 << 20), (900 << 20, 900 << 20)]
 
 
-def test_opening_reads_only_the_latest_commits_and_lists_none(spark, warehouse, monkeypatch):
-    for commit_seq in range(1, 154):
-        writes = [Write(EVENTS, events(spark, [commit_seq]))] if commit_seq in (7, 150, 152) else []
+def test_a_status_row_does_not_grow_with_the_commits_before_it(spark, warehouse):
+    for commit_seq in range(1, 61):
+        writes = [Write(EVENTS, events(spark, [commit_seq]))] if commit_seq in (7, 50, 52) else []
         warehouse.commit(writes, Cursor("s", commit_seq))
-        assert commit_seq > 20 or reopen(warehouse).commit_seq == commit_seq
-    opened, read_json = [], Folder.read_json
-    monkeypatch.setattr(Folder, "children", None)
-    monkeypatch.setattr(Folder, "read_json", lambda folder, name: opened.append(name) or read_json(folder, name))
-    assert (live_blocks(warehouse), len(opened)) == ([7, 150, 152], 4)
+    sizes = [path.stat().st_size for path in sorted(Path(warehouse.folder.path("sync_status")).glob("*.json"))]
+    assert (live_blocks(warehouse), reopen(warehouse).commit_seq, len(set(sizes[9:]))) == ([7, 50, 52], 60, 1)
+    assert warehouse.cursor("s", commit_seq=23) == Cursor("s", 23)
 
 
 def test_upserts_and_totals_survive_compaction(spark, warehouse):
@@ -134,7 +156,7 @@ def test_upserts_and_totals_survive_compaction(spark, warehouse):
         rows = frame(spark, "key string, n bigint", batch).selectExpr("*", "n AS top", "n < 0 AS deleted")
         warehouse.commit([Write(keyed, rows), Write(totals, rows)])
         warehouse.compact([keyed, totals])
-    assert len(warehouse.segments(keyed)) == len(warehouse.segments(totals)) == 1
+    assert warehouse.stored(totals).count() == 2
     assert rows_of(warehouse.current(keyed)) == [("a", 1), ("c", 9)]
     assert rows_of(warehouse.current(totals)) == [("a", 6, 5), ("c", 6, 9)]
     assert rows_of(warehouse.stored(keyed).select("key")) == [("a",), ("c",)]
