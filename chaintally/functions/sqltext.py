@@ -16,6 +16,11 @@ def literal(text: str) -> str:
     return f"'{escaped}'"
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """The schema with these names and types."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 def is_one_of(value: str, texts: Collection[str]) -> str:
     """Whether `value` is among `texts`, of which there may be none."""
     return f"{value} IN ({', '.join(map(literal, sorted(texts)))})" if texts else "false"

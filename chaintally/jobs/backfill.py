@@ -30,5 +30,8 @@ def backfill(
     cursor = store.warehouse.cursor(stream_id) or Cursor(stream_id)
     if cursor.block_number is None or cursor.block_number < highest.block_number:
         cursor = replace(cursor, **highest.asDict(), block_timestamp=newest, adopted=False)
-    stored = store.signed_stack([(lowest, highest.block_number)])
-    store.append(changelog.insertions(stored, attempts), cursor)
+    if store.is_empty():
+        lacking = attempts.distinct().withColumn("sign", F.lit(1))
+    else:
+        lacking = changelog.insertions(store.signed_stack([(lowest, highest.block_number)]), attempts)
+    store.append(lacking, cursor)

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import Entry
-from chaintally.functions.sqltext import literal
+from chaintally.functions.sqltext import ddl, is_one_of, literal
 from chaintally.functions.times import utc_month
 from chaintally.operators import logs
 from chaintally.operators.changelog import POSITION
@@ -63,22 +65,60 @@ class EventStore:
 
         return reduce(DataFrame.union, (stacked(event, table) for event, table in self.tables.items()))
 
-    def append(self, rows: DataFrame, cursor: Cursor | None = None, *also: Write) -> None:
-        """Commit the output of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine."""
-        self.warehouse.commit([_FanOut(self, rows), *also], cursor)
+    def is_empty(self) -> bool:
+        """Whether no event was ever stored."""
+        return not any(map(self.warehouse.was_written, self.tables.values()))
 
+    def append(self, rows: DataFrame, cursor: Cursor | None = None, *also: Write, new_blocks: bool = False) -> None:
+        """Commit distinct rows of `try_decode`, given a `sign`: events to their tables, rejects to the quarantine.
 
-def _families(events: Sequence[Entry]) -> list[list[Entry]]:
-    """Group events so that within a group, columns of one name have one type. Mostly there is a single group."""
-    families: list[tuple[dict[str, str], list[Entry]]] = []
-    for event in events:
-        own = event.column_types
-        fitting = (family for family in families if family[0] | own == own | family[0])
+        Unless the rows are known to be of `new_blocks`, rejects that the quarantine already has are left out.
+        """
+        may_repeat = not new_blocks and self.warehouse.was_written(QUARANTINE)
+        self.warehouse.commit([_FanOut(self, rows, may_repeat), *also], cursor)
+
+
+class _Target(NamedTuple):
+    """A table, the `key` of the stacked rows that go to it, and SQL for its columns beyond the envelope."""
+
+    table: Table
+    key: str
+    values: Mapping[str, str]
+
+
+_REJECTS = _Target(QUARANTINE, "rejects", {name: name for name in QUARANTINE.columns if name not in ENVELOPE})
+
+
+def _event_target(event: Entry, table: Table) -> _Target:
+    columns = enumerate(event.columns.items())
+    values = {name: param.stored_type.from_text(f"params[{place}]") for place, (name, param) in columns}
+    return _Target(table, str(event.entry_id), values | {"sign": "tinyint(sign)"})
+
+
+def _families(targets: Sequence[_Target]) -> list[list[_Target]]:
+    """Group tables so that within a group, columns of one name have one type. Mostly there is a single group."""
+    families: list[list[_Target]] = [[]]
+    for target in targets:
+        own = target.table.columns
+        fitting = (some for some in families if all(own | one.table.columns == one.table.columns | own for one in some))
         if (family := next(fitting, None)) is None:
-            families.append(family := ({}, []))
-        family[0].update(own)
-        family[1].append(event)
-    return [members for _, members in families]
+            families.append(family := [])
+        family.append(target)
+    return families
+
+
+def _typed(keyed: DataFrame, targets: Sequence[_Target]) -> DataFrame:
+    """Rows with the columns of all the tables. Those of other tables are null, and its own schema leaves them out."""
+    keys: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
+    for target in targets:
+        for column, value in target.values.items():
+            keys[column][value].append(target.key)
+
+    def choice(column: str) -> str:
+        branches = (f"WHEN {is_one_of('_table', tables)} THEN {value}" for value, tables in keys[column].items())
+        return f"CASE {' '.join(branches)} END AS `{column}`"
+
+    return keyed.selectExpr(*ENVELOPE, *map(choice, keys), "_table", "month")
 
 
 @dataclass(frozen=True)
@@ -87,45 +127,30 @@ class _FanOut:
 
     store: EventStore
     rows: DataFrame
+    may_repeat_rejects: bool
 
     def save(self, folder: Folder, name: str) -> list[Part]:
-        """Shuffle, sort and write every event once, into a folder per table, and then deal with the rejects."""
-        parts, rejects = [], []
-        for number, events in enumerate(_families(self.store.events)):
-            typed, target = self._typed(events), f"{name}/{number}"
-            arranged = by_block_span(typed, "_table").drop("_span").sortWithinPartitions("_table", "month", *POSITION)
-            arranged.write.parquet(folder.path(target), partitionBy=["_table", "month"], compression="zstd")
-            parts += [Part(self.store.tables[event], f"{target}/_table={event.entry_id}") for event in events]
-            if folder.exists(set_aside := f"{target}/_table={QUARANTINE.name}"):
-                reader = self.rows.sparkSession.read.schema(typed.select(*ENVELOPE, "_fault").schema)
-                rejects.append(reader.parquet(folder.path(set_aside)).select(*ENVELOPE, "_fault.*"))
-        if rejects:
-            parts += self._quarantine(reduce(DataFrame.union, rejects)).save(folder, f"{name}/{QUARANTINE.name}")
-        return [part for part in parts if folder.exists(part.folder)]
-
-    def _typed(self, events: Sequence[Entry]) -> DataFrame:
-        """The events' rows with all their typed columns. A table's schema leaves out the others, which are null."""
-        sources: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-        for event in events:
-            for place, (column, param) in enumerate(event.columns.items()):
-                sources[column][param.stored_type.from_text(f"params[{place}]")].append(str(event.entry_id))
-
-        def choice(values: dict[str, list[str]]) -> str:
-            return " ".join(f"WHEN entry_id IN ({', '.join(ids)}) THEN {value}" for value, ids in values.items())
-
-        others = [event.entry_id for event in self.store.events if event not in events]
-        typed = self.rows.where(~F.col("entry_id").isin(others)).selectExpr(
-            *ENVELOPE,
-            *(f"CASE {choice(values)} END AS `{column}`" for column, values in sources.items()),
-            "tinyint(sign) AS sign",
-            "IF(reason IS NULL, NULL, struct(event_name, reason, topics, data)) AS _fault",
-            f"IF(reason IS NULL, string(entry_id), '{QUARANTINE.name}') AS _table",
-        )
-        return typed.withColumn("month", utc_month("block_time"))
-
-    def _quarantine(self, rejected: DataFrame) -> Write:
-        """Report rejects and add those that the quarantine lacks. A replayed block brings the same ones again."""
-        logs.report_rejects(rejected)
+        """Shuffle, sort and write every row once, into a folder per table."""
+        key = F.expr(f"IF(reason IS NULL, string(entry_id), '{_REJECTS.key}')")
+        keyed, parts = self.rows.withColumns({"_table": key, "month": utc_month("block_time")}), []
+        families = _families([_REJECTS, *starmap(_event_target, self.store.tables.items())])
+        for number, targets in enumerate(families):
+            own = keyed.where(is_one_of("_table", [target.key for target in targets])) if len(families) > 1 else keyed
+            clustered = by_block_span(_typed(own, targets), "_table").drop("_span")
+            writer = clustered.sortWithinPartitions("_table", "month", *POSITION).write
+            writer.parquet(folder.path(f"{name}/{number}"), partitionBy=["_table", "month"], compression="zstd")
+            parts += [Part(target.table, f"{name}/{number}/_table={target.key}") for target in targets]
+        rejects, *events = parts
+        return [part for part in events if folder.exists(part.folder)] + self._new_rejects(rejects, folder, name)
+
+    def _new_rejects(self, rejects: Part, folder: Folder, name: str) -> list[Part]:
+        """Report the rejects, and drop those that a replayed block has brought again."""
+        if not folder.exists(rejects.folder):
+            return []
         warehouse = self.store.warehouse
-        known = warehouse.stored(QUARANTINE, covering(rejected) if warehouse.was_written(QUARANTINE) else [])
-        return Write(QUARANTINE, rejected.subtract(known.select(*rejected.columns)))
+        rejected = warehouse.spark.read.schema(ddl(QUARANTINE.stored_columns)).parquet(folder.path(rejects.folder))
+        logs.report_rejects(rejected)
+        if not self.may_repeat_rejects:
+            return [rejects]
+        lacking = rejected.subtract(warehouse.stored(QUARANTINE, covering(rejected)))
+        return Write(QUARANTINE, lacking).save(folder, f"{name}/{QUARANTINE.name}")

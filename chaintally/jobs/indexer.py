@@ -99,6 +99,7 @@ class Indexer:
                 Cursor(self.stream_id, network=self.network, **unseen["last"].asDict()),
                 Write(delivery_log(self.stream_id), headers.where("NOT seen").withColumn("sign", F.lit(1))),
                 *claim,
+                new_blocks=self._extends_chain(unseen["lowest"]),
             )
         self._owns_scope = True
         log.info("%s on %s reached block %d", self.stream_id, self.network, unseen["last"].block_number)
@@ -123,10 +124,10 @@ class Indexer:
         )
 
     def _extends_chain(self, lowest: int) -> bool:
-        """Whether nothing can be stored at that height or above, so that no event table needs to be read."""
+        """Whether nothing can be stored at that height or above, so that no table needs to be read."""
         warehouse = self.store.warehouse
         if self.position is None:
-            return not any(map(warehouse.was_written, self.store.tables.values()))
+            return not warehouse.commit_seq
         return all(not cursor.adopted and cursor.highest_block < lowest for cursor in warehouse.cursors())
 
     def _changes(self, feed: DataFrame, headers: DataFrame, first: int, lowest: int) -> DataFrame:

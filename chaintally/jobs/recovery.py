@@ -26,7 +26,7 @@ from chaintally.sources.warehouse import Cursor, Warehouse, Write
 
 def adopt(store: EventStore, data: Dataset, stream_id: str = DEFAULT_STREAM) -> None:
     """Copy a dataset's signed token events and the stream's cursor into an empty store."""
-    if any(map(store.warehouse.was_written, store.tables.values())):
+    if not store.is_empty():
         raise ValueError("tables can only be adopted into a store that has no events yet")
     copies = [Write(table, data.signed(event.name)) for event, table in store.tables.items()]
     cursor = data.cursor(stream_id)

@@ -18,11 +18,6 @@ def average_active_balance(transfers: DataFrame) -> DataFrame:
         .groupBy("contract", "day")
         .agg(F.count("*").alias("active_accounts"), amounts.total("balance").alias("balance_sum"))
     )
-    return finish_active_balance(states)
-
-
-def finish_active_balance(states: DataFrame) -> DataFrame:
-    """Turn the mergeable pair of `active_accounts` and `balance_sum` into the average."""
     average = F.try_divide(F.col("balance_sum").cast("double"), F.col("active_accounts"))
     return amounts.as_text(states).withColumn("avg_active_wallet_balance", average)
 

@@ -41,7 +41,8 @@ def events_by_block(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_watched_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched contracts' logs that carry a token event's topic, named but not yet decoded."""
     data = Dataset(spark, data_dir)
-    return logs.route(data.watched_logs(), data.token_events).select(*ENVELOPE, "event_name").distinct()
+    watched = data.logs(data.token_events, data.watched)
+    return logs.route(watched, data.token_events).select(*ENVELOPE, "event_name").distinct()
 
 
 def serve_block_request(spark: SparkSession, data_dir: str, start: int = 0) -> DataFrame:
@@ -53,7 +54,7 @@ def serve_block_request(spark: SparkSession, data_dir: str, start: int = 0) -> D
 
 def _decode_watched(spark: SparkSession, data_dir: str, event_name: str) -> DataFrame:
     data = Dataset(spark, data_dir)
-    return logs.decode_event(data.watched_logs(), data.token_entry(event_name)).distinct()
+    return data.decoded(event_name, data.watched)
 
 
 def decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:

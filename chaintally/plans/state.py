@@ -51,7 +51,8 @@ def allowances(spark: SparkSession, data_dir: str) -> DataFrame:
 def allowance_after_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every grant and `transferFrom` spend in the raw logs, with the allowance that remains after it."""
     data = Dataset(spark, data_dir)
-    granted, moved = (logs.decode_event(data.logs(), data.token_entry(name)) for name in ("Approval", "Transfer"))
+    events = map(data.token_entry, ("Approval", "Transfer"))
+    granted, moved = (logs.decode_event(data.logs([event]), event) for event in events)
     functions = [function for function in by_hash(data.catalog.functions()).values() if function.name == "transferFrom"]
     return spending.replay_allowances(granted, spending.find_spends(moved, data.table("raw_transactions"), functions))
 

@@ -1,11 +1,13 @@
 """A folder of input tables, each a Parquet file or folder called `<name>.parquet`.
 
 The folder may also be a warehouse that the indexer writes to. Stored events and cursors then come
-from the warehouse, so reports run directly on the indexer's output.
+from the warehouse, so reports run directly on the indexer's output. If it holds a `LogArchive` called
+`log_archive`, logs are read from there, with their filters applied at the source.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,15 @@ from chaintally.operators.contracts import ContractSet, only_contracts
 from chaintally.schemas import ENVELOPE, INPUT_SCHEMAS
 from chaintally.session import scratch_table
 from chaintally.sources import settings
+from chaintally.sources.files import Folder
+from chaintally.sources.log_archive import LogArchive
 from chaintally.sources.tables import DEFAULT_PREFIX, Table, event_table
 from chaintally.sources.warehouse import Cursor, Warehouse
 
 # Transfers have a table of their own. The six other token events share one, in which `event_name`
 # tells which parameter columns a row uses.
 STORED_TABLES = ("evt_transfer", "evt_other")
+ARCHIVE_FOLDER = "log_archive"
 
 
 def stack_stored(transfers: DataFrame, others: DataFrame) -> DataFrame:
@@ -95,27 +100,31 @@ class Dataset:
         """The last cursor that a stream saved."""
         return settings.cursor_from_table(self.cursor_history(), stream_id)
 
-    def logs(self) -> DataFrame:
-        """The exported logs, repeats included."""
-        return logs.with_envelope(self.table("raw_logs"))
+    def logs(self, events: Sequence[Entry] | None = None, contracts: ContractSet | None = None) -> DataFrame:
+        """The exported logs of some contracts, repeats included. Those of other `events` may be left out."""
+        if (folder := Folder(self.spark, self.folder)).exists(ARCHIVE_FOLDER):
+            topics = None if events is None else {event.sig_hash for event in events}
+            return logs.with_envelope(LogArchive(self.spark, folder.path(ARCHIVE_FOLDER)).logs(contracts, topics))
+        return only_contracts(logs.with_envelope(self.table("raw_logs")), contracts)
 
-    def watched_logs(self) -> DataFrame:
-        """The exported logs of the watched contracts, repeats included."""
-        return only_contracts(self.logs(), self.watched)
+    def decoded(self, event_name: str, contracts: ContractSet | None = None) -> DataFrame:
+        """One token event, decoded from the exported logs, each log once."""
+        event = self.token_entry(event_name)
+        return logs.decode_event(self.logs([event], contracts), event).distinct()
 
-    def decoded(self, event_name: str, export: str = "raw_logs") -> DataFrame:
-        """One token event of all contracts, decoded from an export of logs, each log once."""
-        return logs.decode_event(logs.with_envelope(self.table(export)), self.token_entry(event_name)).distinct()
+    def _airdrop_events(self, event_name: str) -> DataFrame:
+        exported = logs.with_envelope(self.table("airdrop_logs"))
+        return logs.decode_event(exported, self.token_entry(event_name)).distinct()
 
     @cached_property
     def airdrop_roots(self) -> DataFrame:
         """The roots set in the airdrop export, decoded once into a table."""
-        return scratch_table(self.decoded("MerkleRootChanged", "airdrop_logs"))
+        return scratch_table(self._airdrop_events("MerkleRootChanged"))
 
     def verified_claims(self) -> DataFrame:
         """The claims of the airdrop export, each judged by the proof in its transaction."""
         claim_calls = wrapped_calls.calls_of(self.table("airdrop_transactions"), self.token_entry("claimTokens"))
-        return claim_proofs.verify_claims(self.decoded("Claim", "airdrop_logs"), self.airdrop_roots, claim_calls)
+        return claim_proofs.verify_claims(self._airdrop_events("Claim"), self.airdrop_roots, claim_calls)
 
     def signed(self, event_name: str) -> DataFrame:
         """The stored rows of one token event, typed."""

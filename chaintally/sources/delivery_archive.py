@@ -178,6 +178,8 @@ class DeliveryArchive:
 
         Run it with a new Spark checkpoint, so that `after` alone says where it starts.
         """
+        # Spark refuses the name if another session has it and happens to be this thread's active one.
+        self.spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(self.spark._jsparkSession)
         self.spark.dataSource.register(DeliverySource)
         options = {"root": self.folder.uri, "after": after, "chunks_per_batch": chunks_per_batch}
         given = {name: value for name, value in options.items() if value is not None}

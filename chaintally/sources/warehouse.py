@@ -19,6 +19,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.functions.sqltext import ddl
 from chaintally.operators.ranges import Range, covering, within
 from chaintally.schemas import INPUT_SCHEMAS
 from chaintally.session import concurrently, measured
@@ -169,7 +170,7 @@ class Warehouse:
     def stored(self, table: Table, blocks: Sequence[Range] | None = None) -> DataFrame:
         """The rows as they were written, or only those in some block ranges."""
         if blocks is None:
-            return self._since(table, self.replaced_at(table)).select(*table.stored_columns)
+            return _as_stored(self._since(table, self.replaced_at(table)), table)
         return self.stored(table).where(within(blocks)) if blocks else _no_rows(self.spark, table.stored_columns)
 
     def current(self, table: Table) -> DataFrame:
@@ -194,7 +195,7 @@ class Warehouse:
             rows = rows.join(rewrites, COMMIT_COLUMN, "anti")
         if stream_id is not None:
             rows = rows.join(self.commits().where(F.col("stream_id") == stream_id), COMMIT_COLUMN, "semi")
-        return rows.select(*table.stored_columns)
+        return _as_stored(rows, table)
 
     def commit(self, outputs: Sequence[Output], cursor: Cursor | None = None, replacing: Sequence[Table] = ()) -> None:
         """Run the writes side by side, then publish them and the cursor at once. On failure publish nothing.
@@ -246,9 +247,8 @@ class Warehouse:
         columns, commit_seq = table.stored_columns | {COMMIT_COLUMN: "bigint"}, F.col(COMMIT_COLUMN)
         if not self.was_written(table):
             return _no_rows(self.spark, columns)
-        reader = self.spark.read.schema(", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items()))
         finished = commit_seq.between(first_commit, self.commit_seq) & ~commit_seq.isin(*self._status.abandoned)
-        return reader.parquet(self.folder.path(table.name)).where(finished)
+        return self.spark.read.schema(ddl(columns)).parquet(self.folder.path(table.name)).where(finished)
 
     def _last_status(self, among: Column) -> Status:
         row = self.folder.exists(STATUS_TABLE) and self.commits().where(among).orderBy(F.desc("commit_seq")).first()
@@ -277,6 +277,10 @@ class Warehouse:
                 owner.offer(name, read)
 
 
+def _as_stored(rows: DataFrame, table: Table) -> DataFrame:
+    return rows.selectExpr(*(f"`{name}`" for name in table.stored_columns))
+
+
 def _no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     nulls = [f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
     return spark.range(0).selectExpr(*nulls).limit(0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import amounts, times
 from chaintally.jobs.balance_table import BalanceTable
-from chaintally.operators import activity, ledger
+from chaintally.operators import ledger
 from chaintally.operators.governance import DELEGATE
 from chaintally.operators.ledger import HOLDING
 from chaintally.sources.tables import DEFAULT_BUCKETS, Table, TotalsTable
@@ -77,7 +77,8 @@ class ActiveBalanceView(LiveEventView):
             buckets=buckets,
         )
         states = {"active_accounts": "bigint", "balance_sum": amounts.TYPE}
-        self.states = TotalsTable(name, token_day | states, keys=tuple(token_day))
+        mean = {"avg_active_wallet_balance": f"try_divide({amounts.double_sql('balance_sum')}, active_accounts)"}
+        self.states = TotalsTable(name, token_day | states, keys=tuple(token_day), derived=mean)
         super().__init__(warehouse, name, self.account_days, self.states)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
@@ -106,7 +107,7 @@ class ActiveBalanceView(LiveEventView):
         return [Write(self.account_days, new_days), Write(self.states, difference)]
 
     def read(self) -> DataFrame:
-        return activity.finish_active_balance(self.warehouse.current(self.states))
+        return amounts.as_text(self.warehouse.current(self.states))
 
 
 class VotesView(LiveEventView):

@@ -46,7 +46,8 @@ def test_a_batch_over_many_blocks_is_written_in_sorted_files(splitting, tmp_path
     heights = [*range(0, 40_000, 1000), 20_000]
     indexer.apply(frame(splitting, "block_feed", [paying(n, height, n) for n, height in enumerate(heights)]))
     assert live_values(indexer) == [*range(20), 40]
-    for path in tmp_path.rglob("*.parquet"):
+    assert (paths := list(tmp_path.rglob("month=*/*.parquet")))
+    for path in paths:
         blocks = pq.ParquetFile(path).read()["block_number"].to_pylist()
         assert blocks == sorted(blocks)
 

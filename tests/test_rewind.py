@@ -125,6 +125,10 @@ def test_json_and_parquet_chunks_give_the_deliveries_after_any_id(spark, awkward
     assert batches == [rows_of(feed.where(half)) for half in halves]
 
 
+def test_any_number_of_sessions_can_use_the_source(spark, inbox):
+    assert all(DeliveryArchive(session, str(inbox)).stream().isStreaming for session in (spark.newSession(), spark))
+
+
 def test_a_chunk_with_deliveries_outside_its_name_stops_the_stream(spark, warehouse, inbox):
     (inbox / "start_0").mkdir()
     deliver(inbox / "0_2.json", paying(3, 10, 1))
