@@ -114,7 +114,8 @@ def judge_repetition(
     Counts: `n_words`; `word_chars`, their code points; `n_symbols`, the characters of `#*$%&|<>`;
     `n_lines` with a word; `n_dup_lines` that equal an earlier line; and `n_repeat_words`, the words
     inside any 3-gram that occurs twice. A coverage is the share of `word_chars` inside duplicate
-    lines, inside the repeated n-gram that takes up the most, or inside any repeated n-gram.
+    lines or inside any repeated n-gram. A top coverage takes the repeated n-gram whose characters times
+    its occurrences, also overlapping ones, are the most, and is at most 1.
 
     `base_failed` marks texts under `min_words` or with over `max_repeat_percent` repeat words. The
     others are `kept` unless a share exceeds its entry in `limits`; one exactly at its limit passes.

@@ -2,16 +2,17 @@
 
 import hashlib
 import re
-from itertools import pairwise
+from itertools import count, pairwise
 
 from chaintally.llm.edit_lattice import Costs, Shape
 
 NEW_ROLES = ("user", "assistant")
 
 
-def every_repair(rows, costs, place=0, initials="", cost=0, audit="", turns=()):
-    """The (cost, audit, turns) of every repair that costs no more than deleting all rows."""
-    if cost > costs.delete * len(rows) or not re.fullmatch("s?(ua)*u?", initials):
+def every_repair(rows, costs, budget, place=0, initials="", cost=0, audit="", turns=()):
+    """The (cost, audit, turns) of every repair within a budget."""
+    unavoidable = (costs.delete if row.must_go else min(costs.delete, costs.truncated * row.truncated) for row in rows)
+    if cost + sum(list(unavoidable)[place:]) > budget or not re.fullmatch("s?(ua)*u?", initials):
         return
     if place == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
         yield cost, audit, turns
@@ -24,7 +25,13 @@ def every_repair(rows, costs, place=0, initials="", cost=0, audit="", turns=()):
             steps += [("R", 1, role[0], costs.rerole + extra, [(place, role)]) for role in NEW_ROLES]
     for edit, used, initial, price, made in steps:
         so_far = (place + used, initials + initial, cost + price, audit + edit, (*turns, *made))
-        yield from every_repair(rows, costs, *so_far)
+        yield from every_repair(rows, costs, budget, *so_far)
+
+
+def least_repair(rows, costs=Costs()):
+    """The least of all repairs within the smallest budget that allows any."""
+    found = next(repairs for budget in count() if (repairs := list(every_repair(rows, costs, budget))))
+    return min(found, key=lambda repair: repair[:2])
 
 
 def plain_report(rows):
@@ -36,7 +43,7 @@ def plain_report(rows):
         tests = {"blank": not ending, "duplicate": (role, text) in said[:place], "truncated": ending not in ".!?"}
         faults.append(next((fault for fault, applies in tests.items() if applies), None))
         shapes.append(Shape(role[:1], faults[-1] in ("blank", "duplicate"), faults[-1] == "truncated"))
-    cost, audit, turns = min(every_repair(shapes, Costs()), key=lambda repair: repair[:2])
+    cost, audit, turns = least_repair(shapes)
     lines = [f"{role}:" if place is None else f"{role or said[place][0]}:{said[place][1]}" for place, role in turns]
     numbers = {turn for turn, _, _ in rows} - {None}
     return (

@@ -12,7 +12,7 @@ from chaintally.llm.conversation_repair import repair_conversations
 from chaintally.llm.edit_lattice import Costs, Shape, cheapest_repair
 from tests.chain import frame
 from tests.llm.corpus import with_clashes
-from tests.llm.repairs import every_repair, plain_report
+from tests.llm.repairs import least_repair, plain_report
 
 SCHEMA = "conv_id long, turn long, role string, text string"
 SHAPES = [Shape(initial, False, cut) for initial in "suax" for cut in (False, True)] + [Shape("u", True, False)]
@@ -34,8 +34,8 @@ def test_repairs_worked_out_by_hand(initials, cost, audit):
 def test_the_search_finds_the_least_of_all_repairs(costs):
     draw = random.Random(0)
     short = [rows for length in (1, 2, 3) for rows in itertools.product(SHAPES, repeat=length)]
-    for rows in short + [draw.choices(SHAPES, k=draw.randint(4, 5)) for _ in range(60)]:
-        assert cheapest_repair(rows, costs)[:2] == min(every_repair(rows, costs))[:2], rows
+    for rows in short + [draw.choices(SHAPES, k=draw.randint(4, 7)) for _ in range(60)]:
+        assert cheapest_repair(rows, costs)[:2] == least_repair(rows, costs)[:2], rows
 
 
 def test_a_very_long_conversation_full_of_ties_is_repaired():
