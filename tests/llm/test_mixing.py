@@ -118,9 +118,10 @@ def test_odd_and_repeated_rows_have_defined_results(scattered):
     given_rows += [(10, "two words", None), (10, "two words", None), (None, "no id", "a"), (11, " ", "wordless")]
     documents, mixture = with_clashes(frame(scattered, SCHEMA, given_rows)), Mixture((1,))
     plan = Counter((row.doc_id, row.copies) for row in plan_mix(documents, mixture).collect())
-    assert plan == Counter([*enumerate([0, 0, 0, 1, 1, 1, 1]), (10, 3), (10, 3), (None, 3), (11, 0)])
-    mixed = mix_sources(documents, mixture).collect()
-    assert Counter(row.doc_id for row in mixed) == {3: 1, 4: 1, 5: 1, 6: 1, 10: 6, None: 3}
+    # Source "b" is due 49,993 words. Its long text alone has 50,000, so the short ones stay out.
+    assert plan == Counter([*enumerate([0, 0, 0, 0, 0, 0, 1]), (10, 3), (10, 3), (None, 3), (11, 0)])
+    mixed = mix_sources(documents, Mixture((1,), share=3)).collect()
+    assert Counter(row.doc_id for row in mixed) == {3: 3, 4: 3, 5: 3, 6: 3, 10: 6, None: 3}
     assert all(map(clashes_survive, mixed))
 
 
