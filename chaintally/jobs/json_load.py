@@ -12,7 +12,9 @@ from chaintally.sources.tables import SignedTable, Table
 from chaintally.sources.warehouse import Warehouse, Write
 
 LOADED = SignedTable(
-    "loaded_transfer", {"line_id": "bigint", **TOKEN_EVENTS["Transfer"].column_types, "sign": "tinyint"}
+    "loaded_transfer",
+    {"line_id": "bigint", **TOKEN_EVENTS["Transfer"].column_types, "sign": "tinyint"},
+    amount_columns=TOKEN_EVENTS["Transfer"].integer_columns,
 )
 REJECTED = Table("rejected_line", {"line_id": "bigint", "payload": "string", "reason": "string"})
 
