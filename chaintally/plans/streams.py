@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.times import utc_day
 from chaintally.operators.changelog import POSITION
+from chaintally.operators.governance import DELEGATE
 from chaintally.plans.defaults import REPLAY_BATCHES, new_warehouse
 from chaintally.sources.dataset import Dataset
 from chaintally.sources.views import exact_sql
@@ -15,9 +16,10 @@ from chaintally.streaming.alerts import ApprovalAlerts, approvals_and_senders
 from chaintally.streaming.confirmed import ConfirmedEvents
 from chaintally.streaming.job import StreamJob
 from chaintally.streaming.join_views import DelegatedBalancesView
-from chaintally.streaming.live_views import ActiveBalanceView, VotesView
+from chaintally.streaming.live_views import daily_changes
 from chaintally.streaming.replay import replay_blocks, replay_rows
 from chaintally.streaming.stateful import LiveChanges, StatefulBalances, StatefulView
+from chaintally.streaming.stateful_history import StatefulActiveBalance, StatefulLatest
 
 
 def _replay(rows: DataFrame) -> DataFrame:
@@ -31,10 +33,9 @@ def _run(job: StreamJob, stream: DataFrame) -> DataFrame:
 
 def stream_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current balances up to date from signed transfer rows, with all state in Spark's stores."""
-    warehouse, transfers = new_warehouse(spark), _replay(Dataset(spark, data_dir).signed("Transfer"))
-    changes = LiveChanges(warehouse, "live_transfers", transfers.schema)
-    changes.start(transfers).awaitTermination()
-    return _run(StatefulBalances(warehouse), changes.stream())
+    view, transfers = StatefulBalances(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer"))
+    LiveChanges(view.warehouse, "live_transfers", transfers.schema).feed(view, transfers)
+    return view.read()
 
 
 def stream_sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +56,17 @@ def stream_delegated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_active_balance_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily average balance of active wallets up to date from signed transfer rows."""
-    return _run(ActiveBalanceView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer")))
+    view, transfers = StatefulActiveBalance(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("Transfer"))
+    LiveChanges(view.warehouse, "daily_changes", transfers.schema, daily_changes).feed(view, transfers)
+    return view.read()
 
 
 def stream_current_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each delegate's voting power up to date, going back to the earlier value on a retraction."""
-    return _run(VotesView(new_warehouse(spark)), _replay(Dataset(spark, data_dir).signed("DelegateVotesChanged")))
+    view = StatefulLatest(new_warehouse(spark), "votes", "DelegateVotesChanged", DELEGATE)
+    vote_changes = _replay(Dataset(spark, data_dir).signed("DelegateVotesChanged"))
+    LiveChanges(view.warehouse, "live_vote_changes", vote_changes.schema).feed(view, vote_changes)
+    return view.read().selectExpr(*DELEGATE, "new_balance AS votes", "block_number")
 
 
 def stream_materialized_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,8 +78,18 @@ class LatestEvents:
             older = lookup(self.warehouse.stored_near(self.history, ended), ended.distinct(), self.keys, "inner")
             contenders = contenders.unionByName(older, allowMissingColumns=True)
         events = contenders.groupBy(*self.latest.columns).agg(F.expr("coalesce(min(sign), sum(net)) AS sign"))
-        last_live = F.max(F.when(F.col("sign") > 0, F.struct(*changelog.chain_order(events, self.keys))))
-        found = events.groupBy(*self.keys).agg(last_live.alias("event"))
-        upserts = hold(found.selectExpr(*self.keys, "event.*", "event IS NULL AS deleted"))
+        upserts = hold(self._last_live(events))
         writes = [Write(self.latest, upserts), Write(self.history, changes.withColumnRenamed("sign", "net"))]
         return Update(before, upserts.where("NOT deleted"), writes)
+
+    def from_history(self, keys: DataFrame, nets: DataFrame) -> DataFrame:
+        """The upserts of some keys, worked out from their stored history and the `nets` that are about to join it."""
+        known = self.warehouse.stored_near(self.history, keys).unionByName(nets)
+        events = known.groupBy(*self.latest.columns).agg(F.sum("net").alias("sign"))
+        return self._last_live(events).join(keys, list(self.keys), "semi")
+
+    def _last_live(self, events: DataFrame) -> DataFrame:
+        """Each key's latest event with a positive `sign`. A key that has none is `deleted`."""
+        last_live = F.max(F.when(F.col("sign") > 0, F.struct(*changelog.chain_order(events, self.keys))))
+        found = events.groupBy(*self.keys).agg(last_live.alias("event"))
+        return found.selectExpr(*self.keys, "event.*", "event IS NULL AS deleted")

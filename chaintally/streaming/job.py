@@ -2,7 +2,7 @@
 
 A cancel or a repeat may arrive at any age, so no watermark could ever expire these jobs' state. Most keep
 it in warehouse tables, of which a batch reads the blocks or keys it touches, and can thus also be fed by the
-indexer. Those in `stateful` leave it to Spark's state stores.
+indexer. Those in `stateful` and `stateful_history` leave it to Spark's state stores.
 """
 
 from __future__ import annotations

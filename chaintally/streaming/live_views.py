@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions import amounts, times
-from chaintally.jobs.balance_table import BalanceTable
 from chaintally.operators import ledger
 from chaintally.operators.governance import DELEGATE
 from chaintally.operators.ledger import HOLDING
@@ -17,6 +16,8 @@ from chaintally.sources.warehouse import Warehouse, Write
 from chaintally.streaming.event_state import LatestEvents, Liveness
 from chaintally.streaming.job import Hold, StreamJob
 
+_TOKEN_DAY = {"contract": "string", "day": "date"}
+
 
 class LiveEventView(StreamJob):
     """A view of one kind of event, which is told only when one comes to life or ends.
@@ -41,20 +42,37 @@ class LiveEventView(StreamJob):
 
 
 class BalancesView(LiveEventView):
-    """Every account's current balance, unless it is 0."""
+    """Every account's current balance, unless it is 0. A batch appends its net changes and reads no balance."""
 
     event_names = ("Transfer",)
     amount_columns = ("balance",)
 
-    def __init__(self, warehouse: Warehouse, name: str = "balances", buckets: int = DEFAULT_BUCKETS):
-        self.balances = BalanceTable(warehouse, name, buckets)
-        super().__init__(warehouse, name, self.balances.table)
+    def __init__(self, warehouse: Warehouse, name: str = "balances"):
+        self.balances = TotalsTable(name, dict.fromkeys(HOLDING, "string") | {"balance": amounts.TYPE}, HOLDING)
+        super().__init__(warehouse, name, self.balances)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
-        return [self.balances.upserts(ledger.signed_legs(changes))]
+        legs = ledger.signed_legs(changes).withColumnRenamed("change", "balance")
+        return [Write(self.balances, self.balances.condense(legs))]
 
     def read(self) -> DataFrame:
-        return self.balances.read()
+        return amounts.as_text(self.warehouse.current(self.balances))
+
+
+def daily_changes(signed_transfers: DataFrame) -> DataFrame:
+    """For each account and day, the signed number of its `legs` and the `change` of its balance."""
+    return (
+        ledger.signed_legs(signed_transfers)
+        .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
+        .agg(F.sum("sign").alias("legs"), amounts.total("change").alias("change"))
+    )
+
+
+def active_balance_table(name: str) -> TotalsTable:
+    """Partial sums of each token's active accounts of a day, and of their balances. Readers also get the mean."""
+    columns = _TOKEN_DAY | {"active_accounts": "bigint", "balance_sum": amounts.TYPE}
+    mean = {"avg_active_wallet_balance": f"try_divide({amounts.double_sql('balance_sum')}, active_accounts)"}
+    return TotalsTable(name, columns, keys=tuple(_TOKEN_DAY), amount_columns=("balance_sum",), derived=mean)
 
 
 class ActiveBalanceView(LiveEventView):
@@ -68,25 +86,18 @@ class ActiveBalanceView(LiveEventView):
     amount_columns = ("balance_sum",)
 
     def __init__(self, warehouse: Warehouse, name: str = "active_balance", buckets: int = DEFAULT_BUCKETS):
-        token_day = {"contract": "string", "day": "date"}
         self.account_days = TotalsTable(
             f"{name}_account_days",
-            token_day | {"account": "string", "legs": "bigint", "change": amounts.TYPE},
+            _TOKEN_DAY | {"account": "string", "legs": "bigint", "change": amounts.TYPE},
             keys=(*HOLDING, "day"),
             bucket_keys=HOLDING,
             buckets=buckets,
         )
-        states = {"active_accounts": "bigint", "balance_sum": amounts.TYPE}
-        mean = {"avg_active_wallet_balance": f"try_divide({amounts.double_sql('balance_sum')}, active_accounts)"}
-        self.states = TotalsTable(name, token_day | states, keys=tuple(token_day), derived=mean)
+        self.states = active_balance_table(name)
         super().__init__(warehouse, name, self.account_days, self.states)
 
     def updates(self, changes: DataFrame, hold: Hold) -> list[Write]:
-        new_days = hold(
-            ledger.signed_legs(changes)
-            .groupBy(*HOLDING, times.utc_day("block_time").alias("day"))
-            .agg(F.sum("sign").alias("legs"), amounts.total("change").alias("change"))
-        )
+        new_days = hold(daily_changes(changes))
         old_days = self.warehouse.stored_for(self.account_days, new_days.select(*HOLDING))
         # Each touched account's days are evaluated twice: as they were, to take out, and as they are, to put in.
         weight = F.col("weight")

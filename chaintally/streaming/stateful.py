@@ -8,7 +8,7 @@ warehouse's checkpoint folder, and never expires, because a cancel may come at a
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,13 @@ from chaintally.functions import amounts
 from chaintally.jobs.balance_table import BalanceTable
 from chaintally.operators import changelog, ledger
 from chaintally.operators.ledger import HOLDING
-from chaintally.sources.tables import KeyedTable
+from chaintally.sources.tables import KeyedTable, Table
 from chaintally.sources.warehouse import Warehouse, Write
 from chaintally.streaming.aggregates import averages, signed_totals
 from chaintally.streaming.job import Hold, StreamJob, start_query
 
+_FOLLOWER_POLL = "200 milliseconds"
+
 
 def _drain(batch: DataFrame) -> None:
     """Compute a replayed batch although its output exists: only that saves the next version of the state."""
@@ -31,15 +33,15 @@ def _drain(batch: DataFrame) -> None:
 
 
 class StatefulJob(StreamJob):
-    """Upserts the rows of an aggregate that each batch changes, and deletes those whose sums are all 0."""
+    """Stores what a stateful step gives for each batch: by default as upserts, deleting rows whose sums are all 0."""
 
-    def __init__(self, warehouse: Warehouse, table: KeyedTable):
+    def __init__(self, warehouse: Warehouse, table: Table):
         self.table, self.amount_columns = table, table.amount_columns
         super().__init__(warehouse, table.name, [table])
 
     @abstractmethod
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        """The table's columns as an aggregate of all rows."""
+        """The stateful step, such as the table's columns as an aggregate of all rows."""
 
     def start(self, stream: DataFrame, poll: str | None = None) -> StreamingQuery:
         return super().start(self.aggregate(stream), poll)
@@ -88,11 +90,18 @@ class LiveChanges:
     """Turns signed rows into a stream with one row whenever an event comes to life (`sign` 1) or ends (-1).
 
     Views on that stream count a double insert once and ignore a stray cancel. It runs through files,
-    because one query cannot aggregate twice in update mode, and any number of views can read it.
+    because one query cannot aggregate twice in update mode, and any number of views can read it. Each row has
+    the `batch_id` that caused it. `summarise` may first reduce a batch's changes to what the views need.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: StructType):
-        self.warehouse, self.name, self.schema = warehouse, name, schema
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: StructType,
+        summarise: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    ):
+        self.warehouse, self.name, self.schema, self._summarise = warehouse, name, schema, summarise
         self._log = f"_changes/{name}"
         warehouse.folder.make(self._log)
 
@@ -104,9 +113,24 @@ class LiveChanges:
 
     def stream(self) -> DataFrame:
         """All changes, from the first on."""
-        reader = self.warehouse.spark.readStream.schema(self.schema).option("maxFileAge", "36500d")
+        spark = self.warehouse.spark
+        logged = self._logged(spark.createDataFrame([], self.schema), 0)
+        reader = spark.readStream.schema(logged.schema).option("maxFileAge", "36500d")
         return reader.parquet(self.warehouse.folder.path(self._log), recursiveFileLookup=True)
 
+    def feed(self, view: StreamJob, signed: DataFrame) -> None:
+        """Take in the signed rows that are there, while `view` follows batch by batch, until both have caught up."""
+        follower = view.start(self.stream(), poll=_FOLLOWER_POLL)
+        try:
+            self.start(signed).awaitTermination()
+            follower.processAllAvailable()
+        finally:
+            follower.stop()
+
+    def _logged(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        typed = changes.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        return self._summarise(typed).withColumn("batch_id", F.lit(batch_id).cast("long"))
+
     def _record(self, batch: DataFrame, batch_id: int) -> None:
         folder, entry = self.warehouse.folder, f"{self._log}/{batch_id}"
         if folder.exists(entry):
@@ -114,7 +138,6 @@ class LiveChanges:
             return
         change = F.expr("int(sum(net) > 0) - int(sum(net) - sum(sign) > 0) AS sign")
         changes = batch.groupBy(*changelog.event_columns(batch)).agg(change).where("sign != 0")
-        typed = changes.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         with folder.temporary() as work:
-            typed.write.parquet(folder.path(f"{work}/changes"), compression="zstd")
+            self._logged(changes, batch_id).write.parquet(folder.path(f"{work}/changes"), compression="zstd")
             folder.move(f"{work}/changes", entry)
