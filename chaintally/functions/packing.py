@@ -40,9 +40,13 @@ class Packed:
         """Whether no value, offset or length of these types reaches past the end."""
         return self._holds_all(types, "0", 0)
 
+    def values(self, types: Sequence[AbiType]) -> list[str]:
+        """Each value as a column of its type, valid where `holds` is true."""
+        return self._members(self._value, types, "0", 0)
+
     def read(self, types: Sequence[AbiType]) -> list[str]:
         """The text form of each value, valid where `holds` is true."""
-        return list(map(AbiType.to_text, types, self._members(self._value, types, "0", 0)))
+        return list(map(AbiType.to_text, types, self.values(types)))
 
     @property
     def _size(self) -> str:

@@ -1,4 +1,4 @@
-"""Calls that travel inside other calls, as with relayers, proxies and smart wallets."""
+"""Calls that travel inside other calls, as with relayers, proxies, batches and smart wallets."""
 
 from __future__ import annotations
 
@@ -10,32 +10,71 @@ from pyspark.sql import functions as F
 
 from chaintally.abi import SELECTOR_LENGTH, Entry, Param, types_of
 from chaintally.functions import words
+from chaintally.functions.abi_types import AbiType
+from chaintally.functions.names import snake_case
 from chaintally.functions.packing import Packed
-from chaintally.functions.sqltext import case_by, is_one_of
+from chaintally.functions.sqltext import case_by, is_one_of, let
 from chaintally.operators import calls
 from chaintally.operators.transactions import TRANSACTION
 from chaintally.scratch import Scratch
 
 _INPUT = Packed("input", SELECTOR_LENGTH)
+_ABSENT = AbiType("absent")
+# The types that a wrapper's target and payload may have.
+_SHAPES = {("address", "bytes"), ("address", "bytes[]"), ("address[]", "bytes[]")}
 
 
 @dataclass(frozen=True)
 class Wrapper:
-    """A function that calls the address in its parameter `target` with the bytes in its parameter `payload`."""
+    """A function that calls the address in its parameter `target` with the bytes in its parameter `payload`.
+
+    Either may be a field of a tuple, as in `calls.target`, and without a `target` the contract calls itself.
+    A *batch* has an array of payloads. It sends each to the target at the same place, or to the only one.
+    """
 
     function: Entry
-    target: str
+    target: str | None
     payload: str
 
     def __post_init__(self) -> None:
-        types = {param.name: param.type for param in self.function.params}
-        if (types.get(self.target), types.get(self.payload)) != ("address", "bytes"):
+        if (self._argument(self.target)[1], self._argument(self.payload)[1]) not in _SHAPES:
             raise ValueError(f"{self.function.name} has no address {self.target} and bytes {self.payload}")
 
-    def argument(self, name: str) -> str:
-        """SQL for one argument of a readable call, in text form."""
-        params = self.function.params
-        return _INPUT.read(types_of(params))[[param.name for param in params].index(name)]
+    @property
+    def is_batch(self) -> bool:
+        """Whether it can make several calls."""
+        return self._argument(self.payload)[1] == "bytes[]"
+
+    def calls_made(self) -> str:
+        """SQL for the array of `target` and `input` within a readable call.
+
+        It is null for a batch with unequal numbers of both, or whose payloads overlap so that they are longer than
+        the batch itself. A few kilobytes of such batches within each other could stand for billions of calls.
+        """
+        (target, target_type), (payload, _) = self._argument(self.target), self._argument(self.payload)
+        if not self.is_batch:
+            return f"array(named_struct('target', {target}, 'input', {payload}))"
+        targets = target if target_type == "address[]" else f"array_repeat({target}, size(_inputs))"
+        length = "aggregate(_inputs, 0L, (_length, _input) -> _length + octet_length(_input))"
+        sound = f"size(_targets) = size(_inputs) AND {length} < octet_length(input)"
+        made = "zip_with(_targets, _inputs, (_target, _input) -> named_struct('target', _target, 'input', _input))"
+        return let("_inputs", payload, let("_targets", targets, f"IF({sound}, {made}, NULL)"))
+
+    def _argument(self, name: str | None) -> tuple[str, str]:
+        """SQL for a parameter or field of a readable call, and the name of its type."""
+        if name is None:
+            return "element_at(path, -1)", "address"
+        (first, *fields), params = name.split("."), self.function.params
+        values = zip(params, _INPUT.values(types_of(params)), strict=True)
+        sql, abi_type = {param.name: (value, param.abi_type) for param, value in values}.get(first, ("NULL", _ABSENT))
+        brackets = ""
+        while abi_type.element or fields:
+            if abi_type.element:
+                abi_type, brackets = abi_type.element, brackets + "[]"
+            else:
+                field = snake_case(fields.pop(0))
+                sql, abi_type = f"{sql}.`{field}`", dict(abi_type.fields).get(field, _ABSENT)
+        return sql, abi_type.kind + brackets
 
 
 RELAY = Wrapper(
@@ -44,34 +83,53 @@ RELAY = Wrapper(
     payload="input",
 )
 
+# The common batches: of the Multicall3 contract, of smart wallets, and of contracts that call themselves.
+_CALL = (Param("target", "address"), Param("allowFailure", "bool"), Param("callData", "bytes"))
+_RESULT = (Param("success", "bool"), Param("returnData", "bytes"))
+_CALLS, _RESULTS = Param("calls", "tuple[]", components=_CALL), Param("results", "tuple[]", components=_RESULT)
+_TARGETS, _PAYLOADS = Param("targets", "address[]"), Param("data", "bytes[]")
+AGGREGATE = Wrapper(
+    Entry.declare(-1, "batch", "write", "aggregate3", [_CALLS], [_RESULTS]), "calls.target", "calls.callData"
+)
+EXECUTE_BATCH = Wrapper(Entry.declare(-1, "batch", "write", "executeBatch", [_TARGETS, _PAYLOADS]), "targets", "data")
+MULTICALL = Wrapper(Entry.declare(-1, "batch", "write", "multicall", [_PAYLOADS]), None, "data")
 
-def _inner_calls(outer: DataFrame, wrappers: Sequence[Wrapper]) -> DataFrame:
-    """All calls within the `outer` ones, by a recursive query. It ends because each is shorter than its wrapper."""
-    known = {wrapper.function.sig_hash: wrapper for wrapper in reversed(wrappers)}
-    readable = case_by(calls.SELECTOR, {key: _INPUT.holds(types_of(one.function.params)) for key, one in known.items()})
-    target = case_by(calls.SELECTOR, {key: one.argument(one.target) for key, one in known.items()})
-    payload = case_by(calls.SELECTOR, {key: one.argument(one.payload) for key, one in known.items()})
 
-    def unwrap(source: str) -> str:
-        return f"""
-            SELECT {", ".join(TRANSACTION)}, path || array({target}) AS path, {payload} AS input FROM {source}
-            WHERE IF({is_one_of(calls.SELECTOR, known)} AND {words.is_hex("input")}, {readable}, false)"""
+def _by_selector(wrappers: Sequence[Wrapper]) -> dict[str, Wrapper]:
+    return {wrapper.function.sig_hash: wrapper for wrapper in reversed(wrappers)}
+
 
-    query = f"WITH RECURSIVE found AS ({unwrap('{sent}')} UNION ALL {unwrap('found')}) SELECT * FROM found"
+def _inner_calls(outer: DataFrame, wrappers: Sequence[Wrapper]) -> DataFrame:
+    """All calls within the `outer` ones, by a recursive query. It ends because each level is shorter than the last."""
+    known = _by_selector(wrappers)
+    wraps = is_one_of(calls.SELECTOR, known)
+    readable = case_by(calls.SELECTOR, {key: _INPUT.holds(types_of(one.function.params)) for key, one in known.items()})
+    made = case_by(calls.SELECTOR, {key: one.calls_made() for key, one in known.items()})
+    # The decoder stands in one place: each further step with it would use up more of the analyser's iterations.
+    query = f"""
+        WITH RECURSIVE found AS (
+            SELECT * FROM {{sent}} WHERE {wraps}
+            UNION ALL
+            SELECT {", ".join(TRANSACTION)}, path || array(made.target), trace || array(place), made.input FROM found
+            LATERAL VIEW posexplode(IF({wraps} AND {words.is_hex("input")}, IF({readable}, {made}, NULL), NULL))
+                each_call AS place, made)
+        SELECT * FROM found WHERE size(trace) > 0"""
     return outer.sparkSession.sql(query, sent=outer)
 
 
 def unwrap_calls(transactions: DataFrame, wrappers: Sequence[Wrapper] = (RELAY,)) -> DataFrame:
-    """One row for each distinct transaction and each call inside it, with `depth`, `target`, `path` and `input`.
+    """One row for each distinct transaction and each call in it: `depth`, `target`, `path`, `trace` and `input`.
 
     `path` lists the lower-case targets from the transaction's own, which may be null, through the call's.
+    `trace` has the place, from 0, in each wrapper on the way, so it sorts the calls as they are executed.
     Only transactions that call a wrapper enter the recursion, and each level takes only what is still
     wrapped. There is no limit on depth or rows, but every level is one more Spark job.
     """
-    sent = transactions.selectExpr(*TRANSACTION, "array(lower(to_address)) AS path", "input").distinct()
+    top = ["CAST(array(lower(to_address)) AS array<string>) AS path", "CAST(array() AS array<int>) AS trace"]
+    sent = transactions.selectExpr(*TRANSACTION, *top, "input").distinct()
     with Scratch(transactions.sparkSession) as scratch:
         every_call = sent.union(scratch.result(_inner_calls(sent, wrappers))) if wrappers else sent
-    place = ["size(path) - 1 AS depth", "element_at(path, -1) AS target", "path"]
+    place = ["size(path) - 1 AS depth", "element_at(path, -1) AS target", "path", "trace"]
     return every_call.selectExpr(*TRANSACTION, *place, "input")
 
 
@@ -80,11 +138,16 @@ def decode_wrapped_calls(
 ) -> DataFrame:
     """`unwrap_calls`, with each call's `function_name`, `status` and `args` in place of its input.
 
-    `status` is `unknown`, `bad_hex`, `short_data` or `ok`, judged on the call's own input. Only a wrapper that
-    is `ok` holds a further call.
+    `status` is `unknown`, `bad_hex`, `short_data`, `bad_batch` (see `Wrapper.calls_made`; it has `args`) or `ok`,
+    judged on the call's own input. Only a wrapper that is `ok` holds further calls.
     """
     known = [*(wrapper.function for wrapper in wrappers), *functions]
-    return calls.label_calls(unwrap_calls(transactions, wrappers), known).drop("input")
+    labelled = calls.label_calls(unwrap_calls(transactions, wrappers), known)
+    if batches := {key: one.calls_made() for key, one in _by_selector(wrappers).items() if one.is_batch}:
+        verdict = f"IF({case_by(calls.SELECTOR, batches)} IS NULL, 'bad_batch', 'ok')"
+        status = f"IF(status = 'ok' AND {is_one_of(calls.SELECTOR, batches)}, {verdict}, status)"
+        labelled = labelled.withColumn("status", F.expr(status))
+    return labelled.drop("input")
 
 
 def calls_of(transactions: DataFrame, function: Entry, wrappers: Sequence[Wrapper] = (RELAY,)) -> DataFrame:

@@ -7,12 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.jobs.event_store import QUARANTINE
-from chaintally.operators import calls, deliveries, json_rows, logs, wrapped_calls
+from chaintally.operators import calls, deliveries, json_rows, logs, multicall, wrapped_calls
 from chaintally.operators.changelog import POSITION
 from chaintally.operators.transactions import attach_transactions
 from chaintally.plans.defaults import NETWORK, START_HEIGHT, saved_as
 from chaintally.schemas import ENVELOPE
-from chaintally.session import scratch_folder
+from chaintally.session import scratch_folder, scratch_table
 from chaintally.sources import blocks
 from chaintally.sources.bucketed import BucketedExport
 from chaintally.sources.dataset import Dataset
@@ -130,7 +130,8 @@ def decode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_wrapped_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every call of the airdrop transactions, also those relayed inside others, with the path that led to it."""
     data = Dataset(spark, data_dir)
-    return wrapped_calls.decode_wrapped_calls(data.table("airdrop_transactions"), data.catalog.functions())
+    decoded = wrapped_calls.decode_wrapped_calls(data.table("airdrop_transactions"), data.catalog.functions())
+    return decoded.drop("trace")
 
 
 def encode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +141,13 @@ def encode_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("call_id", "status", "input")
 
 
+def bundle_node_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest batch requests, of up to 100 calls at one block, that put every encodable call to a node."""
+    data = Dataset(spark, data_dir)
+    encoded = calls.encode_calls(data.table("contract_calls"), data.catalog.functions())
+    return multicall.bundle_calls(scratch_table(encoded.select("call_id", "block_number", "contract", "input")))
+
+
 def decode_call_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values in each raw reply of a node, or why they cannot be read."""
     data = Dataset(spark, data_dir)
