@@ -4,6 +4,10 @@ Each pass concatenates the signs of random projections into a code and sorts the
 vectors agree on a long prefix in some pass, with a probability that depends on their angle alone. The
 vectors of one prefix form a *run*. A short window covers most runs, and the longer ones that clusters
 make are compared in full.
+
+A pass moves no vector, only a *sketch* of 256 further signs. Neighbours with close sketches form *clusters*
+of candidates, whose vectors are fetched and verified once, after the last pass. Only a large cluster, in which
+sketches cannot tell links from near misses, is verified in the pass that finds it.
 """
 
 from __future__ import annotations
@@ -11,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, pairwise
 
 import numpy as np
@@ -22,8 +27,12 @@ from chaintally.llm import arrays
 from chaintally.llm.components import connected_components, local_roots, with_component_ids
 from chaintally.llm.frames import ranked
 from chaintally.scratch import Scratch
+from chaintally.session import measured
 
 _CODE_BITS = 64
+_SKETCH = [f"sketch_{word}" for word in range(4)]
+_SKETCH_BITS = _CODE_BITS * len(_SKETCH)
+_CLUSTERS = "cluster long, size long, node long"
 _WINDOWS_PER_BLOCK = 4
 # Keeps rounding errors from putting a vector into the core that lies just outside it.
 _CORE_MARGIN = 1e-9
@@ -34,7 +43,7 @@ class Search:
     """Vectors are linked from a cosine of `threshold`, and compared with `window` neighbours on each side.
 
     There are as many passes as it takes to miss a pair at the threshold with a probability of about
-    `miss` at most, however the vectors cluster. Each shuffles the vectors, so `passes_at_once` sets the
+    `miss` at most, however the vectors cluster. Each shuffles the sketches, so `passes_at_once` sets the
     disk space that a search needs. Components of over `crowd` vectors have their links counted instead
     of listed.
     """
@@ -44,13 +53,20 @@ class Search:
     miss: float = 1e-4
     crowd: int = 32
     seed: int = 1
-    passes_at_once: int = 2
+    passes_at_once: int = 8
 
     @property
     def block(self) -> int:
         """The number of vectors that are compared in one matrix product."""
         return _WINDOWS_PER_BLOCK * self.window
 
+    @cached_property
+    def sketch_distance(self) -> int:
+        """The most bits in which the sketches of a linked pair differ, but for a chance of a tenth of `miss`."""
+        differ, distances = math.acos(self.threshold) / math.pi, range(_SKETCH_BITS + 1)
+        odds = [math.comb(_SKETCH_BITS, n) * differ**n * (1 - differ) ** (_SKETCH_BITS - n) for n in distances]
+        return next(distance for distance in distances if sum(odds[distance + 1 :]) <= self.miss / 10)
+
     def prefix_bits(self, vectors: int) -> int:
         """The length of the prefix that cuts this many evenly spread vectors into runs of up to half a window."""
         return math.ceil(math.log2(max(2 * vectors / self.window, 1)))
@@ -68,8 +84,14 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def _sign_words(units: np.ndarray, words: int, *seed: int) -> np.ndarray:
+    """The signs of random projections, as `words` rows with a 64-bit integer for each vector."""
+    planes = np.random.default_rng(seed).standard_normal((units.shape[1], words * _CODE_BITS))
+    return np.packbits(units @ planes > 0, axis=1).view(">i8").T.astype(np.int64, order="C")
+
+
 def _codes(vectors: DataFrame, passes: Sequence[int], search: Search) -> DataFrame:
-    """Each vector's `code` in each of the `passes`. A `lane` is one family of comparable vectors in one pass."""
+    """Each vector's sketch and `code` in each of the `passes`. A `lane` is one family of vectors in one pass."""
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +99,46 @@ def _codes(vectors: DataFrame, passes: Sequence[int], search: Search) -> DataFra
             for length in np.unique(lengths):
                 alike = batch.filter(lengths == length)
                 units, families = _unit_rows(alike["embedding"]), alike["family"].to_numpy()
+                sketch = dict(zip(_SKETCH, _sign_words(units, len(_SKETCH), search.seed, 0, 1), strict=True))
                 for number in passes:
-                    planes = np.random.default_rng([search.seed, number]).standard_normal((length, _CODE_BITS))
-                    codes = np.packbits(units @ planes > 0, axis=1).view(">i8").ravel().astype(np.int64)
-                    yield pa.record_batch({"lane": families ^ number, "code": codes, "node": alike["node"]})
+                    (codes,) = _sign_words(units, 1, search.seed, number)
+                    yield pa.record_batch({"lane": families ^ number, "code": codes, "node": alike["node"]} | sketch)
+
+    return vectors.mapInArrow(project, ", ".join(f"{name} long" for name in ("lane", "code", "node", *_SKETCH)))
+
+
+def _slices(rows: pa.Table, column: str) -> Iterator[slice]:
+    """The ranges of consecutive rows that are equal in a column."""
+    return (slice(*ends) for ends in pairwise([*np.flatnonzero(arrays.changes(rows[column].to_numpy())), len(rows)]))
+
+
+def _may_link(first: pa.Table, second: pa.Table, search: Search) -> np.ndarray:
+    """Which pairs of rows have close sketches and are not already known to be in one `crowd`."""
+
+    def signs(rows: pa.Table) -> np.ndarray:
+        words = np.column_stack([rows[name].to_numpy() for name in _SKETCH])
+        return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+
+    close = signs(first) @ signs(second).T >= _SKETCH_BITS - 2 * search.sketch_distance
+    return close & np.not_equal.outer(*(rows["crowd"].fill_null(rows["node"]).to_numpy() for rows in (first, second)))
+
+
+def _as_clusters(first: pa.Table, second: pa.Table, pairs: np.ndarray, search: Search) -> pa.Table:
+    """The components of a matrix of candidate pairs. A `cluster` is named by its members, so alike in every pass.
 
-    return vectors.mapInArrow(project, "lane long, code long, node long")
+    Where pairs abound, all rows that have one form a single cluster, and no pair is listed.
+    """
+    left, right = first["node"].to_numpy(), second["node"].to_numpy()
+    if np.count_nonzero(pairs) > search.crowd * max(pairs.shape):
+        members = np.union1d(left[pairs.any(axis=1)], right[pairs.any(axis=0)])
+        roots = np.zeros_like(members)
+    else:
+        rows, columns = np.unravel_index(np.flatnonzero(pairs), pairs.shape)
+        members, roots = local_roots(left[rows], right[columns])
+    _, clusters, sizes = np.unique(roots, return_inverse=True, return_counts=True)
+    names = np.zeros(len(sizes), np.uint64)
+    np.add.at(names, clusters, arrays.mix(members.view(np.uint64) + arrays.GOLDEN))
+    return pa.table({"cluster": names[clusters].view(np.int64), "size": sizes[clusters], "node": members})
 
 
 def _as_links(pairs: np.ndarray, search: Search) -> pa.Table:
@@ -94,73 +150,68 @@ def _as_links(pairs: np.ndarray, search: Search) -> pa.Table:
     return pa.table({"node": np.append(high[listed], members[crowd]), "other": np.append(low[listed], roots[crowd])})
 
 
-def _window_links(block: pa.Table, search: Search) -> pa.Table:
-    """The links between vectors within a window of each other."""
-    block = block.sort_by("rank")
-    nodes, vectors = block["node"].to_numpy(), block["embedding"].combine_chunks()
-    pairs = []
-    for start, end in pairwise([*np.flatnonzero(arrays.changes(block["lane"].to_numpy())), len(nodes)]):
-        units = _unit_rows(vectors[start:end])
-        earlier, later = np.nonzero(units @ units.T >= search.threshold)
-        near = (earlier < later) & (later - earlier <= search.window)
-        pairs.append(nodes[start + np.stack((earlier[near], later[near]))])
-    return _as_links(np.concatenate(pairs, axis=1), search)
+def _verified(clusters: DataFrame, rows: int, vectors: DataFrame, search: Search) -> DataFrame:
+    """The links within clusters that have so many `rows` in all. A task takes about a block of them at a time."""
+
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("cluster")
+        nodes, embeddings = members["node"].to_numpy(), members["embedding"].combine_chunks()
+        pairs = []
+        for cluster in _slices(members, "cluster"):
+            units = _unit_rows(embeddings[cluster])
+            pairs.append(nodes[cluster][np.argwhere(np.triu(units @ units.T >= search.threshold, 1)).T])
+        return _as_links(np.concatenate(pairs, axis=1), search)
 
+    block = F.pmod("cluster", F.lit(rows // search.block + 1)).alias("block")
+    members = clusters.join(vectors, "node").select(block, "cluster", "node", "embedding")
+    return members.groupBy("block").applyInArrow(compare, "node long, other long")
 
-def _pass_links(ranks: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
-    """The links between ranked vectors. Blocks overlap by a window, and are equally full however dense the data."""
 
-    def compare(block: pa.Table) -> pa.Table:
-        return _window_links(block, search)
+def _window_clusters(ranks: DataFrame, search: Search) -> DataFrame:
+    """The candidates within a window. Blocks overlap by one, and are equally full however dense the data."""
+
+    def screen(block: pa.Table) -> pa.Table:
+        block, found = block.sort_by("rank"), []
+        for lane in (block[rows] for rows in _slices(block, "lane")):
+            near = np.tri(len(lane), k=search.window, dtype=bool) & ~np.tri(len(lane), dtype=bool)
+            found.append(_as_clusters(lane, lane, near & _may_link(lane, lane, search), search))
+        return pa.concat_tables(found)
 
     blocks = f"explode(sequence(rank DIV {search.block}, (rank + {search.window}) DIV {search.block})) AS block"
-    return (
-        ranks.join(vectors, "node")
-        .selectExpr("lane", "rank", "node", "embedding", blocks)
-        .groupBy("block")
-        .applyInArrow(compare, "node long, other long")
-    )
+    return ranks.drop("code").selectExpr("*", blocks).groupBy("block").applyInArrow(screen, _CLUSTERS)
 
 
-def _tiles(members: DataFrame) -> GroupedData:
-    """Tiles of two blocks in which all vectors of a `root` meet, except those of its `core` among themselves."""
+def _tiles(members: DataFrame, *columns: str) -> GroupedData:
+    """Tiles of two blocks in which all members of a `root` meet, except those of its `core` among themselves."""
     block = "IF(core, fringe_blocks + pmod(xxhash64(node), core_blocks), pmod(xxhash64(node), fringe_blocks))"
     return (
         members.where("fringe_blocks > 0")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr("explode(sequence(0, fringe_blocks + IF(core, 0, core_blocks) - 1))"))
         .withColumns({"first": F.least("block", "partner"), "second": F.greatest("block", "partner")})
-        .select("root", "first", "second", "block", "node", "embedding")
+        .select("root", "first", "second", "block", "node", *columns)
         .groupBy("root", "first", "second")
     )
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> tuple[np.ndarray, ...]:
-    """Which rows are in a tile's first and second block, and which pairs of them are linked, each pair once."""
-    units = _unit_rows(tile["embedding"].combine_chunks())
-    blocks = tile["block"].to_numpy()
-    first, second = (blocks == tile[side][0].as_py() for side in ("first", "second"))
-    linked = units[first] @ units[second].T >= threshold
-    return first, second, np.triu(linked, 1) if np.array_equal(first, second) else linked
+def _sides(tile: pa.Table) -> list[np.ndarray]:
+    """Which rows are in a tile's first and in its second block. These may be the same."""
+    return [tile["block"].to_numpy() == tile[side][0].as_py() for side in ("first", "second")]
 
 
-def _long_run_links(
-    ranks: DataFrame, vectors: DataFrame, crowded: DataFrame, bits: int, search: Search, scratch: Scratch
-) -> DataFrame:
-    """The links within the runs of a `bits`-bit prefix that are too long for a window.
+def _long_run_clusters(ranks: DataFrame, bits: int, search: Search, scratch: Scratch) -> DataFrame:
+    """The candidates within the runs of a `bits`-bit prefix that are too long for a window.
 
     The largest known crowd of a run is its core. It is already connected and is counted later, so a
     flood of copies is only compared with the rest of its run.
     """
 
-    def compare(tile: pa.Table) -> pa.Table:
-        first, second, linked = _compare_tile(tile, search.threshold)
-        nodes, (rows, columns) = tile["node"].to_numpy(), np.nonzero(linked)
-        return _as_links(np.stack((nodes[first][rows], nodes[second][columns])), search)
+    def screen(tile: pa.Table) -> pa.Table:
+        first, second = map(tile.filter, _sides(tile))
+        return _as_clusters(first, second, _may_link(first, second, search), search)
 
     prefix = F.shiftrightunsigned("code", _CODE_BITS - bits) if bits else F.lit(0)
-    runs = ranks.select(F.xxhash64("lane", prefix).alias("root"), "node")
-    runs = runs.join(crowded.withColumnRenamed("root", "crowd"), "node", "left")
+    runs = ranks.select(F.xxhash64("lane", prefix).alias("root"), "node", "crowd", *_SKETCH)
     largest = F.max(F.struct("known", "crowd")).alias("largest")
     shapes = scratch.store(
         runs.groupBy("root", "crowd")
@@ -176,7 +227,7 @@ def _long_run_links(
         )
     )
     members = runs.join(shapes, "root").withColumn("core", F.expr("(crowd = core_crowd) IS TRUE"))
-    return _tiles(members.join(vectors, "node")).applyInArrow(compare, "node long, other long")
+    return _tiles(members, "crowd", *_SKETCH).applyInArrow(screen, _CLUSTERS)
 
 
 def _crowded(components: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
@@ -185,24 +236,56 @@ def _crowded(components: DataFrame, search: Search, scratch: Scratch) -> DataFra
     return components.join(crowds, "root", "semi").unionByName(crowds.selectExpr("root", "root AS node"))
 
 
+class _Findings:
+    """The stored union of what the passes have found: verified `links`, and small clusters that wait for the end."""
+
+    def __init__(self, vectors: DataFrame, search: Search, scratch: Scratch):
+        self._vectors, self._search, self._scratch = vectors, search, scratch
+        self._is_small, self._waiting_rows = f"size <= {search.crowd}", 0
+        self._clusters: DataFrame | None = None
+        self.links: DataFrame | None = None
+
+    def add(self, clusters: DataFrame) -> None:
+        """Verify the large clusters at once, so that those of many passes never fill the disks together."""
+        earlier = self._clusters
+        merged = clusters if earlier is None else clusters.union(earlier.where(self._is_small))
+        counts = {"small": f"count_if({self._is_small})", "large": f"count_if(NOT {self._is_small})"}
+        self._clusters, rows = measured(self._scratch.store, merged.distinct(), **counts)
+        self._waiting_rows = rows["small"]
+        if earlier is not None:
+            self._scratch.release(earlier)
+        if rows["large"] or self.links is None:
+            self._verify(f"NOT {self._is_small}", rows["large"])
+
+    def finish(self) -> DataFrame:
+        """Verify each small cluster, however many passes found it, and give all links."""
+        self._verify(self._is_small, self._waiting_rows)
+        return self.links
+
+    def _verify(self, which: str, rows: int) -> None:
+        earlier, links = self.links, _verified(self._clusters.where(which), rows, self._vectors, self._search)
+        self.links = self._scratch.store((links if earlier is None else links.union(earlier)).distinct())
+        if earlier is not None:
+            self._scratch.release(earlier)
+
+
 def _found_links(vectors: DataFrame, search: Search, scratch: Scratch) -> DataFrame:
     """The stored union of all passes' links. A few passes run together, and leave nothing else on disk.
 
     An extra pass with windows alone comes first, to find the floods.
     """
     largest = vectors.groupBy("family").count().agg(F.max("count")).first()[0] or 0
-    order, bits = ["lane", "code", "node"], search.prefix_bits(largest)
+    order, bits, found = ["lane", "code", "node"], search.prefix_bits(largest), _Findings(vectors, search, scratch)
     with Scratch(vectors.sparkSession) as orders:
-        links = scratch.store(_pass_links(ranked(_codes(vectors, [0], search), order, orders), vectors, search))
-        crowded = scratch.store(_crowded(connected_components(links, orders), search, orders))
+        ranks = ranked(_codes(vectors, [0], search), order, orders)
+        found.add(_window_clusters(ranks.withColumn("crowd", F.lit(None).cast("long")), search))
+        crowded = _crowded(connected_components(found.links, orders), search, orders)
+        crowds = scratch.store(crowded.withColumnRenamed("root", "crowd"))
     for passes in batched(range(1, search.passes(largest) + 1), search.passes_at_once):
         with Scratch(vectors.sparkSession) as orders:
-            ranks = ranked(_codes(vectors, passes, search), order, orders)
-            in_long_runs = _long_run_links(ranks, vectors, crowded, bits, search, orders)
-            merged = scratch.store(_pass_links(ranks, vectors, search).union(in_long_runs).union(links).distinct())
-        scratch.release(links)
-        links = merged
-    return links
+            ranks = ranked(_codes(vectors, passes, search).join(crowds, "node", "left"), order, orders)
+            found.add(_window_clusters(ranks, search).union(_long_run_clusters(ranks, bits, search, orders)))
+    return found.finish()
 
 
 def _dot(first: str, second: str) -> Column:
@@ -226,7 +309,10 @@ def _with_core(members: DataFrame, search: Search, scratch: Scratch) -> DataFram
 
 def _tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """Each vector's links across two blocks, or within one if the tile pairs a block with itself."""
-    first, second, linked = _compare_tile(tile, threshold)
+    units, (first, second) = _unit_rows(tile["embedding"].combine_chunks()), _sides(tile)
+    linked = units[first] @ units[second].T >= threshold
+    if np.array_equal(first, second):
+        linked = np.triu(linked, 1)
     links = np.zeros(len(tile), np.int64)
     links[first] += linked.sum(axis=1)
     links[second] += linked.sum(axis=0)
@@ -251,7 +337,7 @@ def _crowd_links(members: DataFrame, search: Search, scratch: Scratch) -> DataFr
     )
     shaped = members.join(scratch.store(shapes), "root")
     within_core = shaped.where("core").selectExpr("node", "core_size - 1")
-    return _tiles(shaped).applyInArrow(count, "node long, links long").union(within_core)
+    return _tiles(shaped, "embedding").applyInArrow(count, "node long, links long").union(within_core)
 
 
 def near_duplicate_vectors(embeddings: DataFrame, search: Search = Search()) -> DataFrame:

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 
+from chaintally.llm import embedding_dedup
 from chaintally.llm.embedding_dedup import Search, near_duplicate_vectors
 from tests.chain import frame
 from tests.llm.corpus import least_reachable, with_clashes
@@ -56,6 +57,28 @@ def test_a_clustered_label_loses_no_link(spark):
     assert search(spark, vectors, labels, Search(window=16, passes_at_once=8)) == brute_force(vectors, labels)
 
 
+def test_vectors_are_fetched_about_once_however_many_passes_find_them(spark, monkeypatch):
+    draw, fetched, verified = np.random.default_rng(3), [], embedding_dedup._verified
+    vectors = list(draw.normal(size=(1000, 64)))
+    vectors += [turned(vector, 0.99, draw) for vector in vectors[:50]] + [vectors[50]] * 199
+    labels, settings = [0] * len(vectors), Search(window=32)
+
+    def counting(clusters, *others):
+        fetched.append(clusters.count())
+        return verified(clusters, *others)
+
+    monkeypatch.setattr(embedding_dedup, "_verified", counting)
+    assert search(spark, vectors, labels, settings) == brute_force(vectors, labels)
+    # 300 vectors have a partner, and the blocks that hold the 200 copies overlap by a quarter.
+    assert settings.passes(len(vectors)) > 15 and 300 <= sum(fetched) <= 300 + 2 * settings.window
+
+
+def test_sketches_let_pairs_at_the_threshold_through():
+    differing = np.random.default_rng(4).binomial(256, math.acos(0.93) / math.pi, 4_000_000)
+    distance = Search().sketch_distance
+    assert np.mean(differing > distance) < 1.5e-5 < np.mean(differing > distance - 3)
+
+
 def test_odd_and_repeated_rows_have_defined_results(scattered):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, -math.inf]] * 2
     alone = [(number, vector, 0) for number, vector in enumerate(unusable)]
