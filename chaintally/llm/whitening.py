@@ -6,15 +6,16 @@ rows, is decomposed in one place, and the resulting projection is broadcast.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.llm import spectral
+from chaintally.llm import arrays, spectral
 
 # Bounds the covariance that is collected and the projection that is broadcast, to 128 MB each.
 MAX_DIMENSION = 4096
@@ -49,30 +50,53 @@ class Whitening:
         return self.eigenvalues / np.trace(self.moments.covariance)
 
 
-def _finite(column: str) -> Column:
-    """The vector as doubles, or null if it holds a null or non-finite entry."""
-    vector = F.col(column).cast("array<double>")
-    bounded = (F.array_min(vector) > float("-inf")) & (F.array_max(vector) < float("inf"))
-    # Spark orders NaN above infinity, and `array_contains` gives null where it finds nothing but passes a null.
-    return F.when(bounded & ~F.array_contains(vector, float("inf")), vector)
+def _entries(vectors: pa.Array) -> np.ndarray:
+    """The entries of all vectors in a row, as doubles. A null one is NaN."""
+    return vectors.flatten().cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False)
+
+
+def _finite_lengths(vectors: pa.Array) -> np.ndarray:
+    """Each vector's length, or 0 if it is null or holds a null or non-finite entry."""
+    lengths = vectors.value_lengths().fill_null(0).to_numpy().copy()
+    spoilt = np.flatnonzero(~np.isfinite(_entries(vectors)))
+    lengths[np.searchsorted(arrays.offsets(lengths), spoilt, side="right") - 1] = 0
+    return lengths
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, dimension)
+    return _entries(vectors).reshape(len(vectors), dimension)
 
 
-def _commonest_dimension(vectors: DataFrame) -> tuple[int, int]:
-    """The commonest length, or of several the greatest, and how many vectors have it."""
-    lengths = vectors.groupBy(F.size("vector").alias("dimension")).count()
-    dimension, count = lengths.orderBy(F.desc("count"), F.desc("dimension")).first() or (0, 0)
+def _count_and_sums(vectors: DataFrame) -> tuple[int, np.ndarray]:
+    """The number and the sums of the finite vectors that have the commonest length, or of several the greatest."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            lengths = _finite_lengths(batch["vector"])
+            for length in np.unique(lengths[lengths > 0]).tolist():
+                alike = _matrix(batch["vector"].filter(lengths == length), length)
+                totals[length] += np.append(len(alike), alike.sum(axis=0) if length <= MAX_DIMENSION else [])
+        for length, values in totals.items():
+            yield pa.record_batch({"length": [length] * len(values), "pos": np.arange(len(values)), "total": values})
+
+    commonest = (
+        vectors.mapInArrow(add, "length long, pos long, total double")
+        .groupBy("length", "pos")
+        .agg(F.sum("total").alias("total"))
+        .groupBy("length")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("totals"))
+        .orderBy(F.col("totals")[0].desc(), F.desc("length"))
+    )
+    dimension, (count, *sums) = commonest.first() or (0, [0])
     if dimension > MAX_DIMENSION:
         raise ValueError(f"vectors of {dimension} dimensions are too long; the most is {MAX_DIMENSION}")
-    return dimension, count
+    return int(count), np.array(sums)
 
 
-def _summed(arrays: DataFrame) -> np.ndarray:
+def _summed(lines: DataFrame) -> np.ndarray:
     """The sums of equally long `values` by `line` and position, as one array. Positions spread over the reducers."""
-    cells = arrays.select("line", F.posexplode("values")).groupBy("line", "pos").agg(F.sum("col").alias("total"))
+    cells = lines.select("line", F.posexplode("values")).groupBy("line", "pos").agg(F.sum("col").alias("total"))
     return cells.toArrow().sort_by([("line", "ascending"), ("pos", "ascending")])["total"].to_numpy()
 
 
@@ -83,7 +107,8 @@ def _centred_products(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((dimension + 1, dimension))
         for batch in batches:
-            centred = _matrix(batch["vector"], dimension) - centre
+            usable = batch["vector"].filter(_finite_lengths(batch["vector"]) == dimension)
+            centred = _matrix(usable, dimension) - centre
             totals[:-1] += centred.T @ centred
             totals[-1] += centred.sum(axis=0)
         yield pa.record_batch({"line": np.arange(dimension + 1), "values": list(totals)})
@@ -96,12 +121,10 @@ def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
 
     A vector is usable if it has only finite entries and the commonest length among such vectors.
     """
-    vectors = rows.select(_finite(column).alias("vector")).where("vector IS NOT NULL")
-    dimension, count = _commonest_dimension(vectors)
+    vectors = rows.select(F.col(column).alias("vector"))
+    count, sums = _count_and_sums(vectors)
     if not count:
         return Moments(0, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros((0, 0)))
-    vectors = vectors.where(F.size("vector") == dimension)
-    sums = _summed(vectors.selectExpr("0 AS line", "vector AS values"))
     means = _centred_products(vectors, sums / count) / count
     if not np.isfinite(means).all():
         raise OverflowError("the vectors' covariance exceeds the range of doubles")
@@ -132,12 +155,13 @@ def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") ->
     projection = rows.sparkSession.sparkContext.broadcast(whitening.components / np.sqrt(whitening.eigenvalues))
 
     def project(vectors: pa.Array) -> pa.Array:
-        coordinates = (_matrix(vectors, len(centre)) - centre - drift) @ projection.value
-        ends = np.cumsum(vectors.is_valid().to_numpy(zero_copy_only=False)) * coordinates.shape[1]
-        return pa.ListArray.from_arrays(np.append(0, ends), coordinates.ravel(), mask=vectors.is_null())
+        lengths = _finite_lengths(vectors)
+        usable = (lengths == len(centre)) & (lengths > 0)
+        coordinates = (_matrix(vectors.filter(usable), len(centre)) - centre - drift) @ projection.value
+        bounds = arrays.offsets(usable) * coordinates.shape[1]
+        return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=pa.array(~usable))
 
-    usable = F.when(F.size(column) == len(centre), _finite(column))
-    return rows.withColumn("whitened", F.arrow_udf(project, "array<double>")(usable))
+    return rows.withColumn("whitened", F.arrow_udf(project, "array<double>")(column))
 
 
 def identity_error(whitened: DataFrame) -> float:
