@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -13,42 +13,56 @@ from pyspark.sql.pandas.types import from_arrow_type
 from chaintally.llm.edit_lattice import Costs, Repair, Shape, cheapest_repair
 
 FAULTS = BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
+LEGAL_NEIGHBOURS = ["su", "ua", "au"]
+_ORIGIN = pa.struct({"row": pa.int32(), "role": pa.string()})
+REPAIR_TYPE = pa.struct({"cost": pa.int64(), "audit": pa.string(), "turns": pa.list_(_ORIGIN)})
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _SENTENCE_ENDS = [".", "!", "?"]
-_LEGAL_NEIGHBOURS = ["su", "ua", "au"]
-_ORIGIN = pa.struct({"row": pa.int32(), "role": pa.string()})
-_REPAIR = pa.struct({"cost": pa.int64(), "audit": pa.string(), "turns": pa.list_(_ORIGIN)})
 # Short conversations come in few shapes, so a task remembers this many repairs of up to this many rows.
 _CACHED_REPAIRS, _CACHED_ROWS = 1 << 14, 16
 
 
-def _with_faults(turns: DataFrame) -> DataFrame:
-    """Each row's `conv_id`, and in `row` its turn, role, text and first fault. Only this step shuffles."""
+def typed_turns(turns: DataFrame) -> DataFrame:
+    """`conv_id`, `turn`, `role` and `text`, the last two empty instead of null."""
     said = [F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")]
-    rows = turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *said).repartition("conv_id")
+    return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), *said)
+
+
+def gathered(numbered: DataFrame, *keys: str) -> DataFrame:
+    """The `rows` of each key in order, with their first fault, and their role `initials`.
+
+    The `occurrence` of a typed turn is above 1 if an earlier row of its conversation has its role and text.
+    """
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
-    occurrence = F.row_number().over(Window.partitionBy("conv_id", "text", "role").orderBy("turn"))
+    occurrence = F.col("occurrence")
     fault = F.when(ending == "", BLANK).when(occurrence > 1, DUPLICATE).when(~ending.isin(_SENTENCE_ENDS), TRUNCATED)
-    row = F.struct("turn", "role", "text", occurrence.alias("occurrence"), fault.alias("fault"))
-    return rows.select("conv_id", row.alias("row"))
+    row = F.struct("turn", "role", "text", occurrence, fault.alias("fault"))
+    grouped = numbered.select(*keys, row.alias("row")).groupBy(*keys)
+    initials = F.transform("rows.role", lambda role: F.left(role, F.lit(1)))
+    return grouped.agg(F.sort_array(F.collect_list("row")).alias("rows")).withColumn("initials", initials)
+
+
+def shapes_of(initials: Sequence[str], faults: Sequence[str | None]) -> list[Shape]:
+    """What the search needs to know of some rows."""
+    rows = zip(initials, faults, strict=True)
+    return [Shape(initial, fault in (BLANK, DUPLICATE), fault == TRUNCATED) for initial, fault in rows]
 
 
 def _repair(initials: Column, faults: Column, costs: Costs) -> Column:
     """The `Repair` of each conversation. Only role initials and faults go to Python, and no text."""
 
     def search(initials: tuple[str, ...], faults: tuple[str | None, ...]) -> Repair:
-        rows = zip(initials, faults, strict=True)
-        shapes = [Shape(initial, fault in (BLANK, DUPLICATE), fault == TRUNCATED) for initial, fault in rows]
-        return cheapest_repair(shapes, costs)
+        return cheapest_repair(shapes_of(initials, faults), costs)
 
     def repairs(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         recall = lru_cache(_CACHED_REPAIRS)(search)
         for columns in batches:
             shapes = zip(*(map(tuple, column.to_pylist()) for column in columns), strict=True)
-            yield pa.array([(recall if len(shape[0]) <= _CACHED_ROWS else search)(*shape) for shape in shapes], _REPAIR)
+            found = [(recall if len(shape[0]) <= _CACHED_ROWS else search)(*shape) for shape in shapes]
+            yield pa.array(found, REPAIR_TYPE)
 
-    return F.arrow_udf(repairs, from_arrow_type(_REPAIR))(initials, faults)
+    return F.arrow_udf(repairs, from_arrow_type(REPAIR_TYPE))(initials, faults)
 
 
 def _findings(rows: Column, initials: Column) -> list[Column]:
@@ -60,11 +74,24 @@ def _findings(rows: Column, initials: Column) -> list[Column]:
     counts = {
         "gaps": F.when(F.size(numbers) == 0, 0).otherwise(gaps),
         **{fault: F.size(faults) - F.size(F.array_remove(faults, fault)) for fault in FAULTS},
-        "illegal": F.size(F.filter(neighbours, lambda pair: ~pair.isin(_LEGAL_NEIGHBOURS))),
+        "illegal": F.size(F.filter(neighbours, lambda pair: ~pair.isin(LEGAL_NEIGHBOURS))),
     }
     return [count.cast("long").alias(name) for name, count in counts.items()]
 
 
+def report() -> list[Column]:
+    """The findings, `cost`, `audit` and `repaired` turns of `gathered` rows that have a `repair`."""
+    rows, repair = F.col("rows"), F.col("repair")
+
+    def repaired(origin: Column) -> Column:
+        row = F.get(rows, origin["row"])
+        role, text = F.coalesce(origin["role"], row["role"]), F.coalesce(row["text"], F.lit(""))
+        return F.struct(role.alias("role"), text.alias("text"), row["turn"].alias("turn"))
+
+    outcome = [repair[name].alias(name) for name in ("cost", "audit")]
+    return [*_findings(rows, F.col("initials")), *outcome, F.transform(repair["turns"], repaired).alias("repaired")]
+
+
 def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
     """Repair conversations (`conv_id`, `turn`, `role`, `text`) into a system turn, if any, and whole exchanges.
 
@@ -79,22 +106,12 @@ def repair_conversations(turns: DataFrame, costs: Costs = Costs()) -> DataFrame:
 
     Rows go by `turn` with nulls first, and ties by role and text, so a repeated row follows its twin as
     a duplicate. A null role or text is empty, and null is an id like any other. `gaps` is null only if it
-    exceeds a long. Like a document, a conversation is one record of any length, and takes time and memory
-    about linear in its rows. An empty table gives no rows, and other columns are ignored.
-    """
-    rows, initials = F.col("rows"), F.col("initials")
-
-    def repaired(origin: Column) -> Column:
-        row = F.get(rows, origin["row"])
-        role, text = F.coalesce(origin["role"], row["role"]), F.coalesce(row["text"], F.lit(""))
-        return F.struct(role.alias("role"), text.alias("text"), row["turn"].alias("turn"))
+    exceeds a long. An empty table gives no rows, and other columns are ignored.
 
-    outcome = ["repair.cost", "repair.audit", F.transform("repair.turns", repaired).alias("repaired")]
-    return (
-        _with_faults(turns)
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
-        .withColumn("initials", F.transform(rows["role"], lambda role: F.left(role, F.lit(1))))
-        .withColumn("repair", _repair(initials, rows["fault"], costs))
-        .select("conv_id", *_findings(rows, initials), *outcome)
-    )
+    This takes one shuffle, and makes each conversation one record. Where some may be too long for that, use
+    `long_conversations.repair_in_parts`.
+    """
+    occurrence = F.row_number().over(Window.partitionBy("conv_id", "text", "role").orderBy("turn"))
+    whole = gathered(typed_turns(turns).repartition("conv_id").withColumn("occurrence", occurrence), "conv_id")
+    repair = _repair(F.col("initials"), F.col("rows.fault"), costs)
+    return whole.withColumn("repair", repair).select("conv_id", *report())

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 DELETE, INSERT, KEEP, REROLE = "DIKR"
 
 _STATES = _START, _AFTER_SYSTEM, _AFTER_USER, _AFTER_ASSISTANT = range(4)
+_COMPLETE = (_START, _AFTER_ASSISTANT)
 # The role that each state waits for, and the state that it leads to.
 _DUE = {state: ("assistant", _AFTER_ASSISTANT) if state == _AFTER_USER else ("user", _AFTER_USER) for state in _STATES}
 
@@ -61,15 +62,25 @@ class Repair(NamedTuple):
     turns: list[tuple[int | None, str | None]]
 
 
+class Passage(NamedTuple):
+    """The best repair of some consecutive rows that leads from the state `before` to the state `after`."""
+
+    before: int
+    after: int
+    repair: Repair
+
+
 @dataclass(frozen=True)
 class _Lattice:
     rows: Sequence[Shape]
     costs: Costs
+    ends_conversation: bool = True
 
     def leaving(self, node: Node) -> Iterator[Edge]:
         done, state = node
         role, following = _DUE[state]
-        yield Edge(INSERT, self.costs.insert, node, (done, following))
+        if done < len(self.rows) or self.ends_conversation:
+            yield Edge(INSERT, self.costs.insert, node, (done, following))
         if done == len(self.rows):
             return
         row = self.rows[done]
@@ -118,10 +129,12 @@ def _meet(forward: _Frontier, reverse: _Frontier) -> tuple[int, list[Edge]]:
     """The least cost, and every edge at which a path of that cost crosses from one side to the other.
 
     The search goes on while the reaches add up to that cost, not only while they are below it. Each
-    node of each cheapest path is then settled on at least one side.
+    node of each cheapest path is then settled on at least one side. Without a path, the cost is infinite.
     """
     least, crossings = math.inf, []
     while forward.reach + reverse.reach <= least or min(forward.reach, reverse.reach) == 0:
+        if forward.reach == reverse.reach == math.inf:
+            break
         for edge in (forward if forward.reach <= reverse.reach else reverse).advance():
             if edge.tail in forward.settled and edge.head in reverse.settled:
                 cost = forward.settled[edge.tail] + edge.cost + reverse.settled[edge.head]
@@ -144,16 +157,18 @@ def _costs_to_finish(lattice: _Lattice, start: Node, ends: Sequence[Node]) -> di
     return reverse.settled | leading_there
 
 
-def cheapest_repair(rows: Sequence[Shape], costs: Costs = Costs()) -> Repair:
-    """The cheapest repair, and of several the one with the least audit.
+def _least_path(lattice: _Lattice, before: int, after: Sequence[int]) -> Repair | None:
+    """The cheapest way through all rows from one state to one of some others, if any. The least audit wins a tie.
 
     The audits through all crossings are compared edit by edit instead of being written out, so memory
     stays linear in the rows however many repairs tie.
     """
-    if not rows:
+    node, ends = (0, before), [(len(lattice.rows), state) for state in after]
+    if node in ends:
         return Repair(0, "", [])
-    lattice, node, ends = _Lattice(rows, costs), (0, _START), [(len(rows), _START), (len(rows), _AFTER_ASSISTANT)]
     to_finish, path = _costs_to_finish(lattice, node, ends), []
+    if node not in to_finish:
+        return None
     while node not in ends:
         left = to_finish[node]
         path.append(min(edge for edge in lattice.leaving(node) if to_finish.get(edge.head) == left - edge.cost))
@@ -164,3 +179,40 @@ def cheapest_repair(rows: Sequence[Shape], costs: Costs = Costs()) -> Repair:
         if edit != DELETE
     ]
     return Repair(sum(edge.cost for edge in path), "".join(edge.edit for edge in path), turns)
+
+
+def cheapest_repair(rows: Sequence[Shape], costs: Costs = Costs()) -> Repair:
+    """The cheapest repair of a whole conversation, and of several the one with the least audit."""
+    return _least_path(_Lattice(rows, costs), _START, _COMPLETE)
+
+
+def passages(rows: Sequence[Shape], costs: Costs = Costs()) -> list[Passage]:
+    """The best way through a part of a conversation between any two states, in the order of their audits.
+
+    A passage ends with the part's last row, and leaves further inserts to the next part. So no audit is the
+    beginning of another, and chains of passages compare as the first two do in which they differ.
+    """
+    lattice = _Lattice(rows, costs, ends_conversation=False)
+    pairs = [(before, after) for before in _STATES for after in _STATES if after >= min(before, _AFTER_USER)]
+    found = (Passage(before, after, _least_path(lattice, before, [after])) for before, after in pairs)
+    return sorted((passage for passage in found if passage.repair), key=lambda passage: passage.repair.audit)
+
+
+def cheapest_route(
+    last_part_first: Iterable[Sequence[tuple[int, int, int]]], costs: Costs = Costs()
+) -> tuple[list[int], Repair]:
+    """Which of each part's `passages` the cheapest repair takes, and the inserts that then close the conversation.
+
+    A passage is given by its states before and after and its cost. Four choices are remembered of each part.
+    """
+    closings = [_least_path(_Lattice((), costs), state, _COMPLETE) for state in _STATES]
+    to_finish, choices = [closing.cost for closing in closings], []
+    for options in last_part_first:
+        offers = [(before, cost + to_finish[after], place) for place, (before, after, cost) in enumerate(options)]
+        _, to_finish, places = zip(*(min(one for one in offers if one[0] == state) for state in _STATES), strict=True)
+        choices.append([(place, options[place][1]) for place in places])
+    state, route = _START, []
+    for by_state in reversed(choices):
+        place, state = by_state[state]
+        route.append(place)
+    return route, closings[state]

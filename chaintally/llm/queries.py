@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from chaintally.llm import (
     chat_trees,
-    conversation_repair,
     embedding_dedup,
     license_scan,
+    long_conversations,
     minhash,
     mixing,
     packing,
@@ -139,9 +139,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_digests(turns: DataFrame) -> DataFrame:
     """Each conversation's faults and cheapest repair, with a digest of its repaired `role:text` lines."""
-    lines = F.transform("repaired", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
-    repairs = conversation_repair.repair_conversations(turns)
-    return repairs.withColumn("repaired_sha256", F.sha2(F.array_join(lines, "\n"), 256)).drop("repaired")
+    return long_conversations.digests(long_conversations.repair_in_parts(turns))
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
