@@ -6,22 +6,22 @@ Spark's file stream remembers which files it has seen, so it cannot go back. Thi
     <root>/99_250.json
 
 A *chunk*, a folder or a single file, holds the deliveries after its first number and up to its second.
-Planning a batch needs these names alone. Executors read the files, with PyArrow.
+Planning a batch needs these names alone. Executors read the files with PyArrow, and pass on only
+the deliveries, logs and columns of the consumer's `Selection`.
 """
 
 from __future__ import annotations
 
-import io
+import json
 import math
 import re
 import sys
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.json as arrow_json
-import pyarrow.parquet as pq
+import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -32,14 +32,15 @@ from pyspark.sql.types import StructType
 
 from chaintally.schemas import BLOCK_SCHEMA
 from chaintally.session import measured
+from chaintally.sources.delivery_files import Piece, Selection
 from chaintally.sources.files import Folder
 
 # The code travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CHUNK_NAME = re.compile(r"(start|-?\d+)_(-?\d+)(\.json|\.parquet)?")
-_JSON_BATCH_BYTES = 8 << 20
-_PARQUET_BATCH_ROWS = 256
+TASK_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 256 << 10
 
 # The id of the last delivery that was read, or None before the first.
 Offset = Mapping[str, int | None]
@@ -65,10 +66,11 @@ def _bound(offset: Offset) -> float:
 
 
 @dataclass
-class _FileSlice(InputPartition):
-    path: str
-    chunk: Chunk
-    after: float
+class _Task(InputPartition):
+    """Pieces of files, each with its chunk and the id after which it is read, and their bytes in all."""
+
+    pieces: list[tuple[Piece, Chunk, float]] = field(default_factory=list)
+    size: int = 0
 
 
 class _DeliveryReader(DataSourceStreamReader):
@@ -77,6 +79,9 @@ class _DeliveryReader(DataSourceStreamReader):
         self._schema = to_arrow_schema(schema)
         self._start = self._reached = {"delivery_id": int(options["after"]) if "after" in options else None}
         self._chunks_per_batch = int(options.get("chunks_per_batch", sys.maxsize))
+        self._selection = Selection(**json.loads(options.get("selection", "{}")))
+        self._task_bytes = int(options.get("task_bytes", TASK_BYTES))
+        self._parallelism = int(options.get("parallelism", 1))
 
     def initialOffset(self) -> Offset:
         return self._start
@@ -90,21 +95,46 @@ class _DeliveryReader(DataSourceStreamReader):
                 raise FileNotFoundError(f"the deliveries before the chunk {chunk.name} are missing")
         return self._reached
 
-    def partitions(self, start: Offset, end: Offset) -> list[_FileSlice]:
-        """One task per file. Where chunks overlap, a delivery is taken from the first."""
-        slices, after = [], _bound(start)
+    def partitions(self, start: Offset, end: Offset) -> list[_Task]:
+        """Tasks of about equal size: large files are cut, and small ones share a task."""
+        if _bound(end) < _bound(start):
+            raise ValueError("the checkpoint is ahead of the start; use a new one, or deliveries would come twice")
+        files = list(self._files_between(start, end))
+        share = sum(file.size for file, _, _ in files) // self._parallelism
+        size, tasks = min(self._task_bytes, max(share, _LEAST_TASK_BYTES)), [_Task()]
+        for file, chunk, after in files:
+            for piece in Piece.cut(file, size):
+                if tasks[-1].pieces and tasks[-1].size + piece.end - piece.start > size:
+                    tasks.append(_Task())
+                tasks[-1].pieces.append((piece, chunk, after))
+                tasks[-1].size += piece.end - piece.start
+        return tasks
+
+    def read(self, partition: _Task) -> Iterator[pa.RecordBatch]:
+        unread = () if self._selection.transactions else ("transactions",)
+        columns = pa.schema(column for column in self._schema if column.name not in unread)
+        for piece, chunk, after in partition.pieces:
+            wanted = self._selection.deliveries()
+            if after > chunk.after:
+                wanted &= pc.field("delivery_id") > after
+            for batch in piece.read(self._files, columns, wanted):
+                ids = batch["delivery_id"].to_numpy(zero_copy_only=False)
+                if not ((ids > chunk.after) & (ids <= chunk.last)).all():
+                    raise ValueError(f"{piece.path} holds a delivery outside the range in its chunk's name")
+                yield from map(self._reduced, pa.table(batch).filter(wanted).to_batches())
+
+    def _reduced(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        read = dict(zip(batch.column_names, batch.columns, strict=True))
+        absent = {"transactions": pa.nulls(len(batch), self._schema.field("transactions").type)}
+        return pa.record_batch(absent | read | {"logs": self._selection.wanted_logs(read["logs"])}, schema=self._schema)
+
+    def _files_between(self, start: Offset, end: Offset) -> Iterator[tuple[FileInfo, Chunk, float]]:
+        """Each file, its chunk and the id after which it counts. Where chunks overlap, the first has the delivery."""
+        after = _bound(start)
         for chunk in self._chunks_after(start):
             if after < chunk.last <= _bound(end):
-                slices += [_FileSlice(file.path, chunk, after) for file in self._listed(f"{self._root}/{chunk.name}")]
+                yield from ((file, chunk, after) for file in self._listed(f"{self._root}/{chunk.name}"))
                 after = chunk.last
-        return slices
-
-    def read(self, partition: _FileSlice | None) -> Iterator[pa.RecordBatch]:
-        for batch in self._batches(partition.path) if partition else ():
-            ids = batch["delivery_id"].to_numpy(zero_copy_only=False)
-            if not ((ids > partition.chunk.after) & (ids <= partition.chunk.last)).all():
-                raise ValueError(f"{partition.path} holds a delivery outside the range in its chunk's name")
-            yield batch.filter(ids > partition.after)
 
     def _listed(self, path: str) -> list[FileInfo]:
         entry = self._files.get_file_info(path)
@@ -115,21 +145,12 @@ class _DeliveryReader(DataSourceStreamReader):
         chunks = (Chunk.named(entry.base_name) for entry in self._listed(self._root))
         return sorted(chunk for chunk in chunks if chunk.last > _bound(offset))
 
-    def _batches(self, path: str) -> Iterator[pa.RecordBatch]:
-        if path.endswith(".parquet"):
-            with pq.ParquetFile(path, filesystem=self._files) as file:
-                for batch in file.iter_batches(_PARQUET_BATCH_ROWS, columns=self._schema.names, use_threads=False):
-                    yield batch.cast(self._schema)
-            return
-        parsing = arrow_json.ParseOptions(self._schema, unexpected_field_behavior="ignore")
-        with io.BufferedReader(self._files.open_input_stream(path)) as file:
-            while lines := b"".join(file.readlines(_JSON_BATCH_BYTES)):
-                in_one_block = arrow_json.ReadOptions(use_threads=False, block_size=len(lines))
-                yield from arrow_json.read_json(pa.BufferReader(lines), in_one_block, parsing).to_batches()
-
 
 class DeliverySource(DataSource):
-    """The stream format `deliveries`, with the options `root` (a URI), `after` and `chunks_per_batch`."""
+    """The stream format `deliveries`, with a `root` URI and the options of `DeliveryArchive.stream`.
+
+    `selection` is given as JSON, and `parallelism` is the number of tasks that a batch should keep busy.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -173,14 +194,23 @@ class DeliveryArchive:
                 raise ValueError(f"delivery {ids['first']} cannot follow {after}, where the archive ends")
             self.folder.move(f"{work}/chunk", f"{'start' if after is None else after}_{ids['last']}")
 
-    def stream(self, after: int | None = None, chunks_per_batch: int | None = None) -> DataFrame:
-        """The deliveries after an id, in batches of whole chunks. No earlier chunk is opened.
-
-        Run it with a new Spark checkpoint, so that `after` alone says where it starts.
+    def stream(
+        self,
+        after: int | None = None,
+        chunks_per_batch: int | None = None,
+        selection: Selection = Selection(),
+        task_bytes: int = TASK_BYTES,
+    ) -> DataFrame:
+        """The selected deliveries after an id, in batches of whole chunks, read in tasks of at most `task_bytes`.
+
+        No earlier chunk is opened, nor any Parquet row group that lies before the id, below the height or on
+        another network. Run it with a new Spark checkpoint, so that `after` alone says where it starts.
         """
         # Spark refuses the name if another session has it and happens to be this thread's active one.
         self.spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(self.spark._jsparkSession)
         self.spark.dataSource.register(DeliverySource)
         options = {"root": self.folder.uri, "after": after, "chunks_per_batch": chunks_per_batch}
+        options |= {"task_bytes": task_bytes, "parallelism": self.spark.sparkContext.defaultParallelism}
+        options |= {"selection": json.dumps(asdict(selection))}
         given = {name: value for name, value in options.items() if value is not None}
         return self.spark.readStream.load(format=DeliverySource.name(), **given)

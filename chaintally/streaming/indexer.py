@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from chaintally.jobs.event_store import EventStore
 from chaintally.jobs.indexer import Indexer
 from chaintally.session import scratch_folder
 from chaintally.sources.delivery_archive import DeliveryArchive
+from chaintally.sources.delivery_files import Selection
 from chaintally.streaming.aggregates import EventView
 from chaintally.streaming.job import start_query, until_rewound
 from chaintally.streaming.join_views import DelegatedBalancesView
@@ -45,6 +47,15 @@ def follow_blocks(
     return start_query(blocks, warehouse, indexer.stream_id, lambda batch, _: index_batch(indexer, batch, views), poll)
 
 
+def selection_of(indexer: Indexer) -> Selection:
+    """All that an indexer needs of its source. A long list of contracts is not sent along, but joined later."""
+    topics, contracts = sorted({event.sig_hash for event in indexer.store.events}), indexer.contracts
+    wanted = Selection(indexer.network, indexer.from_block, topics=topics, transactions=False)
+    if contracts is None or contracts.few is None:
+        return wanted
+    return replace(wanted, contracts=sorted(contracts.few), all_but=contracts.inverted)
+
+
 def follow_archive(
     indexer: Indexer,
     archive: DeliveryArchive,
@@ -54,13 +65,14 @@ def follow_archive(
 ) -> StreamingQuery:
     """Like `follow_blocks`, but read only the deliveries after the saved cursor, wherever that has moved.
 
-    The cursor is all that a restart needs. Without `poll`, this returns once the indexer has caught up.
+    The cursor is all that a restart needs. Other networks, lower blocks, unwanted logs and all transactions are
+    left at the source. Without `poll`, this returns once the indexer has caught up.
     """
     indexer.check_scope()
     update_views(indexer.store, views)
     apply = until_rewound(indexer.store.warehouse, indexer.stream_id, lambda rows, _: index_batch(indexer, rows, views))
-    writer = archive.stream(indexer.position, chunks_per_batch).writeStream.foreachBatch(apply)
-    writer = writer.trigger(processingTime=poll or "0 seconds")
+    blocks = archive.stream(indexer.position, chunks_per_batch, selection_of(indexer))
+    writer = blocks.writeStream.foreachBatch(apply).trigger(processingTime=poll or "0 seconds")
     query = writer.start(checkpointLocation=scratch_folder(archive.spark, "offsets"))
     if not poll:
         try:
