@@ -94,3 +94,25 @@ def divide(left: str, right: str) -> str:
     exact = _decimal(f"({_decimal(left)} - {_decimal(left)} % {_decimal(right)}) / {_decimal(right)}")
     narrow = f"{short} AND {_sign(left)} = {_sign(right)}"
     return f"CASE WHEN {right} = '0' THEN NULL WHEN {narrow} THEN string({exact}) ELSE {wide} END"
+
+
+def power(base: str, exponent: str) -> str:
+    """`base` to an integer power that is not negative, by squaring once for each of the exponent's bits."""
+    steps = f"split(replace(replace(bin({exponent}), '1', '0m'), '0', 's'), '')"
+    step = let("_factor", f"IF(_step = 's', _power, {base})", multiply("_power", "_factor"))
+    return f"aggregate({steps}, '1', (_power, _step) -> {step})"
+
+
+def square_root(number: str) -> str:
+    """The root, rounded down, of a number that is not negative.
+
+    The root of the leading digits gives a start that is a little too large and right to eight digits. Newton's
+    steps double these and never fall below the result, so the least of them is it.
+    """
+    zeros = f"int(greatest(octet_length({number}) - 17, 0) DIV 2)"
+    leading = ascii_slice(number, 1, f"octet_length({number}) - 2 * {zeros}")
+    start = f"string(bigint(sqrt(double({leading}))) + 2) || repeat('0', {zeros})"
+    steps = f"sequence(0, int(log2(greatest({zeros} / 8, 1))) + 3)"
+    mean = let("_both", let("_share", divide(number, "_root"), add("_root", "_share")), divide("_both", "'2'"))
+    lesser = "IF(lpad(_mean, octet_length(_root) + 1, '0') < '0' || _root, _mean, _root)"
+    return f"aggregate({steps}, {start}, (_root, _step) -> {let('_mean', mean, lesser)})"

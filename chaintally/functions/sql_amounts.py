@@ -10,6 +10,8 @@ order and equality are those of the number, with its digits in the field `text`.
     amount_format(a, decimals)          text in whole tokens, such as '1.5'
     amount_sum(a)                       the aggregate, also with FILTER and OVER; see `expand_sums`
 
+`sql_numbers` adds conversions, powers and roots.
+
 A null argument gives null. Spark allows no SQL function in `ORDER BY` itself, so sort by the name of its result.
 """
 
@@ -39,7 +41,7 @@ _SUM_CALL = re.compile(r"\bamount_sum\s*(?=\()", re.I)
 _SUM_CLAUSE = re.compile(r"\s*(?:(FILTER|OVER)\s*(?=\()|OVER\s+\w+)", re.I)
 
 
-def _from_text(text: str) -> str:
+def from_text(text: str) -> str:
     """From decimal text in its shortest form. A negative number sorts by minus its length and its inverted digits."""
     negative, size = f"startswith({text}, '-')", f"octet_length({text})"
     inverted = f"IF({negative}, translate({text}, '0123456789', '9876543210'), '')"
@@ -47,16 +49,21 @@ def _from_text(text: str) -> str:
     return f"IF({text} IS NULL, NULL, named_struct({fields}))"
 
 
+def computed(text: str) -> str:
+    """`from_text` for an expression that is to be evaluated once."""
+    return let("_text", text, from_text("_text"))
+
+
 def _operation(compute: Callable[[str, str], str]) -> str:
     """The rest of a definition. Each argument occurs once, so nested calls do not multiply when Spark inlines them."""
     result = let("_x", "a.text", let("_y", "b.text", f"IF(_x IS NULL OR _y IS NULL, NULL, {compute('_x', '_y')})"))
-    return f"(a {TYPE}, b {TYPE}) RETURNS {TYPE} RETURN {let('_text', result, _from_text('_text'))}"
+    return f"(a {TYPE}, b {TYPE}) RETURNS {TYPE} RETURN {computed(result)}"
 
 
 def _conversion() -> str:
     checked = r"IF(NOT number RLIKE r'\A-?[0-9]+\z', raise_error('not an integer: ' || number), number)"
     shortest = rf"regexp_replace({checked}, r'\A-0*(?=0\z)|(?<![0-9])0+(?=[0-9])', '')"
-    return f"(number string) RETURNS {TYPE} RETURN {let('_text', shortest, _from_text('_text'))}"
+    return f"(number string) RETURNS {TYPE} RETURN {computed(shortest)}"
 
 
 def _formatting() -> str:
@@ -84,7 +91,7 @@ def _sum_of_parts(parts: str) -> str:
     shifted = f"transform(_parts, (_part, _number) -> {zeros} || {limbs})"
     columns = f"aggregate({shifted}, array(0L), (_all, _more) -> {long_arithmetic.added_columns('_all', '_more')})"
     text = let("_parts", parts, f"IF(_parts[1] IS NULL, string(_parts[0]), {long_arithmetic.from_columns(columns)})")
-    return let("_text", text, _from_text("_text"))
+    return computed(text)
 
 
 def register_functions(spark: SparkSession) -> None:
@@ -105,7 +112,7 @@ def register_functions(spark: SparkSession) -> None:
 
 def typed(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Turn columns of decimal text in its shortest form into SQL amounts."""
-    return rows.withColumns({name: F.expr(_from_text(f"`{name}`")) for name in columns})
+    return rows.withColumns({name: F.expr(from_text(f"`{name}`")) for name in columns})
 
 
 def as_text(result: DataFrame) -> DataFrame:

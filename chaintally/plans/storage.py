@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_EVENTS
+from chaintally.functions.keccak import keccak256
+from chaintally.functions.times import utc_day
 from chaintally.jobs import json_load, recovery
 from chaintally.jobs.balance_table import BalanceTable, merge_report
 from chaintally.jobs.indexer import DEFAULT_STREAM
+from chaintally.operators import logs
 from chaintally.plans.defaults import REPLAY_BATCHES, new_warehouse
 from chaintally.schemas import ENVELOPE
 from chaintally.session import scratch_folder
@@ -44,6 +47,28 @@ SELECT *, amount_div(total, amount(transfers)) AS mean_value,
 FROM totals JOIN medians USING (contract, month)
 """
 
+# A pool logs both tokens' signed flows, and the square root of its price with 96 bits after the point.
+_RANGE_TRADED = "0x" + keccak256(b"RangeTraded(address,int256,int256,uint160,int24)").hex()
+POOL_PRICES = f"""
+WITH logged AS (
+    SELECT DISTINCT contract, day, block_number, log_index, data FROM pool_logs
+    WHERE get(topics, 0) = '{_RANGE_TRADED}' AND size(topics) = 3 AND word_at(data, 2) IS NOT NULL),
+trades AS (
+    SELECT contract, day, block_number, log_index, amount_from_hex(word_at(data, 2)) AS root,
+           amount_from_signed_hex(word_at(data, 0)) AS flow_a, amount_from_signed_hex(word_at(data, 1)) AS flow_b
+    FROM logged),
+sized AS (SELECT *, amount_abs(flow_a) AS size_a, amount_abs(flow_b) AS size_b FROM trades),
+days AS (
+    SELECT contract, day, count(*) AS trades, amount_sum(flow_a) AS net_a, amount_sum(flow_b) AS net_b,
+           amount_sum(size_a) AS volume_a, amount_sum(size_b) AS volume_b,
+           max_by(root, struct(block_number, log_index)) AS closing_root
+    FROM sized GROUP BY contract, day)
+SELECT * EXCEPT (closing_root), amount_sqrt(amount_mul(volume_a, volume_b)) AS geometric_volume,
+       amount_format(amount_div(amount_mul(amount_pow(closing_root, 2), amount({10**18})), amount('{2**192}')), 18)
+           AS closing_price
+FROM days
+"""
+
 
 def _working_copy(data: Dataset) -> tuple[Warehouse, list[SignedTable]]:
     """The dataset's event tables in a new warehouse, where they can be changed."""
@@ -74,6 +99,13 @@ def sql_exact_amounts(spark: SparkSession, data_dir: str, query: str = MONTHLY_A
     return console.query(query)
 
 
+def sql_pool_prices(spark: SparkSession, data_dir: str, query: str = POOL_PRICES) -> DataFrame:
+    """Each pool's daily flows, volumes and closing price, by exact SQL on the words of logs that have no table."""
+    exported = logs.with_envelope(Dataset(spark, data_dir).table("airdrop_logs"))
+    exported.withColumn("day", utc_day("block_time")).createOrReplaceTempView("pool_logs")
+    return exact_sql(spark, query)
+
+
 def load_json_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load another indexer's JSON lines into a typed transfer table, setting bad lines aside."""
     warehouse = new_warehouse(spark)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chaintally.functions import amounts, sql_amounts
+from chaintally.functions import amounts, sql_amounts, sql_numbers
 from chaintally.operators import changelog
 from chaintally.sources.months import months_needed
 from chaintally.sources.tables import SignedTable, Table
@@ -33,6 +33,7 @@ def register_table(warehouse: Warehouse, table: Table) -> list[str]:
 def register_warehouse(warehouse: Warehouse) -> dict[str, list[str]]:
     """Offer every table, the cursors as `sync_status`, and the amount functions. Returns each table's names."""
     sql_amounts.register_functions(warehouse.spark)
+    sql_numbers.register_functions(warehouse.spark)
     warehouse.offer(STATUS_TABLE, warehouse.cursor_history)
     return {table.name: register_table(warehouse, table) for table in warehouse.tables()}
 
@@ -41,6 +42,7 @@ def exact_sql(spark: SparkSession, text: str) -> DataFrame:
     """Run SQL that may use the amount functions and `amount_sum`, and give its amounts as decimal text."""
     if "amount" in text.lower():
         sql_amounts.register_functions(spark)
+    sql_numbers.register_functions(spark, text)
     return sql_amounts.as_text(spark.sql(sql_amounts.expand_sums(text)))
 
 
