@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.abi import SELECTOR_LENGTH
@@ -17,6 +17,9 @@ from chaintally.session import scratch_table
 
 LIST = ("contract", "merkle_root")
 
+_VISIT = (*TRANSACTION, "contract")
+_CLAIM = (*POSITION, "transaction_hash", "contract", "claimant", "amount")
+_BEST_FIRST = ["valid", "wrongly_paid", "outdated", "forged", "unknown"]
 _STATUS = """CASE
     WHEN proof_root IS NULL OR merkle_root IS NULL THEN 'unknown'
     WHEN proof_root = merkle_root THEN IF(proof_amount = amount, 'valid', 'wrongly_paid')
@@ -24,17 +27,33 @@ _STATUS = """CASE
     ELSE 'forged' END"""
 
 
+def _in_line(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Add how many rows of the same transaction and contract come `before` and `after` each, as the struct `name`."""
+    visit = Window.partitionBy(*_VISIT).orderBy(order)
+    number = F.row_number().over(visit)
+    in_all = F.count("*").over(visit.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return rows.withColumn(name, F.struct((number - 1).alias("before"), (in_all - number).alias("after")))
+
+
 def _with_proofs(claims: DataFrame, claim_calls: DataFrame) -> DataFrame:
-    """Add the `proof_amount` of each claim's call, and the `proof_root` and `claim_index` that its proof leads to."""
+    """Each claim with every call that may have caused it: its `proof_amount`, `proof_root` and `claim_index`.
+
+    Claims are logged in the order of their calls. So a claim has one candidate, and one more for each call of its
+    batch that failed. If there are more claims than calls, as with an unknown wrapper, the same holds in reverse.
+    """
     offered = claim_calls.selectExpr(
-        *(*TRANSACTION, "contract", "args[0] AS proof_amount"),
+        *(*_VISIT, "trace", "args[0] AS proof_amount"),
         f"substring(input, {SELECTOR_LENGTH + 1}, {WORD_DIGITS}) AS amount_word",
         "unhex(replace(substring(args[2], 3), ',0x')) AS proof",
     )
+    paid, offered = _in_line(claims, "log_index", "log").alias("paid"), _in_line(offered, "trace", "call").alias("made")
+    same_visit = [F.expr(f"paid.{name} = made.{name}") for name in _VISIT]
+    keeps_order = F.expr("(call.before - log.before) * (call.after - log.after) >= 0")
+    reached = ["reached.root AS proof_root", "reached.index AS claim_index"]
     return (
-        claims.join(offered, [*TRANSACTION, "contract"], "left")
+        paid.join(offered, [*same_visit, keeps_order], "left")
         .withColumn("reached", merkle.climb(F.expr("unhex(substring(claimant, 3) || amount_word)"), F.col("proof")))
-        .selectExpr(*claims.columns, "proof_amount", "reached.root AS proof_root", "reached.index AS claim_index")
+        .selectExpr(*(f"paid.{name}" for name in _CLAIM), "trace", "proof_amount", *reached)
     )
 
 
@@ -57,18 +76,21 @@ def verify_claims(claims: DataFrame, roots: DataFrame, claim_calls: DataFrame) -
     - `outdated`: it leads to a root that the contract had logged earlier;
     - `forged`: it leads elsewhere, even if to a root logged later.
 
-    `claim_index` is the leaf's place in its list, and null for unknown and forged claims. Proofs are hashed
-    once; `roots` is read several times.
+    `claim_index` is the leaf's place in its list, and null for unknown and forged claims. Where a batch leaves
+    open which call caused a claim, the best of their verdicts counts, since no proof reaches a root by chance.
+    Among equals it is a call of the amount paid, and then the first. `roots` is read several times.
     """
     proven = scratch_table(_with_proofs(claims, claim_calls))
     first_logged = F.min(changelog.position()).alias("first_logged")
     logged = roots.groupBy("contract", F.col("merkle_root").alias("proof_root")).agg(first_logged)
+    preference = [F.array_position(F.lit(_BEST_FIRST), F.col("status")), F.expr("proof_amount != amount"), "trace"]
     return (
         _with_root_in_force(lookup(proven, logged, ["contract", "proof_root"]), roots)
         .withColumn("status", F.expr(_STATUS))
+        .withColumn("choice", F.row_number().over(Window.partitionBy(*_CLAIM).orderBy(*preference)))
+        .where("choice = 1")
         .selectExpr(
-            *(*POSITION, "transaction_hash", "contract", "claimant", "amount"),
-            *("proof_amount", "proof_root", "merkle_root", "status"),
+            *(*_CLAIM, "proof_amount", "proof_root", "merkle_root", "status"),
             "IF(status IN ('unknown', 'forged'), NULL, claim_index) AS claim_index",
         )
     )

@@ -93,6 +93,7 @@ AGGREGATE = Wrapper(
 )
 EXECUTE_BATCH = Wrapper(Entry.declare(-1, "batch", "write", "executeBatch", [_TARGETS, _PAYLOADS]), "targets", "data")
 MULTICALL = Wrapper(Entry.declare(-1, "batch", "write", "multicall", [_PAYLOADS]), None, "data")
+COMMON_WRAPPERS = (RELAY, AGGREGATE, EXECUTE_BATCH, MULTICALL)
 
 
 def _by_selector(wrappers: Sequence[Wrapper]) -> dict[str, Wrapper]:
@@ -105,32 +106,36 @@ def _inner_calls(outer: DataFrame, wrappers: Sequence[Wrapper]) -> DataFrame:
     wraps = is_one_of(calls.SELECTOR, known)
     readable = case_by(calls.SELECTOR, {key: _INPUT.holds(types_of(one.function.params)) for key, one in known.items()})
     made = case_by(calls.SELECTOR, {key: one.calls_made() for key, one in known.items()})
+    inherited = ", ".join(f"`{name}`" for name in outer.columns if name not in ("path", "trace", "input"))
     # The decoder stands in one place: each further step with it would use up more of the analyser's iterations.
     query = f"""
         WITH RECURSIVE found AS (
             SELECT * FROM {{sent}} WHERE {wraps}
             UNION ALL
-            SELECT {", ".join(TRANSACTION)}, path || array(made.target), trace || array(place), made.input FROM found
+            SELECT {inherited}, path || array(made.target), trace || array(place), made.input FROM found
             LATERAL VIEW posexplode(IF({wraps} AND {words.is_hex("input")}, IF({readable}, {made}, NULL), NULL))
                 each_call AS place, made)
         SELECT * FROM found WHERE size(trace) > 0"""
     return outer.sparkSession.sql(query, sent=outer)
 
 
-def unwrap_calls(transactions: DataFrame, wrappers: Sequence[Wrapper] = (RELAY,)) -> DataFrame:
+def unwrap_calls(
+    transactions: DataFrame, wrappers: Sequence[Wrapper] = (RELAY,), carried: Sequence[str] = ()
+) -> DataFrame:
     """One row for each distinct transaction and each call in it: `depth`, `target`, `path`, `trace` and `input`.
 
     `path` lists the lower-case targets from the transaction's own, which may be null, through the call's.
     `trace` has the place, from 0, in each wrapper on the way, so it sorts the calls as they are executed.
     Only transactions that call a wrapper enter the recursion, and each level takes only what is still
-    wrapped. There is no limit on depth or rows, but every level is one more Spark job.
+    wrapped. There is no limit on depth or rows, but every level is one more Spark job. Each call also
+    gets the `carried` columns of its transaction.
     """
     top = ["CAST(array(lower(to_address)) AS array<string>) AS path", "CAST(array() AS array<int>) AS trace"]
-    sent = transactions.selectExpr(*TRANSACTION, *top, "input").distinct()
+    sent = transactions.selectExpr(*TRANSACTION, *carried, *top, "input").distinct()
     with Scratch(transactions.sparkSession) as scratch:
         every_call = sent.union(scratch.result(_inner_calls(sent, wrappers))) if wrappers else sent
     place = ["size(path) - 1 AS depth", "element_at(path, -1) AS target", "path", "trace"]
-    return every_call.selectExpr(*TRANSACTION, *place, "input")
+    return every_call.selectExpr(*TRANSACTION, *carried, *place, "input")
 
 
 def decode_wrapped_calls(
@@ -151,6 +156,11 @@ def decode_wrapped_calls(
 
 
 def calls_of(transactions: DataFrame, function: Entry, wrappers: Sequence[Wrapper] = (RELAY,)) -> DataFrame:
-    """The readable calls of one function at any depth, with their target as `contract`, their `input` and `args`."""
-    readable = calls.decode_calls(unwrap_calls(transactions, wrappers), [function]).where(F.col("status") == "ok")
-    return readable.selectExpr(*TRANSACTION, "target AS contract", "input", "args")
+    """The readable calls of one function at any depth, with their target as `contract`, `trace`, `input` and `args`.
+
+    The `caller` is whom the contract sees: the transaction's sender, or else the wrapper that made the call.
+    """
+    every_call = unwrap_calls(transactions, wrappers, carried=["from_address"])
+    readable = calls.decode_calls(every_call, [function]).where(F.col("status") == "ok")
+    caller = "IF(depth = 0, lower(from_address), path[depth - 1]) AS caller"
+    return readable.selectExpr(*TRANSACTION, "target AS contract", "trace", caller, "input", "args")

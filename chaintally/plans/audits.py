@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.operators import audits, changelog, deliveries, governance, history, ledger
+from chaintally.operators.airdrop_losses import losses_by_list
+from chaintally.operators.wrapped_calls import COMMON_WRAPPERS
 from chaintally.sources.dataset import Dataset
 
 
@@ -67,3 +69,8 @@ def reconcile_tables_with_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_airdrop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every paid airdrop claim, judged against the root in force: valid, wrongly paid, outdated, forged or unknown."""
     return Dataset(spark, data_dir).verified_claims()
+
+
+def airdrop_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each airdrop list has paid rightly, too much, twice or on a bad proof, also through relays and batches."""
+    return losses_by_list(Dataset(spark, data_dir).verified_claims(COMMON_WRAPPERS))

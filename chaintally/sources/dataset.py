@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chaintally.abi import TOKEN_ABI, TOKEN_EVENTS, Catalog, Entry
-from chaintally.operators import changelog, claim_proofs, labels, logs, wrapped_calls
+from chaintally.operators import changelog, claim_proofs, labels, logs
 from chaintally.operators.contracts import ContractSet, only_contracts
+from chaintally.operators.wrapped_calls import RELAY, Wrapper, calls_of
 from chaintally.schemas import ENVELOPE, INPUT_SCHEMAS
 from chaintally.session import scratch_table
 from chaintally.sources import settings
@@ -121,9 +122,9 @@ class Dataset:
         """The roots set in the airdrop export, decoded once into a table."""
         return scratch_table(self._airdrop_events("MerkleRootChanged"))
 
-    def verified_claims(self) -> DataFrame:
-        """The claims of the airdrop export, each judged by the proof in its transaction."""
-        claim_calls = wrapped_calls.calls_of(self.table("airdrop_transactions"), self.token_entry("claimTokens"))
+    def verified_claims(self, wrappers: Sequence[Wrapper] = (RELAY,)) -> DataFrame:
+        """The claims of the airdrop export, each judged by the proof in its transaction, also inside `wrappers`."""
+        claim_calls = calls_of(self.table("airdrop_transactions"), self.token_entry("claimTokens"), wrappers)
         return claim_proofs.verify_claims(self._airdrop_events("Claim"), self.airdrop_roots, claim_calls)
 
     def signed(self, event_name: str) -> DataFrame:
