@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.abi import Entry
+from chaintally.abi import Entry, Param
 from chaintally.functions import amounts
 from chaintally.functions.words import MAX_UINT256
 from chaintally.operators.approvals import ALLOWANCE
@@ -17,23 +17,42 @@ from chaintally.operators.running import since_reset, span
 from chaintally.operators.transactions import TRANSACTION
 from chaintally.session import scratch_table
 
+_STANDARD_PARAMS = (Param("from", "address"), Param("to", "address"), Param("value", "uint256"))
+TRANSFER_FROM = Entry.declare(-1, "token", "write", "transferFrom", _STANDARD_PARAMS)
+
+_MOVED = (*TRANSACTION, "contract", "from_address", "to_address", "value")
+_ARGUMENTS = [f"get(args, {place}) AS {name}" for place, name in enumerate(_MOVED[-3:])]
+_SPEND = (*TRANSACTION, "log_index", "contract", "from_address AS owner", "spender", "value")
+
 
 def find_spends(transfers: DataFrame, transactions: DataFrame, functions: Sequence[Entry]) -> DataFrame:
     """For each transaction that calls one of `functions(from, to, value)`, its first transfer that does just that.
 
     The transfer's sender is the `owner`, and the transaction's is the `spender`. Both inputs may repeat rows.
     """
-    moved = ["contract", "from_address", "to_address", "value"]
-    arguments = [f"get(args, {place}) AS {name}" for place, name in enumerate(moved[1:])]
     ordered = (
         decode_calls(transactions, functions)
         .where("status = 'ok'")
-        .selectExpr(*TRANSACTION, "lower(from_address) AS spender", "lower(to_address) AS contract", *arguments)
+        .selectExpr(*TRANSACTION, "lower(from_address) AS spender", "lower(to_address) AS contract", *_ARGUMENTS)
         .distinct()
     )
-    first = transfers.groupBy(*TRANSACTION, *moved).agg(F.min("log_index").alias("log_index"))
-    spends = first.join(ordered, [*TRANSACTION, *moved])
-    return spends.selectExpr(*TRANSACTION, "log_index", "contract", "from_address AS owner", "spender", "value")
+    first = transfers.groupBy(*_MOVED).agg(F.min("log_index").alias("log_index"))
+    return first.join(ordered, list(_MOVED)).selectExpr(*_SPEND)
+
+
+def find_wrapped_spends(transfers: DataFrame, calls: DataFrame) -> DataFrame:
+    """Like `find_spends`, for the `calls_of` a function at any depth. The `spender` is the call's own caller.
+
+    A batch may order the same transfer several times. Its n-th such call then caused the n-th such transfer, and
+    a call for which none is left has failed. `transfers` may repeat rows.
+    """
+
+    def numbered(rows: DataFrame, order: str) -> DataFrame:
+        return rows.withColumn("occurrence", F.dense_rank().over(Window.partitionBy(*_MOVED).orderBy(order)))
+
+    made = numbered(transfers.select(*_MOVED, "log_index"), "log_index").distinct()
+    ordered = numbered(calls.selectExpr(*TRANSACTION, "contract", *_ARGUMENTS, "caller AS spender", "trace"), "trace")
+    return made.join(ordered, [*_MOVED, "occurrence"]).selectExpr(*_SPEND)
 
 
 def _grants_and_spends(approvals: DataFrame, spends: DataFrame) -> DataFrame:
@@ -65,3 +84,20 @@ def replay_allowances(approvals: DataFrame, spends: DataFrame) -> DataFrame:
     replayed = since_reset(steps, ALLOWANCE, POSITION, span(), reset=granted, amount=used)
     described = [*POSITION, *ALLOWANCE, "kind", "amount"]
     return replayed.select(*described, allowance.alias("allowance"), "reported", F.col("is_last").alias("is_current"))
+
+
+def remaining_allowances(replayed: DataFrame) -> DataFrame:
+    """Answer `allowance(owner, spender)` for every pair in `replay_allowances`, and say how far the logs alone are off.
+
+    `logged` is the value of the pair's last approval, be it a grant or an echo, and `overstated` what that has over
+    the `allowance`. Each is null where it is unknown. `block_number` is that of the last of its `grants` and `spends`.
+    """
+    logged = "IF(kind = 'grant', amount, reported)"
+    pairs = replayed.groupBy(*ALLOWANCE).agg(
+        F.expr("max(IF(is_current, allowance, NULL)) AS allowance"),
+        F.expr(f"max(IF({logged} IS NULL, NULL, struct({', '.join(POSITION)}, {logged} AS value))).value AS logged"),
+        *(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("grant", "spend")),
+        F.max("block_number").alias("block_number"),
+    )
+    overstated = amounts.text(amounts.subtract(amounts.parse("logged"), amounts.parse_signed("allowance")))
+    return pairs.withColumn("overstated", F.when(F.isnotnull("allowance"), overstated))

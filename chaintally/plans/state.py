@@ -17,6 +17,7 @@ from chaintally.operators import (
     logs,
     spending,
 )
+from chaintally.operators.wrapped_calls import COMMON_WRAPPERS, calls_of
 from chaintally.sources.dataset import Dataset
 
 
@@ -57,6 +58,16 @@ def allowance_after_spends(spark: SparkSession, data_dir: str) -> DataFrame:
     return spending.replay_allowances(granted, spending.find_spends(moved, data.table("raw_transactions"), functions))
 
 
+def remaining_allowances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each spender may still take after its spends, also those in relays and batches, beside what was logged."""
+    data = Dataset(spark, data_dir)
+    events = map(data.token_entry, ("Approval", "Transfer"))
+    granted, moved = (logs.decode_event(data.logs([event]), event) for event in events)
+    ordered = calls_of(data.table("raw_transactions"), spending.TRANSFER_FROM, COMMON_WRAPPERS)
+    spends = spending.find_wrapped_spends(moved, ordered)
+    return spending.remaining_allowances(spending.replay_allowances(granted, spends))
+
+
 def current_delegates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delegate that each account has chosen last."""
     return governance.current_delegates(Dataset(spark, data_dir).live("DelegateChanged"))

@@ -5,11 +5,12 @@ import random
 import pytest
 
 from chaintally.abi import TOKEN_EVENTS, Catalog, Entry
-from chaintally.plans.state import allowance_after_spends
+from chaintally.plans.state import allowance_after_spends, remaining_allowances
 from tests import chain
-from tests.airdrop import sent
+from tests.airdrop import relaying, sent
 from tests.chain import CATALOG, MAX, TOKEN, TRANSFER, A, B, C, address, log, raw_log
 from tests.compare import assert_matches_sql
+from tests.test_batched_calls import aggregating
 
 APPROVAL = TOKEN_EVENTS["Approval"]
 TRANSFER_FROM = Entry.declare(99, "token", "write", "transferFrom", chain.params("address, address, uint256"))
@@ -74,3 +75,26 @@ def test_a_hot_owner_and_spender_equal_a_sequential_replay(splitting, tmp_path,
     found = table.select(["block_number", "owner", "allowance", "is_current"]).to_pylist()
     assert sorted(tuple(row.values()) for row in found) == [(*row, last[row[1]] == row[0]) for row in expected]
     assert_matches_sql(table, "allowance_after_spends", folder)
+
+
+def test_wrapped_spends_use_the_allowance_of_the_contract_that_calls(spark, tmp_path):
+    router, relay = address(1), address(2)
+    # The third equal call fails, and the relay reports what its spend leaves.
+    batch = aggregating([*[(TOKEN, taking(A, 4))] * 3, (relay, relaying(TOKEN, taking(A, 1))), (TOKEN, taking(B, 2))])
+    moved = [log(TRANSFER, owner, C, amount) for owner, amount in ((A, 4), (A, 4), (A, 1), (B, 2))]
+    blocks = [[log(APPROVAL, A, spender, 10) for spender in (router, relay, B)], [*moved, log(APPROVAL, A, relay, 9)]]
+    logs = [raw_log(one, block, index) for block, logged in enumerate(blocks) for index, one in enumerate(logged)]
+    rows = remaining_allowances(spark, dataset(tmp_path, logs, [sent(1, router, batch, sender=B)])).collect()
+    assert sorted(rows) == [
+        (TOKEN, A, router, "2", "10", 1, 2, 1, "8"),
+        (TOKEN, A, relay, "9", "9", 1, 1, 1, "0"),
+        (TOKEN, A, B, "10", "10", 1, 0, 0, "0"),
+        (TOKEN, B, router, None, None, 0, 1, 1, None),
+    ]
+
+
+def test_without_wrappers_what_remains_is_the_last_step_of_the_replay(spark, data_root):
+    folder, columns = str(data_root / "sf0.01"), ["contract", "owner", "spender", "allowance", "block_number"]
+    last_steps = allowance_after_spends(spark, folder).where("is_current").select(columns).collect()
+    remaining = remaining_allowances(spark, folder).select(*columns, "spends").collect()
+    assert sorted(row[:-1] for row in remaining) == sorted(last_steps) and any(row.spends for row in remaining)
