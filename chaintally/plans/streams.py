@@ -15,11 +15,11 @@ from chaintally.streaming.aggregates import HourlyEventCounts, MaterializedView
 from chaintally.streaming.alerts import ApprovalAlerts, approvals_and_senders
 from chaintally.streaming.confirmed import ConfirmedEvents
 from chaintally.streaming.job import StreamJob
-from chaintally.streaming.join_views import DelegatedBalancesView
 from chaintally.streaming.live_views import daily_changes
 from chaintally.streaming.replay import replay_blocks, replay_rows
 from chaintally.streaming.stateful import LiveChanges, StatefulBalances, StatefulView
 from chaintally.streaming.stateful_history import StatefulActiveBalance, StatefulLatest
+from chaintally.streaming.stateful_joins import StatefulDelegatedBalances
 
 
 def _replay(rows: DataFrame) -> DataFrame:
@@ -47,10 +47,10 @@ def stream_sender_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delegated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tokens behind each delegate up to date from two streams, of signed transfers and delegations."""
-    data, view = Dataset(spark, data_dir), DelegatedBalancesView(new_warehouse(spark))
+    data, view = Dataset(spark, data_dir), StatefulDelegatedBalances(new_warehouse(spark))
     transfers, delegations = (_replay(data.signed(name)) for name in view.event_names)
     view.register()
-    view.start(transfers.unionByName(delegations, allowMissingColumns=True)).awaitTermination()
+    view.follow(transfers, delegations)
     return exact_sql(spark, f"SELECT * FROM {view.name}")
 
 

@@ -29,6 +29,12 @@ def _choices(delegations: DataFrame, weight: int) -> DataFrame:
     return real.selectExpr(*DELEGATOR, "to_delegate AS delegate", f"{weight}L AS delegators")
 
 
+def backing_table(name: str) -> TotalsTable:
+    """The stored view: for each delegate, partial sums of its `delegators` and of what they hold."""
+    columns = dict.fromkeys(DELEGATE, "string") | {"delegators": "bigint", "delegated": amounts.TYPE}
+    return TotalsTable(name, columns, DELEGATE)
+
+
 class DelegatedBalancesView(StreamJob):
     """For each delegate, how many accounts have chosen it last (`delegators`) and what they hold (`delegated`).
 
@@ -45,8 +51,7 @@ class DelegatedBalancesView(StreamJob):
         self.chosen = LatestEvents(warehouse, f"{name}_chosen", "DelegateChanged", DELEGATOR, buckets)
         held = dict.fromkeys(DELEGATOR, "string") | {"balance": amounts.TYPE}
         self.balances = TotalsTable(f"{name}_held", held, DELEGATOR, bucket_keys=DELEGATOR, buckets=buckets)
-        backing = dict.fromkeys(DELEGATE, "string") | {"delegators": "bigint", "delegated": amounts.TYPE}
-        self.totals = TotalsTable(name, backing, DELEGATE)
+        self.totals = backing_table(name)
         super().__init__(warehouse, name, [self.balances, self.totals])
 
     def writes(self, batch: DataFrame, hold: Hold) -> list[Write]:
