@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
 
 class Template(NamedTuple):
     """A passage that shows a text to be under the license `label`. Case and punctuation do not matter."""
@@ -12,6 +15,17 @@ class Template(NamedTuple):
     text: str
 
 
+def passages_of(label: str, text: str, words: int = 32) -> list[Template]:
+    """A license text of any length as templates of that many words, which overlap by half.
+
+    Any quotation of one and a half times as many words holds one of them whole. A shorter text is one template.
+    """
+    found = _WORD.findall(text)
+    last = max(len(found) - words, 0)
+    starts = [*range(0, last, max(words // 2, 1)), last]
+    return list(dict.fromkeys(Template(label, " ".join(found[start : start + words])) for start in starts))
+
+
 # The names that give a label wherever their words stand in a row.
 PHRASES = (
     Template("mit", "MIT License"),

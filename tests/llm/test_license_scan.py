@@ -9,7 +9,7 @@ import pytest
 
 from chaintally.llm import queries
 from chaintally.llm.license_scan import Search, scan_licenses
-from chaintally.llm.license_templates import TEMPLATES, Template
+from chaintally.llm.license_templates import TEMPLATES, Template, passages_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
 
@@ -100,3 +100,12 @@ def test_a_search_that_could_miss_notices_is_refused(settings):
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(documents(spark, [])).collect() == []
+
+
+def test_a_quotation_from_anywhere_in_a_long_license_is_found(spark):
+    words = [f"Clause{number}," for number in range(500)]
+    search = Search(passages_of("own", " ".join(words)))
+    quoting = [" ".join(["filler"] * start + words[start : start + 48]) for start in (0, 1, 111, 445, 452)]
+    texts = [*quoting, " ".join(words[100:120]), " ".join(reversed(words))]
+    assert [row.labels for row in assert_plain_findings(spark, texts, search)] == [["own"]] * 5 + [[]] * 2
+    assert passages_of("own", "Use it, freely!") == [Template("own", "Use it freely")]
