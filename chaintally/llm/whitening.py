@@ -95,25 +95,39 @@ def _count_and_sums(vectors: DataFrame) -> tuple[int, np.ndarray]:
 
 
 def _summed(lines: DataFrame) -> np.ndarray:
-    """The sums of equally long `values` by `line` and position, as one array. Positions spread over the reducers."""
-    cells = lines.select("line", F.posexplode("values")).groupBy("line", "pos").agg(F.sum("col").alias("total"))
-    return cells.toArrow().sort_by([("line", "ascending"), ("pos", "ascending")])["total"].to_numpy()
+    """The sums of the `values` of each `line`, laid end to end. Lines spread over the reducers, as whole arrays."""
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(float)
+        for batch in batches:
+            for line, values in zip(batch["line"].to_pylist(), batch["values"], strict=True):
+                totals[line] += values.values.to_numpy()
+        if totals:
+            yield pa.record_batch({"line": list(totals), "values": list(totals.values())})
+
+    summed = lines.repartition("line").mapInArrow(add, lines.schema).toArrow().sort_by("line")
+    return _entries(summed["values"].combine_chunks())
 
-def _centred_products(vectors: DataFrame, centre: np.ndarray) -> np.ndarray:
-    """The sums of all products of centred entries, and in a last line the sums of these entries themselves."""
+
+def _centred_products(vectors: DataFrame, centre: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of all products of centred entries, and the sums of these entries themselves.
+
+    A task sends one row per dimension: the products from the diagonal on, and then that entry's sum.
+    """
     dimension = len(centre)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((dimension + 1, dimension))
+        totals = np.zeros((dimension, dimension + 1))
         for batch in batches:
             usable = batch["vector"].filter(_finite_lengths(batch["vector"]) == dimension)
             centred = _matrix(usable, dimension) - centre
-            totals[:-1] += centred.T @ centred
-            totals[-1] += centred.sum(axis=0)
-        yield pa.record_batch({"line": np.arange(dimension + 1), "values": list(totals)})
+            totals[:, :-1] += centred.T @ centred
+            totals[:, -1] += centred.sum(axis=0)
+        yield pa.record_batch({"line": np.arange(dimension), "values": [own[line:] for line, own in enumerate(totals)]})
 
-    return _summed(vectors.mapInArrow(multiply, "line long, values array<double>")).reshape(dimension + 1, dimension)
+    upper, lines = np.zeros((dimension, dimension + 1)), vectors.mapInArrow(multiply, "line long, values array<double>")
+    upper[~np.tri(*upper.shape, -1, dtype=bool)] = _summed(lines)
+    return upper[:, :-1] + np.triu(upper[:, :-1], 1).T, upper[:, -1]
 
 
 def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
@@ -125,11 +139,10 @@ def measure_moments(rows: DataFrame, column: str = "embedding") -> Moments:
     count, sums = _count_and_sums(vectors)
     if not count:
         return Moments(0, np.zeros(0), np.zeros(0), np.zeros(0), np.zeros((0, 0)))
-    means = _centred_products(vectors, sums / count) / count
-    if not np.isfinite(means).all():
+    products, drift = (total / count for total in _centred_products(vectors, sums / count))
+    if not np.isfinite(products).all():
         raise OverflowError("the vectors' covariance exceeds the range of doubles")
-    covariance = (means[:-1] + means[:-1].T) / 2 - np.outer(means[-1], means[-1])
-    return Moments(count, sums, sums / count, means[-1], covariance)
+    return Moments(count, sums, sums / count, drift, products - np.outer(drift, drift))
 
 
 def fit_whitening(rows: DataFrame, column: str = "embedding", max_components: int = MAX_DIMENSION) -> Whitening:

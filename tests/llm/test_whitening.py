@@ -104,3 +104,10 @@ def test_equal_fractions_are_not_mistaken_for_variance(spark):
 def test_a_covariance_too_large_to_collect_is_refused(spark):
     with pytest.raises(ValueError, match="too long"):
         fit_whitening(vectors(spark, [[0.0] * (whitening.MAX_DIMENSION + 1)]))
+
+
+def test_a_wide_covariance_is_summed_over_many_tasks_of_which_some_are_empty(scattered):
+    matrix = 1000 + np.random.default_rng(5).standard_normal((9, 700))
+    moments = whitening.measure_moments(vectors(scattered, matrix.tolist()).repartition(12))
+    assert np.abs(moments.covariance - np.cov(matrix.T, bias=True)).max() < 1e-12
+    assert (moments.covariance == moments.covariance.T).all()
